@@ -1,7 +1,7 @@
 """Features of a user's series of active days, as aggregates for ``summarize_days``.
 
-They see one row per active day with ``day``, ``events`` and the columns that ``summarize_days``
-adds. Quiet days have no row and do not count as zeros.
+They see one row per active day with ``day``, ``events`` and the columns that ``with_history`` and
+``summarize_days`` add. Quiet days have no row and do not count as zeros.
 """
 
 from __future__ import annotations
@@ -10,20 +10,22 @@ from collections.abc import Iterable, Sequence
 
 from comeback.functions.expressions import Expressions
 from comeback.functions.lookback import WHOLE, Lookback, sum_within
-from comeback.functions.statistics import describe, describe_around, describe_sums, last_of
+from comeback.functions.statistics import describe_around, describe_offsets, last_of
 
 ACTIVE_DAYS = "count(*)"
 FIRST_ACTIVE_DAY = "min(day)"
 LAST_ACTIVE_DAY = "max(day)"
 DAYS_OF_SILENCE = "min(age) - 1"
 
-# Orders days by their events, and equally busy days by date.
-BUSIEST_LAST = "events * end_day + day"
-PEAK_DAY = f"max_by(day, {BUSIEST_LAST})"
+# ``x * end_day + day`` orders days by x, and days with equal x by date.
+PEAK_DAY = "max_by(day, events * end_day + day)"
 PEAK_DAY_FROM_END = f"{PEAK_DAY} - max(end_day)"
 
-# Every mode occurs on equally many days, so the mean over those days is the mean of the modes.
-MEAN_OF_MODES = "avg(if(is_mode, events, NULL))"
+# The modes are the daily counts that reach the greatest ``like_days``. The last day to do so has
+# seen them all.
+MODE_DAYS = "max(like_days)"
+MODE_COUNT = "max_by(ties, like_days * end_day + day)"
+MEAN_OF_MODES = "max_by(mean_of_ties, like_days * end_day + day)"
 
 
 def trailing_counts(windows: Iterable[Lookback]) -> Expressions:
@@ -69,21 +71,18 @@ def recency() -> Expressions:
 
 def volume_stats(count: str = "events") -> Expressions:
     """Statistics of a daily count over the days on which it is not zero."""
-    value = f"if({count} > 0, {count}, NULL)"
-    return describe_around(value, f"most_{count}") | {"last": last_of(value, "day")}
+    value = f"{count}_if_any"
+    return describe_around(value, f"{count}_offset") | {"last": last_of(value, "day")}
 
 
 def trend_stats() -> Expressions:
     """Statistics of the change in events from one active day to the next."""
-    return describe("change", "day")
+    return describe_around("change", "change_offset") | {"last": "max_by(change, day)"}
 
 
 def pause_stats() -> Expressions:
-    """Statistics of the gaps between consecutive active days."""
-    summary = describe_sums(
-        "double(gap)", "1", count="count(gap)", total="sum(gap)", greatest="max(gap)", least="min(gap)"
-    )
-    return summary | {"last": "max_by(gap, day)"}
+    """Statistics of the gaps between consecutive active days, which are small enough as they are."""
+    return describe_around("gap", "double(gap)") | {"last": "max_by(gap, day)"}
 
 
 def event_gap_stats() -> Expressions:
@@ -93,9 +92,8 @@ def event_gap_stats() -> Expressions:
     never have to be sorted.
     """
     has_zero = "max(events) > 1"
-    summary = describe_sums(
+    summary = describe_offsets(
         "double(gap)",
-        "1",
         count="sum(events) - 1",
         total="max(day) - min(day)",
         greatest=f"coalesce(max(gap), if({has_zero}, 0, NULL))",
@@ -106,9 +104,16 @@ def event_gap_stats() -> Expressions:
 
 def event_day_stats() -> Expressions:
     """Statistics of the day numbers, one value per event."""
-    return describe_around("day", "peak_day", weight="events")
+    return describe_offsets(
+        "double(day - peak_day)",
+        count="sum(events)",
+        total="sum(events * day)",
+        greatest=LAST_ACTIVE_DAY,
+        least=FIRST_ACTIVE_DAY,
+        weight="events",
+    )
 
 
 def active_day_stats() -> Expressions:
     """Statistics of the day numbers, one value per active day."""
-    return describe_around("day", "peak_day")
+    return describe_around("day", "double(-age)")

@@ -17,7 +17,12 @@ NOISE_FLOOR = 1e-9
 
 
 def without_noise(value: str) -> str:
-    return f"if(abs({value}) < {NOISE_FLOOR}D, 0D, {value})"
+    """``value``, or 0 if its magnitude is below the noise floor.
+
+    The lambda names the value, so that it is computed once. That also keeps long formulas out of
+    whole-stage code, whose one output method would grow beyond the size that the JVM compiles.
+    """
+    return f"transform(array({value}), x -> if(abs(x) < {NOISE_FLOOR}D, 0D, x))[0]"
 
 
 def describe(value: str, order: str) -> Expressions:
@@ -38,46 +43,44 @@ def describe(value: str, order: str) -> Expressions:
     return summary | {"last": last_of(value, order)}
 
 
-def describe_around(value: str, centre: str, weight: str = "1") -> Expressions:
-    """Statistics of the non-null ``value``, each row standing for ``weight`` equal values.
-
-    They come from four sums of powers of ``value - centre``. ``centre`` is the same throughout a
-    group and is one of its values, the heaviest if weights differ: that keeps the sums small and
-    the result precise even if the values are large and nearly equal.
-    """
-    n = f"count({value})" if weight == "1" else f"sum(if({value} IS NULL, 0, {weight}))"
-    return describe_sums(
-        f"double({value} - {centre})",
-        weight,
-        count=n,
-        total=f"sum({weight} * {value})",
-        greatest=f"max({value})",
-        least=f"min({value})",
-    )
-
-
-def describe_sums(
-    deviation: str, weight: str, *, count: str, total: str, greatest: str, least: str
+def describe_offsets(
+    offset: str, *, count: str, total: str, greatest: str, least: str, weight: str | None = None
 ) -> Expressions:
-    """Statistics of ``count`` values from the powers of their ``deviation`` from a fixed centre.
+    """Statistics of ``count`` values from four sums of powers of their ``offset``, a double.
 
-    Values that lie on the centre add nothing to the sums, so they need no rows of their own.
+    That is a value less a centre which is the same throughout the group and lies among its values.
+    It keeps the sums small, and the result precise even if the values are large and nearly equal.
+    A row may stand for ``weight`` equal values, and values on the centre need no row at all.
     """
     n = f"double({count})"
-    factors = [] if weight == "1" else [weight]
-    s1, s2, s3, s4 = (f"sum({' * '.join(factors + [deviation] * k)})" for k in (1, 2, 3, 4))
+    factors = [weight] if weight else []
+    s1, s2, s3, s4 = (f"sum({' * '.join(factors + [offset] * k)})" for k in (1, 2, 3, 4))
     # The k-th central moment times n^k. For small whole numbers this form is exact.
     m2 = f"({n} * {s2} - {s1} * {s1})"
-    m3 = f"({n} * ({n} * {s3} - 3 * {s1} * {s2}) + 2 * pow({s1}, 3))"
-    m4 = f"({n} * ({n} * ({n} * {s4} - 4 * {s1} * {s3}) + 6 * {s1} * {s1} * {s2}) - 3 * pow({s1}, 4))"
+    m3 = f"({n} * {n} * {s3} - {s1} * (3D * {n} * {s2} - 2D * {s1} * {s1}))"
+    m4 = (
+        f"({n} * {n} * ({n} * {s4} - 4D * {s1} * {s3})"
+        f" + {s1} * {s1} * (6D * {n} * {s2} - 3D * {s1} * {s1}))"
+    )
     return _summary(
         n=n,
         greatest=greatest,
         least=least,
         mean=f"try_divide({total}, {n})",
-        std=f"sqrt(try_divide({m2}, {n} * ({n} - 1)))",
-        skewness=f"try_divide({m3}, pow({m2}, 1.5D))",
-        kurtosis=f"(try_divide({m4}, pow({m2}, 2)) - 3)",
+        std=f"sqrt(try_divide({m2}, {n} * ({n} - 1D)))",
+        skewness=f"{m3} / ({m2} * sqrt({m2}))",
+        kurtosis=f"({m4} / pow({m2}, 2D) - 3D)",
+    )
+
+
+def describe_around(value: str, offset: str) -> Expressions:
+    """``describe_offsets`` for one non-null ``value`` per row."""
+    return describe_offsets(
+        offset,
+        count=f"count({value})",
+        total=f"sum({value})",
+        greatest=f"max({value})",
+        least=f"min({value})",
     )
 
 
@@ -90,10 +93,10 @@ def _summary(
     *, n: str, greatest: str, least: str, mean: str, std: str, skewness: str, kurtosis: str
 ) -> Expressions:
     def defined_from(values: int, statistic: str) -> str:
-        return f"if({n} < {values}, NULL, if({greatest} = {least}, 0D, {statistic}))"
+        return f"if({n} < {values}D, NULL, if({greatest} = {least}, 0D, {statistic}))"
 
-    skew = f"{skewness} * sqrt({n} * ({n} - 1)) / ({n} - 2)"
-    kurt = f"(({n} + 1) * {kurtosis} + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
+    skew = f"{skewness} * sqrt({n} * ({n} - 1D)) / ({n} - 2D)"
+    kurt = f"(({n} + 1D) * {kurtosis} + 6D) * ({n} - 1D) / (({n} - 2D) * ({n} - 3D))"
     return {
         "max": greatest,
         "min": least,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from comeback.functions.day_features import PEAK_DAY
 from comeback.functions.expressions import Expressions, columns, named, select_list
-from comeback.operators.slicing import spread, union_all
+from comeback.operators.slicing import spread, spread_by_log, union_all, union_logs, within
 from comeback.sources.schemas import ACTIONS, COMMON_ACTIONS, PAGES
 from comeback.timeline import FIRST_DAY, SNAPSHOT_USER, Slice
 
@@ -27,12 +27,10 @@ def code_counts(codes: Mapping[str, str]) -> Expressions:
     return {name: f"count(if({condition}, 1, NULL))" for name, condition in codes.items()}
 
 
-def count_by_day(
-    log: DataFrame, codes: Mapping[str, str] | None = None, keys: Sequence[str] = ("user_id",)
-) -> DataFrame:
-    """One row per key and non-null ``day``, with its ``events`` and a count for each code."""
+def count_by_day(log: DataFrame, codes: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per user and non-null ``day``, with its ``events`` and a count for each code."""
     counts = {"events": "count(*)"} | code_counts(codes or {})
-    return log.where("day IS NOT NULL").groupBy(*keys, "day").agg(*columns(counts))
+    return log.where("day IS NOT NULL").groupBy("user_id", "day").agg(*columns(counts))
 
 
 def count_logs_by_day(
@@ -55,57 +53,91 @@ def as_received(activity: DataFrame) -> DataFrame:
 
 def acting_users(log: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """The snapshots and users that have rows in the log."""
-    first_days = log.where(slices[-1].holds()).groupBy("user_id").agg(*columns({"day": "min(day)"}))
+    first_days = within(log, slices).groupBy("user_id").agg(*columns({"day": "min(day)"}))
     return spread(first_days, slices).select(*SNAPSHOT_USER)
 
 
-def summarize_days(
-    days: DataFrame,
-    features: Expressions,
-    keys: Sequence[str] = SNAPSHOT_USER,
-    counts: Sequence[str] = (),
+def with_history(
+    days: DataFrame, keys: Sequence[str] = ("user_id",), counts: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate rows of ``day``, ``events`` and ``end_day`` to one row of ``features`` per key.
+    """Add to rows of ``day`` and ``events`` what is known of the key's days up to that one.
 
-    The features may also use the columns below. Spark drops the ones that none of them uses, and
-    their sorts with them.
+    Nothing here looks ahead, so it is computed once and holds in every snapshot. Spark drops the
+    columns that no feature uses, and their sorts with them.
 
-    - ``age``: 1 on ``end_day``, 2 on the day before, and so on
     - ``gap``, ``change``: ``day`` and ``events`` less those of the previous active day
-    - ``peak_day``: the key's busiest day
-    - ``most_events``, and ``most_<count>`` for each of ``counts``: the key's greatest value
-    - ``like_days``: on how many days the key has as many events as on this one
-    - ``is_mode``: whether no other number of events occurs on more days
+    - ``<count>_if_any``, for ``events`` and each of ``counts``: the count, or null for 0
+    - ``<count>_offset``, ``change_offset``: the value less the first of its series
+    - ``like_days``: the days so far with exactly this day's number of events
+    - ``ties``, ``mean_of_ties``: the numbers of events that have got that far, and their mean
     """
-    key_list = ", ".join(keys)
-    in_order = f"PARTITION BY {key_list} ORDER BY day"
-    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    context = {
-        "age": "end_day + 1 - day",
-        "gap": f"day - lag(day) OVER ({in_order})",
-        "change": f"events - lag(events) OVER ({in_order})",
-        "peak_day": f"{PEAK_DAY} OVER ({whole})",
-        "is_mode": f"like_days = max(like_days) OVER ({whole})",
-    } | {f"most_{count}": f"max({count}) OVER ({whole})" for count in ("events", *counts)}
-    # Shuffle the narrow day rows: partial aggregates would be far wider and hardly fewer.
+
+    def so_far(*same: str) -> str:
+        partition = ", ".join([*keys, *same])
+        return f"OVER (PARTITION BY {partition} ORDER BY day ROWS UNBOUNDED PRECEDING)"
+
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"
+    change = f"events - lag(events) {in_order}"
+    first_change = f"nth_value(events, 2) {so_far()} - first(events) {so_far()}"
+    counted = ("events", *counts)
+    history = {
+        "gap": f"day - lag(day) {in_order}",
+        "change": change,
+        "change_offset": f"double({change} - ({first_change}))",
+        **{f"{c}_offset": f"double({c}_if_any - first({c}_if_any, true) {so_far()})" for c in counted},
+        "like_days": f"count(*) {so_far('events')}",
+    }
+    ties = {
+        "ties": f"count(*) {so_far('like_days')}",
+        "mean_of_ties": f"avg(events) {so_far('like_days')}",
+    }
+    # Shuffle the narrow day rows even if no window needs it: partial aggregates would be far wider
+    # and hardly fewer.
     return (
         days.repartition(*keys)
-        .selectExpr("*", f"count(*) OVER (PARTITION BY {key_list}, events) AS like_days")
-        .selectExpr("*", *select_list(context))
-        .groupBy(*keys)
-        .agg(*columns(features))
+        .selectExpr("*", *(f"if({c} > 0, {c}, NULL) AS {c}_if_any" for c in counted))
+        .selectExpr("*", *select_list(history))
+        .selectExpr("*", *select_list(ties))
     )
 
 
+def summarize_days(
+    history: DataFrame, features: Expressions, keys: Sequence[str] = SNAPSHOT_USER
+) -> DataFrame:
+    """Aggregate rows of ``with_history`` that have an ``end_day`` to one row per key.
+
+    The features may also use ``age``, which is 1 on ``end_day``, 2 on the day before and so on,
+    and ``peak_day``, the key's busiest day.
+    """
+    context = {
+        "age": "end_day + 1 - day",
+        "peak_day": f"{PEAK_DAY} OVER (PARTITION BY {', '.join(keys)})",
+    }
+    return history.selectExpr("*", *select_list(context)).groupBy(*keys).agg(*columns(features))
+
+
 def summarize_log(
     log: DataFrame,
     slices: Sequence[Slice],
     features: Expressions,
     codes: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row of ``features`` per snapshot and user with rows in it, from one scan of the log."""
-    days = spread(count_by_day(log, codes), slices)
-    return summarize_days(days, features, counts=list(codes or ()))
+    """One row of ``features`` per snapshot and user with rows in it, from one scan of the log.
+
+    Rows are repeated for the snapshots only after the last shuffle, on their way into the
+    aggregation. The result is partitioned by user.
+    """
+    days = count_by_day(within(log, slices), codes)
+    return summarize_days(spread(with_history(days, counts=list(codes or ())), slices), features)
+
+
+def summarize_logs(
+    logs: Mapping[str, DataFrame], slices: Mapping[str, Sequence[Slice]], features: Expressions
+) -> DataFrame:
+    """``summarize_log`` for several logs in one aggregation, told apart by ``log_name``."""
+    days = union_logs({name: count_by_day(within(log, slices[name])) for name, log in logs.items()})
+    history = spread_by_log(with_history(days, ("user_id", "log_name")), slices)
+    return summarize_days(history, features, ("snapshot_id", "log_name", "user_id"))
 
 
 def day_histogram(log: DataFrame, keys: Sequence[str], days: Slice) -> DataFrame:

@@ -10,37 +10,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from comeback.functions import day_features as days
-from comeback.functions.expressions import Expressions, named, select_list
+from comeback.functions.expressions import Expressions, named
 from comeback.functions.lookback import LONG_LIST, SHORT_LIST, Lookback
 from comeback.operators.daily import COMMON_ACTION_CODES, PAGE_CODES, as_received, summarize_log
 from comeback.operators.entities import count_distinct, repeat_features, summarize_repeats
-from comeback.timeline import SNAPSHOT_USER, Slice
+from comeback.operators.joining import PackedFeatures, join_received
+from comeback.timeline import Slice
 
 REPEAT_STATS = ("max", "min", "mean", "std", "last")
 
 
-def join_families(spine: DataFrame, *families: DataFrame) -> DataFrame:
-    """Attach families to the spine's users; a user who is absent from a family gets nulls.
-
-    A family leaves its aggregation partitioned by snapshot and user, so a merge join moves no wide
-    row again. All sides grow with the users, so none may be broadcast.
-    """
-    for family in families:
-        spine = spine.join(family.hint("merge"), list(SNAPSHOT_USER), "left")
-    return spine
-
-
-def join_received(actors: DataFrame, *families: DataFrame) -> DataFrame:
-    """Attach author-side families to acting users. Who received nothing has counts of 0."""
-    counts = [column for family in families for column in family.columns if "_count_" in column]
-    return join_families(actors, *families).fillna(0, counts)
-
-
-def zero_filled(features: Expressions) -> list[str]:
-    """``selectExpr`` arguments for features in which a missing value means 0."""
-    return select_list({name: f"coalesce({sql}, 0)" for name, sql in features.items()})
-
-
 def volume_features(log_name: str, windows: Sequence[Lookback]) -> Expressions:
     """Plain and recency-weighted event counts in each window."""
     counts = named(f"{log_name}_total_count_{{}}", days.trailing_counts(windows))
@@ -113,7 +92,7 @@ def received_family(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     return summarize_log(as_received(activity), slices, features, PAGE_CODES | COMMON_ACTION_CODES)
 
 
-def activity_family(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+def activity_family(activity: DataFrame, slices: Sequence[Slice]) -> PackedFeatures:
     """What a user does in the app and what their videos receive: 289 features.
 
     An author who never acts has no row, so what they receive is not counted.
@@ -126,9 +105,7 @@ def activity_family(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
         | days.mixes(list(COMMON_ACTION_CODES), SHORT_LIST)
         | code_volume_features(codes)
     )
-    actors = join_families(
-        summarize_log(activity, slices, own, codes),
-        repeat_family(activity, "video", slices),
-        repeat_family(activity, "author", slices),
+    actors = PackedFeatures.of(summarize_log(activity, slices, own, codes)).join(
+        repeat_family(activity, "video", slices), repeat_family(activity, "author", slices)
     )
     return join_received(actors, watched_videos(activity, slices), received_family(activity, slices))

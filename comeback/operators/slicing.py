@@ -34,22 +34,38 @@ def union_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(log.select(F.lit(name).alias("log_name"), "*") for name, log in logs.items())
 
 
+def within(rows: DataFrame, slices: Sequence[Slice], day: str = "day") -> DataFrame:
+    """The rows from the slices' first to their last day, as a filter that reaches the scan."""
+    first, last = min(s.first_day for s in slices), max(s.last_day for s in slices)
+    return rows.where(f"{day} BETWEEN {first} AND {last}")
+
+
 def spread(rows: DataFrame, slices: Sequence[Slice], day: str = "day") -> DataFrame:
     """Repeat each row for every slice that holds its day, without a join or a shuffle.
 
     Adds the slice's ``snapshot_id``, ``role``, ``begin_day`` and ``end_day``.
     """
+    return _repeat(within(rows, slices, day), _slice_array(slices), day)
+
+
+def spread_by_log(rows: DataFrame, slices: Mapping[str, Sequence[Slice]]) -> DataFrame:
+    """``spread`` for the rows of several logs, each over the slices of its ``log_name``."""
+    cases = " ".join(f"WHEN '{name}' THEN {_slice_array(own)}" for name, own in slices.items())
+    return _repeat(rows, f"CASE log_name {cases} END", "day")
+
+
+def _slice_array(slices: Sequence[Slice]) -> str:
     listed = ", ".join(
         f"({s.snapshot_id}L AS snapshot_id, '{s.role}' AS role,"
         f" {s.first_day} AS begin_day, {s.last_day} AS end_day)"
         for s in slices
     )
-    first, last = min(s.first_day for s in slices), max(s.last_day for s in slices)
-    return (
-        rows.where(f"{day} BETWEEN {first} AND {last}")
-        .selectExpr(f"inline(array({listed}))", "*")
-        .where(f"{day} BETWEEN begin_day AND end_day")
-    )
+    return f"array({listed})"
+
+
+def _repeat(rows: DataFrame, slice_array: str, day: str) -> DataFrame:
+    repeated = rows.selectExpr(f"inline({slice_array})", "*")
+    return repeated.where(f"{day} BETWEEN begin_day AND end_day")
 
 
 def slice_of_log(log_name: str, days: Slice) -> Slice:

@@ -26,6 +26,7 @@ from comeback.operators.daily import (
     summarize_log,
 )
 from comeback.operators.entities import count_distinct, repeat_stats, summarize_repeats_by_window
+from comeback.operators.joining import join_families, join_received
 from comeback.operators.slicing import ObservedSlice, observe_log, union_all
 from comeback.sources.tables import read_log
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
@@ -127,7 +128,7 @@ def distinct_watch_counts(
 ) -> DataFrame:
     """Breadth of viewing: exactly how many videos and authors a user touched, per window."""
     activity, slices = _read_activity(spark, data_dir, timeline)
-    return families.join_families(
+    return join_families(
         *(
             count_distinct(activity, f"{entity}_id", slices, LONG_LIST, f"watch_{entity}_count")
             for entity in ENTITIES
@@ -151,7 +152,7 @@ def author_received_mix(
     """
     activity, slices = _read_activity(spark, data_dir, timeline)
     received = families.received_family(activity, slices)
-    return families.join_received(acting_users(activity, slices), received)
+    return join_received(acting_users(activity, slices), received).unpack()
 
 
 def category_mix_extended(
@@ -186,4 +187,4 @@ def activity_features(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """The whole activity family, with nulls where the matrix has zeros for lack of rows."""
-    return families.activity_family(*_read_activity(spark, data_dir, timeline))
+    return families.activity_family(*_read_activity(spark, data_dir, timeline)).unpack()

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions import cross_features as cross
 from comeback.functions import day_features as days
-from comeback.functions.expressions import Expressions, named
+from comeback.functions.expressions import Expressions, named, select_list
 from comeback.functions.lookback import LONG_LIST, SHORT_LIST, WHOLE, Lookback
 from comeback.operators.daily import ALL_CODES, as_received, summarize_log
-from comeback.operators.families import join_families, volume_features, watched_videos, zero_filled
+from comeback.operators.families import volume_features, watched_videos
+from comeback.operators.joining import PackedFeatures, join_families, join_received, zero_filled
 from comeback.operators.signups import account_profile
 from comeback.operators.slicing import observe_log, observe_slices
 from comeback.sources.schemas import EVENT_LOGS
@@ -23,6 +24,13 @@ from comeback.sources.tables import read_log, read_logs
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
 
 
+def _per_account(
+    features: Expressions, accounts: DataFrame, *families: DataFrame | PackedFeatures
+) -> DataFrame:
+    joined = join_families(accounts, *families)
+    return joined.selectExpr(*SNAPSHOT_USER, *select_list(zero_filled(features)))
+
+
 def _relate_logs(
     logs: Mapping[str, DataFrame],
     timeline: Timeline,
@@ -40,8 +48,7 @@ def _relate_logs(
     )
     watched = watched_videos(logs["activity"], slices["activity"], watched_windows)
     accounts = account_profile(logs["register"], slices["register"])
-    joined = join_families(accounts, launch, video, join_families(activity, watched))
-    return joined.selectExpr(*SNAPSHOT_USER, *zero_filled(features))
+    return _per_account(features, accounts, launch, video, join_received(activity, watched))
 
 
 def _accounts(spark: SparkSession, data_dir: str, timeline: Timeline) -> DataFrame:
@@ -72,9 +79,8 @@ def launch_once_rule(
     totals = named("launch_total_count_{}", days.trailing_counts([WHOLE]))
     launches = summarize_log(read_log(spark, data_dir, "launch"), timeline.feature_slices, totals)
     inputs = {name: name for name in ("launch_total_count_all", "register_rest_day")}
-    return join_families(_accounts(spark, data_dir, timeline), launches).selectExpr(
-        *SNAPSHOT_USER, *zero_filled(inputs | cross.launched_only_once("launch_total_count_all"))
-    )
+    features = inputs | cross.launched_only_once("launch_total_count_all")
+    return _per_account(features, _accounts(spark, data_dir, timeline), launches)
 
 
 def per_day_means(
@@ -84,11 +90,10 @@ def per_day_means(
     activity, slices = read_log(spark, data_dir, "activity"), timeline.feature_slices
     own = {code: f"sum({code})" for code in ALL_CODES}
     received = {"get_activity": "sum(events)"} | named("get_{}", own)
-    actors = join_families(
+    actors = join_received(
         summarize_log(activity, slices, own, ALL_CODES),
         summarize_log(as_received(activity), slices, received, ALL_CODES),
     )
     means = {f"mean_{count}_count": cross.per_day(count) for count in own | received}
-    return join_families(_accounts(spark, data_dir, timeline), actors).selectExpr(
-        *SNAPSHOT_USER, "divisor_day", *zero_filled(means)
-    )
+    features = {"divisor_day": "divisor_day"} | means
+    return _per_account(features, _accounts(spark, data_dir, timeline), actors)

@@ -14,9 +14,9 @@ from comeback.functions import day_features as days
 from comeback.functions.expressions import Expressions, named
 from comeback.functions.lookback import LONG_LIST, Lookback
 from comeback.functions.statistics import RANGE_AND_SHAPE_STATS, SHAPE_STATS
-from comeback.operators.daily import ALL_CODES, count_by_day, count_logs_by_day, summarize_days
+from comeback.operators.daily import ALL_CODES, count_logs_by_day, summarize_logs
 from comeback.operators.families import launch_family, video_family
-from comeback.operators.slicing import observe_log, observe_slices, spread, union_logs
+from comeback.operators.slicing import observe_log, observe_slices
 from comeback.sources.schemas import EVENT_LOGS
 from comeback.sources.tables import read_log, read_logs
 from comeback.timeline import DEFAULT_TIMELINE, Timeline
@@ -26,9 +26,7 @@ def _per_log(
     spark: SparkSession, data_dir: str, timeline: Timeline, features: Expressions
 ) -> DataFrame:
     logs = read_logs(spark, data_dir, EVENT_LOGS)
-    slices = observe_slices(logs, timeline)
-    user_days = union_logs({name: spread(count_by_day(logs[name]), slices[name]) for name in logs})
-    return summarize_days(user_days, features, keys=("snapshot_id", "log_name", "user_id"))
+    return summarize_logs(logs, observe_slices(logs, timeline), features)
 
 
 def user_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +98,8 @@ def daily_count_mode(
     """Typical daily volume: the mean of the most frequent daily counts, their number and days."""
     features = {
         "day_mode": days.MEAN_OF_MODES,
-        "mode_count": "count_if(is_mode) DIV max(like_days)",
-        "mode_days": "max(like_days)",
+        "mode_count": days.MODE_COUNT,
+        "mode_days": days.MODE_DAYS,
     }
     return _per_log(spark, data_dir, timeline, features)
 

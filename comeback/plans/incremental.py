@@ -16,7 +16,7 @@ from comeback.concurrency import map_concurrently
 from comeback.functions import day_features as days
 from comeback.functions.expressions import named
 from comeback.functions.lookback import WHOLE
-from comeback.operators.daily import count_by_day, day_histogram, histogram_days, summarize_days
+from comeback.operators.daily import count_by_day, day_histogram, histogram_days, summarize_days, with_history
 from comeback.operators.labels import label_evidence, label_of
 from comeback.operators.signups import SIGNUP_ORDER, first_signups
 from comeback.operators.slicing import union_logs
@@ -186,4 +186,5 @@ def roll_features_forward(
         | {"max_gap": days.pause_stats()["max"]}
         | named("count_{}", days.volume_stats(), ("mean", "std"))
     )
-    return summarize_days(user_days.join(F.broadcast(one_row_per_log), "log_name"), features, LOG_USER)
+    history = with_history(user_days, LOG_USER).join(F.broadcast(one_row_per_log), "log_name")
+    return summarize_days(history, features, LOG_USER)

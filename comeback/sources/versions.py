@@ -9,6 +9,7 @@ files. One job at a time may write to an output.
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.sources import files
 
+logger = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"(\d{6,})-([\w.-]+)")
 
@@ -53,6 +56,7 @@ class Versions:
         write(version.path)
         files.write_text(self._spark, f"{version.path}/{COMMIT_MARKER}", "")
         self.committed.append(version)
+        logger.info("wrote %s", version.path)
         return version
 
 
@@ -69,6 +73,7 @@ def publish(spark: SparkSession, folder: str, label: str, write: Callable[[str],
     """
     versions = Versions(spark, folder)
     if versions.committed and versions.committed[-1].label == label:
+        logger.info("up to date: %s", versions.committed[-1].path)
         return versions.committed[-1].path
     return versions.add(label, write).path
 
