@@ -8,6 +8,7 @@ Delivered lines are events on top of those in the typed logs.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,8 +151,12 @@ def relabel_after_delivery(
     return labels.where("label IS NOT NULL").select(*keys, "old_label", "label")
 
 
-def apply_load(state: KeyedTable, logs: Logs, load: Slice) -> None:
-    """Add the events of the load's days to the state of the users who have any."""
+def advance(state: KeyedTable, logs: Logs, snapshot: Slice) -> None:
+    """Load the snapshot's days that the state lacks, and update the users who have events there."""
+    loaded = max((int(batch.rpartition("-")[2]) for batch in state.batches), default=FIRST_DAY - 1)
+    if snapshot.last_day <= loaded:
+        return
+    load = replace(snapshot, first_day=loaded + 1)
     new = union_logs({name: day_histogram(log, ["user_id"], load) for name, log in logs.items()})
     stored = state.read().withColumnRenamed("events_by_day", "stored")
     total = "zip_with(coalesce(stored, array()), events_by_day, (a, b) -> nvl(a, 0) + nvl(b, 0))"
@@ -173,9 +178,8 @@ def roll_features_forward(
     folder = f"{output_folder(spark, output_dir, 'rolling')}/user_state"
     state = KeyedTable(spark, folder, LOG_USER, STATE_SCHEMA)
     logs = read_logs(spark, data_dir, EVENT_LOGS)
-    first_days = (FIRST_DAY, *(end + 1 for end in timeline.end_days))
-    for snapshot, first_day in zip(timeline.feature_slices, first_days):
-        apply_load(state, logs, Slice(snapshot.snapshot_id, "load", first_day, snapshot.last_day))
+    for snapshot in timeline.feature_slices:
+        advance(state, logs, snapshot)
 
     user_days = histogram_days(state.read(), LOG_USER)
     one_row_per_log = user_days.groupBy("log_name").agg(F.max("day").alias("end_day"))

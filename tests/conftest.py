@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import awkward_tables
 from tests.support import SCHEMAS, write_tables
 
+# The tests run many different plans on few rows, so quick compilation beats good code.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("comeback-tests")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILATION)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

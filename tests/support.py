@@ -1,16 +1,26 @@
-"""Write small input tables, and compare results."""
+"""Write small input tables, compare results, and interrupt jobs."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
+from comeback.modeling.boosting import BoostingSettings
+from comeback.sources import files
+from comeback.sources.versions import COMMIT_MARKER
 
 FEATURES = [f"f{number:02d}" for number in range(1, 41)]
 
+# For tests of how a job is wired. Tests of accuracy use the default settings.
+FEW_TREES = BoostingSettings(max_depth=2, min_leaf_rows=2, max_rounds=3)
+
 _INT, _LONG, _DOUBLE, _TEXT = pa.int32(), pa.int64(), pa.float64(), pa.string()
 SCHEMAS = {
     "register_log": dict(user_id=_LONG, register_day=_INT, register_type=_INT, device_type=_INT),
@@ -78,6 +88,11 @@ def assert_same_rows(actual, expected):
             assert got == wanted, f"values differ in {name}"
 
 
+def close_to(value, **tolerance):
+    """``pytest.approx`` for a value that may be missing, which only a missing value equals."""
+    return None if value is None else pytest.approx(value, **tolerance)
+
+
 def pairwise_auc(labels, scores):
     """AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -90,6 +105,15 @@ def labelled_examples(data_dir):
     return examples[examples.label.isin([0, 1])].replace([np.inf, -np.inf], 0).fillna(0)
 
 
+def with_flipped_labels(data_dir, folder, keys):
+    """Copy the matrix in reverse order, with the other label for these snapshots and users."""
+    rows = pq.read_table(f"{data_dir}/model_examples.parquet").to_pylist()
+    for row in rows:
+        if (row["snapshot_id"], row["user_id"]) in keys:
+            row["label"] = 1 - row["label"]
+    return write_tables(folder, model_examples=[tuple(row.values()) for row in reversed(rows)])
+
+
 def best_single_feature_auc(data_dir, features=FEATURES):
     examples = labelled_examples(data_dir)
     return max(abs(pairwise_auc(examples.label, examples[name]) - 0.5) for name in features) + 0.5
@@ -109,3 +133,31 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_commit(pattern):
+    """Make a job fail when it has written, but not committed, a version whose path matches."""
+    write_text = files.write_text
+
+    def failing(spark, path, text):
+        if path.endswith(COMMIT_MARKER) and re.search(pattern, path):
+            raise OSError("stopped by the test")
+        write_text(spark, path, text)
+
+    with mock.patch.object(files, "write_text", failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def committed(folder):
+    """Every committed version below a folder, as paths relative to it."""
+    return sorted(str(p.parent.relative_to(folder)) for p in Path(folder).rglob(COMMIT_MARKER))
+
+
+def rows_by(frame, *keys):
+    """A DataFrame's rows by their key, which must be unique."""
+    rows = frame.collect()
+    found = {tuple(row[k] for k in keys) if len(keys) > 1 else row[keys[0]]: row for row in rows}
+    assert len(found) == len(rows)
+    return found
