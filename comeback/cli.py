@@ -58,11 +58,12 @@ JOB_MODULES = (
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function that needs only a session and a data folder to give a DataFrame."""
+    """Every public function from a session and a data folder to a DataFrame."""
 
     def is_job(function: Job) -> bool:
-        parameters = inspect.signature(function).parameters.values()
-        return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+        signature = inspect.signature(function, eval_str=True)
+        inputs = list(signature.parameters)[:2]
+        return inputs == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
     return {
         name: function
@@ -76,8 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="comeback", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job).replace("``", "").replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job).replace("``", "").replace("%", "%%")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         _add_arguments(command, job)
     return parser
@@ -115,12 +116,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     add = command.add_argument
     add("--input", dest="data_dir", required=True, help="folder of the input tables")
     if "output_dir" in parameters:
-        add("--output", dest="output_dir", required=True, help="folder to write to, and resume from")
+        add("--output", dest="output_dir", required=True, help="folder to write to and resume from")
     add("--save", metavar="DIR", help="new folder for the returned rows, instead of printing them")
     add("--save-format", choices=FILE_FORMATS, default="parquet")
     if "timeline" in parameters:
         days = DEFAULT_TIMELINE
-        add("--end-days", type=int, nargs="+", default=days.end_days, help="each snapshot's last day")
+        add("--end-days", type=int, nargs="+", default=days.end_days, help="where snapshots end")
         add("--label-days", type=int, default=days.label_days, help="length of the label window")
     if "thresholds" in parameters or "options" in parameters:
         add("--min-importance", type=int, default=DEFAULT_THRESHOLDS.min_importance)
@@ -138,6 +139,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--folds", type=int, default=FOLDS)
         add("--split-by-user", action="store_true", help="keep each user's rows in one set")
         add("--save-models", action="store_true")
+    if "run_dir" in parameters:
+        add("--run", dest="run_dir", required=True, help="output folder of a run that saved models")
     if "file_format" in parameters:
         add("--file-format", choices=FILE_FORMATS, default="parquet")
     if "catalog_dir" in parameters:

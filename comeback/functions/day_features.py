@@ -81,7 +81,7 @@ def trend_stats() -> Expressions:
 
 
 def pause_stats() -> Expressions:
-    """Statistics of the gaps between consecutive active days, which are small enough as they are."""
+    """Statistics of the gaps between consecutive active days. Gaps are small and need no centre."""
     return describe_around("gap", "double(gap)") | {"last": "max_by(gap, day)"}
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 Expressions = dict[str, str]
 
 
-def named(template: str, expressions: Expressions, only: Iterable[str] | None = None) -> Expressions:
+def named(
+    template: str, expressions: Expressions, only: Iterable[str] | None = None
+) -> Expressions:
     """Put each name into ``template``; ``only`` picks the expressions and their order."""
     names = expressions if only is None else only
     return {template.format(name): expressions[name] for name in names}

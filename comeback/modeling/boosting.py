@@ -69,8 +69,8 @@ class Booster:
     def score_vectors(self, vectors: DataFrame, output: str = "probability") -> DataFrame:
         """``score`` for rows that already have the ``features`` vector."""
         model = self.model
-        outputs = {model.probabilityCol: "_chances", model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(vectors, outputs)
+        unwanted = {model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(vectors, {model.probabilityCol: "_chances"} | unwanted)
         return scored.withColumn(output, vector_to_array("_chances")[1]).drop("_chances")
 
     def margins_by_round(self, vectors: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ class Booster:
         ]
         # This is a part of the model, which every task receives anyway.
         leaves = small_table(vectors.sparkSession, leaf_values, "tree int, leaf int, value double")
-        reached = self.model.transform(vectors, {self.model.leafCol: "leaves"}).select(
-            *IDENTITY, F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
-        )
+        per_tree = F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
+        with_leaves = self.model.transform(vectors, {self.model.leafCol: "leaves"})
+        reached = with_leaves.select(*IDENTITY, per_tree)
         so_far = Window.partitionBy(*SNAPSHOT_USER).orderBy("tree")
         return reached.join(F.broadcast(leaves), ["tree", "leaf"]).select(
             *IDENTITY,
@@ -118,13 +118,11 @@ def stage_vectors(
     """
     if not features:
         raise ValueError("no features to train on")
-    files.shared_folder(examples.sparkSession)
     partitions = max(1, math.ceil(row_count * len(features) / VALUES_PER_PARTITION))
-    return (
+    return files.checkpointed(
         examples.select(*IDENTITY, *keep, feature_vector(features).alias("features"))
         .repartition(partitions, *SNAPSHOT_USER)
         .sortWithinPartitions(*SNAPSHOT_USER)
-        .checkpoint()
     )
 
 

@@ -1,4 +1,4 @@
-"""Choose the number of trees by validation AUC, with patience for a few trees that bring no gain."""
+"""Choose the number of trees by validation AUC, with patience for trees that bring no gain."""
 
 from __future__ import annotations
 

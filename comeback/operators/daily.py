@@ -36,7 +36,7 @@ def count_by_day(log: DataFrame, codes: Mapping[str, str] | None = None) -> Data
 def count_logs_by_day(
     logs: Mapping[str, DataFrame], codes: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per user and day of any log, with ``<log>_count`` and ``<code>_count`` side by side."""
+    """One row per user and day of any log, with each ``<log>_count`` and ``<code>_count``."""
     tagged = union_all(log.selectExpr("*", f"{n} AS log") for n, log in enumerate(logs.values()))
     kinds = {name: f"log = {n}" for n, name in enumerate(logs)} | dict(codes or {})
     return count_by_day(tagged, named("{}_count", kinds)).drop("events")
@@ -84,9 +84,12 @@ def with_history(
         "gap": f"day - lag(day) {in_order}",
         "change": change,
         "change_offset": f"double({change} - ({first_change}))",
-        **{f"{c}_offset": f"double({c}_if_any - first({c}_if_any, true) {so_far()})" for c in counted},
         "like_days": f"count(*) {so_far('events')}",
     }
+    for count in counted:
+        history[f"{count}_offset"] = (
+            f"double({count}_if_any - first({count}_if_any) IGNORE NULLS {so_far()})"
+        )
     ties = {
         "ties": f"count(*) {so_far('like_days')}",
         "mean_of_ties": f"avg(events) {so_far('like_days')}",

@@ -108,4 +108,5 @@ def activity_family(activity: DataFrame, slices: Sequence[Slice]) -> PackedFeatu
     actors = PackedFeatures.of(summarize_log(activity, slices, own, codes)).join(
         repeat_family(activity, "video", slices), repeat_family(activity, "author", slices)
     )
-    return join_received(actors, watched_videos(activity, slices), received_family(activity, slices))
+    as_authors = (watched_videos(activity, slices), received_family(activity, slices))
+    return join_received(actors, *as_authors)

@@ -15,6 +15,7 @@ EVENT_LOGS = ("launch", "video", "activity")
 PAGES = {f"page{k}": f"page = {k}" for k in range(5)}
 ACTIONS = {f"action{k}": f"action_type = {k}" for k in range(6)}
 COMMON_ACTIONS = {f"action{k}": f"action_type = {k}" for k in range(4)}
+SHAPE = ("mean", "std", "skew", "kurt")
 ALL_STATS = ("max", "min", "mean", "std", "kurt", "skew", "last")
 
 # Named subqueries, each using only those above it.
@@ -25,7 +26,8 @@ _VIEWS = {
     "slices": """
         SELECT snapshot_id, 'feature' AS role, 1 AS first_day, last_day FROM snapshots
         UNION ALL
-        SELECT snapshot_id, 'label', last_day + 1, last_day + 7 FROM snapshots WHERE snapshot_id < 4""",
+        SELECT snapshot_id, 'label', last_day + 1, last_day + 7
+        FROM snapshots WHERE snapshot_id < 4""",
     "log_names": "SELECT unnest(['register', 'launch', 'video', 'activity']) AS log_name",
     "log_rows": " UNION ALL BY NAME ".join(
         f"SELECT '{log}' AS log_name, * EXCLUDE ({log}_day), {log}_day AS day FROM {log}_log"
@@ -55,7 +57,8 @@ _VIEWS = {
     "snapshot_signups": """
         SELECT *, count(*) OVER (PARTITION BY snapshot_id) AS signup_count,
                CASE WHEN device_type IS NOT NULL
-                    THEN count(*) OVER (PARTITION BY snapshot_id, device_type) END AS device_type_count
+                    THEN count(*) OVER (PARTITION BY snapshot_id, device_type)
+               END AS device_type_count
         FROM snapshot_rows WHERE log_name = 'register'""",
     "accounts": """
         SELECT *, least(age, 16) AS divisor_day FROM snapshot_signups
@@ -69,15 +72,18 @@ _VIEWS = {
     "line_checks": """
         SELECT *, CASE WHEN limits IS NULL THEN 'unknown_log'
             WHEN len(fields) <> len(limits) THEN 'field_count'
-            WHEN NOT list_bool_and([regexp_full_match(f, '[0-9]+') FOR f IN fields]) THEN 'not_a_number'
+            WHEN NOT list_bool_and([regexp_full_match(f, '[0-9]+') FOR f IN fields])
+                THEN 'not_a_number'
             WHEN list_bool_or([coalesce(try_cast(p[1] AS HUGEINT) > p[2], true)
                                FOR p IN list_zip(fields, limits)]) THEN 'out_of_range'
             ELSE 'ok' END AS status
         FROM (SELECT DISTINCT file_name, line_no, log_name,
-                string_split(regexp_replace(coalesce(line_text, ''), '\\r\\z', ''), chr(9)) AS fields,
+                string_split(regexp_replace(coalesce(line_text, ''), '\\r\\z', ''), chr(9))
+                    AS fields,
                 CASE WHEN log_name = 'register' THEN [4294967295, 255, 255, 65535]
                      WHEN log_name IN ('launch', 'video') THEN [4294967295, 255]
-                     WHEN log_name = 'activity' THEN [4294967295, 255, 255, 4294967295, 4294967295, 255]
+                     WHEN log_name = 'activity'
+                         THEN [4294967295, 255, 255, 4294967295, 4294967295, 255]
                 END AS limits
               FROM raw_lines)""",
     "parsed_lines": """

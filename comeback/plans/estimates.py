@@ -53,7 +53,7 @@ def approx_active_users(
     output_dir: str | None = None,
     timeline: Timeline = DEFAULT_TIMELINE,
 ) -> DataFrame:
-    """Estimated daily, weekly and cumulative active users, answered from one stored sketch a day."""
+    """Estimated daily, weekly and cumulative active users, from one stored sketch per day."""
     logs = read_logs(spark, data_dir, EVENT_LOGS)
     daily = (
         union_all(log.select("user_id", "day") for log in logs.values())

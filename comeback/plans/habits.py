@@ -1,7 +1,7 @@
 """How often, how recently and how regularly users launch the app, create videos and act on them.
 
-Unless a job says otherwise, it returns one row per snapshot, ``log_name`` and user with rows in that
-log and snapshot. Ages and windows count from the last day that the log has in the snapshot.
+Unless a job says otherwise, it returns one row per snapshot, ``log_name`` and user with rows in
+that log and snapshot. Ages and windows count from the last day that the log has in the snapshot.
 """
 
 from __future__ import annotations

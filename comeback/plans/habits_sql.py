@@ -5,6 +5,7 @@ from comeback.plans.common_sql import (
     EVENT_LOGS,
     LONG_WINDOWS,
     PAGES,
+    SHAPE,
     decay_in,
     listed,
     per_user,
@@ -15,7 +16,8 @@ from comeback.plans.common_sql import (
 )
 
 _MODES = """(
-    SELECT snapshot_id, log_name, user_id, n, count(*) AS days FROM snapshot_days GROUP BY 1, 2, 3, 4
+    SELECT snapshot_id, log_name, user_id, n, count(*) AS days
+    FROM snapshot_days GROUP BY 1, 2, 3, 4
     QUALIFY rank() OVER (PARTITION BY snapshot_id, log_name, user_id ORDER BY count(*) DESC) = 1)"""
 _PEAK_DAY = "first(day ORDER BY n DESC, day DESC)"
 
@@ -27,7 +29,8 @@ def _per_log(select_list: str, source: str) -> str:
 
 
 def peak_columns(log: str) -> str:
-    return f"{_PEAK_DAY} AS most_{log}_day, {_PEAK_DAY} - max(end_day) AS most_{log}_day_sub_end_day"
+    name = f"most_{log}_day"
+    return f"{_PEAK_DAY} AS {name}, {_PEAK_DAY} - max(end_day) AS {name}_sub_end_day"
 
 
 def mode_select(log: str) -> str:
@@ -93,8 +96,8 @@ PEAK_DAY_SQL = _per_log(
 DAY_NUMBER_STATS_SQL = _per_log(
     listed(
         [
-            stats("day_{}", "day", "day", ("max", "min", "mean", "std", "skew", "kurt")),
-            stats("day_unique_{}", "if(gap = 0, NULL, day)", "day", ("mean", "std", "skew", "kurt")),
+            stats("day_{}", "day", "day", ("max", "min", *SHAPE)),
+            stats("day_unique_{}", "if(gap = 0, NULL, day)", "day", SHAPE),
         ]
     ),
     "snapshot_events",

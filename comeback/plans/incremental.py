@@ -2,7 +2,8 @@
 
 The first run into an output folder builds its table from the typed logs. Every run then applies
 just the deliveries or loads that the table has not seen, so a rerun or a restart changes nothing.
-Delivered lines are events on top of those in the typed logs.
+Delivered lines are events on top of those in the typed logs. Users and labels are stored for one
+timeline, so another timeline needs another folder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from comeback.concurrency import map_concurrently
 from comeback.functions import day_features as days
 from comeback.functions.expressions import named
 from comeback.functions.lookback import WHOLE
-from comeback.operators.daily import count_by_day, day_histogram, histogram_days, summarize_days, with_history
+from comeback.operators.daily import (
+    count_by_day,
+    day_histogram,
+    histogram_days,
+    summarize_days,
+    with_history,
+)
 from comeback.operators.labels import label_evidence, label_of
 from comeback.operators.signups import SIGNUP_ORDER, first_signups
 from comeback.operators.slicing import union_logs
@@ -49,7 +56,10 @@ def _apply_deliveries(
     """
     spark = start.sparkSession
     table = KeyedTable(spark, f"{output_dir}/{name}", keys, start.schema)
-    steps = [lambda: take_delivery(spark, data_dir, output_dir), lambda: table.upsert("start", start)]
+    steps = [
+        lambda: take_delivery(spark, data_dir, output_dir),
+        lambda: table.upsert("start", start),
+    ]
     store, _ = map_concurrently(spark, lambda step: step(), steps)
     for delivery in store.deliveries:
         if not table.has(delivery.label):

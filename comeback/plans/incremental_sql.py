@@ -17,7 +17,8 @@ UPSERTED_USERS_SQL = statement("""
 
 CORRECTED_LABELS_SQL = statement("""
     SELECT snapshot_id, user_id,
-        CASE WHEN bool_or(signup AND NOT late) THEN bool_or(active AND NOT late)::INT END AS old_label,
+        CASE WHEN bool_or(signup AND NOT late) THEN bool_or(active AND NOT late)::INT
+        END AS old_label,
         bool_or(active)::INT AS label
     FROM (SELECT snapshot_id, user_id, late, log_name = 'register' AND day <= last_day AS signup,
               log_name <> 'register' AND day > last_day AS active

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from comeback.operators.quality import presence, profile_columns, quality_report
 from comeback.operators.slicing import union_all, union_logs
 from comeback.sources import tables
 from comeback.sources.files import output_folder
+from comeback.sources.inbox import delivery_path, read_delivery
 from comeback.sources.lines import LINE_KEY, LineStore
 from comeback.sources.schemas import COMMON_COLUMNS, EVENT_LOGS, LOGS, LogLayout
 from comeback.sources.versions import fingerprint, publish
@@ -19,8 +22,8 @@ from comeback.timeline import DEFAULT_TIMELINE, Timeline
 def take_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> LineStore:
     """Ingest the folder's raw lines into the line store of ``output_dir``."""
     store = LineStore(spark, f"{output_dir}/lines")
-    delivery = fingerprint(spark, [tables.table_path(data_dir, tables.RAW_LINES)])
-    store.ingest(delivery, tables.read_raw_lines(spark, data_dir))
+    delivery = fingerprint(spark, [delivery_path(spark, data_dir)])
+    store.ingest(delivery, read_delivery(spark, data_dir))
     return store
 
 
@@ -66,7 +69,7 @@ def log_quality_report(
 
     Raises if a log's column names or types are not the declared ones.
     """
-    map_concurrently(spark, lambda log: tables.check_log_schema(spark, data_dir, log), LOGS.values())
+    map_concurrently(spark, partial(tables.check_log_schema, spark, data_dir), LOGS.values())
     return quality_report(tables.read_logs(spark, data_dir), timeline)
 
 

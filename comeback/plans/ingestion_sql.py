@@ -22,8 +22,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 LOG_QUALITY_SQL = statement("""
     WITH signups AS (SELECT user_id, min(register_day) AS signed_up FROM register_log GROUP BY 1),
     numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY log_name, user_id, day, register_type, device_type,
-                                     page, video_id, author_id, action_type) AS copy_no
+        SELECT *, row_number() OVER (PARTITION BY log_name, user_id, day, register_type,
+            device_type, page, video_id, author_id, action_type) AS copy_no
         FROM log_rows)
     SELECT log_name, count(r.user_id) AS row_count, count(DISTINCT r.user_id) AS user_count,
         count(r.user_id) FILTER (day IS NULL) AS null_day_rows,
@@ -37,7 +37,8 @@ LOG_QUALITY_SQL = statement("""
         count(*) FILTER (copy_no > 1) AS repeated_rows,
         count(r.user_id) FILTER (s.user_id IS NULL) AS unregistered_rows,
         count(*) FILTER (day < signed_up) AS early_rows
-    FROM log_names LEFT JOIN numbered r USING (log_name) LEFT JOIN signups s ON s.user_id = r.user_id
+    FROM log_names LEFT JOIN numbered r USING (log_name)
+    LEFT JOIN signups s ON s.user_id = r.user_id
     GROUP BY 1""")
 
 SEEN_USERS_SQL = statement("""

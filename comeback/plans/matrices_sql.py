@@ -6,6 +6,7 @@ from comeback.plans.common_sql import (
     EVENT_LOGS,
     LONG_WINDOWS,
     PAGES,
+    SHAPE,
     listed,
     mix,
     per_user,
@@ -17,7 +18,6 @@ from comeback.plans.common_sql import (
 from comeback.plans.signups_sql import SIGNUP_PROFILE_SQL
 from comeback.plans.snapshots_sql import LABELS_SQL
 
-_SHAPE = ("mean", "std", "skew", "kurt")
 _RULE = f"SELECT snapshot_id, user_id, launch_only_once FROM ({cross_log_sql.SINGLE_LAUNCH_SQL})"
 
 
@@ -37,7 +37,7 @@ def _mixes(prefix: str) -> str:
 def _timing(log: str) -> str:
     parts = [
         _slide_counts(log),
-        stats(log + "_day_{}", "day", "day", ("max", "min", *_SHAPE)),
+        stats(log + "_day_{}", "day", "day", ("max", "min", *SHAPE)),
         f"min(age) - 1 AS {log}_rest_day",
         stats(log + "_day_diff_{}", "gap", "position"),
     ]
@@ -47,7 +47,7 @@ def _timing(log: str) -> str:
 def _daily(log: str) -> str:
     parts = [
         habits_sql.peak_columns(log),
-        stats(log + "_day_unique_{}", "day", "day", _SHAPE),
+        stats(log + "_day_unique_{}", "day", "day", SHAPE),
         stats(log + "_day_unique_diff_{}", "gap", "day"),
         stats(log + "_everyday_count_{}", "n", "day"),
     ]
@@ -58,7 +58,7 @@ def _repeats(entity: str) -> str:
     name, column = f"repeat_{entity}_count", f"{entity}_id"
     watched = activity_sql.distinct_columns(f"watch_{entity}_count", column, LONG_WINDOWS)
     return side_by_side(
-        activity_sql.repeat_select(name, column, LONG_WINDOWS, ("max", "min", *_SHAPE)),
+        activity_sql.repeat_select(name, column, LONG_WINDOWS, ("max", "min", *SHAPE)),
         per_user(watched, "snapshot_actions"),
     )
 
@@ -73,8 +73,10 @@ STANDARD_MATRIX_SQL = _labelled(
 )
 
 _EXTENDED_FAMILIES = side_by_side(
-    """SELECT snapshot_id, user_id, day AS register_day, day - begin_day AS register_day_sub_begin_day,
-           register_type, device_type, age AS register_rest_day, divisor_day FROM accounts""",
+    """SELECT snapshot_id, user_id, day AS register_day,
+           day - begin_day AS register_day_sub_begin_day, register_type, device_type,
+           age AS register_rest_day, divisor_day
+       FROM accounts""",
     _timing("launch"),
     _timing("video"),
     _daily("video"),

@@ -20,7 +20,8 @@ SELECTION_STATUS_SQL = f"""
     SELECT feature_name,
         CASE WHEN passes IS NULL THEN 'uncatalogued' WHEN NOT passes THEN 'rejected'
              WHEN in_all IS NULL THEN 'missing' ELSE 'selected' END AS status,
-        if(passes, in_train, NULL) AS train_filled, if(passes, in_all - in_train, NULL) AS score_filled
+        if(passes, in_train, NULL) AS train_filled,
+        if(passes, in_all - in_train, NULL) AS score_filled
     FROM (SELECT feature_name, coalesce(importance >= 1 AND abs(r_value) >= 0.01
                      AND NOT isnan(r_value) AND p_value <= 0.05, false) AS passes
           FROM feature_catalog)

@@ -39,5 +39,5 @@ def device_popularity(
 def register_onehot(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
-    """Sparse one-hot codes of sign-up channel and device count, with categories found in the data."""
+    """Sparse one-hot codes of sign-up channel and device count, over the values in the data."""
     return one_hot_signups(read_log(spark, data_dir, "register"), timeline.feature_slices)

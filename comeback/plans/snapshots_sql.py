@@ -11,7 +11,8 @@ SLICE_SIZES_SQL = statement("""
     GROUP BY 1, 2, 3""")
 
 DAY_RANGE_SQL = statement("""
-    SELECT log_name, user_id, day, register_type, device_type, page, video_id, author_id, action_type
+    SELECT log_name, user_id, day, register_type, device_type,
+        page, video_id, author_id, action_type
     FROM log_rows WHERE day BETWEEN if(log_name = 'register', 1, 10) AND 16""")
 
 SNAPSHOT_BOUNDS_SQL = statement("""
@@ -24,7 +25,8 @@ SNAPSHOT_BOUNDS_SQL = statement("""
 SLICE_TOTALS_SQL = statement("""
     SELECT snapshot_id, role, user_id, count(*) FILTER (log_name = 'launch') AS launch_count,
         count(*) FILTER (log_name = 'video') AS video_count,
-        count(*) FILTER (log_name = 'activity') AS activity_count, count(DISTINCT day) AS active_days
+        count(*) FILTER (log_name = 'activity') AS activity_count,
+        count(DISTINCT day) AS active_days
     FROM event_rows JOIN slices ON day BETWEEN first_day AND last_day
     GROUP BY 1, 2, 3""")
 
@@ -39,7 +41,8 @@ LABEL_BALANCE_SQL = statement("""
     GROUP BY 1, 2""")
 
 _POOLED_INDICATORS = listed(
-    f"""CASE WHEN snapshot_id IN (SELECT snapshot_id FROM snapshot_signups WHERE register_type = {v})
+    f"""CASE WHEN snapshot_id IN (
+            SELECT snapshot_id FROM snapshot_signups WHERE register_type = {v})
         THEN (register_type IS NOT DISTINCT FROM {v})::INT END AS register_type_{v}"""
     for v in range(12)
 )

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -86,6 +86,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder the caller chose for a job, or else a new one inside the shared folder."""
     return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"

@@ -26,8 +26,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the fields of every log to rows of ``log_name`` and ``line_text``.
 
     A line, less one trailing carriage return, must be exactly its log's fields, tab-separated, in
-    ASCII digits and within range. ``status`` is ``ok`` or the first reason why not: ``unknown_log``,
-    ``field_count``, ``not_a_number`` or ``out_of_range``. Only ``ok`` lines have field values.
+    ASCII digits and within range. ``status`` is ``ok`` or the first of ``unknown_log``,
+    ``field_count``, ``not_a_number`` and ``out_of_range``. Only ``ok`` lines have field values.
     """
     widths = " ".join(f"WHEN '{log.name}' THEN {len(log.columns)}" for log in LOGS.values())
     ranges = " ".join(f"WHEN '{log.name}' THEN {_within_range(log)}" for log in LOGS.values())
@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # One piece more than the widest log has shows that a line has too many, however long it is.
     pieces = max(len(log.columns) for log in LOGS.values()) + 1
     return (
-        lines.withColumn("_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+        lines.withColumn("_text", F.left(text, F.length(text) - text.endswith("\r").cast("int")))
         .withColumn("_fields", F.split("_text", "\t", pieces))
         .withColumn("_width", F.expr(f"CASE log_name {widths} END"))
         .withColumn("status", F.expr(status))
@@ -88,7 +88,8 @@ class LineStore:
     def ingest(self, delivery: str, lines: DataFrame) -> None:
         """Store the new ones among ``lines``, unless a delivery of this name has been stored."""
         if all(version.label != delivery for version in self.deliveries):
-            parsed = parse_lines(self._unseen(lines))
+            # Spark does not merge the small partitions of cached rows, and each would be a file.
+            parsed = parse_lines(self._unseen(lines)).coalesce(lines.rdd.getNumPartitions() or 1)
             self._versions.add(delivery, lambda folder: self._route(parsed, folder))
 
     def log(self, name: str, deliveries: Sequence[Version] | None = None) -> DataFrame:

@@ -10,13 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from comeback.sources import files
-from comeback.sources.schemas import (
-    CATALOG_SCHEMA,
-    FOLD_SCORES_SCHEMA,
-    LOGS,
-    RAW_LINES_SCHEMA,
-    LogLayout,
-)
+from comeback.sources.schemas import CATALOG_SCHEMA, FOLD_SCORES_SCHEMA, LOGS, LogLayout
 
 RAW_LINES = "raw_lines"
 EXAMPLES = "model_examples"
@@ -112,11 +106,6 @@ def check_log_schema(spark: SparkSession, data_dir: str, log: LogLayout) -> None
         raise ValueError(f"{log.table}: {'; '.join(problems)}")
 
 
-def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered log lines that are not parsed yet, identified by file name and line number."""
-    return read_files(spark, table_path(data_dir, RAW_LINES), RAW_LINES_SCHEMA)
-
-
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature matrix: ``snapshot_id``, ``user_id``, ``label`` and whatever features it has."""
     stored = spark.read.parquet(table_path(data_dir, EXAMPLES))

@@ -46,6 +46,10 @@ class Versions:
             version for version in started if files.exists(spark, f"{version.path}/{COMMIT_MARKER}")
         ]
 
+    def is_current(self, label: str) -> bool:
+        """Whether the latest committed version has this label."""
+        return bool(self.committed) and self.committed[-1].label == label
+
     def add(self, label: str, write: Callable[[str], object]) -> Version:
         """Let ``write`` fill a new folder, and commit that as the latest version."""
         self._last_number += 1
@@ -72,7 +76,7 @@ def publish(spark: SparkSession, folder: str, label: str, write: Callable[[str],
     If it is the latest already, the work was finished by an earlier run and ``write`` is skipped.
     """
     versions = Versions(spark, folder)
-    if versions.committed and versions.committed[-1].label == label:
+    if versions.is_current(label):
         logger.info("up to date: %s", versions.committed[-1].path)
         return versions.committed[-1].path
     return versions.add(label, write).path

@@ -4,7 +4,7 @@ from comeback.plans.common_sql import COMMON_ACTIONS, PAGES, listed, statement
 
 
 def _counts(codes: dict[str, str]) -> str:
-    return listed(f"count(*) FILTER ({condition}) AS {code}_count" for code, condition in codes.items())
+    return listed(f"count(*) FILTER ({test}) AS {code}_count" for code, test in codes.items())
 
 
 LINES_PER_FILE_SQL = statement("""
@@ -14,7 +14,8 @@ LINES_PER_FILE_SQL = statement("""
     FROM parsed_lines GROUP BY 1, 2""")
 
 SLICE_DAYS_SQL = statement("""
-    SELECT snapshot_id, role, activity_day, count(*) AS row_count, count(DISTINCT user_id) AS user_count
+    SELECT snapshot_id, role, activity_day, count(*) AS row_count,
+        count(DISTINCT user_id) AS user_count
     FROM activity_log JOIN slices ON activity_day BETWEEN first_day AND last_day
     GROUP BY 1, 2, 3""")
 
@@ -29,7 +30,8 @@ LAUNCH_RECENCY_SQL = statement("""
     FROM snapshot_days WHERE snapshot_id = 4 AND log_name = 'launch' GROUP BY 1""")
 
 CURRENT_LABELS_SQL = statement("""
-    SELECT snapshot_id, user_id, first_active_day, label FROM labelled_accounts WHERE snapshot_id < 4""")
+    SELECT snapshot_id, user_id, first_active_day, label
+    FROM labelled_accounts WHERE snapshot_id < 4""")
 
 AUTHOR_TOTALS_SQL = f"""
     SELECT author_id, count(*) AS received_count, count(DISTINCT video_id) AS video_count,

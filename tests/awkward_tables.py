@@ -120,9 +120,12 @@ def _logs(draw):
         launch += [(user, day(23)) for _ in range(draw.choice([0, 1, 2, 3, 4, 5, 20, 60]))]
         video += [(user, day(*range(10), 16)) for _ in range(draw.choice([0, 0, 1, 4, 25]))]
         for _ in range(draw.choice([0, 1, 3, 10, 40, 400])):
-            page, action = draw.choice([None, 7, 0, *range(5)]), draw.choice([None, 9, 0, *range(6)])
-            video_id, author = draw.choice([None, *range(12)]), draw.choice([None, 999, *users[:14]])
-            activity += [(user, day(29, 30), page, video_id, author, action)] * draw.choice([1, 1, 3])
+            page = draw.choice([None, 7, 0, *range(5)])
+            action = draw.choice([None, 9, 0, *range(6)])
+            video_id = draw.choice([None, *range(12)])
+            author = draw.choice([None, 999, *users[:14]])
+            row = (user, day(29, 30), page, video_id, author, action)
+            activity += [row] * draw.choice([1, 1, 3])
     logs = dict(register_log=register, launch_log=launch, video_log=video, activity_log=activity)
     return {name: draw.sample(rows, len(rows)) for name, rows in logs.items()}
 

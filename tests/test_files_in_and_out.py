@@ -10,13 +10,14 @@ import pytest
 
 from comeback import DEFAULT_TIMELINE
 from comeback.plans import evaluation, ingestion, snapshots, snapshots_sql
+from comeback.sources.inbox import read_delivery
 from comeback.sources.lines import LineStore, parse_lines
 from comeback.sources.schemas import LAUNCH, LOGS, RAW_LINES_SCHEMA
 from comeback.sources.score_file import read_run_record
 from comeback.sources.tables import check_log_schema, read_log, small_table
 from comeback.sources.versions import latest
 from tests.awkward_tables import LINES
-from tests.support import assert_matches_sql, committed, stopped_before_commit
+from tests.support import assert_matches_sql, committed, settings, stopped_before_commit
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -39,6 +40,27 @@ def test_a_line_is_stored_once_across_deliveries(spark, tmp_path, monkeypatch, m
     assert len(store.deliveries) == 2
 
 
+def test_lines_of_delivered_files_are_numbered_across_tasks(spark, tmp_path):
+    # Made-up files; some lines are damaged on purpose.
+    delivered = {
+        "launch/a.txt": [f"{user}\t3" for user in range(500)] + ["", "7\t4\r", "8\r\t4"],
+        "launch/b.txt": ["1\t2", "1\t2"],
+        "crash/a.txt": ["oops"],
+    }
+    for name, lines in delivered.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text("\n".join(lines) + "\n", newline="")
+    wanted = [
+        (name, number, name.split("/")[0], line)
+        for name, lines in delivered.items()
+        for number, line in enumerate(lines, start=1)
+    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert sorted(map(tuple, read_delivery(spark, str(tmp_path)).collect())) == sorted(wanted)
+    statuses = ingestion.ingest_raw_logs(spark, str(tmp_path)).groupBy("status").count()
+    assert dict(statuses.collect()) == dict(ok=503, field_count=1, not_a_number=1, unknown_log=1)
+
+
 def test_logs_are_read_from_text_files(spark, tmp_path):
     (tmp_path / "launch_log.tsv").write_text("4294967295\t30\n7\t\n")
     (tmp_path / "video_log.csv").write_text("user_id,video_day\n8,2\n")
