@@ -40,6 +40,7 @@ class BoostingSettings:
     feature_fraction: float = 1.0
     row_fraction: float = 0.8
     min_split_gain: float = 0.0
+    max_bins: int = 32
     max_rounds: int = 10_000
     min_progress: float = 0.025
     patience: int | None = None
@@ -153,5 +154,6 @@ def _learner(settings: BoostingSettings) -> GBTClassifier:
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         subsamplingRate=settings.row_fraction,
         minInfoGain=settings.min_split_gain,
+        maxBins=settings.max_bins,
         seed=settings.seed,
     )

@@ -143,22 +143,19 @@ def summarize_logs(
     return summarize_days(history, features, ("snapshot_id", "log_name", "user_id"))
 
 
-def day_histogram(log: DataFrame, keys: Sequence[str], days: Slice) -> DataFrame:
-    """Per key, ``events_by_day``: an array of the events on each day from day 1 on.
+def day_histogram(log: DataFrame, days: Slice) -> DataFrame:
+    """Per user with rows on ``days``, an array of the events on each of them: ``events_by_day``.
 
-    Only ``days`` are counted. This is all that day features need to know of a user, in fixed space,
-    and two histograms merge by addition. That makes it the state of incremental jobs.
+    This is all that day features need to know of a user, in fixed space. That makes it the state of
+    incremental jobs.
     """
-    counts = ", ".join(
-        f"count(if(day = {day}, 1, NULL))" if day >= days.first_day else "0L"
-        for day in range(FIRST_DAY, days.last_day + 1)
-    )
-    histogram = columns({"events_by_day": f"array({counts})"})
-    return log.where(days.holds()).groupBy(*keys).agg(*histogram)
+    counts = code_counts({str(d): f"day = {d}" for d in range(days.first_day, days.last_day + 1)})
+    histogram = columns({"events_by_day": f"array({', '.join(counts.values())})"})
+    return log.where(days.holds()).groupBy("user_id").agg(*histogram)
 
 
 def histogram_days(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn ``events_by_day`` back into one row per key and active ``day``, with its ``events``."""
+    """Turn histograms that start on day 1 into a row per key and active ``day`` with ``events``."""
     return (
         histograms.selectExpr(*keys, "posexplode(events_by_day) AS (position, events)")
         .where("events > 0")

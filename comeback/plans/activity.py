@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions import day_features as days
-from comeback.functions.expressions import Expressions, named, select_list, stack
-from comeback.functions.lookback import LONG_LIST, SHORT_LIST, sum_within
+from comeback.functions.expressions import Expressions, columns, named
+from comeback.functions.lookback import LONG_LIST, SHORT_LIST, WHOLE
 from comeback.functions.statistics import RANGE_AND_SHAPE_STATS
 from comeback.operators import families
 from comeback.operators.daily import (
@@ -23,11 +23,12 @@ from comeback.operators.daily import (
     PAGE_CODES,
     acting_users,
     as_received,
+    count_by_day,
     summarize_log,
 )
 from comeback.operators.entities import count_distinct, repeat_stats, summarize_repeats_by_window
-from comeback.operators.joining import join_families, join_received
-from comeback.operators.slicing import ObservedSlice, observe_log, union_all
+from comeback.operators.joining import attach
+from comeback.operators.slicing import ObservedSlice, observe_log, spread, union_all, within
 from comeback.sources.tables import read_log
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
 
@@ -128,12 +129,11 @@ def distinct_watch_counts(
 ) -> DataFrame:
     """Breadth of viewing: exactly how many videos and authors a user touched, per window."""
     activity, slices = _read_activity(spark, data_dir, timeline)
-    return join_families(
-        *(
-            count_distinct(activity, f"{entity}_id", slices, LONG_LIST, f"watch_{entity}_count")
-            for entity in ENTITIES
-        )
+    videos, authors = (
+        count_distinct(activity, f"{entity}_id", slices, LONG_LIST, f"watch_{entity}_count")
+        for entity in ENTITIES
     )
+    return attach(videos, authors)
 
 
 def author_video_count(
@@ -152,7 +152,8 @@ def author_received_mix(
     """
     activity, slices = _read_activity(spark, data_dir, timeline)
     received = families.received_family(activity, slices)
-    return join_received(acting_users(activity, slices), received).unpack()
+    counts = [column for column in received.columns if "_count_" in column]
+    return attach(acting_users(activity, slices), received).fillna(0, counts)
 
 
 def category_mix_extended(
@@ -160,26 +161,21 @@ def category_mix_extended(
 ) -> DataFrame:
     """Page and action mix of what acting users do (``own``) and receive, a row per used window."""
     activity, slices = _read_activity(spark, data_dir, timeline)
-    counted = {"total_count": "events"} | {f"{code}_count": code for code in ALL_CODES}
-    sums = {f"{name}_{w}": sum_within(w, code) for w in LONG_LIST for name, code in counted.items()}
-    per_window = [
-        {"window_name": f"'{w}'"} | {name: f"{name}_{w}" for name in counted} for w in LONG_LIST
-    ]
-    own = summarize_log(activity, slices, sums, ALL_CODES)
-    received = summarize_log(as_received(activity), slices, sums, ALL_CODES).join(
-        acting_users(activity, slices), list(SNAPSHOT_USER), "left_semi"
-    )
-    mix = {"total_count": "total_count"}
-    for codes in (PAGE_CODES, ACTION_CODES):
-        mix |= {f"{code}_count": f"{code}_count" for code in codes}
-        mix |= {f"{code}_pct": f"{code}_count / total_count" for code in codes}
+    sides = {"own": activity, "received": as_received(activity)}
+    user_days = union_all(
+        count_by_day(within(rows, slices), ALL_CODES).withColumn("side", F.lit(side))
+        for side, rows in sides.items()
+    ).selectExpr("*", "min(if(side = 'own', day, NULL)) OVER (PARTITION BY user_id) AS acts_since")
+    lengths = {w: timeline.last_day if w == WHOLE else w for w in LONG_LIST}
+    windows = ", ".join(f"('{w}' AS window_name, {n} AS length)" for w, n in lengths.items())
+    mix = days.mix(list(PAGE_CODES), WHOLE) | days.mix(list(ACTION_CODES), WHOLE)
     return (
-        union_all(
-            rows.selectExpr(*SNAPSHOT_USER, f"'{side}' AS side", stack(per_window))
-            for side, rows in (("own", own), ("received", received))
-        )
-        .where("total_count > 0")
-        .selectExpr(*SNAPSHOT_USER, "side", "window_name", *select_list(mix))
+        spread(user_days, slices)
+        .where("acts_since <= end_day")
+        .selectExpr("*", f"inline(array({windows}))")
+        .where("end_day - day < length")
+        .groupBy(*SNAPSHOT_USER, "side", "window_name")
+        .agg(*columns({"total_count": "sum(events)"} | mix))
     )
 
 

@@ -32,7 +32,8 @@ from comeback.plans.ingestion import take_delivery
 from comeback.sources.files import output_folder
 from comeback.sources.keyed_table import KeyedTable
 from comeback.sources.schemas import EVENT_LOGS, LOGS
-from comeback.sources.tables import read_logs
+from comeback.sources.tables import read_logs, read_parquet
+from comeback.sources.versions import Versions
 from comeback.timeline import DEFAULT_TIMELINE, FIRST_DAY, SNAPSHOT_USER, Slice, Timeline
 
 Logs = Mapping[str, DataFrame]
@@ -161,17 +162,13 @@ def relabel_after_delivery(
     return labels.where("label IS NOT NULL").select(*keys, "old_label", "label")
 
 
-def advance(state: KeyedTable, logs: Logs, snapshot: Slice) -> None:
-    """Load the snapshot's days that the state lacks, and update the users who have events there."""
-    loaded = max((int(batch.rpartition("-")[2]) for batch in state.batches), default=FIRST_DAY - 1)
-    if snapshot.last_day <= loaded:
-        return
-    load = replace(snapshot, first_day=loaded + 1)
-    new = union_logs({name: day_histogram(log, ["user_id"], load) for name, log in logs.items()})
-    stored = state.read().withColumnRenamed("events_by_day", "stored")
-    total = "zip_with(coalesce(stored, array()), events_by_day, (a, b) -> nvl(a, 0) + nvl(b, 0))"
-    changed = new.join(stored, LOG_USER, "left").selectExpr(*LOG_USER, f"{total} AS events_by_day")
-    state.upsert(f"days-{load.first_day}-{load.last_day}", changed)
+def add_load(state: DataFrame, logs: Logs, load: Slice) -> DataFrame:
+    """Extend each user's ``events_by_day``, which ends just before ``load``, by the load's days."""
+    new = union_logs({name: day_histogram(log, load) for name, log in logs.items()})
+    before = f"coalesce(events_by_day, array_repeat(0L, {load.first_day - FIRST_DAY}))"
+    added = f"coalesce(added, array_repeat(0L, {load.last_day - load.first_day + 1}))"
+    both = state.join(new.withColumnRenamed("events_by_day", "added"), LOG_USER, "full")
+    return both.selectExpr(*LOG_USER, f"concat({before}, {added}) AS events_by_day")
 
 
 def roll_features_forward(
@@ -185,13 +182,19 @@ def roll_features_forward(
     The state is a user's events per day: the recency weights change whenever the end moves, so no
     shorter summary would do. To add a week, run again with its end day appended to the timeline.
     """
-    folder = f"{output_folder(spark, output_dir, 'rolling')}/user_state"
-    state = KeyedTable(spark, folder, LOG_USER, STATE_SCHEMA)
+    states = Versions(spark, f"{output_folder(spark, output_dir, 'rolling')}/user_state")
     logs = read_logs(spark, data_dir, EVENT_LOGS)
+
+    def state() -> DataFrame:
+        return read_parquet(spark, [v.path for v in states.committed[-1:]], STATE_SCHEMA)
+
     for snapshot in timeline.feature_slices:
-        advance(state, logs, snapshot)
+        loaded = max((int(v.label.removeprefix("day-")) for v in states.committed), default=0)
+        if loaded < snapshot.last_day:
+            advanced = add_load(state(), logs, replace(snapshot, first_day=loaded + 1))
+            states.add(f"day-{snapshot.last_day}", advanced.write.parquet)
 
-    user_days = histogram_days(state.read(), LOG_USER)
+    user_days = histogram_days(state(), LOG_USER)
     one_row_per_log = user_days.groupBy("log_name").agg(F.max("day").alias("end_day"))
     features = (
         named("total_count_{}", days.trailing_counts([WHOLE, 7]))

@@ -23,7 +23,8 @@ def take_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> LineSt
     """Ingest the folder's raw lines into the line store of ``output_dir``."""
     store = LineStore(spark, f"{output_dir}/lines")
     delivery = fingerprint(spark, [delivery_path(spark, data_dir)])
-    store.ingest(delivery, read_delivery(spark, data_dir))
+    if not store.has(delivery):
+        store.ingest(delivery, read_delivery(spark, data_dir))
     return store
 
 

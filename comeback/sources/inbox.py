@@ -22,7 +22,7 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's unparsed lines: ``file_name``, ``line_no``, ``log_name`` and ``line_text``."""
     path = delivery_path(spark, data_dir)
     if path.endswith(INBOX):
-        return read_numbered_lines(spark, path)
+        return files.checkpointed(read_numbered_lines(spark, path))
     return read_files(spark, path, RAW_LINES_SCHEMA)
 
 

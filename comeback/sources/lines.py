@@ -85,9 +85,12 @@ class LineStore:
     def deliveries(self) -> list[Version]:
         return list(self._versions.committed)
 
+    def has(self, delivery: str) -> bool:
+        return any(version.label == delivery for version in self.deliveries)
+
     def ingest(self, delivery: str, lines: DataFrame) -> None:
         """Store the new ones among ``lines``, unless a delivery of this name has been stored."""
-        if all(version.label != delivery for version in self.deliveries):
+        if not self.has(delivery):
             # Spark does not merge the small partitions of cached rows, and each would be a file.
             parsed = parse_lines(self._unseen(lines)).coalesce(lines.rdd.getNumPartitions() or 1)
             self._versions.add(delivery, lambda folder: self._route(parsed, folder))
