@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -91,6 +92,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         "thresholds": lambda: _thresholds(arguments),
         "settings": lambda: _boosting(spark, arguments),
         "options": lambda: _training(spark, arguments),
+        "stages": lambda: arguments.stages or DEFAULT_STAGES,
     }
     chosen = {
         name: builders[name]() if name in builders else getattr(arguments, name)
@@ -132,6 +134,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--max-rounds", type=int, help="most trees per model")
         add("--fixed-rounds", type=int, help="trees of a model that has no validation rows")
         add("--patience", type=int, help="stop after this many trees without a better AUC")
+    if "stages" in parameters or "options" in parameters:
+        example = json.dumps(DEFAULT_STAGES[1:3])
+        add("--stages", type=json.loads, help=f"the search's candidates by stage, as in {example}")
     if "options" in parameters:
         modes = [mode.name.lower() for mode in SelectionMode]
         add("--selection", choices=modes, default="all", help="how to choose the features")
@@ -170,7 +175,7 @@ def _training(spark: SparkSession, arguments: argparse.Namespace) -> training.Tr
         selection_mode=SelectionMode[arguments.selection.upper()],
         thresholds=_thresholds(arguments),
         boosting=_boosting(spark, arguments),
-        tuning_stages=DEFAULT_STAGES if arguments.tune else (),
+        tuning_stages=arguments.stages or (DEFAULT_STAGES if arguments.tune else ()),
         folds=arguments.folds,
         split_by_user=arguments.split_by_user,
         save_models=arguments.save_models,

@@ -28,7 +28,8 @@ def without_noise(value: str) -> str:
 def describe(value: str, order: str) -> Expressions:
     """Statistics of the non-null ``value``; ``last`` is the one with the greatest ``order``.
 
-    Partial results merge without loss of precision, so a group may be of any size.
+    Spark's central moments are numerically stable and merge, so a group may be of any size. They
+    cost more per row than ``describe_offsets``, but need no centre.
     """
     n = f"double(count({value}))"
     summary = _summary(

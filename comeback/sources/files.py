@@ -15,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class Footprint(NamedTuple):
     """What can be learned about a file or folder without reading it."""
 
+    path: str
     files: int
     size: int
     modified: int
@@ -41,8 +42,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def footprint(spark: SparkSession, path: str) -> Footprint:
     system, location = _locate(spark, path)
     summary = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return Footprint(summary.getFileCount(), summary.getLength(), modified)
+    status = system.getFileStatus(location)
+    return Footprint(
+        status.getPath().toString(),
+        summary.getFileCount(),
+        summary.getLength(),
+        status.getModificationTime(),
+    )
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -94,4 +100,4 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder the caller chose for a job, or else a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"

@@ -66,7 +66,7 @@ class Versions:
 
 def fingerprint(spark: SparkSession, inputs: Iterable[str], *settings: object) -> str:
     """A label that changes with the settings and with the inputs' file counts, sizes and times."""
-    facts = [(path, tuple(files.footprint(spark, path))) for path in inputs]
+    facts = [files.footprint(spark, path) for path in inputs]
     return hashlib.sha256(repr((facts, settings)).encode()).hexdigest()[:16]
 
 
