@@ -38,7 +38,7 @@ def validation_curve(
 ) -> list[CurvePoint]:
     """Validation AUC after each tree, up to where patience or ``max_rounds`` runs out.
 
-    Spark ML cannot add trees to a fitted model. So a model is fitted, all its prefixes are judged
+    Spark ML cannot add trees to a fitted model. So a model is fitted, all its prefixes are scored
     in one pass, and while the curve has not ended the fit is repeated with twice as many trees.
     The seed makes the longer model begin with the same trees.
     """

@@ -1,4 +1,4 @@
-"""Split labelled examples into sets, and judge, average and export stored fold predictions."""
+"""Split labelled examples into sets, and evaluate, average and export stored fold predictions."""
 
 from __future__ import annotations
 

@@ -49,9 +49,9 @@ def _apply_deliveries(
     name: str,
     keys: list[str],
     start: DataFrame,
-    changes: Callable[[DataFrame, Logs], DataFrame],
+    changes: Callable[[KeyedTable, Logs], DataFrame],
 ) -> DataFrame:
-    """Upsert ``changes(stored rows, delivered logs)`` for each delivery the table has not seen.
+    """Upsert ``changes(table, delivered logs)`` for each delivery the table has not seen.
 
     The line store hands out each line in one delivery only, even if deliveries overlap.
     """
@@ -65,7 +65,7 @@ def _apply_deliveries(
     for delivery in store.deliveries:
         if not table.has(delivery.label):
             late = {log: store.log(log, [delivery]) for log in LOGS}
-            table.upsert(delivery.label, changes(table.read(), late))
+            table.upsert(delivery.label, changes(table, late))
     return table.read()
 
 
@@ -77,15 +77,11 @@ def merge_late_counts(
     def daily_counts(logs: Logs) -> DataFrame:
         return union_logs({name: count_by_day(logs[name]) for name in EVENT_LOGS})
 
-    def changes(stored: DataFrame, late: Logs) -> DataFrame:
-        return (
-            daily_counts(late)
-            .join(stored, LOG_USER_DAY, "left")
-            .selectExpr(
-                *LOG_USER_DAY,
-                "coalesce(event_count, 0) + events AS event_count",
-                "coalesce(late_count, 0) + events AS late_count",
-            )
+    def changes(table: KeyedTable, late: Logs) -> DataFrame:
+        return table.with_stored(daily_counts(late)).selectExpr(
+            *LOG_USER_DAY,
+            "coalesce(event_count, 0) + events AS event_count",
+            "coalesce(late_count, 0) + events AS late_count",
         )
 
     start = daily_counts(read_logs(spark, data_dir, EVENT_LOGS)).selectExpr(
@@ -105,18 +101,16 @@ def upsert_registrations(
 
     ``outcome`` compares a row with the starting table: ``inserted``, ``updated`` or ``kept``.
     """
-    values = ("user_id", "day", "register_type", "device_type")
+    values = ("user_id", "late.day", "late.register_type", "late.device_type")
 
     def signups(logs: Logs) -> DataFrame:
         return first_signups(logs["register"], timeline.feature_slices[-1])
 
-    def changes(stored: DataFrame, late: Logs) -> DataFrame:
-        known = stored.selectExpr("user_id", f"{SIGNUP_ORDER} AS known", "outcome")
+    def changes(table: KeyedTable, late: Logs) -> DataFrame:
         outcome = "if(coalesce(outcome, 'inserted') = 'inserted', 'inserted', 'updated')"
         return (
-            signups(late)
-            .join(known, "user_id", "left")
-            .where(f"outcome IS NULL OR {SIGNUP_ORDER} < known")
+            table.with_stored(signups(late).selectExpr("user_id", f"{SIGNUP_ORDER} AS late"))
+            .where(f"outcome IS NULL OR late < {SIGNUP_ORDER}")
             .selectExpr(*values, f"{outcome} AS outcome")
         )
 
@@ -144,12 +138,11 @@ def relabel_after_delivery(
     def evidence(logs: Logs) -> DataFrame:
         return label_evidence(logs, timeline).where(f"snapshot_id <= {len(timeline.label_slices)}")
 
-    def changes(stored: DataFrame, late: Logs) -> DataFrame:
+    def changes(table: KeyedTable, late: Logs) -> DataFrame:
         merged = {fact: f"least({fact}, late_{fact})" for fact in facts}
+        news = evidence(late).withColumnsRenamed({fact: f"late_{fact}" for fact in facts})
         return (
-            evidence(late)
-            .withColumnsRenamed({fact: f"late_{fact}" for fact in facts})
-            .join(stored, keys, "left")
+            table.with_stored(news)
             .where(" OR ".join(f"{fact} IS DISTINCT FROM {new}" for fact, new in merged.items()))
             .withColumns({fact: F.expr(new) for fact, new in merged.items()})
             .selectExpr(*keys, *facts, "old_label", f"{label} AS label")

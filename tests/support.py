@@ -58,7 +58,8 @@ def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            # A view would make DuckDB trust the files' statistics, which leave out NaN.
+            connection.read_parquet(str(path)).to_table(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
