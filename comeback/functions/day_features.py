@@ -6,7 +6,7 @@ They see one row per active day with ``day``, ``events`` and the columns that ``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from comeback.functions.expressions import Expressions
 from comeback.functions.lookback import WHOLE, Lookback, sum_within
@@ -46,7 +46,7 @@ def decayed_counts(windows: Iterable[Lookback], power: int | None = None) -> Exp
     return {str(window): sum_within(window, weighted(window)) for window in windows}
 
 
-def mix(codes: Sequence[str], window: Lookback, name: str = "{code}_{measure}") -> Expressions:
+def mix(codes: Collection[str], window: Lookback, name: str = "{code}_{measure}") -> Expressions:
     """Count of each code in the window, then its share of all the window's events."""
     counts = {code: sum_within(window, code) for code in codes}
     total = sum_within(window, "events")
@@ -59,7 +59,7 @@ def mix(codes: Sequence[str], window: Lookback, name: str = "{code}_{measure}")
 
 
 def mixes(
-    codes: Sequence[str], windows: Iterable[Lookback], name: str = "{code}_{measure}_{window}"
+    codes: Collection[str], windows: Iterable[Lookback], name: str = "{code}_{measure}_{window}"
 ) -> Expressions:
     """``mix`` for each window in turn."""
     return {column: sql for window in windows for column, sql in mix(codes, window, name).items()}

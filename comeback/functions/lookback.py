@@ -7,8 +7,9 @@ from comeback.timeline import Slice
 WHOLE = "all"
 Lookback = int | str
 
-LONG_LIST: tuple[Lookback, ...] = (WHOLE, 1, 2, 3, 5, 7, 10)
-SHORT_LIST: tuple[Lookback, ...] = (WHOLE, 1, 3, 7)
+# The standard matrix has seven windows for launches and videos, and four for activity.
+SEVEN_WINDOWS: tuple[Lookback, ...] = (WHOLE, 1, 2, 3, 5, 7, 10)
+FOUR_WINDOWS: tuple[Lookback, ...] = (WHOLE, 1, 3, 7)
 
 
 def first_day_of(window: Lookback, snapshot: Slice) -> int:

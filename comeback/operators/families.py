@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from comeback.functions import day_features as days
 from comeback.functions.expressions import Expressions, named
-from comeback.functions.lookback import LONG_LIST, SHORT_LIST, Lookback
+from comeback.functions.lookback import FOUR_WINDOWS, SEVEN_WINDOWS, Lookback
 from comeback.operators.daily import COMMON_ACTION_CODES, PAGE_CODES, as_received, summarize_log
 from comeback.operators.entities import count_distinct, repeat_features, summarize_repeats
 from comeback.operators.joining import PackedFeatures, join_received
@@ -54,14 +54,14 @@ def _habit_features(log_name: str, windows: Sequence[Lookback], gaps: Expression
 
 def launch_family(launch: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """How often, how recently and how regularly a user starts the app: 34 features."""
-    features = _habit_features("launch", LONG_LIST, days.event_gap_stats())
+    features = _habit_features("launch", SEVEN_WINDOWS, days.event_gap_stats())
     return summarize_log(launch, slices, features | {"launch_day_mode": days.MEAN_OF_MODES})
 
 
 def video_family(video: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """The same for creating videos, plus the pauses between creative days: 41 features."""
     features = (
-        _habit_features("video", LONG_LIST, days.event_gap_stats())
+        _habit_features("video", SEVEN_WINDOWS, days.event_gap_stats())
         | {"video_day_mode": days.MEAN_OF_MODES}
         | named("video_day_unique_diff_{}", days.pause_stats())
     )
@@ -70,12 +70,12 @@ def video_family(video: DataFrame, slices: Sequence[Slice]) -> DataFrame:
 
 def repeat_family(activity: DataFrame, entity: str, slices: Sequence[Slice]) -> DataFrame:
     """How often a user returns to the same ``video`` or ``author``: 20 features."""
-    features = repeat_features(f"repeat_{entity}", SHORT_LIST, REPEAT_STATS)
-    return summarize_repeats(activity, f"{entity}_id", slices, SHORT_LIST, features)
+    features = repeat_features(f"repeat_{entity}", FOUR_WINDOWS, REPEAT_STATS)
+    return summarize_repeats(activity, f"{entity}_id", slices, FOUR_WINDOWS, features)
 
 
 def watched_videos(
-    activity: DataFrame, slices: Sequence[Slice], windows: Sequence[Lookback] = SHORT_LIST
+    activity: DataFrame, slices: Sequence[Slice], windows: Sequence[Lookback] = FOUR_WINDOWS
 ) -> DataFrame:
     """Per snapshot and author, how many of their videos drew any action in each window."""
     return count_distinct(as_received(activity), "video_id", slices, windows, "author_video_count")
@@ -85,9 +85,9 @@ def received_family(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """Per snapshot and author, the actions their videos drew, by kind and by page: 76 features."""
     name = "author_get_{code}_{measure}_{window}"
     features = (
-        named("author_get_activity_count_{}", days.trailing_counts(SHORT_LIST))
-        | days.mixes(list(COMMON_ACTION_CODES), SHORT_LIST, name)
-        | days.mixes(list(PAGE_CODES), SHORT_LIST, name)
+        named("author_get_activity_count_{}", days.trailing_counts(FOUR_WINDOWS))
+        | days.mixes(COMMON_ACTION_CODES, FOUR_WINDOWS, name)
+        | days.mixes(PAGE_CODES, FOUR_WINDOWS, name)
     )
     return summarize_log(as_received(activity), slices, features, PAGE_CODES | COMMON_ACTION_CODES)
 
@@ -99,10 +99,10 @@ def activity_family(activity: DataFrame, slices: Sequence[Slice]) -> PackedFeatu
     """
     codes = PAGE_CODES | COMMON_ACTION_CODES
     own = (
-        _habit_features("activity", SHORT_LIST, days.pause_stats())
+        _habit_features("activity", FOUR_WINDOWS, days.pause_stats())
         | named("activity_count_diff_{}", days.trend_stats())
-        | days.mixes(list(PAGE_CODES), SHORT_LIST)
-        | days.mixes(list(COMMON_ACTION_CODES), SHORT_LIST)
+        | days.mixes(PAGE_CODES, FOUR_WINDOWS)
+        | days.mixes(COMMON_ACTION_CODES, FOUR_WINDOWS)
         | code_volume_features(codes)
     )
     actors = PackedFeatures.of(summarize_log(activity, slices, own, codes)).join(

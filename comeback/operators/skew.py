@@ -16,20 +16,28 @@ MAX_BROADCAST_ROWS = 500_000
 HOT_SHARE = 0.0001
 
 # Up to this many partitions, a task sees enough rows of each key to combine them where they are.
-FEW_PARTITIONS = 256
+FEW_PARTITIONS = 128
 
 _RANK_BLOCK_BITS = 16
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring an ordinary key's rows into one task, and split a hot key's over as many as it needs.
+
+    The rows are placed by a hash of the keys. Placed by the keys themselves, a following
+    aggregation would rely on finding each key whole, and Spark would no longer split any.
+    """
+    return rows.withColumn("_place", F.hash(*keys)).hint("rebalance", "_place").drop("_place")
+
+
 def aggregate_wide(rows: DataFrame, keys: Sequence[str], aggregates: Expressions) -> DataFrame:
     """Compute many aggregates per key over narrow rows that lie scattered over all partitions.
 
-    On a large cluster a task sees about one row per key, so map-side aggregation would only widen
-    every row before the shuffle. Rebalancing first brings an ordinary key's rows together while
-    they are narrow, and splits a hot key over as many tasks as its size asks for.
+    With many partitions a task sees about one row per key, so map-side aggregation would only
+    widen every row before the shuffle. Then the rows are gathered first, while they are narrow.
     """
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > FEW_PARTITIONS:
-        rows = rows.hint("rebalance", *keys)
+        rows = gather(rows, keys)
     return rows.groupBy(*keys).agg(*columns(aggregates))
 
 

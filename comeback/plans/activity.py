@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions import day_features as days
 from comeback.functions.expressions import Expressions, columns, named
-from comeback.functions.lookback import LONG_LIST, SHORT_LIST, WHOLE
+from comeback.functions.lookback import FOUR_WINDOWS, SEVEN_WINDOWS, WHOLE
 from comeback.functions.statistics import RANGE_AND_SHAPE_STATS
 from comeback.operators import families
 from comeback.operators.daily import (
@@ -65,7 +65,7 @@ def activity_page_mix(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Count and share of a user's actions on each page, per window."""
-    features = days.mixes(list(PAGE_CODES), SHORT_LIST)
+    features = days.mixes(PAGE_CODES, FOUR_WINDOWS)
     return _summarize(spark, data_dir, timeline, features, PAGE_CODES)
 
 
@@ -73,7 +73,7 @@ def activity_action_mix(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Count and share of a user's plays, likes, follows and shares, per window."""
-    features = days.mixes(list(COMMON_ACTION_CODES), SHORT_LIST)
+    features = days.mixes(COMMON_ACTION_CODES, FOUR_WINDOWS)
     return _summarize(spark, data_dir, timeline, features, COMMON_ACTION_CODES)
 
 
@@ -116,12 +116,13 @@ def repeat_shape_stats(
     activity, slices = _read_activity(spark, data_dir, timeline)
     stats = repeat_stats()
     features = {"entity_count": stats["count"]} | named("repeat_{}", stats, RANGE_AND_SHAPE_STATS)
-    return union_all(
-        summarize_repeats_by_window(activity, f"{entity}_id", slices, LONG_LIST, features).select(
-            *SNAPSHOT_USER, F.lit(entity).alias("entity"), "window_name", *features
-        )
-        for entity in ENTITIES
-    )
+
+    def shapes(entity: str) -> DataFrame:
+        entity_id = f"{entity}_id"
+        rows = summarize_repeats_by_window(activity, entity_id, slices, SEVEN_WINDOWS, features)
+        return rows.select(*SNAPSHOT_USER, F.lit(entity).alias("entity"), "window_name", *features)
+
+    return union_all(map(shapes, ENTITIES))
 
 
 def distinct_watch_counts(
@@ -130,7 +131,7 @@ def distinct_watch_counts(
     """Breadth of viewing: exactly how many videos and authors a user touched, per window."""
     activity, slices = _read_activity(spark, data_dir, timeline)
     videos, authors = (
-        count_distinct(activity, f"{entity}_id", slices, LONG_LIST, f"watch_{entity}_count")
+        count_distinct(activity, f"{entity}_id", slices, SEVEN_WINDOWS, f"watch_{entity}_count")
         for entity in ENTITIES
     )
     return attach(videos, authors)
@@ -166,9 +167,9 @@ def category_mix_extended(
         count_by_day(within(rows, slices), ALL_CODES).withColumn("side", F.lit(side))
         for side, rows in sides.items()
     ).selectExpr("*", "min(if(side = 'own', day, NULL)) OVER (PARTITION BY user_id) AS acts_since")
-    lengths = {w: timeline.last_day if w == WHOLE else w for w in LONG_LIST}
+    lengths = {w: timeline.last_day if w == WHOLE else w for w in SEVEN_WINDOWS}
     windows = ", ".join(f"('{w}' AS window_name, {n} AS length)" for w, n in lengths.items())
-    mix = days.mix(list(PAGE_CODES), WHOLE) | days.mix(list(ACTION_CODES), WHOLE)
+    mix = days.mix(PAGE_CODES, WHOLE) | days.mix(ACTION_CODES, WHOLE)
     return (
         spread(user_days, slices)
         .where("acts_since <= end_day")

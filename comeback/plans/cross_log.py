@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.functions import cross_features as cross
 from comeback.functions import day_features as days
 from comeback.functions.expressions import Expressions, named, select_list
-from comeback.functions.lookback import LONG_LIST, SHORT_LIST, WHOLE, Lookback
+from comeback.functions.lookback import FOUR_WINDOWS, SEVEN_WINDOWS, WHOLE, Lookback
 from comeback.operators.daily import ALL_CODES, as_received, summarize_log
 from comeback.operators.families import volume_features, watched_videos
 from comeback.operators.joining import PackedFeatures, join_families, join_received, zero_filled
@@ -42,7 +42,7 @@ def _relate_logs(
         summarize_log(
             logs[name],
             slices[name],
-            volume_features(name, LONG_LIST) | named(f"{name}_{{}}", days.recency()),
+            volume_features(name, SEVEN_WINDOWS) | named(f"{name}_{{}}", days.recency()),
         )
         for name in EVENT_LOGS
     )
@@ -60,14 +60,14 @@ def cross_table_features(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Creation per launch, time since sign-up, watched per created videos, and daily rates."""
-    return _relate_logs(read_logs(spark, data_dir), timeline, SHORT_LIST, cross.cross_features())
+    return _relate_logs(read_logs(spark, data_dir), timeline, FOUR_WINDOWS, cross.cross_features())
 
 
 def cross_ratios_extended(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Activity per launch, recent and older launch shares, and more watched-per-created windows."""
-    windows = [window for window in LONG_LIST if window not in SHORT_LIST]
+    windows = [window for window in SEVEN_WINDOWS if window not in FOUR_WINDOWS]
     features = cross.launch_ratios() | cross.watched_per_created(windows)
     return _relate_logs(read_logs(spark, data_dir), timeline, windows, features)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions import day_features as days
 from comeback.functions.expressions import Expressions, named
-from comeback.functions.lookback import LONG_LIST, Lookback
+from comeback.functions.lookback import SEVEN_WINDOWS, Lookback
 from comeback.functions.statistics import RANGE_AND_SHAPE_STATS, SHAPE_STATS
 from comeback.operators.daily import ALL_CODES, count_logs_by_day, summarize_logs
 from comeback.operators.families import launch_family, video_family
@@ -38,7 +38,7 @@ def trailing_counts(
     spark: SparkSession,
     data_dir: str,
     timeline: Timeline = DEFAULT_TIMELINE,
-    windows: Sequence[Lookback] = LONG_LIST,
+    windows: Sequence[Lookback] = SEVEN_WINDOWS,
 ) -> DataFrame:
     """Events in each look-back window."""
     features = named("total_count_{}", days.trailing_counts(windows))
@@ -49,7 +49,7 @@ def decayed_counts(
     spark: SparkSession,
     data_dir: str,
     timeline: Timeline = DEFAULT_TIMELINE,
-    windows: Sequence[Lookback] = LONG_LIST,
+    windows: Sequence[Lookback] = SEVEN_WINDOWS,
 ) -> DataFrame:
     """Events weighted by recency: 1/age over the whole snapshot, 1/age^2 in numbered windows."""
     return _per_log(spark, data_dir, timeline, named("decay_{}", days.decayed_counts(windows)))

@@ -1,8 +1,10 @@
 """The plans have the shape that large and skewed data needs, and their fallbacks are right."""
 
 import re
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from comeback.operators import skew
 from comeback.operators.matrix import standard_matrix
@@ -68,6 +70,20 @@ def test_the_plan_for_many_partitions_gives_the_same_rows(spark, awkward_dir, pl
         assert_matches_sql(result, sql, awkward_dir)
 
 
+def test_a_hot_key_is_split_over_tasks_while_other_keys_stay_together(spark):
+    rows = spark.range(0, 300_000, 1, 20).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(spark, many_tasks):
+        gathered = skew.gather(rows, ["key"]).withColumn("task", F.spark_partition_id())
+        result = gathered.groupBy("key").agg(F.sum("id"), F.collect_set("task").alias("tasks"))
+        tasks = {row.key: len(row.tasks) for row in result.collect()}
+    assert tasks.pop(-1) >= 5
+    assert statistics.median(tasks.values()) == 1
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
     rows = spark.range(60_000).selectExpr("id", "id % 2 AS part", key)
