@@ -27,8 +27,10 @@ def uniform_draw(seed: int, *keys: str) -> Column:
 def with_roles(
     examples: DataFrame, rest: str, seed: int = SEED, keys: tuple[str, ...] = SNAPSHOT_USER
 ) -> DataFrame:
-    """Add ``role``: ``holdout`` for a random tenth of the labelled rows, ``rest`` for the other
-    labelled rows, and ``score`` for rows without a label."""
+    """Add ``role``: ``holdout`` for a random tenth of the labelled rows, drawn by ``keys``.
+
+    The other labelled rows get the role named by ``rest``, and rows without a label ``score``.
+    """
     role = (
         F.when(~F.expr(IS_LABELLED), "score")
         .when(uniform_draw(seed, *keys) < HOLDOUT_SHARE, "holdout")

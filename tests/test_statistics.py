@@ -101,6 +101,14 @@ def test_mergeable_statistics_hold_up_for_large_and_nearly_equal_values(summariz
             assert row[name] == close_to(wanted, rel=1e-6), (name, counts)
 
 
+@pytest.mark.parametrize(("power", "whole", "weekly"), [(None, 1, 2), (3, 3, 3)])
+def test_decayed_counts_take_a_power(summarize, power, whole, weekly):
+    for user, row in summarize(day_features.decayed_counts(["all", 7], power)).items():
+        ages = {31 - day: count for day, count in SERIES[user].items()}
+        assert row["all"] == pytest.approx(sum(n / age**whole for age, n in ages.items()))
+        assert row["7"] == pytest.approx(sum(n / age**weekly for age, n in ages.items() if age < 8))
+
+
 def test_tied_modes_are_averaged_and_tied_peaks_go_to_the_latest_day(summarize):
     features = {
         "mode": day_features.MEAN_OF_MODES,
