@@ -21,26 +21,27 @@ class Footprint(NamedTuple):
     modified: int
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``, sorted; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def footprint(spark: SparkSession, path: str) -> Footprint:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     status = system.getFileStatus(location)
     return Footprint(
@@ -51,22 +52,26 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     )
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if the file exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value, indent=2) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
