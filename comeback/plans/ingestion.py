@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from comeback.timeline import DEFAULT_TIMELINE, Timeline
 
 def take_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> LineStore:
     """Ingest the folder's raw lines into the line store of ``output_dir``."""
-    store = LineStore(spark, f"{output_dir}/lines")
+    store = LineStore(spark, f"{output_dir}/{tables.INGESTED_LINES}")
     delivery = fingerprint(spark, [delivery_path(spark, data_dir)])
     if not store.has(delivery):
         store.ingest(delivery, read_delivery(spark, data_dir))
@@ -38,7 +36,8 @@ def stored_lines(store: LineStore) -> DataFrame:
 def ingest_raw_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered lines into four typed tables and a quarantine, and list what was stored.
 
-    A line that is delivered again, in this run or a later one, is stored once.
+    A line that is delivered again, in this run or a later one, is stored once. Every job that reads
+    the logs takes ``output_dir`` as its input.
     """
     return stored_lines(take_delivery(spark, data_dir, output_folder(spark, output_dir, "ingest")))
 
@@ -70,7 +69,6 @@ def log_quality_report(
 
     Raises if a log's column names or types are not the declared ones.
     """
-    map_concurrently(spark, partial(tables.check_log_schema, spark, data_dir), LOGS.values())
     return quality_report(tables.read_logs(spark, data_dir), timeline)
 
 

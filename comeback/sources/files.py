@@ -52,6 +52,13 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     )
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and time of every non-empty file that a reader of ``path`` would read."""
+    found = spark.read.format("binaryFile").load(path)
+    facts = found.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
+    return {name: [size, modified] for name, size, modified in facts}
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = locate(spark, path)

@@ -18,8 +18,16 @@ LINE_KEY = ("file_name", "line_no")
 QUARANTINE = "quarantine"
 _LINE_KEY_SCHEMA = "file_name string, line_no bigint"
 
-# A delivery of up to this many files is compared only with the stored lines of those files.
-MAX_LISTED_FILES = 1000
+# The index of stored lines has a bit per line, 64 to a row. It is sorted by a hash of the file's
+# name, so a delivery reads only the parts that may concern its own files.
+_INDEX = "index"
+_INDEX_SCHEMA = "bucket bigint, file_name string, block bigint, bits bigint"
+_INDEX_KEY = {
+    "bucket": "pmod(xxhash64(file_name), 4096)",
+    "file_name": "file_name",
+    "block": "shiftright(line_no, 6)",
+}
+_LINE_BIT = "shiftleft(1L, int(line_no & 63))"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -75,6 +83,10 @@ class LineStore:
 
     A line is identified by its file name and line number, which stay with its row. Each delivery
     adds one version that holds the lines not seen before, for all five tables at once.
+
+    What has been seen is looked up in an index, never in the tables. Delivery n writes the index of
+    the last k deliveries, k being the greatest power of two that divides n. So the whole index is
+    at most log2(n) + 1 folders, and an entry is rewritten no more often than that.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -91,39 +103,45 @@ class LineStore:
     def ingest(self, delivery: str, lines: DataFrame) -> None:
         """Store the new ones among ``lines``, unless a delivery of this name has been stored."""
         if not self.has(delivery):
-            # Spark does not merge the small partitions of cached rows, and each would be a file.
-            parsed = parse_lines(self._unseen(lines)).coalesce(lines.rdd.getNumPartitions() or 1)
+            parsed = parse_lines(self._unseen(lines))
             self._versions.add(delivery, lambda folder: self._route(parsed, folder))
 
     def log(self, name: str, deliveries: Sequence[Version] | None = None) -> DataFrame:
         """The good lines of one log, from all or the given deliveries, with the day as ``day``."""
         log = LOGS[name]
         schema = StructType([*StructType.fromDDL(_LINE_KEY_SCHEMA), *log.schema])
-        return self._read([log.table], schema, deliveries).withColumnRenamed(log.day_column, "day")
+        return self._read(log.table, schema, deliveries).withColumnRenamed(log.day_column, "day")
 
     def quarantine(self) -> DataFrame:
         """The bad lines as delivered, with their ``status``."""
-        return self._read([QUARANTINE], f"{RAW_LINES_SCHEMA}, status string")
+        return self._read(QUARANTINE, f"{RAW_LINES_SCHEMA}, status string")
 
     def _read(
-        self,
-        tables: Sequence[str],
-        schema: StructType | str,
-        deliveries: Sequence[Version] | None = None,
+        self, table: str, schema: StructType | str, deliveries: Sequence[Version] | None = None
     ) -> DataFrame:
         chosen = self.deliveries if deliveries is None else deliveries
-        paths = [f"{version.path}/{table}" for version in chosen for table in tables]
-        return read_parquet(self._spark, paths, schema)
+        return read_parquet(self._spark, [f"{version.path}/{table}" for version in chosen], schema)
+
+    def _index(self, after: int = 0) -> DataFrame:
+        """The entries of all deliveries but the first ``after``. A key may have several rows."""
+        paths, count = [], len(self.deliveries)
+        while count > after:
+            paths.append(f"{self.deliveries[count - 1].path}/{_INDEX}")
+            count &= count - 1
+        return read_parquet(self._spark, paths, _INDEX_SCHEMA)
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
         once = lines.select(*LINE_KEY, "log_name", "line_text").distinct()
         if not self.deliveries:
             return once
-        stored = self._read([log.table for log in LOGS.values()] + [QUARANTINE], _LINE_KEY_SCHEMA)
-        names = lines.select("file_name").distinct().take(MAX_LISTED_FILES + 1)
-        if len(names) <= MAX_LISTED_FILES:
-            stored = stored.where(F.col("file_name").isin([row.file_name for row in names]))
-        return once.join(stored, list(LINE_KEY), "left_anti")
+        buckets = [row[0] for row in lines.selectExpr(_INDEX_KEY["bucket"]).distinct().collect()]
+        seen = _merged(self._index().where(F.col("bucket").isin(buckets)))
+        return (
+            once.selectExpr(*select_list(_INDEX_KEY), "* EXCEPT (file_name)")
+            .join(seen, list(_INDEX_KEY), "left")
+            .where(f"coalesce(bits, 0) & {_LINE_BIT} = 0")
+            .select(once.columns)
+        )
 
     def _route(self, parsed: DataFrame, folder: str) -> None:
         tables = {
@@ -134,6 +152,11 @@ class LineStore:
         }
         bad_lines = parsed.where("status != 'ok'")
         tables[QUARANTINE] = bad_lines.select(*LINE_KEY, "log_name", "line_text", "status")
+        tables = {name: rows.hint("rebalance") for name, rows in tables.items()}
+        count = len(self.deliveries)
+        entries = parsed.selectExpr(*select_list(_INDEX_KEY | {"bits": _LINE_BIT}))
+        entries = _merged(entries.unionByName(self._index(after=count & (count + 1))))
+        tables[_INDEX] = entries.sortWithinPartitions(*_INDEX_KEY)
         parsed.persist()
         try:
             map_concurrently(
@@ -141,3 +164,7 @@ class LineStore:
             )
         finally:
             parsed.unpersist()
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_INDEX_KEY).agg(F.bit_or("bits").alias("bits"))

@@ -88,4 +88,4 @@ COMMON_COLUMNS = {
 
 RAW_LINES_SCHEMA = "file_name string, line_no bigint, log_name string, line_text string"
 FOLD_SCORES_SCHEMA = "user_id bigint, snapshot_id bigint, fold int, probability double"
-CATALOG_SCHEMA = "feature_name string, importance int, r_value double, p_value double"
+CATALOG_SCHEMA = "feature_name string, importance bigint, r_value double, p_value double"

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from comeback.concurrency import map_concurrently
 from comeback.sources import files
-from comeback.sources.schemas import CATALOG_SCHEMA, FOLD_SCORES_SCHEMA, LOGS, LogLayout
+from comeback.sources.schemas import FOLD_SCORES_SCHEMA, LOGS, LogLayout
+from comeback.sources.versions import Versions
 
 RAW_LINES = "raw_lines"
 EXAMPLES = "model_examples"
 FOLD_SCORES = "prior_scores"
-CATALOG = "feature_catalog"
+
+# The folder in which the ingestion jobs keep the lines they have parsed.
+INGESTED_LINES = "lines"
+
+# A reduced matrix has the subfolders example_set=train and example_set=score.
+EXAMPLE_SET = "example_set"
 
 # Per file format, Spark's source and its options. Tab-separated files have no header line,
 # comma-separated files have one. A line that breaks the schema stops the read.
@@ -55,25 +63,29 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def log_format(spark: SparkSession, data_dir: str, log: LogLayout) -> str:
-    """The format in which the folder holds a log, told from the ending of its name."""
+def locate_log(spark: SparkSession, data_dir: str, log: LogLayout) -> tuple[str, str]:
+    """Path and format of a log: the folder's table, or else all that was ingested there."""
     for file_format in FILE_FORMATS:
-        if files.exists(spark, table_path(data_dir, log.table, file_format)):
-            return file_format
+        if files.exists(spark, path := table_path(data_dir, log.table, file_format)):
+            return path, file_format
+    deliveries = Versions(spark, f"{data_dir}/{INGESTED_LINES}")
+    if deliveries.committed:
+        return f"{deliveries.pattern}/{log.table}", "parquet"
     raise FileNotFoundError(f"{data_dir} has no {log.table}.{{{','.join(FILE_FORMATS)}}}")
 
 
 def log_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -> list[str]:
-    return [
-        table_path(data_dir, LOGS[name].table, log_format(spark, data_dir, LOGS[name]))
-        for name in names
-    ]
+    """The files and folders that change when one of these logs does."""
+    paths = (locate_log(spark, data_dir, LOGS[name])[0] for name in names)
+    ingested = f"{data_dir}/{INGESTED_LINES}"
+    return [ingested if path.startswith(ingested) else path for path in paths]
 
 
 def read_stored_log(spark: SparkSession, data_dir: str, log: LogLayout) -> DataFrame:
-    """A log with the column names it is stored under."""
-    file_format = log_format(spark, data_dir, log)
-    return read_files(spark, table_path(data_dir, log.table, file_format), log.schema, file_format)
+    """A log with the column names it is stored under, after ``check_log_schema``."""
+    check_log_schema(spark, data_dir, log)
+    path, file_format = locate_log(spark, data_dir, log)
+    return read_files(spark, path, log.schema, file_format)
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,7 +97,8 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_logs(
     spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS
 ) -> dict[str, DataFrame]:
-    return {name: read_log(spark, data_dir, name) for name in names}
+    names = list(names)
+    return dict(zip(names, map_concurrently(spark, partial(read_log, spark, data_dir), names)))
 
 
 def check_log_schema(spark: SparkSession, data_dir: str, log: LogLayout) -> None:
@@ -94,9 +107,10 @@ def check_log_schema(spark: SparkSession, data_dir: str, log: LogLayout) -> None
     Reading with a declared schema would fill a missing column with nulls and say nothing. Text
     files carry no types; they are checked line by line as they are read.
     """
-    if log_format(spark, data_dir, log) != "parquet":
+    path, file_format = locate_log(spark, data_dir, log)
+    if file_format != "parquet":
         return
-    stored = dict(spark.read.parquet(table_path(data_dir, log.table)).dtypes)
+    stored = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in log.schema
@@ -108,7 +122,7 @@ def check_log_schema(spark: SparkSession, data_dir: str, log: LogLayout) -> None
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature matrix: ``snapshot_id``, ``user_id``, ``label`` and whatever features it has."""
-    stored = spark.read.parquet(table_path(data_dir, EXAMPLES))
+    stored = spark.read.parquet(table_path(data_dir, EXAMPLES)).drop(EXAMPLE_SET)
     return stored.selectExpr("bigint(snapshot_id) AS snapshot_id", "* EXCEPT (snapshot_id)")
 
 
@@ -124,8 +138,3 @@ def write_examples(examples: DataFrame, data_dir: str) -> None:
 def read_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fold model of an earlier run predicted for each example."""
     return read_files(spark, table_path(data_dir, FOLD_SCORES), FOLD_SCORES_SCHEMA)
-
-
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance, correlation and significance that an earlier run noted per feature name."""
-    return read_files(spark, table_path(data_dir, CATALOG), CATALOG_SCHEMA)

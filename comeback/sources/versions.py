@@ -21,6 +21,7 @@ from comeback.sources import files
 logger = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
+_SETTINGS_PREFIX = "_settings-"
 _VERSION_NAME = re.compile(r"(\d{6,})-([\w.-]+)")
 
 
@@ -50,6 +51,12 @@ class Versions:
         """Whether the latest committed version has this label."""
         return bool(self.committed) and self.committed[-1].label == label
 
+    @property
+    def pattern(self) -> str:
+        """A path pattern for Spark's readers that matches just the committed versions."""
+        names = ",".join(version.path.rpartition("/")[2] for version in self.committed)
+        return f"{self._folder}/{{{names}}}"
+
     def add(self, label: str, write: Callable[[str], object]) -> Version:
         """Let ``write`` fill a new folder, and commit that as the latest version."""
         self._last_number += 1
@@ -70,6 +77,16 @@ def fingerprint(spark: SparkSession, inputs: Iterable[str], *settings: object) -
     return hashlib.sha256(repr((facts, settings)).encode()).hexdigest()[:16]
 
 
+def pin_settings(spark: SparkSession, folder: str, *settings: object) -> None:
+    """Tie a folder that is built up over many runs to ``settings``, and refuse any others later."""
+    name = _SETTINGS_PREFIX + fingerprint(spark, [], *settings)
+    pinned = [each for each in files.children(spark, folder) if each.startswith(_SETTINGS_PREFIX)]
+    if not pinned:
+        files.write_text(spark, f"{folder}/{name}", f"{settings}\n")
+    elif name not in pinned:
+        raise ValueError(f"{folder} was begun with other settings; see {pinned[0]} in it")
+
+
 def publish(spark: SparkSession, folder: str, label: str, write: Callable[[str], object]) -> str:
     """Make ``label`` the latest version in ``folder`` and return its path.
 

@@ -18,9 +18,12 @@ from comeback.sources.versions import COMMIT_MARKER
 
 FEATURES = [f"f{number:02d}" for number in range(1, 41)]
 
-# For tests of how a job is wired. Tests of accuracy use the default settings.
+# For tests of how a job is wired.
 FEW_TREES = BoostingSettings(max_depth=2, min_leaf_rows=2, max_rounds=3)
 
+# Stops by patience as the default does, but gets there in fewer and smaller trees.
+LONG_STEPS = BoostingSettings(learning_rate=0.1, max_depth=3)
+
 _INT, _LONG, _DOUBLE, _TEXT = pa.int32(), pa.int64(), pa.float64(), pa.string()
 SCHEMAS = {
     "register_log": dict(user_id=_LONG, register_day=_INT, register_type=_INT, device_type=_INT),
@@ -54,6 +57,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def add_file(folder, file_name, **tables):
+    """Write each list of row tuples as one more file of the table of that name."""
+    for name, rows in tables.items():
+        table = Path(write_tables(f"{folder}/{name}.parquet", **{name: rows}))
+        (table / f"{name}.parquet").rename(table / f"{file_name}.parquet")
+    return str(folder)
+
+
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -9,15 +9,30 @@ import pyarrow.parquet as pq
 import pytest
 
 from comeback import DEFAULT_TIMELINE
-from comeback.plans import evaluation, ingestion, snapshots, snapshots_sql
+from comeback.plans import (
+    evaluation,
+    habits,
+    incremental,
+    ingestion,
+    matrices,
+    snapshots,
+    snapshots_sql,
+)
 from comeback.sources.inbox import read_delivery
 from comeback.sources.lines import LineStore, parse_lines
-from comeback.sources.schemas import LAUNCH, LOGS, RAW_LINES_SCHEMA
-from comeback.sources.score_file import read_run_record
-from comeback.sources.tables import check_log_schema, read_log, small_table
+from comeback.sources.schemas import LOGS, RAW_LINES_SCHEMA
+from comeback.sources.score_file import read_run_record, write_scores
+from comeback.sources.tables import read_log, small_table
 from comeback.sources.versions import latest
+from comeback.streaming import backfills
 from tests.awkward_tables import LINES
-from tests.support import assert_matches_sql, committed, settings, stopped_before_commit
+from tests.support import (
+    assert_matches_sql,
+    committed,
+    settings,
+    stopped_before_commit,
+    write_tables,
+)
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -27,9 +42,7 @@ def test_each_line_gets_the_first_status_that_applies(spark):
         assert (row.user_id is not None) == (row.status == "ok")
 
 
-@pytest.mark.parametrize("max_listed_files", [0, 1000])
-def test_a_line_is_stored_once_across_deliveries(spark, tmp_path, monkeypatch, max_listed_files):
-    monkeypatch.setattr("comeback.sources.lines.MAX_LISTED_FILES", max_listed_files)
+def test_a_line_is_stored_once_across_deliveries(spark, tmp_path):
     # Made-up lines; the second is damaged on purpose.
     whole = [("a", 1, "launch", "7\t3"), ("a", 2, "launch", "7;3"), ("a", 3, "launch", "7\t3")]
     for name, lines in [("broken-off", whole[:2]), ("whole", whole), ("whole", whole)]:
@@ -40,6 +53,21 @@ def test_a_line_is_stored_once_across_deliveries(spark, tmp_path, monkeypatch, m
     assert len(store.deliveries) == 2
 
 
+def test_a_delivery_reads_a_few_index_folders_and_no_stored_line(spark, tmp_path):
+    def lines(numbers):
+        rows = [(f"file{n % 3}", n, "launch", "7\t3") for n in numbers]
+        return small_table(spark, rows, RAW_LINES_SCHEMA)
+
+    store = LineStore(spark, str(tmp_path))
+    for delivery in range(1, 7):
+        store.ingest(str(delivery), lines(range(-1, 40 * delivery)))
+    assert sorted(row.line_no for row in store.log("launch").collect()) == list(range(-1, 240))
+    unseen = store._unseen(lines([-2, 0, 63, 64, 239, 240, 2**40]))
+    assert sorted(row.line_no for row in unseen.collect()) == [-2, 240, 2**40]
+    folders = {Path(path).parent.parts[-2:] for path in unseen.inputFiles()}
+    assert folders == {("000004-4", "index"), ("000006-6", "index")}
+
+
 def test_lines_of_delivered_files_are_numbered_across_tasks(spark, tmp_path):
     # Made-up files; some lines are damaged on purpose.
     delivered = {
@@ -78,10 +106,22 @@ def test_a_text_line_that_breaks_the_schema_stops_the_read(spark, tmp_path, line
         read_log(spark, str(tmp_path), "launch").collect()
 
 
-def test_wrong_names_and_types_are_reported(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.log_quality_report,
+        snapshots.cut_snapshots,
+        habits.launch_features,
+        matrices.feature_matrix,
+        incremental.roll_features_forward,
+        backfills.stream_user_recency,
+    ],
+)
+def test_wrong_names_and_types_stop_a_job(spark, tmp_path, job):
+    write_tables(tmp_path, register_log=[], video_log=[], activity_log=[])
     pq.write_table(pa.table({"user_id": ["7"], "day": [3]}), tmp_path / "launch_log.parquet")
     with pytest.raises(ValueError, match="user_id is string, not bigint; launch_day is missing"):
-        check_log_schema(spark, str(tmp_path), LAUNCH)
+        job(spark, str(tmp_path))
 
 
 def test_ingesting_again_adds_nothing(spark, awkward_dir, tmp_path):
@@ -121,3 +161,11 @@ def test_the_score_file_has_one_plain_line_per_user_even_after_a_rerun(spark, ti
     assert users == len(lines) == len({line.split(",")[0] for line in lines})
     record = read_run_record(spark, latest(spark, f"{tmp_path}/scores"))
     assert datetime.fromisoformat(record["run_time"]).tzinfo
+
+
+def test_repeated_users_in_a_score_file_are_reported(spark, tmp_path, caplog):
+    scores = small_table(spark, [(1, 0.5), (1, 0.7), (2, 0.1)], "user_id long, probability double")
+    write_scores(scores, f"{tmp_path}/scores")
+    record = read_run_record(spark, f"{tmp_path}/scores")
+    assert (record["lines"], record["repeated_lines"]) == (3, 1)
+    assert "3 lines for 2 users" in caplog.text
