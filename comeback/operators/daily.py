@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from comeback.functions.day_features import PEAK_DAY
 from comeback.functions.expressions import Expressions, columns, named, select_list
 from comeback.operators.slicing import spread, spread_by_log, union_all, union_logs, within
+from comeback.sources.files import checkpointed
 from comeback.sources.schemas import ACTIONS, COMMON_ACTIONS, PAGES
-from comeback.timeline import FIRST_DAY, SNAPSHOT_USER, Slice
+from comeback.timeline import FIRST_DAY, SNAPSHOT_USER, Slice, Timeline
 
 # Kinds of activity rows that are counted apart: {name of the count: condition}.
 PAGE_CODES = {f"page{page}": f"page = {page}" for page in PAGES}
 ACTION_CODES = {f"action{action}": f"action_type = {action}" for action in ACTIONS}
 COMMON_ACTION_CODES = {f"action{action}": f"action_type = {action}" for action in COMMON_ACTIONS}
+COMMON_CODES = PAGE_CODES | COMMON_ACTION_CODES
 ALL_CODES = PAGE_CODES | ACTION_CODES
 
 
@@ -130,8 +132,22 @@ def summarize_log(
     Rows are repeated for the snapshots only after the last shuffle, on their way into the
     aggregation. The result is partitioned by user.
     """
-    days = count_by_day(within(log, slices), codes)
-    return summarize_days(spread(with_history(days, counts=list(codes or ())), slices), features)
+    return summarize_user_days(count_by_day(within(log, slices), codes), slices, features)
+
+
+def stored_user_days(
+    log: DataFrame, timeline: Timeline, codes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``count_by_day``, checkpointed, so that one scan serves bounds, labels and features."""
+    return checkpointed(count_by_day(log.where(timeline.holds()), codes))
+
+
+def summarize_user_days(
+    days: DataFrame, slices: Sequence[Slice], features: Expressions
+) -> DataFrame:
+    """``summarize_log`` for a log that has been counted by day."""
+    counts = [name for name in days.columns if name not in ("user_id", "day", "events")]
+    return summarize_days(spread(with_history(days, counts=counts), slices), features)
 
 
 def summarize_logs(

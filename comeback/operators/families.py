@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from comeback.functions import day_features as days
 from comeback.functions.expressions import Expressions, named
 from comeback.functions.lookback import FOUR_WINDOWS, SEVEN_WINDOWS, Lookback
-from comeback.operators.daily import COMMON_ACTION_CODES, PAGE_CODES, as_received, summarize_log
+from comeback.operators.daily import (
+    COMMON_ACTION_CODES,
+    COMMON_CODES,
+    PAGE_CODES,
+    as_received,
+    summarize_log,
+    summarize_user_days,
+)
 from comeback.operators.entities import count_distinct, repeat_features, summarize_repeats
 from comeback.operators.joining import PackedFeatures, join_received
 from comeback.timeline import Slice
@@ -89,23 +96,25 @@ def received_family(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
         | days.mixes(COMMON_ACTION_CODES, FOUR_WINDOWS, name)
         | days.mixes(PAGE_CODES, FOUR_WINDOWS, name)
     )
-    return summarize_log(as_received(activity), slices, features, PAGE_CODES | COMMON_ACTION_CODES)
+    return summarize_log(as_received(activity), slices, features, COMMON_CODES)
 
 
-def activity_family(activity: DataFrame, slices: Sequence[Slice]) -> PackedFeatures:
+def activity_family(
+    activity: DataFrame, user_days: DataFrame, slices: Sequence[Slice]
+) -> PackedFeatures:
     """What a user does in the app and what their videos receive: 289 features.
 
-    An author who never acts has no row, so what they receive is not counted.
+    ``user_days`` is the same log counted by day, with ``COMMON_CODES``. An author who never acts
+    has no row, so what they receive is not counted.
     """
-    codes = PAGE_CODES | COMMON_ACTION_CODES
     own = (
         _habit_features("activity", FOUR_WINDOWS, days.pause_stats())
         | named("activity_count_diff_{}", days.trend_stats())
         | days.mixes(PAGE_CODES, FOUR_WINDOWS)
         | days.mixes(COMMON_ACTION_CODES, FOUR_WINDOWS)
-        | code_volume_features(codes)
+        | code_volume_features(COMMON_CODES)
     )
-    actors = PackedFeatures.of(summarize_log(activity, slices, own, codes)).join(
+    actors = PackedFeatures.of(summarize_user_days(user_days, slices, own)).join(
         repeat_family(activity, "video", slices), repeat_family(activity, "author", slices)
     )
     as_authors = (watched_videos(activity, slices), received_family(activity, slices))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from comeback.sources.schemas import REGISTER
 from comeback.timeline import FIRST_DAY, Slice, Timeline
@@ -73,6 +73,16 @@ def slice_of_log(log_name: str, days: Slice) -> Slice:
     return replace(days, first_day=FIRST_DAY) if log_name == REGISTER.name else days
 
 
+def rows_by_day(logs: Mapping[str, DataFrame], timeline: Timeline) -> dict[tuple[str, int], int]:
+    """The rows of each log on each day of the timeline, from one job over the day columns."""
+    days = union_all(
+        log.where(timeline.holds()).selectExpr(f"{number} AS log", "day")
+        for number, log in enumerate(logs.values())
+    )
+    names = list(logs)
+    return {(names[log], day): n for log, day, n in days.groupBy("log", "day").count().collect()}
+
+
 def observe_slices(
     logs: Mapping[str, DataFrame], timeline: Timeline
 ) -> dict[str, list[ObservedSlice]]:
@@ -80,24 +90,15 @@ def observe_slices(
 
     Ages and look-back windows count from the last day that a log has, not from the snapshot's end,
     so a log whose latest day has not arrived yet does not make everyone look idle.
-
-    This runs one job. It reads only the day columns and returns one row per log and day.
     """
-    days = union_all(
-        log.where(timeline.holds()).selectExpr(f"{number} AS log", "day")
-        for number, log in enumerate(logs.values())
-    )
-    totals = days.groupBy("log", "day").count().collect()
+    totals = rows_by_day(logs, timeline).items()
 
-    def narrow(number: int, snapshot: Slice) -> ObservedSlice:
-        rows = {day: n for log, day, n in totals if log == number and day <= snapshot.last_day}
+    def narrow(name: str, snapshot: Slice) -> ObservedSlice:
+        rows = {day: n for (log, day), n in totals if log == name and day <= snapshot.last_day}
         first, last = min(rows, default=snapshot.first_day), max(rows, default=snapshot.last_day)
         return ObservedSlice(snapshot.snapshot_id, snapshot.role, first, last, sum(rows.values()))
 
-    return {
-        name: [narrow(number, snapshot) for snapshot in timeline.feature_slices]
-        for number, name in enumerate(logs)
-    }
+    return {name: [narrow(name, snapshot) for snapshot in timeline.feature_slices] for name in logs}
 
 
 def observe_log(log: DataFrame, timeline: Timeline) -> list[ObservedSlice]:
@@ -105,13 +106,22 @@ def observe_log(log: DataFrame, timeline: Timeline) -> list[ObservedSlice]:
     return observe_slices({"log": log}, timeline)["log"]
 
 
-def with_day_number(events: DataFrame, timestamp: str, first_date: date) -> DataFrame:
-    """Add ``day``: the stored calendar date, counted from ``first_date`` as day 1.
+def with_day_number(
+    events: DataFrame, timestamp: str, first_date: date, last_day: int
+) -> DataFrame:
+    """The events up to ``last_day``, with their ``day``, counted from ``first_date`` as day 1.
 
-    The session's time zone plays no part. Instants fall on their date in UTC.
+    The session's time zone plays no part. Instants fall on their date in UTC. The range is stated
+    in the column's own type, so that it reaches the scan.
     """
-    if isinstance(events.schema[timestamp].dataType, TimestampType):
+    kind = events.schema[timestamp].dataType
+    dates = [F.lit(first_date), F.lit(first_date + timedelta(last_day))]
+    if isinstance(kind, TimestampType):
         epoch_day = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int")
+        seconds = (F.unix_date(d).cast("long") * _SECONDS_PER_DAY for d in dates)
+        bounds = list(map(F.timestamp_seconds, seconds))
     else:
         epoch_day = F.unix_date(F.col(timestamp).cast("date"))
-    return events.withColumn("day", epoch_day - F.unix_date(F.lit(first_date)) + FIRST_DAY)
+        bounds = [d.cast(kind if isinstance(kind, TimestampNTZType) else DateType()) for d in dates]
+    events = events.where((F.col(timestamp) >= bounds[0]) & (F.col(timestamp) < bounds[1]))
+    return events.withColumn("day", epoch_day - F.unix_date(dates[0]) + FIRST_DAY)

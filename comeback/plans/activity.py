@@ -20,10 +20,12 @@ from comeback.operators.daily import (
     ACTION_CODES,
     ALL_CODES,
     COMMON_ACTION_CODES,
+    COMMON_CODES,
     PAGE_CODES,
     acting_users,
     as_received,
     count_by_day,
+    stored_user_days,
     summarize_log,
 )
 from comeback.operators.entities import count_distinct, repeat_stats, summarize_repeats_by_window
@@ -47,7 +49,7 @@ def _summarize(
     data_dir: str,
     timeline: Timeline,
     features: Expressions,
-    codes: Mapping[str, str] | None = None,
+    codes: Mapping[str, str],
 ) -> DataFrame:
     activity, slices = _read_activity(spark, data_dir, timeline)
     return summarize_log(activity, slices, features, codes)
@@ -58,7 +60,7 @@ def activity_trend_stats(
 ) -> DataFrame:
     """Rising or falling use: statistics of the change in volume between active days."""
     features = named("activity_count_diff_{}", days.trend_stats())
-    return _summarize(spark, data_dir, timeline, features)
+    return summarize_log(read_log(spark, data_dir, "activity"), timeline.feature_slices, features)
 
 
 def activity_page_mix(
@@ -82,7 +84,8 @@ def page_daily_stats(
 ) -> DataFrame:
     """Statistics of a user's daily volume on each page, over the days they used that page."""
     features = families.code_volume_features(PAGE_CODES)
-    return _summarize(spark, data_dir, timeline, features, PAGE_CODES)
+    activity = read_log(spark, data_dir, "activity")
+    return summarize_log(activity, timeline.feature_slices, features, PAGE_CODES)
 
 
 def action_daily_stats(
@@ -90,7 +93,8 @@ def action_daily_stats(
 ) -> DataFrame:
     """Statistics of a user's daily volume of each action, over the days they took that action."""
     features = families.code_volume_features(ACTION_CODES)
-    return _summarize(spark, data_dir, timeline, features, ACTION_CODES)
+    activity = read_log(spark, data_dir, "activity")
+    return summarize_log(activity, timeline.feature_slices, features, ACTION_CODES)
 
 
 def repeat_video_stats(
@@ -184,4 +188,6 @@ def activity_features(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """The whole activity family, with nulls where the matrix has zeros for lack of rows."""
-    return families.activity_family(*_read_activity(spark, data_dir, timeline)).unpack()
+    activity = read_log(spark, data_dir, "activity")
+    user_days = stored_user_days(activity, timeline, COMMON_CODES)
+    return families.activity_family(activity, user_days, observe_log(user_days, timeline)).unpack()

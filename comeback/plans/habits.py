@@ -29,6 +29,14 @@ def _per_log(
     return summarize_logs(logs, observe_slices(logs, timeline), features)
 
 
+def _per_log_ageless(
+    spark: SparkSession, data_dir: str, timeline: Timeline, features: Expressions
+) -> DataFrame:
+    """``_per_log`` for features that do not count from the last day, which saves a scan."""
+    logs = read_logs(spark, data_dir, EVENT_LOGS)
+    return summarize_logs(logs, dict.fromkeys(logs, timeline.feature_slices), features)
+
+
 def user_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and day, inside the timeline or not: events per log, page and action."""
     return count_logs_by_day(read_logs(spark, data_dir, EVENT_LOGS), ALL_CODES)
@@ -60,7 +68,7 @@ def event_gap_stats(
 ) -> DataFrame:
     """Statistics of the days between consecutive events; events of one day are 0 apart."""
     features = {"gap_count": "sum(events) - 1"} | named("day_diff_{}", days.event_gap_stats())
-    return _per_log(spark, data_dir, timeline, features)
+    return _per_log_ageless(spark, data_dir, timeline, features)
 
 
 def active_day_gap_stats(
@@ -68,7 +76,7 @@ def active_day_gap_stats(
 ) -> DataFrame:
     """Statistics of the pauses between consecutive active days."""
     features = {"gap_count": "count(gap)"} | named("day_diff_{}", days.pause_stats())
-    return _per_log(spark, data_dir, timeline, features)
+    return _per_log_ageless(spark, data_dir, timeline, features)
 
 
 def recency_span(
@@ -89,7 +97,7 @@ def daily_count_stats(
 ) -> DataFrame:
     """Statistics of the events per active day."""
     features = {"active_days": days.ACTIVE_DAYS} | named("count_{}", days.volume_stats())
-    return _per_log(spark, data_dir, timeline, features)
+    return _per_log_ageless(spark, data_dir, timeline, features)
 
 
 def daily_count_mode(
@@ -101,7 +109,7 @@ def daily_count_mode(
         "mode_count": days.MODE_COUNT,
         "mode_days": days.MODE_DAYS,
     }
-    return _per_log(spark, data_dir, timeline, features)
+    return _per_log_ageless(spark, data_dir, timeline, features)
 
 
 def peak_day(
@@ -122,7 +130,7 @@ def active_day_stats(
     """Where in the snapshot the events fall: statistics of day numbers, per event and per day."""
     per_event = named("day_{}", days.event_day_stats(), RANGE_AND_SHAPE_STATS)
     per_day = named("day_unique_{}", days.active_day_stats(), SHAPE_STATS)
-    return _per_log(spark, data_dir, timeline, per_event | per_day)
+    return _per_log_ageless(spark, data_dir, timeline, per_event | per_day)
 
 
 def launch_features(

@@ -2,13 +2,15 @@
 
 import re
 import statistics
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from comeback.operators import skew
-from comeback.operators.matrix import standard_matrix
-from comeback.plans import activity, activity_sql, habits, ingestion, snapshots
+from comeback.operators.matrix import extended_matrix, standard_matrix
+from comeback.operators.slicing import with_day_number
+from comeback.plans import activity, activity_sql, habits, ingestion, matrices_sql, snapshots
 from comeback.sources.tables import read_logs, small_table
 from tests.support import assert_matches_sql, assert_same_rows, settings
 
@@ -29,6 +31,15 @@ def test_the_matrix_stays_in_the_jvm_and_never_gathers_rows_in_one_task(spark, t
         assert operator not in plan
     assert re.findall(r"BroadcastHashJoin \[snapshot_id#\w+, (\w+)#", plan) == ["device_type"]
     assert plan.count("BroadcastHashJoin") == 1
+    # A fifth scan has made the stored user days, which also give the bounds and the labels.
+    assert plan.count("activity_log.parquet") == 4
+
+
+def test_the_date_range_reaches_the_scan_of_a_timestamped_log(spark, tiny_dir, plan_of):
+    for kind in ("timestamp", "timestamp_ntz"):
+        events = spark.read.schema(f"ts {kind}").parquet(f"{tiny_dir}/events.parquet")
+        pushed = plan_of(with_day_number(events, "ts", date(2024, 1, 1), 30)).split("PushedFilters")
+        assert "GreaterThanOrEqual(ts," in pushed[1] and "LessThan(ts," in pushed[1]
 
 
 def test_a_family_scans_once_and_combines_rows_before_it_shuffles(spark, tiny_dir, plan_of):
@@ -60,11 +71,13 @@ def test_labels_take_one_shuffle_and_no_join(spark, tiny_dir, plan_of):
     [
         (activity.repeat_video_stats, activity_sql.VIDEO_REPEATS_SQL),
         (activity.author_video_count, activity_sql.AUTHOR_VIDEO_COUNTS_SQL),
+        (lambda *folder: standard_matrix(read_logs(*folder)), matrices_sql.STANDARD_MATRIX_SQL),
+        (lambda *folder: extended_matrix(read_logs(*folder)), matrices_sql.EXTENDED_MATRIX_SQL),
     ],
-    ids=["repeats", "distinct"],
+    ids=["repeats", "distinct", "standard", "extended"],
 )
 def test_the_plan_for_many_partitions_gives_the_same_rows(spark, awkward_dir, plan_of, job, sql):
-    with settings(spark, {"spark.sql.shuffle.partitions": str(skew.FEW_PARTITIONS + 1)}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         result = job(spark, awkward_dir)
         assert "REBALANCE" in plan_of(result)
         assert_matches_sql(result, sql, awkward_dir)
