@@ -3,13 +3,12 @@
 The first run into an output folder builds its table from the typed logs. Every run then applies
 just the deliveries or loads that the table has not seen, so a rerun or a restart changes nothing.
 Delivered lines are events on top of those in the typed logs. Users and labels are stored for one
-timeline, so another timeline needs another folder.
+timeline, so another timeline in the same folder is an error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +26,13 @@ from comeback.operators.daily import (
 )
 from comeback.operators.labels import label_evidence, label_of
 from comeback.operators.signups import SIGNUP_ORDER, first_signups
-from comeback.operators.slicing import union_logs
+from comeback.operators.slicing import rows_by_day, union_logs
 from comeback.plans.ingestion import take_delivery
-from comeback.sources.files import output_folder
+from comeback.sources.files import output_folder, read_json, write_json
 from comeback.sources.keyed_table import KeyedTable
 from comeback.sources.schemas import EVENT_LOGS, LOGS
 from comeback.sources.tables import read_logs, read_parquet
-from comeback.sources.versions import Versions
+from comeback.sources.versions import Versions, pin_settings
 from comeback.timeline import DEFAULT_TIMELINE, FIRST_DAY, SNAPSHOT_USER, Slice, Timeline
 
 Logs = Mapping[str, DataFrame]
@@ -42,6 +41,9 @@ LOG_USER = ["log_name", "user_id"]
 LOG_USER_DAY = [*LOG_USER, "day"]
 STATE_SCHEMA = "log_name string, user_id bigint, events_by_day array<bigint>"
 
+# Lies beside each state: how many rows of each log and day have gone into it.
+_LOADED_ROWS = "_loaded_rows.json"
+
 
 def _apply_deliveries(
     data_dir: str,
@@ -116,6 +118,7 @@ def upsert_registrations(
 
     start = signups(read_logs(spark, data_dir, ["register"])).withColumn("outcome", F.lit("kept"))
     output_dir = output_folder(spark, output_dir, "registrations")
+    pin_settings(spark, f"{output_dir}/users", timeline)
     users = _apply_deliveries(data_dir, output_dir, "users", ["user_id"], start, changes)
     return users.withColumnRenamed("day", "register_day")
 
@@ -151,17 +154,50 @@ def relabel_after_delivery(
     start = evidence(read_logs(spark, data_dir))
     start = start.selectExpr("*", f"{label} AS old_label", f"{label} AS label")
     output_dir = output_folder(spark, output_dir, "labels")
+    pin_settings(spark, f"{output_dir}/labels", timeline)
     labels = _apply_deliveries(data_dir, output_dir, "labels", keys, start, changes)
     return labels.where("label IS NOT NULL").select(*keys, "old_label", "label")
 
 
-def add_load(state: DataFrame, logs: Logs, load: Slice) -> DataFrame:
-    """Extend each user's ``events_by_day``, which ends just before ``load``, by the load's days."""
-    new = union_logs({name: day_histogram(log, load) for name, log in logs.items()})
-    before = f"coalesce(events_by_day, array_repeat(0L, {load.first_day - FIRST_DAY}))"
-    added = f"coalesce(added, array_repeat(0L, {load.last_day - load.first_day + 1}))"
-    both = state.join(new.withColumnRenamed("events_by_day", "added"), LOG_USER, "full")
-    return both.selectExpr(*LOG_USER, f"concat({before}, {added}) AS events_by_day")
+def add_load(
+    state: DataFrame, logs: Logs, load: Sequence[tuple[str, int]], snapshot: Slice
+) -> DataFrame:
+    """Set, in each user's ``events_by_day``, the logs and days that ``load`` lists."""
+    pairs = ", ".join(f"('{name}', {day})" for name, day in load)
+    wanted = {name: F.col("day").isin([day for log, day in load if log == name]) for name in logs}
+    histograms = {name: day_histogram(logs[name].where(wanted[name]), snapshot) for name in logs}
+    new = union_logs(histograms).withColumnRenamed("events_by_day", "added")
+    kept = f"transform(events_by_day, (n, i) -> if((log_name, i + {FIRST_DAY}) IN ({pairs}), 0, n))"
+    merged = f"zip_with(nvl({kept}, array()), nvl(added, array()), (a, b) -> nvl(a, 0) + nvl(b, 0))"
+    return state.join(new, LOG_USER, "full").selectExpr(*LOG_USER, f"{merged} AS events_by_day")
+
+
+def _advance_state(spark: SparkSession, folder: str, logs: Logs, timeline: Timeline) -> DataFrame:
+    """Store one state for each snapshot that has days to load, and return the last."""
+    states = Versions(spark, folder)
+    paths = [version.path for version in states.committed[-1:]]
+    records = (read_json(spark, f"{path}/{_LOADED_ROWS}") for path in paths)
+    loaded = {(name, day): rows for record in records for name, day, rows in record}
+    present = rows_by_day(logs, timeline)
+    if partial := sorted(key for key, rows in present.items() if rows < loaded.get(key, 0)):
+        raise ValueError(f"the logs hold only a part of days that were loaded before: {partial}")
+    for snapshot in timeline.feature_slices:
+        load = {
+            (name, day): rows
+            for (name, day), rows in present.items()
+            if day <= snapshot.last_day and rows > loaded.get((name, day), 0)
+        }
+        if not load:
+            continue
+        loaded |= load
+        advanced = add_load(read_parquet(spark, paths, STATE_SCHEMA), logs, list(load), snapshot)
+
+        def write(path: str, state: DataFrame = advanced) -> None:
+            state.write.parquet(path)
+            write_json(spark, f"{path}/{_LOADED_ROWS}", [(*key, n) for key, n in loaded.items()])
+
+        paths = [states.add(f"day-{snapshot.last_day}", write).path]
+    return read_parquet(spark, paths, STATE_SCHEMA)
 
 
 def roll_features_forward(
@@ -174,20 +210,13 @@ def roll_features_forward(
 
     The state is a user's events per day: the recency weights change whenever the end moves, so no
     shorter summary would do. To add a week, run again with its end day appended to the timeline.
-    """
-    states = Versions(spark, f"{output_folder(spark, output_dir, 'rolling')}/user_state")
-    logs = read_logs(spark, data_dir, EVENT_LOGS)
-
-    def state() -> DataFrame:
-        return read_parquet(spark, [v.path for v in states.committed[-1:]], STATE_SCHEMA)
 
-    for snapshot in timeline.feature_slices:
-        loaded = max((int(v.label.removeprefix("day-")) for v in states.committed), default=0)
-        if loaded < snapshot.last_day:
-            advanced = add_load(state(), logs, replace(snapshot, first_day=loaded + 1))
-            states.add(f"day-{snapshot.last_day}", advanced.write.parquet)
-
-    user_days = histogram_days(state(), LOG_USER)
+    Only days that a log really has count as loaded. A later run takes in the days that have come
+    since, and reloads one that has grown. The logs may lack a loaded day, but not a part of it.
+    """
+    folder = f"{output_folder(spark, output_dir, 'rolling')}/user_state"
+    state = _advance_state(spark, folder, read_logs(spark, data_dir, EVENT_LOGS), timeline)
+    user_days = histogram_days(state, LOG_USER)
     one_row_per_log = user_days.groupBy("log_name").agg(F.max("day").alias("end_day"))
     features = (
         named("total_count_{}", days.trailing_counts([WHOLE, 7]))
