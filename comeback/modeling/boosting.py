@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.modeling.examples import IDENTITY, feature_vector
 from comeback.modeling.splits import SEED
 from comeback.sources import files
-from comeback.sources.tables import small_table
 from comeback.timeline import SNAPSHOT_USER
 
 # Feature values per training partition. Every tree level is one pass over all partitions, so tiny
@@ -28,10 +29,9 @@ VALUES_PER_PARTITION = 8_000_000
 class BoostingSettings:
     """How the trees grow and when they stop.
 
-    With validation rows, growth stops at ``max_rounds`` or once a tree lowers their loss by less
-    than ``min_progress * learning_rate`` of it. Setting ``patience`` stops instead after that many
-    trees without a better validation AUC, which gives larger models and takes several times as
-    long. Without validation rows, ``fixed_rounds`` trees are grown.
+    Growth stops after ``patience`` trees without a higher validation AUC, or at ``max_rounds``, and
+    the model keeps the trees up to the best one. A feature is split at no more than ``max_bins``
+    of its quantiles.
     """
 
     learning_rate: float = 0.02
@@ -42,11 +42,13 @@ class BoostingSettings:
     min_split_gain: float = 0.0
     max_bins: int = 32
     max_rounds: int = 10_000
-    min_progress: float = 0.025
-    patience: int | None = None
-    fixed_rounds: int = 30
+    patience: int = 20
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.max_rounds, self.patience, self.learning_rate) <= 0:
+            raise ValueError("max_rounds, patience and learning_rate must be positive")
+
 
 DEFAULT_BOOSTING = BoostingSettings()
 
@@ -69,30 +71,52 @@ class Booster:
 
     def score_vectors(self, vectors: DataFrame, output: str = "probability") -> DataFrame:
         """``score`` for rows that already have the ``features`` vector."""
-        model = self.model
-        unwanted = {model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(vectors, {model.probabilityCol: "_chances"} | unwanted)
+        scored = self._apply(vectors, probabilityCol="_chances")
         return scored.withColumn(output, vector_to_array("_chances")[1]).drop("_chances")
 
-    def margins_by_round(self, vectors: DataFrame) -> DataFrame:
-        """One row per example and ``round_no``, with the ``margin`` of the first so many trees."""
+    def part(self, start: int, end: int) -> Booster:
+        """The model of the trees from ``start`` up to ``end``, counted from 0, without a fit."""
+        jvm, whole = SparkContext.getOrCreate()._jvm, self.model._java_obj
+        trees, weights = whole.trees()[start:end], whole.treeWeights()[start:end]
+        build = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        model = GBTClassificationModel(build(whole.uid(), trees, weights, len(self.features)))
+        return Booster(model, self.features)
+
+    def margins_by_round(self, vectors: DataFrame, start: int, end: int) -> DataFrame:
+        """Per example and ``round_no`` after ``start`` up to ``end``, the ``margin`` at that round.
+
+        The running sums are taken inside the row, before it is repeated for the rounds.
+        """
+        earlier = F.lit(0.0)
+        if start:
+            vectors = self.part(0, start)._apply(vectors, rawPredictionCol="earlier")
+            earlier = vector_to_array("earlier")[1]
+        added = self.part(start, end)
+        leaves = vector_to_array("leaves").cast("array<int>")
+        steps = F.zip_with(added._leaf_values(), leaves, lambda values, leaf: values[leaf])
+        sums = F.aggregate(
+            steps,
+            F.array(earlier),
+            lambda so_far, step: F.array_append(so_far, F.element_at(so_far, -1) + step),
+        )
+        per_round = F.posexplode(F.slice(sums, 2, end - start)).alias("place", "margin")
+        rows = added._apply(vectors, leafCol="leaves").select("label", per_round)
+        return rows.select("label", (rows.place + start + 1).alias("round_no"), "margin")
+
+    def _leaf_values(self) -> Column:
+        """What each leaf adds to the margin, by tree and by Spark's number of the leaf."""
         trees = re.split(r"^\s*Tree \d+ .*$", self.model.toDebugString, flags=re.MULTILINE)[1:]
-        leaf_values = [
-            (index, leaf, weight * float(value))
-            for index, (tree, weight) in enumerate(zip(trees, self.model.treeWeights, strict=True))
-            for leaf, value in enumerate(re.findall(r"Predict: (\S+)", tree))
+        values = [
+            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+            for tree, weight in zip(trees, self.model.treeWeights, strict=True)
         ]
-        # This is a part of the model, which every task receives anyway.
-        leaves = small_table(vectors.sparkSession, leaf_values, "tree int, leaf int, value double")
-        per_tree = F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
-        with_leaves = self.model.transform(vectors, {self.model.leafCol: "leaves"})
-        reached = with_leaves.select(*IDENTITY, per_tree)
-        so_far = Window.partitionBy(*SNAPSHOT_USER).orderBy("tree")
-        return reached.join(F.broadcast(leaves), ["tree", "leaf"]).select(
-            *IDENTITY,
-            (F.col("tree") + 1).alias("round_no"),
-            F.sum("value").over(so_far).alias("margin"),
-        )
+        return F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+
+    def _apply(self, vectors: DataFrame, **outputs: str) -> DataFrame:
+        """Add just these of the model's output columns."""
+        unwanted = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
+        params = {self.model.getParam(name): value for name, value in (unwanted | outputs).items()}
+        return self.model.transform(vectors, params)
 
     def split_counts(self) -> dict[str, int]:
         """Per feature, the number of splits on it in all trees."""
@@ -109,45 +133,30 @@ class Booster:
         return cls(model, tuple(files.read_json(spark, f"{folder}/features.json")))
 
 
-def stage_vectors(
-    examples: DataFrame, features: Sequence[str], row_count: int, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Checkpoint ids, label, ``keep`` and the ``features`` vector for the many passes of a fit.
-
-    Rows are placed and ordered by key. Row sampling goes by position, so the same examples give
-    the same model however their files were laid out.
-    """
+def as_vectors(examples: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Ids, label, ``keep`` and the ``features`` vector."""
     if not features:
         raise ValueError("no features to train on")
-    partitions = max(1, math.ceil(row_count * len(features) / VALUES_PER_PARTITION))
-    return files.checkpointed(
-        examples.select(*IDENTITY, *keep, feature_vector(features).alias("features"))
-        .repartition(partitions, *SNAPSHOT_USER)
-        .sortWithinPartitions(*SNAPSHOT_USER)
-    )
+    return examples.select(*IDENTITY, *keep, feature_vector(features).alias("features"))
 
 
-def fit_fixed(vectors: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Booster:
-    """Grow ``fixed_rounds`` trees, within ``max_rounds``, on all of the labelled ``vectors``."""
-    learner = _learner(settings).setMaxIter(min(settings.fixed_rounds, settings.max_rounds))
-    return Booster(learner.fit(vectors), tuple(features))
-
+def stage_vectors(vectors: DataFrame, values: int) -> DataFrame:
+    """Checkpoint training rows, with so many feature ``values`` in all, for the passes of a fit.
 
-def fit_until_loss_stalls(
-    vectors: DataFrame, is_validation: Column, features: Sequence[str], settings: BoostingSettings
-) -> Booster:
-    """Grow trees on the other rows while the loss of the validation rows keeps falling."""
-    learner = (
-        _learner(settings)
-        .setMaxIter(settings.max_rounds)
-        .setParams(validationIndicatorCol="_validation")
-        .setParams(validationTol=settings.min_progress * settings.learning_rate)
-    )
-    return Booster(learner.fit(vectors.withColumn("_validation", is_validation)), tuple(features))
+    Row sampling goes by position. Here that follows from these rows' keys and number alone, so
+    neither the layout of the files nor any other row of the matrix can change the model.
+    """
+    partitions = max(1, math.ceil(values / VALUES_PER_PARTITION))
+    placed = vectors.repartition(partitions, *SNAPSHOT_USER)
+    return files.checkpointed(placed.sortWithinPartitions(*SNAPSHOT_USER))
 
 
-def _learner(settings: BoostingSettings) -> GBTClassifier:
-    return GBTClassifier(
+def fit_rounds(
+    vectors: DataFrame, features: Sequence[str], settings: BoostingSettings, rounds: int
+) -> Booster:
+    """Grow so many trees. By the seed, a longer fit begins with the trees of a shorter one."""
+    learner = GBTClassifier(
+        maxIter=rounds,
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
@@ -157,3 +166,4 @@ def _learner(settings: BoostingSettings) -> GBTClassifier:
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
+    return Booster(learner.fit(vectors), tuple(features))

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from comeback.modeling.boosting import Booster, BoostingSettings, fit_fixed
+from comeback.modeling.boosting import (
+    Booster,
+    BoostingSettings,
+    as_vectors,
+    fit_rounds,
+    stage_vectors,
+)
 from comeback.modeling.metrics import exact_auc
+from comeback.modeling.splits import uniform_draw
+from comeback.timeline import SNAPSHOT_USER
 
-PATIENCE = 20
+VALIDATION_SHARE = 0.2
+
+# More rows bear more trees. The first fit's learning rates add up to this times the square root of
+# its rows. It is a guess that saves refits; the resulting model does not depend on it.
+FIRST_FIT_STEP = 0.08
+
+_ROUNDS_SCORED_AT_ONCE = 100
 
 
 class CurvePoint(NamedTuple):
@@ -33,33 +47,50 @@ def follow_curve(aucs: Iterable[float | None], patience: int) -> list[CurvePoint
     return curve
 
 
-def validation_curve(
+def fit_until_auc_stalls(
     vectors: DataFrame, is_validation: Column, features: Sequence[str], settings: BoostingSettings
-) -> list[CurvePoint]:
-    """Validation AUC after each tree, up to where patience or ``max_rounds`` runs out.
+) -> tuple[Booster, list[CurvePoint]]:
+    """The model up to its best round, and the validation AUC after each tree that was needed.
 
-    Spark ML cannot add trees to a fitted model. So a model is fitted, all its prefixes are scored
-    in one pass, and while the curve has not ended the fit is repeated with twice as many trees.
-    The seed makes the longer model begin with the same trees.
+    Spark ML cannot add trees to a fitted model, so one that proves too short is fitted again, twice
+    as long. Each round is scored once, and only until patience runs out. Where the validation rows
+    lack a class, no tree improves on the first.
     """
-    patience = settings.patience or PATIENCE
-    rounds = 3 * patience
-    while True:
-        grown = replace(settings, fixed_rounds=rounds)
-        booster = fit_fixed(vectors.where(~is_validation), features, grown)
-        margins = booster.margins_by_round(vectors.where(is_validation))
-        aucs = dict(exact_auc(margins, ["round_no"], "margin").select("round_no", "auc").collect())
-        curve = follow_curve((aucs.get(n) for n in range(1, booster.rounds + 1)), patience)
-        last = curve[-1]
-        if last.round_no - last.best_round >= patience or last.round_no >= settings.max_rounds:
-            return curve
-        rounds *= 2
+    training, validation = vectors.where(~is_validation), vectors.where(is_validation)
+    fits: list[Booster] = []
 
+    def aucs() -> Iterator[float | None]:
+        guess = FIRST_FIT_STEP * math.sqrt(training.count()) / settings.learning_rate
+        scored, rounds = 0, math.ceil(guess) + settings.patience
+        while scored < settings.max_rounds:
+            rounds = min(rounds, settings.max_rounds)
+            fits.append(fit_rounds(training, features, settings, rounds))
+            yield from _round_aucs(fits[-1], validation, scored)
+            scored, rounds = rounds, 2 * rounds
 
-def fit_until_auc_stalls(
-    vectors: DataFrame, is_validation: Column, features: Sequence[str], settings: BoostingSettings
+    curve = follow_curve(aucs(), settings.patience)
+    return fits[-1].part(0, curve[-1].best_round), curve
+
+
+def fit_without_folds(
+    labelled: DataFrame, features: Sequence[str], settings: BoostingSettings
 ) -> Booster:
-    """The model with as many trees as gave the best validation AUC."""
-    best_round = validation_curve(vectors, is_validation, features, settings)[-1].best_round
-    best = replace(settings, fixed_rounds=best_round)
-    return fit_fixed(vectors.where(~is_validation), features, best)
+    """One model on all these rows, with as many trees as did best on a fifth that a hash picks."""
+    # Another seed than the hold-out's, whose draw these rows may already have passed.
+    is_validation = uniform_draw(settings.seed + 1, *SNAPSHOT_USER) < VALIDATION_SHARE
+    sizes = dict(labelled.groupBy(is_validation).count().collect())
+    if not sizes:
+        raise ValueError("no labelled rows to train on")
+    vectors = stage_vectors(as_vectors(labelled, features), sum(sizes.values()) * len(features))
+    rounds = 1
+    if len(sizes) == 2:
+        rounds = fit_until_auc_stalls(vectors, is_validation, features, settings)[0].rounds
+    return fit_rounds(vectors, features, settings, rounds)
+
+
+def _round_aucs(booster: Booster, validation: DataFrame, after: int) -> Iterator[float | None]:
+    for start in range(after, booster.rounds, _ROUNDS_SCORED_AT_ONCE):
+        end = min(start + _ROUNDS_SCORED_AT_ONCE, booster.rounds)
+        margins = booster.margins_by_round(validation, start, end)
+        found = dict(exact_auc(margins, ["round_no"], "margin").select("round_no", "auc").collect())
+        yield from map(found.get, range(start + 1, end + 1))

@@ -6,18 +6,18 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from comeback.modeling import splits, tuning
-from comeback.modeling.boosting import DEFAULT_BOOSTING, fit_fixed
+from comeback.modeling import early_stopping, splits, tuning
+from comeback.modeling.boosting import DEFAULT_BOOSTING, fit_rounds
 from comeback.modeling.cross_validation import FoldedExamples
-from comeback.modeling.early_stopping import follow_curve, validation_curve
+from comeback.modeling.early_stopping import follow_curve
 from comeback.plans import experiments, selection
 from comeback.sources.tables import read_examples
 from comeback.sources.versions import latest
 from tests.support import (
     FEATURES,
     FEW_TREES,
+    LONG_STEPS,
     best_single_feature_auc,
     committed,
     labelled_examples,
@@ -34,7 +34,7 @@ def test_cv_summary(spark, sample_dir):
     assert set(sizes) == set(report.labelled_rows) == {len(labelled_examples(sample_dir))}
     assert list(report.mean_valid_auc) == pytest.approx([report.valid_auc.mean()] * 5)
     assert list(report.mean_holdout_auc) == pytest.approx([report.holdout_auc.mean()] * 5)
-    assert report.mean_valid_auc[0] > best_single_feature_auc(sample_dir)
+    assert report.mean_valid_auc[0] > max(0.795, best_single_feature_auc(sample_dir))
 
 
 def test_folds_that_are_empty_or_lack_a_class_have_no_auc(spark, tiny_dir, tmp_path):
@@ -93,26 +93,55 @@ def test_the_curve_ends_when_patience_runs_out():
     assert len(follow_curve([None] * 9, patience=3)) == 4
 
 
-def test_each_point_of_the_curve_is_the_auc_of_a_model_with_that_many_trees(spark, tiny_dir):
+def test_each_point_of_the_curve_is_the_auc_of_a_model_with_that_many_trees(
+    spark, tiny_dir, monkeypatch
+):
+    monkeypatch.setattr(early_stopping, "_ROUNDS_SCORED_AT_ONCE", 2)
     split = splits.split_without_holdout(read_examples(spark, tiny_dir).where("label IN (0, 1)"), 2)
     data = FoldedExamples(split, FEATURES, folds=2)
     settings = replace(FEW_TREES, learning_rate=0.3, max_rounds=5, patience=4)
-    curve = validation_curve(data.vectors, F.col("fold") == 1, FEATURES, settings)
-    assert len(curve) == 5
-    for point in curve[::2]:
-        shorter = replace(settings, fixed_rounds=point.round_no)
-        booster = fit_fixed(data.vectors.where("fold != 1"), FEATURES, shorter)
+    best, curve = data.fit_with_curve(1, settings)
+
+    def auc(booster):
         scored = booster.score_vectors(data.vectors.where("fold = 1")).drop("features").toPandas()
-        assert point.valid_auc == pytest.approx(pairwise_auc(scored.label, scored.probability))
-    assert data.fit(1, settings).rounds == curve[-1].best_round
+        return pytest.approx(pairwise_auc(scored.label, scored.probability))
 
+    assert len(curve) == 5 and best.rounds == curve[-1].best_round
+    assert curve[best.rounds - 1].valid_auc == auc(best)
+    training = data._cv_vectors.where("fold != 1")
+    for point in curve[::2]:
+        assert point.valid_auc == auc(fit_rounds(training, FEATURES, settings, point.round_no))
 
-def test_the_curve_grows_past_its_first_fit_while_the_auc_rises(spark, sample_dir):
+
+def test_the_curve_grows_past_its_first_fit_while_the_auc_rises(spark, sample_dir, monkeypatch):
     settings = replace(DEFAULT_BOOSTING, max_depth=2, learning_rate=0.1, patience=3)
-    curve = experiments.early_stopping_curve(spark, sample_dir, settings, round_limit=12).toPandas()
-    assert list(curve.round_no) == list(range(1, 13))
+    at_once = experiments.early_stopping_curve(spark, sample_dir, settings, 30).collect()
+    monkeypatch.setattr(early_stopping, "FIRST_FIT_STEP", 0.01)
+    assert experiments.early_stopping_curve(spark, sample_dir, settings, 30).collect() == at_once
+    assert len(at_once) > 12
+
+
+def test_the_default_curve_is_ended_by_patience(spark, sample_dir):
+    curve = experiments.early_stopping_curve(spark, sample_dir).toPandas()
+    assert list(curve.round_no) == list(range(1, len(curve) + 1))
     assert list(curve.round_no[curve.is_best]) == [curve.valid_auc.idxmax() + 1]
+    assert curve.best_round.iloc[-1] == len(curve) - 20
     assert curve.valid_auc.max() > best_single_feature_auc(sample_dir)
+    for limit in (29, 10_001):
+        with pytest.raises(ValueError, match="round_limit"):
+            experiments.early_stopping_curve(spark, sample_dir, round_limit=limit)
+
+
+def test_every_selection_mode_beats_its_best_feature(spark, sample_dir):
+    for row in experiments.compare_selection_modes(spark, sample_dir, LONG_STEPS, 2).collect():
+        best_feature = best_single_feature_auc(sample_dir, row.feature_names.split(","))
+        assert row.mean_valid_auc >= best_feature - 0.02
+
+
+def test_the_winner_of_a_search_beats_every_single_feature(spark, sample_dir):
+    stages = [[{"max_depth": 2}]]
+    trials = experiments.staged_param_search(spark, sample_dir, None, LONG_STEPS, 2, stages)
+    assert trials.where("is_best").first().mean_auc > best_single_feature_auc(sample_dir)
 
 
 def test_the_backtest_beats_every_single_feature(spark, sample_dir, tmp_path):
