@@ -29,13 +29,14 @@ from comeback.plans import (
     ingestion,
     matrices,
     selection,
+    serving,
     signups,
     snapshots,
     training,
 )
 from comeback.sources.tables import FILE_FORMATS, file_writer
 from comeback.streaming import backfills
-from comeback.timeline import DEFAULT_TIMELINE, Timeline
+from comeback.timeline import Timeline
 
 Job = Callable[..., DataFrame]
 
@@ -52,6 +53,7 @@ JOB_MODULES = (
     incremental,
     selection,
     training,
+    serving,
     experiments,
     evaluation,
     backfills,
@@ -122,7 +124,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     add("--save", metavar="DIR", help="new folder for the returned rows, instead of printing them")
     add("--save-format", choices=FILE_FORMATS, default="parquet")
     if "timeline" in parameters:
-        days = DEFAULT_TIMELINE
+        days = parameters["timeline"].default
         add("--end-days", type=int, nargs="+", default=days.end_days, help="where snapshots end")
         add("--label-days", type=int, default=days.label_days, help="length of the label window")
     if "thresholds" in parameters or "options" in parameters:
@@ -132,7 +134,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if "settings" in parameters or "options" in parameters:
         add("--settings-from", metavar="DIR", help="start from the winner of a stored search")
         add("--max-rounds", type=int, help="most trees per model")
-        add("--fixed-rounds", type=int, help="trees of a model that has no validation rows")
+        add("--max-bins", type=int, help="most ranges that a feature's values are cut into")
         add("--patience", type=int, help="stop after this many trees without a better AUC")
     if "stages" in parameters or "options" in parameters:
         example = json.dumps(DEFAULT_STAGES[1:3])
@@ -146,6 +148,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--save-models", action="store_true")
     if "run_dir" in parameters:
         add("--run", dest="run_dir", required=True, help="output folder of a run that saved models")
+    if "days" in parameters:
+        add("--days", type=int, nargs="+", default=parameters["days"].default, help="days to score")
+    if "state_partitions" in parameters:
+        add("--state-partitions", type=int, help="partitions of the state, fixed at the first run")
     if "file_format" in parameters:
         add("--file-format", choices=FILE_FORMATS, default="parquet")
     if "catalog_dir" in parameters:
@@ -165,8 +171,9 @@ def _thresholds(arguments: argparse.Namespace) -> Thresholds:
 
 def _boosting(spark: SparkSession, arguments: argparse.Namespace) -> BoostingSettings:
     stored = arguments.settings_from
-    base = load_settings(spark, stored) if stored else DEFAULT_BOOSTING
-    given = {name: getattr(arguments, name) for name in ("max_rounds", "fixed_rounds", "patience")}
+    own = inspect.signature(arguments.job).parameters.get("settings")
+    base = load_settings(spark, stored) if stored else own.default if own else DEFAULT_BOOSTING
+    given = {name: getattr(arguments, name) for name in ("max_rounds", "max_bins", "patience")}
     return replace(base, **{name: value for name, value in given.items() if value is not None})
 
 
