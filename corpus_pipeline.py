@@ -29,7 +29,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of texts linked by a similarity of 0.8, keep one row: that with the least id."""
+    """Of each class of texts linked by a similarity of 0.8, keep the row with the least id."""
     return drop_near_copies(docs)
 
 
