@@ -39,7 +39,8 @@ def extract_main_text(
     all boilerplate gives an empty text, and broken markup is read as far as it goes. A block whose
     probability ties with ``min_probability`` is kept. Each page stands alone; there is no shuffle.
     """
-    return with_text_columns(pages, partial(_extract, model, min_probability), "text string", "html")
+    extract = partial(_extract, model, min_probability)
+    return with_text_columns(pages, extract, "text string", "html")
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> TreeCrf:

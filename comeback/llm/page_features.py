@@ -71,6 +71,7 @@ PRIOR_WEIGHTS = {
     "beside_article": -4.0,
     "in_content": 1.0,
     "in_core": 3.0,
+    "beside_core": -1.5,
     "link_share": -2.0,
     "link_list": -5.0,
     "length": 0.5,
@@ -140,18 +141,24 @@ class Pages:
         is_link_list &= (shape.depths > 0) & (self.below(self._is_title) == 0)
         is_link_list &= self.below((self.own_chars > 40) & (link_share < 0.5)) == 0
         is_notice = [0 < len(t) < _NOTICE_CHARS and _NOTICE.search(t.lower()) for t in self.texts]
+        in_content = self.within(marks >= Mark.CONTENT) & ~in_boilerplate
+        in_core = self.within(self._core(in_boilerplate, in_article)) & ~in_boilerplate
+        in_title = self.within(self._is_title)
+        # Where menus go unnamed, so do sidebars and comments, and only their place gives them away.
+        has_unnamed_menu = self._on_page(is_link_list & ~in_boilerplate) > 0
         features = {
             "constant": np.ones(len(marks)),
             "in_boilerplate": in_boilerplate,
             "in_article": in_article & ~in_boilerplate,
             "beside_article": (self._on_page(in_article) > 0) & ~holds_article,
-            "in_content": self.within(marks >= Mark.CONTENT) & ~in_boilerplate,
-            "in_core": self.within(self._core(in_boilerplate, in_article)) & ~in_boilerplate,
+            "in_content": in_content,
+            "in_core": in_core,
+            "beside_core": has_unnamed_menu & (self.below(in_core | in_content | in_title) == 0),
             "link_share": link_share,
             "link_list": self.within(is_link_list),
             "length": np.clip(np.log((self.chars + 1) / 60), -2, 2),
             "in_paragraph": self.within(shape.kinds == Kind.PARAGRAPH),
-            "in_title": self.within(self._is_title),
+            "in_title": in_title,
             "notice": np.array(is_notice, bool),
         }
         matrix = np.column_stack([features[name] for name in PRIOR_WEIGHTS])
@@ -180,7 +187,7 @@ class Pages:
         return in_boilerplate, np.where(has_article, in_article, in_main)
 
     def _core(self, in_boilerplate: np.ndarray, in_article: np.ndarray) -> np.ndarray:
-        """Flags each page's container with most prose close below it, the title's by preference."""
+        """Flags each page's container with most prose close below it, few links and the title."""
         shape = self._shape
         container = shape.parents.copy()
         for nodes in shape.levels:
@@ -199,6 +206,8 @@ class Pages:
         titles += lifted(titles * is_single)
         scores = near * (1 - 0.5 * is_single) + 0.6 * lifted(near)
         scores *= np.where(titles > 0, 4, 1) * np.where(shape.depths > 0, 1, 0.5)
+        linking = self.below((self._link_chars > self.own_chars / 4) & counts)
+        scores *= (1 - linking / np.maximum(self.below((self.own_chars > 0) & counts), 1)) ** 1.5
         best = np.maximum.reduceat(scores, self.bounds[:-1])[self.page]
         return (scores == best) & (best > 0)
 
