@@ -6,16 +6,17 @@ makes the rows that a trainer reads. Token ids are binaries of little-endian uns
 
 from __future__ import annotations
 
-import codecs
 import json
 import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -125,6 +126,7 @@ class _PieceCutter:
     def __init__(self, definition: str, capacity: int, end_id: int) -> None:
         self._definition = definition
         self._cuts = _safe_cuts(json.loads(definition))
+        self._ranks = _merge_ranks(definition)
         self._capacity = capacity
         self._end_id = end_id
 
@@ -133,7 +135,10 @@ class _PieceCutter:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return ChunkCache(self._cuts, partial(_encode, tokenizer))
+        words = None
+        if self._ranks:
+            words = tiktoken.Encoding("", pat_str=".+", mergeable_ranks=self._ranks, special_tokens={})
+        return ChunkCache(self._cuts, partial(_encode, tokenizer, words))
 
     def __call__(self, block: pa.Array) -> list[pa.Array]:
         encoded, chunk_bounds = self._chunks.apply(block, pa.large_binary())
@@ -153,18 +158,36 @@ class _PieceCutter:
         return [pa.ListArray.from_arrays(bounds_of(counts), pieces)]
 
 
-def _encode(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-    """The ids of each chunk. A plain word needs no splitting, which is most of the library's time."""
-    merge = tokenizer.model.tokenize
+def _encode(
+    tokenizer: Tokenizer, words: tiktoken.Encoding | None, chunks: list[str]
+) -> Iterator[bytes]:
+    """The ids of each chunk. A plain word only needs merging, which ``words`` does much faster."""
     for chunk in chunks:
-        if chunk.removeprefix(" ").isalpha():
-            signs, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SIGNS)
-            ids = [token.id for token in merge(signs)]
+        if words and chunk.removeprefix(" ").isalpha():
+            ids = words.encode_ordinary(chunk)
         else:
             ids = tokenizer.encode(chunk, add_special_tokens=False).ids
         yield array("I", ids).tobytes()
 
 
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging by lowest id does what the list of merges does.
+
+    It does if ids rise with the merges, and every token's own bytes merge into that token.
+    """
+    model, merge = json.loads(definition)["model"], Tokenizer.from_str(definition).model.tokenize
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
+    tokens = [*_BYTE_SIGNS, *merged]
+    if not merged or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    if any([part.value for part in merge(token)] != [token] for token in tokens):
+        return None
+    if any(model["vocab"][a] >= model["vocab"][b] for a, b in pairwise(merged)):
+        return None
+    to_bytes = {ord(sign): byte for byte, sign in enumerate(_BYTE_SIGNS)}
+    return {token.translate(to_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 def _safe_cuts(definition: dict) -> np.ndarray:
     """Pairs of bytes between which the tokenizer always splits.
 
