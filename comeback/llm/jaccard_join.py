@@ -4,13 +4,15 @@
 2. An LSH forest puts each text under one node per tree. A node is named by its *anchor*, the least
    text under it. All nodes of one anchor form a *unit*, and near copies share most of theirs, so a
    text's shingles travel a few times, not once per tree or per partner.
-3. A large unit is dealt into blocks, and each task gets *tiles* of at most two blocks. A candidate
+3. In a large unit, the texts within half the allowed distance of the anchor are a *clique*. Jaccard
+   distance is a metric, so they are all linked to each other, and are counted without a comparison.
+4. A unit is dealt into blocks, and a task gets *tiles* of at most two blocks. Any other candidate
    pair belongs to the unit of the first tree in which it meets, so it is verified exactly once.
-4. Tiles return a count of links and one spanning edge per text, never the pairs. The connected
+5. Tiles return a count of links and one spanning edge per text, never the pairs. The connected
    components of those edges are the classes.
 
-Exact link counts take work that is quadratic in the number of different texts under one node. That
-work is spread evenly, and no task holds more than a tile.
+So a huge group of copies, or of close near copies, takes linear work. Exact link counts among
+texts that are only just alike take quadratic work; it is spread evenly, a tile at a time.
 """
 
 from __future__ import annotations
@@ -54,10 +56,10 @@ def find_near_copies(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) ->
     with it counts. ``n_links`` is the number of other rows that a row is linked to, copies and
     repeats of itself included. A class is a connected component, and its id its least ``doc_id``.
 
-    Words are runs of letters and digits, whatever their case. A text with fewer words than a shingle
-    is one shingle. One with none is linked only to identical texts, and null is identical to empty.
-    A row whose id is null or repeated takes part like any other; a null names a class only if all
-    its ids are null.
+    Words are runs of letters and digits, whatever their case. A text with fewer words than a
+    shingle is one shingle. One with none is linked only to identical texts, and null is identical
+    to empty. A row whose id is null or repeated takes part like any other; a null names a class
+    only if all its ids are null.
     """
     rows, texts = _classify(docs, settings)
     return look_up(rows, texts, ["digest"]).select(
@@ -100,7 +102,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataF
         )
         texts = store(texts.withColumn("text_id", F.monotonically_increasing_id()))
         candidates = _candidates(texts, settings.forest, store)
-        found = store(_verify(docs, candidates, settings, store))
+        found = store(_verify(store(_with_texts(candidates, docs)), settings, store))
 
         roots = connected_components(found.select("text_id", "joined_to"), store)
         links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
@@ -117,7 +119,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataF
 def _candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """The texts that share a node with another, with ``anchors``: per tree, their node's anchor."""
     members = store(forest.nodes(texts.where("n_shingles > 0")))
-    nodes = members.groupBy("node").agg(F.min("text_id").alias("anchor"), F.count("*").alias("size"))
+    nodes = members.groupBy("node").agg(F.expr("min(text_id) anchor"), F.expr("count(*) size"))
     members = look_up(members, store(nodes.where("size > 1").drop("size")), ["node"])
     of_tree = [F.when(F.col("tree") == tree, F.col("anchor")) for tree in range(forest.trees)]
     anchors = F.array(*map(F.min, of_tree)).alias("anchors")
@@ -125,33 +127,92 @@ def _candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFrame:
     return store(shared.join(texts.select("text_id", "key", "copies", "n_shingles"), "text_id"))
 
 
-def _verify(
-    docs: DataFrame, candidates: DataFrame, settings: JoinSettings, store: Store
-) -> DataFrame:
-    """Per tile and linked text: its ``links`` there, and a text that it is ``joined_to``."""
-    unit = F.explode(F.array_distinct(F.array_compact("anchors"))).alias("unit")
-    load = F.greatest(
-        F.count("*") / settings.block_texts, F.sum("n_shingles") / settings.block_shingles
-    )
-    units = candidates.select(unit, "n_shingles").groupBy("unit").agg(F.ceil(load).alias("blocks"))
-
+def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the candidates' texts. Those of all other documents are left where they lie."""
     wanted = with_filter_hit(docs, "wanted", docs.key, candidates.select("key")).where("wanted")
-    members = wanted.dropDuplicates(["key"]).join(candidates, "key")
-    members = store(members.select("text_id", "copies", "anchors", "text"))
-    lists = partial(_shingle_lists, settings.shingle_words)
-    members = with_text_columns(members, lists, "shingles array<long>").drop("text")
-    members = look_up(members.select("*", unit), units.where("blocks > 1"), ["unit"])
-    blocks = F.coalesce("blocks", F.lit(1))
-    members = members.withColumn("block", F.pmod(F.xxhash64("text_id"), blocks))
-    members = members.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return wanted.dropDuplicates(["key"]).join(candidates, "key").drop("key", "wanted")
+
+
+def _verify(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Per tile or clique and linked text: its ``links`` there, and a text it is ``joined_to``."""
+    cliques = _cliques(members, settings, store)
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    sized = look_up(cliques, sizes, ["clique"])
+    in_cliques = sized.selectExpr("text_id", "size - copies AS links", "clique AS joined_to")
+    members = members.join(cliques.drop("copies"), "text_id", "left")
     threshold = settings.forest.threshold
 
     def verify(rows: pa.Table) -> pa.Table:
         return _verify_tile(rows, threshold)
 
-    tiles = members.withColumns(tile).drop("blocks", "partner").groupBy("unit", *tile)
-    return tiles.applyInArrow(verify, "text_id long, links long, joined_to long")
+    tiles = _tiles(members, settings).groupBy("unit", "low", "high")
+    return tiles.applyInArrow(verify, "text_id long, links long, joined_to long").union(in_cliques)
+
+
+def _each_unit() -> Column:
+    return F.explode(F.array_distinct(F.array_compact("anchors"))).alias("unit")
+
+
+def _load(settings: JoinSettings) -> Column:
+    """The share of a block that a text takes."""
+    by_shingles = F.col("n_shingles") / settings.block_shingles
+    return F.greatest(by_shingles, F.lit(1 / settings.block_texts))
+
+
+def _with_shingles(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    lists = partial(_shingle_lists, settings.shingle_words)
+    return with_text_columns(members, lists, "shingles array<long>").drop("text")
+
+
+def _cliques(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """The texts that lie close to the anchor of their first large unit, with it as ``clique``."""
+    units = members.select(_each_unit(), "n_shingles").groupBy("unit")
+    large = units.agg(F.ceil(F.sum(_load(settings))).alias("blocks")).where("blocks > 1")
+    if large.isEmpty():
+        return members.selectExpr("text_id", "copies", "text_id AS clique").limit(0)
+    large = store(large)
+    inside = look_up(members.select("text_id", _each_unit()), large, ["unit"]).dropna()
+    firsts = inside.groupBy("text_id").agg(F.min(F.struct("unit", "blocks")).alias("first"))
+    texts = _with_shingles(members.join(firsts, "text_id"), settings).selectExpr(
+        "text_id", "copies", "shingles", "first.unit", "pmod(xxhash64(text_id), first.blocks) salt"
+    )
+    anchors = _with_shingles(members.join(large, F.expr("text_id = unit")), settings).selectExpr(
+        "unit", "shingles AS of_anchor", "explode(sequence(0, blocks - 1)) AS salt"
+    )
+    either = F.size(F.array_union("shingles", "of_anchor"))
+    similarity = (F.size("shingles") + F.size("of_anchor")) / either - 1
+    is_close = similarity > (1 + settings.forest.threshold) / 2 + 1e-9
+    close = texts.join(anchors.hint("merge"), ["unit", "salt"]).where(is_close)
+    return store(close.selectExpr("text_id", "copies", "unit AS clique"))
+
+
+def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each text with its shingles, once for every tile (``unit``, ``low``, ``high``) it is in.
+
+    A unit's largest clique is its ``core``. It has the last blocks, which never meet each other.
+    """
+    loads = members.select(_each_unit(), "clique", "n_shingles").groupBy("unit", "clique")
+    loads = loads.agg(F.sum(_load(settings)).alias("load"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("core")
+    units = loads.groupBy("unit").agg(F.sum("load").alias("load"), core).where("load > 1")
+    units = units.selectExpr(
+        "unit",
+        "core.clique AS core",
+        "ceil(core.load) AS core_blocks",
+        "ceil(load - nvl(core.load, 0)) AS outer_blocks",
+    )
+    rows = look_up(_with_shingles(members, settings).select("*", _each_unit()), units, ["unit"])
+    rows = rows.fillna({"core_blocks": 0, "outer_blocks": 1})
+    in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("text_id")
+    block = F.when(in_core, rows.outer_blocks + F.pmod(draw, "core_blocks"))
+    partners = rows.outer_blocks + F.when(in_core, 0).otherwise(rows.core_blocks)
+    return (
+        rows.where(partners > 0)
+        .withColumn("block", block.otherwise(F.pmod(draw, "outer_blocks")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("n_shingles", "core", "core_blocks", "outer_blocks", "partner")
+    )
 
 
 def _verify_tile(rows: pa.Table, threshold: float) -> pa.Table:
@@ -164,6 +225,8 @@ def _verify_tile(rows: pa.Table, threshold: float) -> pa.Table:
 
     meets = anchors[left, None] == anchors[None, right]
     owned = meets.any(axis=2) & (np.take_along_axis(anchors[left], meets.argmax(axis=2), 1) == unit)
+    cliques = rows["clique"].fill_null(-1).to_numpy()
+    owned &= (cliques[left, None] < 0) | (cliques[left, None] != cliques[right])
     if low == high:
         owned = np.triu(owned, 1)
     in_left, in_right = owned.any(axis=1), owned.any(axis=0)

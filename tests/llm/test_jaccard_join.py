@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from comeback.llm import queries
+from comeback.llm import jaccard_join, queries
 from comeback.llm.jaccard_join import JoinSettings, drop_near_copies, find_near_copies
 from comeback.llm.lsh_forest import Forest
 from comeback.llm.text import Ragged, bounds_of
@@ -37,6 +37,20 @@ def test_tiles_lose_and_double_no_link(spark):
     assert sorted(found.collect()) == compare_all_pairs(dict(enumerate(texts)))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
+    make_tiles, tile_rows = jaccard_join._tiles, []
+
+    def counting(members, settings):
+        tile_rows.append(make_tiles(members, settings).count())
+        return make_tiles(members, settings)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    docs = documents(spark, [f"{prose(1, 200)} visitor {n % 300}" for n in range(900)])
+    found = find_near_copies(docs, JoinSettings(block_texts=16))
+    assert sorted(found.collect()) == [(n, 0, 899) for n in range(900)]
+    assert tile_rows == [0]
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows_and_results = [
@@ -72,7 +86,8 @@ def test_signatures_reach_the_recall_for_pairs_at_the_threshold():
     values = np.random.default_rng(1).integers(2**64, size=(5000, 50), dtype=np.uint64)
     bounds = bounds_of(np.full(len(values), 45))
     one, other = (
-        Forest().signatures(Ragged(side.ravel(), bounds)) for side in (values[:, 5:], values[:, :45])
+        Forest().signatures(Ragged(side.ravel(), bounds))
+        for side in (values[:, 5:], values[:, :45])
     )
     six_labels = (one[..., 0] == other[..., 0]) & (one[..., 1] >> 32 == other[..., 1] >> 32)
     assert six_labels.mean() == pytest.approx(0.8**6, abs=0.01)
@@ -92,4 +107,5 @@ def test_prefixes_shorten_to_the_target_recall_and_further_where_there_is_room()
 
 def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
     texts = by_id(queries.read_table(spark, sample_dir, "documents"), "text")
-    assert sorted(queries.near_copy_classes(spark, sample_dir).collect()) == compare_all_pairs(texts)
+    found = queries.near_copy_classes(spark, sample_dir)
+    assert sorted(found.collect()) == compare_all_pairs(texts)
