@@ -20,9 +20,8 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     edges = store(edges.where("node != root").distinct())
     while True:
         both_ways = edges.toDF("node", "other").union(edges.select("root", "node"))
-        around = store(
-            both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-        )
+        summary = F.min("other").alias("least"), F.count("*").alias("degree")
+        around = store(both_ways.groupBy("node").agg(*summary))
         if around.where("least < node AND degree > 1").isEmpty():
             return edges
         larger = look_up(edges.toDF("other", "node"), around, ["node"])

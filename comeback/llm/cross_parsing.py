@@ -1,4 +1,4 @@
-"""Cross-parsing (Ziv and Merhav, 1993): cut a text into the longest phrases that a reference holds."""
+"""Cross-parsing (Ziv and Merhav, 1993): cut a text into the longest phrases of a reference."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 
 from comeback.llm.text import Ragged, bounds_of
 
-# Texts are parsed in windows of this many bytes, all windows in step. A phrase ends with its window.
+# Texts are parsed in windows of this many bytes, all in step. A phrase ends with its window.
 WINDOW = 256
 
 # Fills a text's last window. This byte never occurs in UTF-8.

@@ -42,7 +42,7 @@ class LeakSettings:
             parts of at most ``stride``, so a part always lies whole in some passage.
         term_words: Length of the n-grams that are the index's terms.
         min_score: The share of its own BM25 score that a passage must give a part to retrieve it.
-        run_words: A word overlaps if it lies in a common run of this length, or the whole text does.
+        run_words: Words overlap in common runs of this length. A shorter answer is one run.
         min_question_overlap: The share of the question's words that must overlap.
         min_answer_overlap: Likewise of the answer, if there is one. With 0 the question suffices.
         min_overlap_words: Fewer words of a longer question are chance, whatever their share.
@@ -74,9 +74,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the items that a row's ``text`` holds, in order of ``item_id``.
 
-    ``items`` has ``item_id``, ``question`` and perhaps ``answer``. A leak has the item's id, its best
-    retrieval ``score``, ``question_overlap``, ``answer_overlap`` (null without an answer), and the
-    range of the document's words in which the question lies. Case, punctuation and spacing are
+    ``items`` has ``item_id``, ``question`` and perhaps ``answer``. A leak has the item's id, its
+    best retrieval ``score``, ``question_overlap``, ``answer_overlap`` (null without an answer), and
+    the range of the document's words in which the question lies. Case, punctuation and spacing are
     ignored. A null or empty text has no leaks, nor has any text if there are no items. Repeated
     items count once; items that tie, or differ only in their id, are all reported.
 
@@ -161,7 +161,7 @@ class _LeakFinder:
         return hits
 
     def _verify(self, text: np.ndarray, item: int, hits: list[tuple[int, float]]) -> list[tuple]:
-        """The leak, if the retrieved passages and the stride around them hold enough of the item."""
+        """The leak, if the retrieved passages and a stride around hold enough of the item."""
         settings = self._settings
         item_id, question, answer = self._items[item]
         starts, scores = zip(*hits, strict=True)

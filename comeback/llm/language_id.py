@@ -67,7 +67,7 @@ def learn_languages(
     texts_per_language: int = TEXTS_PER_LANGUAGE,
     max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows without a language or without a letter are passed over.
+    """Learn from ``text`` and ``lang``. Rows without a language or a letter are passed over.
 
     The training sample is bounded: a language's reference is at most ``reference_bytes``, taken
     evenly from at most ``texts_per_language`` texts that their hash picks. Its automaton takes a

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm.text import Ragged, scramble
 
-# A signature is two longs of four labels each: its head, which is the shortest prefix, and its tail.
+# A signature is two longs of four labels each: the head, its shortest prefix, and the tail.
 LABEL_BITS = 16
 HEAD_DEPTH, FULL_DEPTH = 4, 8
 

@@ -83,7 +83,7 @@ def classify_texts(measured: DataFrame, classifier: QualityClassifier) -> DataFr
 
 
 def weigh_by_site(scored: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add ``site_score``, ``score`` and ``keep`` to rows with ``text_score``, ``host`` and ``path``.
+    """Add ``site_score``, ``score`` and ``keep``, given ``text_score``, ``host`` and ``path``.
 
     ``site_score`` is the posterior share of good documents under the row's host and path, without
     the row itself; alone on its host, a row gets the overall share and keeps its ``text_score``.

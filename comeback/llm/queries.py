@@ -123,7 +123,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = stored(measure_texts(docs).drop("text"))
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     labels = labels.agg(F.min("quality").alias("good"))
-    classifier = train_classifier(look_up(docs, labels, ["doc_id"]))
+    classifier = train_classifier(docs.join(labels, "doc_id"))
 
     pages = _with_published_document(read_table(spark, data_dir, "pages").select("url"))
     docs = classify_texts(docs, classifier)

@@ -131,7 +131,8 @@ def _with_running_totals(
             weights = batch["weight"].to_numpy()
             batch = batch.append_column("part", pa.array(np.full(len(batch), part)))
             batch = batch.append_column("rows_before", pa.array(seen + np.arange(len(batch))))
-            yield batch.append_column("weight_before", pa.array(carried + weights.cumsum() - weights))
+            before = carried + weights.cumsum() - weights
+            yield batch.append_column("weight_before", pa.array(before))
             seen, carried = seen + len(batch), carried + weights.sum()
 
     added = StructType.fromDDL("part long, rows_before long, weight_before long")

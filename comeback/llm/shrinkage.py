@@ -30,7 +30,7 @@ class Hierarchy(NamedTuple):
     leaves: DataFrame
 
     def posterior(self, own_hit: Column | None = None) -> tuple[Column, Column]:
-        """Alpha and beta of the innermost group, leaving out one trial with ``own_hit`` if given."""
+        """Alpha and beta of the innermost group, less one trial with ``own_hit`` if given."""
         mean = F.lit(self.overall_rate)
         for level, strength in self.strengths.items():
             hits, trials = F.col(f"{level}_hits"), F.col(f"{level}_trials")

@@ -35,17 +35,17 @@ def judge_urls(
     max_bad_rate: float = MAX_BAD_RATE,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's reputation to rows with a ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and a reputation to rows with a ``url``.
 
     ``outcomes`` are labelled pages: ``url`` and ``bad``. Each row is one observation, also when it
-    is repeated; one whose ``bad`` is null is none. A host's share of bad pages is shrunk towards its
-    registered domain's, that towards its suffix's and that towards the overall share, so a host
+    is repeated; one whose ``bad`` is null is none. A host's share of bad pages is shrunk towards
+    its registered domain's, that towards its suffix's and that towards the overall share, so a host
     never seen inherits from the nearest level that was. The reputation is ``labelled_pages``, the
     posterior mean ``bad_rate``, and ``bad_rate_bound``, which the rate exceeds with ``confidence``.
 
     The longest rule that fits decides, and of equally long ones the blocking one. Without a rule, a
-    URL is blocked if the bound is over ``max_bad_rate``; without any outcomes none is. URLs that are
-    null or have no ``://`` have an empty host and path, and share the reputation of that host.
+    URL is blocked if the bound is over ``max_bad_rate``; without any outcomes none is. URLs that
+    are null or have no ``://`` have an empty host and path, and share the reputation of that host.
     """
     site = spare_name(pages)
     reputation = _reputation(pages, outcomes, confidence).withColumnRenamed("site", site)

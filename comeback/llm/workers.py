@@ -34,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{files.output_folder(spark, None, 'code')}/{_ARCHIVE}"
     files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(files.footprint(spark, path).path)
 
 
 def read_tokenizer(path: str) -> bytes:

@@ -21,7 +21,8 @@ def test_word_hashes_are_equal_exactly_for_equal_words(texts):
 
 def test_blocks_are_bounded_and_lose_nothing(monkeypatch):
     monkeypatch.setattr(text, "BLOCK_BYTES", 5)
-    cut = [block.to_pylist() for block in text.blocks(text.as_block(["ab", "cd", "e" * 9, "", "f"]))]
+    texts = text.as_block(["ab", "cd", "e" * 9, "", "f"])
+    cut = [block.to_pylist() for block in text.blocks(texts)]
     assert cut == [["ab", "cd"], ["e" * 9], ["", "f"]]
 
 

@@ -15,7 +15,7 @@ OUTCOMES = "url string, bad boolean"
 def test_hosts_paths_and_rules(spark):
     long_path = "/" + "p" * 200_000
     expected = {
-        "HTTP://WWW.Example.ORG/en/17?q=/es/": ("www.example.org", "/en/17", "example.org/en/1", BLOCK),
+        "HTTP://W.Example.ORG/en/17?/es/": ("w.example.org", "/en/17", "example.org/en/1", BLOCK),
         "https://example.org/en/27#/es/": ("example.org", "/en/27", "org/", ALLOW),
         "https://notexample.org/es/1": ("notexample.org", "/es/1", "org/", ALLOW),
         "https://example.org?u=http://a.com/de/": ("example.org", "", None, ALLOW),
@@ -28,7 +28,8 @@ def test_hosts_paths_and_rules(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = spark.createDataFrame([(url, 1, 2) for url in [*expected] * 2], ["url", "host", "bad_rate"])
+    twice = [(url, 1, 2) for url in expected] * 2
+    pages = spark.createDataFrame(twice, ["url", "host", "bad_rate"])
     rules = [*queries.URL_RULES, Rule(ALLOW, "test", "/"), Rule(BLOCK, "test", "/")]
     no_outcomes = spark.createDataFrame([], OUTCOMES)
     rows = judge_urls(pages, no_outcomes, rules).collect()
