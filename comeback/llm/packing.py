@@ -1,30 +1,24 @@
 """Pack tokenised documents into as few training sequences as possible.
 
 ``cut_into_pieces`` tokenises, ``pack_pieces`` gives every piece its place, and ``join_sequences``
-makes the rows that a trainer reads. Token ids are binaries of little-endian unsigned 32-bit numbers.
+makes the rows that a trainer reads. Ids are binaries of little-endian unsigned 32-bit numbers.
 """
 
 from __future__ import annotations
 
-import json
-import string
-from array import array
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from comeback.llm.bin_completion import complete_bins
+from comeback.llm.byte_level import ByteLevelEncoder
 from comeback.llm.frames import stored
-from comeback.llm.text import ChunkCache, bounds_of, byte_set, places, utf8
+from comeback.llm.text import as_binaries, bounds_of, places
 from comeback.llm.workers import read_tokenizer, ship_package, spare_name, with_text_columns
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -36,10 +30,6 @@ STEPS_PER_PIECE = 40
 
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 
-# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
-_HIDDEN = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SIGNS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -51,10 +41,11 @@ def cut_into_pieces(
 
     A document is its tokens followed by ``end_id``, so a null or empty text is one token long. Only
     one longer than ``capacity`` is cut: into full pieces, of which the first may be shorter.
-    Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are left out.
+    Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are dropped.
     """
-    cutter = _PieceCutter(read_tokenizer(tokenizer_path).decode(), capacity, end_id)
-    rows = with_text_columns(docs.select("doc_id", "text"), cutter, _PIECES)
+    encoder = ByteLevelEncoder(read_tokenizer(tokenizer_path).decode())
+    cut = partial(_cut, encoder, capacity, end_id)
+    rows = with_text_columns(docs.select("doc_id", "text"), cut, _PIECES)
     return rows.select("doc_id", F.inline("pieces"))
 
 
@@ -84,9 +75,10 @@ def pack_pieces(
         return rows.append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    dealt = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+    dealt = pieces.withColumn(group, F.pmod(F.hash("doc_id", "piece", "length"), F.lit(groups)))
     # The rows may be tiny but the search is not, so Spark must not merge these partitions.
-    return dealt.repartition(4 * groups, group).groupBy(group).applyInArrow(pack_group, schema)
+    spread = dealt.repartitionById(groups, F.col(group))
+    return spread.groupBy(group).applyInArrow(pack_group, schema)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -122,93 +114,16 @@ def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarra
     return bins, offsets
 
 
-class _PieceCutter:
-    def __init__(self, definition: str, capacity: int, end_id: int) -> None:
-        self._definition = definition
-        self._cuts = _safe_cuts(json.loads(definition))
-        self._ranks = _merge_ranks(definition)
-        self._capacity = capacity
-        self._end_id = end_id
-
-    @cached_property
-    def _chunks(self) -> ChunkCache:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        words = None
-        if self._ranks:
-            words = tiktoken.Encoding("", pat_str=".+", mergeable_ranks=self._ranks, special_tokens={})
-        return ChunkCache(self._cuts, partial(_encode, tokenizer, words))
-
-    def __call__(self, block: pa.Array) -> list[pa.Array]:
-        encoded, chunk_bounds = self._chunks.apply(block, pa.large_binary())
-        data, byte_bounds = utf8(encoded)
-        bounds = byte_bounds[chunk_bounds] // 4
-        ids = np.insert(data.view(np.uint32), bounds[1:], self._end_id).astype("<u4", copy=False)
-        totals = np.diff(bounds) + 1
-        counts = -(-totals // self._capacity)
-        numbers = places(counts)
-        ends = np.repeat((totals - 1) % self._capacity + 1, counts) + numbers * self._capacity
-        lengths = np.minimum(ends, self._capacity)
-        buffers = [None, pa.py_buffer(4 * bounds_of(lengths)), pa.py_buffer(ids)]
-        piece_ids = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
-        pieces = pa.StructArray.from_arrays(
-            [numbers, ends - lengths, lengths, piece_ids], ["piece", "start", "length", "ids"]
-        )
-        return [pa.ListArray.from_arrays(bounds_of(counts), pieces)]
-
-
-def _encode(
-    tokenizer: Tokenizer, words: tiktoken.Encoding | None, chunks: list[str]
-) -> Iterator[bytes]:
-    """The ids of each chunk. A plain word only needs merging, which ``words`` does much faster."""
-    for chunk in chunks:
-        if words and chunk.removeprefix(" ").isalpha():
-            ids = words.encode_ordinary(chunk)
-        else:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-        yield array("I", ids).tobytes()
-
-
-def _merge_ranks(definition: str) -> dict[bytes, int] | None:
-    """The id of each token's bytes, if merging by lowest id does what the list of merges does.
-
-    It does if ids rise with the merges, and every token's own bytes merge into that token.
-    """
-    model, merge = json.loads(definition)["model"], Tokenizer.from_str(definition).model.tokenize
-    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
-    tokens = [*_BYTE_SIGNS, *merged]
-    if not merged or model.get("dropout") or model.get("ignore_merges"):
-        return None
-    if any([part.value for part in merge(token)] != [token] for token in tokens):
-        return None
-    if any(model["vocab"][a] >= model["vocab"][b] for a, b in pairwise(merged)):
-        return None
-    to_bytes = {ord(sign): byte for byte, sign in enumerate(_BYTE_SIGNS)}
-    return {token.translate(to_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
-
-
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """Pairs of bytes between which the tokenizer always splits.
-
-    The byte-level pattern ends a token where white space follows a visible character, and where
-    a sentence mark follows a letter.
-    """
-    visible = byte_set(string.ascii_letters + string.digits + string.punctuation, True)
-    visible[[space.encode()[-1] for space in map(chr, range(0x3001)) if space.isspace()]] = False
-    cuts = np.outer(visible, byte_set(" \n"))
-    cuts |= np.outer(byte_set(string.ascii_letters), byte_set(".,;:!?"))
-    splitter = definition["pre_tokenizer"] or {}
-    is_plain = (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
+def _cut(encoder: ByteLevelEncoder, capacity: int, end_id: int, block: pa.Array) -> list[pa.Array]:
+    ids, bounds = encoder.encode(block)
+    ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+    totals = np.diff(bounds) + 1
+    counts = -(-totals // capacity)
+    numbers = places(counts)
+    ends = np.repeat((totals - 1) % capacity + 1, counts) + numbers * capacity
+    lengths = np.minimum(ends, capacity)
+    pieces = pa.StructArray.from_arrays(
+        [numbers, ends - lengths, lengths, as_binaries(ids, bounds_of(lengths))],
+        ["piece", "start", "length", "ids"],
     )
-    for token in definition["added_tokens"]:
-        content = np.frombuffer(token["content"].encode(), np.uint8)
-        is_plain &= not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        is_plain &= not (token["content"].strip().isalpha() or cuts[content[:-1], content[1:]].any())
-    if not is_plain:
-        raise ValueError("packing needs a byte-level tokenizer that does not normalise")
-    return cuts
+    return [pa.ListArray.from_arrays(bounds_of(counts), pieces)]

@@ -7,7 +7,7 @@ flat array for all texts, and ``bounds`` such that text ``i`` owns ``bounds[i]:b
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WIDE_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
@@ -87,6 +87,13 @@ def utf8(block: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The opposite of ``utf8``. ``bounds`` count the elements of ``data``, whatever their size."""
+    offsets = bounds if data.itemsize == 1 else bounds * data.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def folded(block: pa.Array) -> Ragged:
     """Lower-cased bytes in which all that is left beyond ASCII are letters, marks and digits."""
     return utf8(pc.replace_substring_regex(pc.utf8_lower(block), _WIDE_SEPARATORS, " "))
@@ -106,13 +113,17 @@ def words(block: pa.Array) -> Ragged:
     after_word = np.concatenate([[False], in_word])
     after_word[bounds] = False
     starts = np.flatnonzero(in_word & ~after_word[:-1])
-    # Bytes are weighed by their place in the block; each word's sum is then moved back to place 0.
+    return Ragged(hash_spans(data * in_word, starts), np.searchsorted(starts, bounds))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to the next, in which trailing zeros do not count."""
+    # Bytes are weighed by their place in the block; each span's sum is then moved back to place 0.
     weights = np.full(len(data), _BASE, np.uint64)
     np.cumprod(weights, out=weights)
     moves = weights[len(data) - 1 - starts] * np.uint64(pow(_BASE, -len(data), 2**64))
-    weights *= data * in_word
-    hashes = scramble(np.add.reduceat(weights, starts) * moves)
-    return Ragged(hashes, np.searchsorted(starts, bounds))
+    weights *= data
+    return scramble(np.add.reduceat(weights, starts) * moves)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -129,44 +140,3 @@ def ngrams(text_words: Ragged, length: int) -> Ragged:
     counts = np.maximum(text_words.sizes - length + 1, 0)
     starts = np.repeat(text_words.bounds[:-1], counts) + places(counts)
     return Ragged(runs(text_words.values, length)[starts], bounds_of(counts))
-
-
-class ChunkCache:
-    """Apply a slow function to the chunks of texts, but only once to a chunk that keeps coming.
-
-    A text is cut between bytes ``a`` and ``b`` wherever ``cuts[a, b]`` is set. Only short chunks
-    are remembered, and the cache starts afresh when it is full.
-    """
-
-    MAX_ENTRIES = 1_000_000
-    MAX_CHUNK_LENGTH = 32
-
-    def __init__(self, cuts: np.ndarray, compute: Callable[[list[str]], Iterable]) -> None:
-        self._cuts = cuts.ravel()
-        self._compute = compute
-        self._known: dict[str, object] = {}
-
-    def apply(self, block: pa.Array, value_type: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        """The value of every chunk in order, and the bounds of each text's chunks."""
-        data, bounds = utf8(block)
-        is_edge = np.ones(len(data) + 1, bool)
-        is_edge[1:-1] = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
-        is_edge[bounds] = True
-        edges = np.flatnonzero(is_edge)
-        chunks = pa.LargeStringArray.from_buffers(
-            len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)
-        ).dictionary_encode()
-        values = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(values, value_type).take(chunks.indices), np.searchsorted(edges, bounds)
-
-    def _look_up(self, chunks: list[str]) -> list:
-        values = list(map(self._known.get, chunks))
-        missing = [place for place, value in enumerate(values) if value is None]
-        if len(self._known) + len(missing) > self.MAX_ENTRIES:
-            self._known.clear()
-        computed = self._compute([chunks[place] for place in missing])
-        for place, value in zip(missing, computed, strict=True):
-            values[place] = value
-            if len(chunks[place]) <= self.MAX_CHUNK_LENGTH:
-                self._known[chunks[place]] = value
-        return values

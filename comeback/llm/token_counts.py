@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from comeback.llm.text import ChunkCache, Ragged, as_block
+from comeback.llm.chunk_cache import ChunkCache
+from comeback.llm.text import Ragged, as_block
 from comeback.llm.workers import read_tokenizer, with_text_columns
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -90,8 +91,7 @@ class TokenCounter:
 
     def __call__(self, block: pa.Array) -> list[np.ndarray]:
         spaced = [text and " " + text.replace(_SPACE_SIGN, " ") for text in block.to_pylist()]
-        counts, bounds = self._chunks.apply(as_block(spaced), pa.int64())
-        return [Ragged(counts.to_numpy(), bounds).sums()]
+        return [self._chunks.apply(as_block(spaced)).sums()]
 
     @cached_property
     def _chunks(self) -> ChunkCache:
@@ -101,4 +101,9 @@ class TokenCounter:
         # The byte 0xFF, which keeps the pieces apart here, never occurs in UTF-8.
         pieces = np.frombuffer(b"\xff".join(map(str.encode, self._ranks)), np.uint8)
         cuts[pieces[:-1], pieces[1:]] = False
-        return ChunkCache(cuts, partial(map, partial(count_chunk, ranks=self._ranks)))
+        return ChunkCache(cuts, partial(_count_chunks, self._ranks))
+
+
+def _count_chunks(ranks: dict[str, int], chunks: list[str]) -> Ragged:
+    counts = [count_chunk(chunk, ranks) for chunk in chunks]
+    return Ragged(np.array(counts), np.arange(len(chunks) + 1))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from comeback.llm import packing, queries
 from comeback.llm.bin_completion import best_fit, complete_bins, fewest_bins
+from comeback.llm.byte_level import ByteLevelEncoder
 from comeback.llm.text import as_block
 from comeback.llm.workers import read_tokenizer
 from tests.llm.support import DOCS, ODD_TEXTS, by_id, documents, prose
@@ -28,8 +29,8 @@ def encode(definition):
 
 
 @pytest.fixture(scope="module")
-def cutter(definition):
-    return packing._PieceCutter(definition, 4, 0)
+def encoder(definition):
+    return ByteLevelEncoder(definition)
 
 
 def fewest_by_trying_all(lengths, capacity):
@@ -77,10 +78,17 @@ def test_a_search_that_is_cut_short_places_everything(steps):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text(" \n 'stlé.,1à"), min_size=1, max_size=4))
-def test_any_text_gets_the_ids_of_the_library(cutter, encode, texts):
-    for text, pieces in zip(texts, cutter(as_block(texts))[0].to_pylist(), strict=True):
-        assert b"".join(piece["ids"] for piece in pieces) == array("I", encode(text)).tobytes()
-        assert all(piece["length"] == 4 for piece in pieces[1:])
+def test_any_text_gets_the_ids_of_the_library(encoder, encode, texts):
+    ids = encoder.encode(as_block(texts))
+    assert [[*ids.row(n), 0] for n in range(len(texts))] == list(map(encode, texts))
+
+
+def test_merges_in_another_order_than_the_ids_are_followed(definition):
+    changed = json.loads(definition)
+    changed["model"]["merges"].reverse()
+    changed, text = json.dumps(changed), prose(1, 100)
+    ids = ByteLevelEncoder(changed).encode(as_block([text])).values
+    assert ids.tolist() == Tokenizer.from_str(changed).encode(text).ids
 
 
 def test_sequences_give_the_documents_back(spark, encode):
@@ -92,6 +100,7 @@ def test_sequences_give_the_documents_back(spark, encode):
     restored = defaultdict(list)
     for piece in sorted(packed.collect()):
         assert piece.start == len(restored[piece.doc_id])
+        assert piece.length == 64 or piece.piece == 0
         ids = array("I", sequences[piece.sequence_id])
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert restored == dict(enumerate(map(encode, texts)))
@@ -107,7 +116,7 @@ def test_null_and_repeated_ids_and_no_rows(spark):
 def test_a_normalising_tokenizer_is_refused(definition):
     changed = json.loads(definition) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="byte-level"):
-        packing._safe_cuts(changed)
+        ByteLevelEncoder(json.dumps(changed))
 
 
 def test_the_query_is_within_one_sequence_of_the_bound(spark, sample_dir, encode):
