@@ -167,10 +167,9 @@ def _with_shingles(members: DataFrame, settings: JoinSettings) -> DataFrame:
 def _cliques(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """The texts that lie close to the anchor of their first large unit, with it as ``clique``."""
     units = members.select(_each_unit(), "n_shingles").groupBy("unit")
-    large = units.agg(F.ceil(F.sum(_load(settings))).alias("blocks")).where("blocks > 1")
+    large = store(units.agg(F.ceil(F.sum(_load(settings))).alias("blocks")).where("blocks > 1"))
     if large.isEmpty():
         return members.selectExpr("text_id", "copies", "text_id AS clique").limit(0)
-    large = store(large)
     inside = look_up(members.select("text_id", _each_unit()), large, ["unit"]).dropna()
     firsts = inside.groupBy("text_id").agg(F.min(F.struct("unit", "blocks")).alias("first"))
     texts = _with_shingles(members.join(firsts, "text_id"), settings).selectExpr(

@@ -6,7 +6,8 @@ import io
 import os
 import string
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from comeback.sources import files
 
 _ARCHIVE = "comeback-workers.zip"
 
+# Spark would send up to 64 MB of text at a time, and a worker holds two such batches.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def ship_package(spark: SparkSession) -> None:
     """Let executors import the library without installing it there, also those that start later."""
@@ -65,20 +69,23 @@ def with_text_columns(
 
     Only the text travels to Python, with null as empty and broken UTF-8 repaired. ``measure`` is
     broadcast, so the caller bounds its size; what it caches lasts from task to task of a worker.
+    A session that has not chosen the size of Arrow batches is given a small one.
     """
     spark = rows.sparkSession
     ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     shared = spark.sparkContext.broadcast(measure)
     struct = StructType.fromDDL(schema)
     result_type = pa.struct(to_arrow_schema(struct))
 
     @F.arrow_udf(struct)
-    def measure_texts(texts: pa.Array) -> pa.Array:
-        results = [
-            pa.StructArray.from_arrays(shared.value(block), struct.names).cast(result_type)
-            for block in blocks(texts)
-        ]
-        return pa.chunked_array(results, result_type).combine_chunks()
+    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in chain.from_iterable(map(blocks, batches)):
+            yield pa.StructArray.from_arrays(shared.value(block), struct.names).cast(result_type)
+        # A worker outlives its task, and would carry what it has freed into the next operator.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # The result is fixed, but saying so would let the optimizer repeat the call in later filters.
     measured = measure_texts.asNondeterministic()(F.make_valid_utf8(text_or_empty(column)))
