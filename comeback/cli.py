@@ -135,6 +135,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--settings-from", metavar="DIR", help="start from the winner of a stored search")
         add("--max-rounds", type=int, help="most trees per model")
         add("--max-bins", type=int, help="most ranges that a feature's values are cut into")
+        add("--gradient-step", type=float, help="learning rates that share a gradient; 0: one tree")
         add("--patience", type=int, help="stop after this many trees without a better AUC")
     if "stages" in parameters or "options" in parameters:
         example = json.dumps(DEFAULT_STAGES[1:3])
@@ -171,9 +172,9 @@ def _thresholds(arguments: argparse.Namespace) -> Thresholds:
 
 def _boosting(spark: SparkSession, arguments: argparse.Namespace) -> BoostingSettings:
     stored = arguments.settings_from
-    own = inspect.signature(arguments.job).parameters.get("settings")
-    base = load_settings(spark, stored) if stored else own.default if own else DEFAULT_BOOSTING
-    given = {name: getattr(arguments, name) for name in ("max_rounds", "max_bins", "patience")}
+    base = load_settings(spark, stored) if stored else DEFAULT_BOOSTING
+    names = ("max_rounds", "max_bins", "patience", "gradient_step")
+    given = {name: getattr(arguments, name) for name in names}
     return replace(base, **{name: value for name, value in given.items() if value is not None})
 
 

@@ -1,4 +1,9 @@
-"""Gradient-boosted trees on Spark ML, tied to the list of features they were fitted on."""
+"""Gradient-boosted trees on Spark ML, tied to the list of features they were fitted on.
+
+Spark's ``GBTClassifier`` cannot go on with a fit, which stopping by patience needs, and makes five
+passes over the rows for every tree. So the trees come from Spark ML's forest learner, several to a
+gradient, and are put together as an ordinary ``GBTClassificationModel``.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,16 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import count
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +29,9 @@ from comeback.modeling.splits import SEED
 from comeback.sources import files
 from comeback.timeline import SNAPSHOT_USER
 
+# A fitted ``DecisionTreeRegressionModel``, left in the JVM.
+Tree = JavaObject
+
 # Feature values per training partition. Every tree level is one pass over all partitions, so tiny
 # ones would spend their time starting tasks.
 VALUES_PER_PARTITION = 8_000_000
@@ -32,6 +44,10 @@ class BoostingSettings:
     Growth stops after ``patience`` trees without a higher validation AUC, or at ``max_rounds``, and
     the model keeps the trees up to the best one. A feature is split at no more than ``max_bins``
     of its quantiles.
+
+    Trees whose learning rates add up to ``gradient_step`` are grown in the same passes, each on its
+    own sample of the rows, before the gradient is renewed: ten by default. With 0 it is renewed
+    after every tree.
     """
 
     learning_rate: float = 0.02
@@ -43,12 +59,17 @@ class BoostingSettings:
     max_bins: int = 32
     max_rounds: int = 10_000
     patience: int = 20
+    gradient_step: float = 0.2
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience, self.learning_rate) <= 0:
             raise ValueError("max_rounds, patience and learning_rate must be positive")
 
+    @property
+    def trees_per_step(self) -> int:
+        return min(max(1, round(self.gradient_step / self.learning_rate)), self.max_rounds)
+
 
 DEFAULT_BOOSTING = BoostingSettings()
 
@@ -74,34 +95,37 @@ class Booster:
         scored = self._apply(vectors, probabilityCol="_chances")
         return scored.withColumn(output, vector_to_array("_chances")[1]).drop("_chances")
 
-    def part(self, start: int, end: int) -> Booster:
-        """The model of the trees from ``start`` up to ``end``, counted from 0, without a fit."""
-        jvm, whole = SparkContext.getOrCreate()._jvm, self.model._java_obj
-        trees, weights = whole.trees()[start:end], whole.treeWeights()[start:end]
-        build = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        model = GBTClassificationModel(build(whole.uid(), trees, weights, len(self.features)))
-        return Booster(model, self.features)
-
-    def margins_by_round(self, vectors: DataFrame, start: int, end: int) -> DataFrame:
-        """Per example and ``round_no`` after ``start`` up to ``end``, the ``margin`` at that round.
-
-        The running sums are taken inside the row, before it is repeated for the rounds.
+    @classmethod
+    def of(cls, trees: Sequence[Tree], weight: float, features: Sequence[str]) -> Booster:
+        """The model whose margin, half the log odds, is ``weight`` times the sum of the trees."""
+        gateway = SparkContext.getOrCreate()._gateway
+        ml = gateway.jvm.org.apache.spark.ml
+        members = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        for place, tree in enumerate(trees):
+            members[place], weights[place] = tree, float(weight)
+        model = ml.classification.GBTClassificationModel("booster", members, weights, len(features))
+        return cls(GBTClassificationModel(model), tuple(features))
+
+    def add_margin(self, vectors: DataFrame) -> DataFrame:
+        """Raise the rows' ``margin`` by this model's."""
+        rows = self._apply(vectors, rawPredictionCol="_raw")
+        return rows.withColumn("margin", F.col("margin") + vector_to_array("_raw")[1]).drop("_raw")
+
+    def margins_by_round(self, vectors: DataFrame) -> DataFrame:
+        """Per row and ``tree``, from 0, the row's ``margin`` once the trees up to it are added.
+
+        The running sums are taken inside the row, before it is repeated for the trees.
         """
-        earlier = F.lit(0.0)
-        if start:
-            vectors = self.part(0, start)._apply(vectors, rawPredictionCol="earlier")
-            earlier = vector_to_array("earlier")[1]
-        added = self.part(start, end)
         leaves = vector_to_array("leaves").cast("array<int>")
-        steps = F.zip_with(added._leaf_values(), leaves, lambda values, leaf: values[leaf])
+        steps = F.zip_with(self._leaf_values(), leaves, lambda values, leaf: values[leaf])
         sums = F.aggregate(
             steps,
-            F.array(earlier),
+            F.array("margin"),
             lambda so_far, step: F.array_append(so_far, F.element_at(so_far, -1) + step),
         )
-        per_round = F.posexplode(F.slice(sums, 2, end - start)).alias("place", "margin")
-        rows = added._apply(vectors, leafCol="leaves").select("label", per_round)
-        return rows.select("label", (rows.place + start + 1).alias("round_no"), "margin")
+        per_tree = F.posexplode(F.slice(sums, 2, self.rounds)).alias("tree", "margin")
+        return self._apply(vectors, leafCol="leaves").select("label", per_tree)
 
     def _leaf_values(self) -> Column:
         """What each leaf adds to the margin, by tree and by Spark's number of the leaf."""
@@ -151,19 +175,43 @@ def stage_vectors(vectors: DataFrame, values: int) -> DataFrame:
     return files.checkpointed(placed.sortWithinPartitions(*SNAPSHOT_USER))
 
 
-def fit_rounds(
-    vectors: DataFrame, features: Sequence[str], settings: BoostingSettings, rounds: int
-) -> Booster:
-    """Grow so many trees. By the seed, a longer fit begins with the trees of a shorter one."""
-    learner = GBTClassifier(
-        maxIter=rounds,
-        stepSize=settings.learning_rate,
+def grow(
+    vectors: DataFrame, is_training: Column, features: Sequence[str], settings: BoostingSettings
+) -> Iterator[tuple[DataFrame, list[Tree]]]:
+    """Step after step: all rows with their ``margin`` so far, and the next trees.
+
+    The rows of a step can be read until two more steps are asked for, or the iterator is closed.
+    """
+    learner = RandomForestRegressor(
+        labelCol="gradient",
+        numTrees=settings.trees_per_step,
+        bootstrap=False,
+        subsamplingRate=settings.row_fraction,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
-        subsamplingRate=settings.row_fraction,
         minInfoGain=settings.min_split_gain,
         maxBins=settings.max_bins,
-        seed=settings.seed,
     )
-    return Booster(learner.fit(vectors), tuple(features))
+    # The descent direction of the log loss, on the scale that Spark's own boosting uses.
+    gradient = "4 * (label - 1 / (1 + exp(-2 * margin))) AS gradient"
+    rows = vectors.withColumn("margin", F.lit(0.0))
+    with files.rolling_checkpoints(keep=2) as checkpoint:
+        for step in count():
+            # Spark adds the partition's number to a seed, so those of the steps lie far apart.
+            learner.setSeed(settings.seed + (step << 32))
+            forest = learner.fit(rows.where(is_training).selectExpr("features", gradient))
+            trees = list(forest._java_obj.trees())
+            yield rows, trees
+            rows = checkpoint(Booster.of(trees, settings.learning_rate, features).add_margin(rows))
+
+
+def fit_rounds(
+    vectors: DataFrame, features: Sequence[str], settings: BoostingSettings, rounds: int
+) -> Booster:
+    """Grow so many trees. By the seed, a longer fit begins with the trees of a shorter one."""
+    trees: list[Tree] = []
+    with closing(grow(vectors, F.lit(True), features, settings)) as steps:
+        while len(trees) < rounds:
+            trees += next(steps)[1]
+    return Booster.of(trees[:rounds], settings.learning_rate, features)

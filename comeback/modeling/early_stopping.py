@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from comeback.modeling.boosting import (
     Booster,
     BoostingSettings,
+    Tree,
     as_vectors,
     fit_rounds,
+    grow,
     stage_vectors,
 )
 from comeback.modeling.metrics import exact_auc
@@ -21,12 +24,6 @@ from comeback.timeline import SNAPSHOT_USER
 
 VALIDATION_SHARE = 0.2
 
-# More rows bear more trees. The first fit's learning rates add up to this times the square root of
-# its rows. It is a guess that saves refits; the resulting model does not depend on it.
-FIRST_FIT_STEP = 0.08
-
-_ROUNDS_SCORED_AT_ONCE = 100
-
 
 class CurvePoint(NamedTuple):
     round_no: int
@@ -52,24 +49,25 @@ def fit_until_auc_stalls(
 ) -> tuple[Booster, list[CurvePoint]]:
     """The model up to its best round, and the validation AUC after each tree that was needed.
 
-    Spark ML cannot add trees to a fitted model, so one that proves too short is fitted again, twice
-    as long. Each round is scored once, and only until patience runs out. Where the validation rows
-    lack a class, no tree improves on the first.
+    No tree is grown or scored twice. Where the validation rows lack a class, no tree improves on
+    the first.
     """
-    training, validation = vectors.where(~is_validation), vectors.where(is_validation)
-    fits: list[Booster] = []
+    trees: list[Tree] = []
 
-    def aucs() -> Iterator[float | None]:
-        guess = FIRST_FIT_STEP * math.sqrt(training.count()) / settings.learning_rate
-        scored, rounds = 0, math.ceil(guess) + settings.patience
-        while scored < settings.max_rounds:
-            rounds = min(rounds, settings.max_rounds)
-            fits.append(fit_rounds(training, features, settings, rounds))
-            yield from _round_aucs(fits[-1], validation, scored)
-            scored, rounds = rounds, 2 * rounds
+    def aucs(steps: Iterator[tuple[DataFrame, list[Tree]]]) -> Iterator[float | None]:
+        for rows, added in steps:
+            # Scoring costs about as much as a step, so two steps are scored together.
+            if len(trees) + len(added) < settings.max_rounds:
+                added = added + next(steps)[1]
+            trees.extend(added)
+            booster = Booster.of(added, settings.learning_rate, features)
+            margins = booster.margins_by_round(rows.where(is_validation))
+            found = dict(exact_auc(margins, ["tree"], "margin").select("tree", "auc").collect())
+            yield from map(found.get, range(len(added)))
 
-    curve = follow_curve(aucs(), settings.patience)
-    return fits[-1].part(0, curve[-1].best_round), curve
+    with closing(grow(vectors, ~is_validation, features, settings)) as steps:
+        curve = follow_curve(islice(aucs(steps), settings.max_rounds), settings.patience)
+    return Booster.of(trees[: curve[-1].best_round], settings.learning_rate, features), curve
 
 
 def fit_without_folds(
@@ -86,11 +84,3 @@ def fit_without_folds(
     if len(sizes) == 2:
         rounds = fit_until_auc_stalls(vectors, is_validation, features, settings)[0].rounds
     return fit_rounds(vectors, features, settings, rounds)
-
-
-def _round_aucs(booster: Booster, validation: DataFrame, after: int) -> Iterator[float | None]:
-    for start in range(after, booster.rounds, _ROUNDS_SCORED_AT_ONCE):
-        end = min(start + _ROUNDS_SCORED_AT_ONCE, booster.rounds)
-        margins = booster.margins_by_round(validation, start, end)
-        found = dict(exact_auc(margins, ["round_no"], "margin").select("round_no", "auc").collect())
-        yield from map(found.get, range(start + 1, end + 1))

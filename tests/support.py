@@ -21,8 +21,8 @@ FEATURES = [f"f{number:02d}" for number in range(1, 41)]
 # For tests of how a job is wired.
 FEW_TREES = BoostingSettings(max_depth=2, min_leaf_rows=2, max_rounds=3)
 
-# Stops by patience as the default does, but gets there in fewer and smaller trees.
-LONG_STEPS = BoostingSettings(learning_rate=0.1, max_depth=3)
+# Stops by patience as the default does, but gets there in fewer steps of smaller trees.
+LONG_STEPS = BoostingSettings(learning_rate=0.04, gradient_step=0.4, max_depth=3)
 
 _INT, _LONG, _DOUBLE, _TEXT = pa.int32(), pa.int64(), pa.float64(), pa.string()
 SCHEMAS = {

@@ -7,11 +7,12 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from comeback.modeling import early_stopping, splits, tuning
+from comeback.modeling import splits, tuning
 from comeback.modeling.boosting import DEFAULT_BOOSTING, fit_rounds
 from comeback.modeling.cross_validation import FoldedExamples
 from comeback.modeling.early_stopping import follow_curve
 from comeback.plans import experiments, selection
+from comeback.sources import files
 from comeback.sources.tables import read_examples
 from comeback.sources.versions import latest
 from tests.support import (
@@ -93,13 +94,10 @@ def test_the_curve_ends_when_patience_runs_out():
     assert len(follow_curve([None] * 9, patience=3)) == 4
 
 
-def test_each_point_of_the_curve_is_the_auc_of_a_model_with_that_many_trees(
-    spark, tiny_dir, monkeypatch
-):
-    monkeypatch.setattr(early_stopping, "_ROUNDS_SCORED_AT_ONCE", 2)
+def test_each_point_of_the_curve_is_the_auc_of_a_model_with_that_many_trees(spark, tiny_dir):
     split = splits.split_without_holdout(read_examples(spark, tiny_dir).where("label IN (0, 1)"), 2)
     data = FoldedExamples(split, FEATURES, folds=2)
-    settings = replace(FEW_TREES, learning_rate=0.3, max_rounds=5, patience=4)
+    settings = replace(FEW_TREES, learning_rate=0.3, max_rounds=5, patience=4, gradient_step=0.6)
     best, curve = data.fit_with_curve(1, settings)
 
     def auc(booster):
@@ -113,12 +111,13 @@ def test_each_point_of_the_curve_is_the_auc_of_a_model_with_that_many_trees(
         assert point.valid_auc == auc(fit_rounds(training, FEATURES, settings, point.round_no))
 
 
-def test_the_curve_grows_past_its_first_fit_while_the_auc_rises(spark, sample_dir, monkeypatch):
-    settings = replace(DEFAULT_BOOSTING, max_depth=2, learning_rate=0.1, patience=3)
-    at_once = experiments.early_stopping_curve(spark, sample_dir, settings, 30).collect()
-    monkeypatch.setattr(early_stopping, "FIRST_FIT_STEP", 0.01)
-    assert experiments.early_stopping_curve(spark, sample_dir, settings, 30).collect() == at_once
-    assert len(at_once) > 12
+def test_growth_tree_by_tree_leaves_no_checkpoints(spark, tiny_dir):
+    split = splits.split_without_holdout(read_examples(spark, tiny_dir).where("label IN (0, 1)"), 2)
+    data = FoldedExamples(split, FEATURES, folds=2)
+    before = files.children(spark, spark.sparkContext.getCheckpointDir())
+    _, curve = data.fit_with_curve(0, replace(FEW_TREES, max_rounds=5, gradient_step=0))
+    assert len(curve) == 5
+    assert files.children(spark, spark.sparkContext.getCheckpointDir()) == before
 
 
 def test_the_default_curve_is_ended_by_patience(spark, sample_dir):
@@ -145,7 +144,7 @@ def test_the_winner_of_a_search_beats_every_single_feature(spark, sample_dir):
 
 
 def test_the_backtest_beats_every_single_feature(spark, sample_dir, tmp_path):
-    result = experiments.forward_backtest(spark, sample_dir, str(tmp_path)).toPandas()
+    result = experiments.forward_backtest(spark, sample_dir, str(tmp_path), LONG_STEPS).toPandas()
     sizes = labelled_examples(sample_dir).snapshot_id.value_counts()
     groups = result.groupby(["snapshot_id", "train_rows"])
     assert groups.size().to_dict() == {(2, sizes[1]): sizes[2], (3, sizes[1] + sizes[2]): sizes[3]}
