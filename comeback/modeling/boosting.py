@@ -18,7 +18,6 @@ from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,14 +75,18 @@ DEFAULT_BOOSTING = BoostingSettings()
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model and the names of its features, in vector order."""
+    """A fitted model and the names of its features, in vector order.
 
-    model: GBTClassificationModel
+    ``model`` is a ``GBTClassificationModel`` in the JVM. Python's wrapper of one takes hundreds of
+    calls per tree to build.
+    """
+
+    model: JavaObject
     features: tuple[str, ...]
 
     @property
     def rounds(self) -> int:
-        return self.model.getNumTrees
+        return self.model.getNumTrees()
 
     def score(self, examples: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of label 1 to rows, or a stream of rows, that have the features."""
@@ -105,7 +108,7 @@ class Booster:
         for place, tree in enumerate(trees):
             members[place], weights[place] = tree, float(weight)
         model = ml.classification.GBTClassificationModel("booster", members, weights, len(features))
-        return cls(GBTClassificationModel(model), tuple(features))
+        return cls(model, tuple(features))
 
     def add_margin(self, vectors: DataFrame) -> DataFrame:
         """Raise the rows' ``margin`` by this model's."""
@@ -129,31 +132,34 @@ class Booster:
 
     def _leaf_values(self) -> Column:
         """What each leaf adds to the margin, by tree and by Spark's number of the leaf."""
-        trees = re.split(r"^\s*Tree \d+ .*$", self.model.toDebugString, flags=re.MULTILINE)[1:]
+        trees = re.split(r"^\s*Tree \d+ .*$", self.model.toDebugString(), flags=re.MULTILINE)[1:]
         values = [
             [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(trees, self.model.treeWeights, strict=True)
+            for tree, weight in zip(trees, self.model.treeWeights(), strict=True)
         ]
         return F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
 
     def _apply(self, vectors: DataFrame, **outputs: str) -> DataFrame:
         """Add just these of the model's output columns."""
         unwanted = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
-        params = {self.model.getParam(name): value for name, value in (unwanted | outputs).items()}
-        return self.model.transform(vectors, params)
+        model = self.model.copy(self.model.extractParamMap())
+        for name, value in (unwanted | outputs).items():
+            model.set(model.getParam(name), value)
+        return DataFrame(model.transform(vectors._jdf), vectors.sparkSession)
 
     def split_counts(self) -> dict[str, int]:
         """Per feature, the number of splits on it in all trees."""
-        splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.model.toDebugString)))
+        splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.model.toDebugString())))
         return {name: splits[index] for index, name in enumerate(self.features)}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/trees")
+        self.model.write().session(spark._jsparkSession).save(f"{folder}/trees")
         files.write_json(spark, f"{folder}/features.json", list(self.features))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Booster:
-        model = GBTClassificationModel.read().session(spark).load(f"{folder}/trees")
+        reader = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel.read()
+        model = reader.session(spark._jsparkSession).load(f"{folder}/trees")
         return cls(model, tuple(files.read_json(spark, f"{folder}/features.json")))
 
 
@@ -200,8 +206,8 @@ def grow(
         for step in count():
             # Spark adds the partition's number to a seed, so those of the steps lie far apart.
             learner.setSeed(settings.seed + (step << 32))
-            forest = learner.fit(rows.where(is_training).selectExpr("features", gradient))
-            trees = list(forest._java_obj.trees())
+            forest = learner._fit_java(rows.where(is_training).selectExpr("features", gradient))
+            trees = list(forest.trees())
             yield rows, trees
             rows = checkpoint(Booster.of(trees, settings.learning_rate, features).add_margin(rows))
 
