@@ -45,9 +45,9 @@ def test_a_sample_is_bounded_and_ignores_layout_and_copies(spark):
 def test_components_of_a_long_chain_and_a_hub_leave_no_files(spark):
     chain = [(n * 37 % 101, (n + 1) * 37 % 101) for n in range(100)]
     edges = chain + [(999, n) for n in range(200, 260)] + [(7, 7), (500, 500), (999, 200)]
-    shared = files.shared_folder(spark)
-    before = files.children(spark, shared)
     with frames.scratch(spark) as store:
-        roots = dict(connected_components(spark.createDataFrame(edges), store).collect())
+        result = connected_components(spark.createDataFrame(edges), store)
+        roots, folder = dict(result.collect()), result.inputFiles()[0].rsplit("/", 2)[0]
+        assert len(files.children(spark, folder)) > 2
     assert roots == dict.fromkeys(range(1, 101), 0) | dict.fromkeys([*range(201, 260), 999], 200)
-    assert files.children(spark, shared) == before
+    assert not files.exists(spark, folder)
