@@ -8,7 +8,7 @@ combining, so a text with a billion copies costs no task more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.frames import scratch, stored, with_filter_hit
@@ -29,27 +29,21 @@ def find_exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> Data
     Of equal texts the row with the largest ``doc_id`` is kept; a null id is the smallest. Repeated
     rows all count towards ``group_size``, and exactly one row of each group is ``kept``.
     """
-    digest = spare_name(docs)
+    digest, place = spare_name(docs), spare_name(docs, "place")
     rows = _with_survival(docs, digest, prefix_chars)
     rows = rows.withColumn(digest, F.when(F.col(digest), F.unhex(text_digest())))
+    # A stored place tells even repeated rows apart, so an aggregate can name the one that stays.
+    rows = rows.withColumn(place, F.monotonically_increasing_id())
     rows = stored(rows.drop("text", "keep_id", "group_size", "kept"))
-    survivors = rows.where(F.col(digest).isNotNull())
-    groups = survivors.groupBy(digest).agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    survivors = look_up(survivors, stored(groups.where("group_size > 1")), [digest]).withColumns(
-        {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.expr("nvl(group_size, 1)")}
-    )
-    # Only rows that tie for the largest id are ranked, so a large group stays spread out.
-    leads = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    first = F.row_number().over(Window.partitionBy(digest).orderBy("doc_id")) == 1
-    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    return (
-        rows.where(F.col(digest).isNull())
-        .withColumns(alone)
-        .unionByName(survivors.where(leads).withColumn("kept", first))
-        .unionByName(survivors.where(~leads).withColumn("kept", F.lit(False)))
-        .drop(digest)
+    survivors, alone = rows.where(F.col(digest).isNotNull()), rows.where(F.col(digest).isNull())
+    rank, leader = F.struct("doc_id", place), spare_name(docs, "leader")
+    groups = survivors.groupBy(digest).agg(F.max(rank).alias(leader), F.expr("count(*) group_size"))
+    survivors = look_up(survivors, stored(groups.where("group_size > 1")), [digest])
+    return survivors.unionByName(alone, allowMissingColumns=True).select(
+        *(f"`{name}`" for name in rows.drop(digest, place).columns),
+        F.coalesce(F.col(leader).doc_id, "doc_id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col(leader)[place] == F.col(place), F.lit(True)).alias("kept"),
     )
 
 

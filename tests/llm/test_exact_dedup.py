@@ -53,6 +53,14 @@ def test_only_rows_that_share_length_and_prefix_are_hashed_whole(spark):
     assert survival == {0: True, 1: True, 2: False, 3: False}
 
 
+def test_a_row_repeated_through_a_third_of_the_table_is_kept_once_without_a_sort(spark):
+    docs = spark.range(0, 3000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) doc_id")
+    found = find_exact_copies(docs.selectExpr("*", "string(doc_id) text"))
+    repeated = Counter(found.where("doc_id = -1").collect())
+    assert repeated == {(-1, -1, 1000, True): 1, (-1, -1, 1000, False): 999}
+    assert "Window" not in plan_of(found) and "hashpartitioning" not in plan_of(found)
+
+
 def test_an_empty_table(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
     assert drop_exact_copies(documents(spark, [])).collect() == []
