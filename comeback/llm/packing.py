@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from comeback.llm.bin_completion import complete_bins
 from comeback.llm.byte_level import ByteLevelEncoder
-from comeback.llm.frames import stored
+from comeback.llm.frames import stored, with_filter_hit
 from comeback.llm.text import as_binaries, bounds_of, places
 from comeback.llm.workers import read_tokenizer, ship_package, spare_name, with_text_columns
 
@@ -28,6 +28,9 @@ SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 16_384
 STEPS_PER_PIECE = 40
 
+# With more groups than this, a task packs several, one after the other.
+MAX_TASKS = 32_768
+
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -60,12 +63,12 @@ def pack_pieces(
     A hash deals the pieces into groups of about ``pieces_per_group``, which so have the same mix of
     lengths whatever the sources and copies. Each is packed by bin completion. ``steps_per_piece``
     bounds the search, never the pieces: all are placed, and at least as well as by best fit. Pieces
-    of equal length take their places in order of ``doc_id`` and ``piece``.
+    of equal length take their places in order of ``doc_id`` and ``piece``. Where null or repeated
+    ids crowd a group to twice its size, its pieces are dealt again by their place in the table.
     """
     ship_package(pieces.sparkSession)
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    groups = max(1, -(-pieces.count() // pieces_per_group))
-    group = spare_name(pieces)
+    pieces, group = pieces.drop("sequence_id", "offset"), spare_name(pieces)
+    dealt, groups = _deal(pieces, group, pieces_per_group)
 
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
@@ -75,9 +78,8 @@ def pack_pieces(
         return rows.append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    dealt = pieces.withColumn(group, F.pmod(F.hash("doc_id", "piece", "length"), F.lit(groups)))
     # The rows may be tiny but the search is not, so Spark must not merge these partitions.
-    spread = dealt.repartitionById(groups, F.col(group))
+    spread = dealt.repartitionById(min(groups, MAX_TASKS), F.col(group))
     return spread.groupBy(group).applyInArrow(pack_group, schema)
 
 
@@ -97,6 +99,19 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deal(pieces: DataFrame, name: str, pieces_per_group: int) -> tuple[DataFrame, int]:
+    """The pieces with their group in the column ``name``, and the number of groups."""
+    place, is_crowded = spare_name(pieces, "place"), spare_name(pieces, "is_crowded")
+    pieces = stored(pieces.withColumn(place, F.monotonically_increasing_id()))
+    groups = max(1, -(-pieces.count() // pieces_per_group))
+    by_key = F.pmod(F.hash("doc_id", "piece", "length"), F.lit(groups))
+    sizes = pieces.groupBy(by_key.alias("group")).count()
+    crowded = sizes.where(F.col("count") > 2 * pieces_per_group).select("group")
+    group = F.when(F.col(is_crowded), F.pmod(F.hash(place), F.lit(groups))).otherwise(by_key)
+    dealt = with_filter_hit(pieces, is_crowded, by_key, crowded).withColumn(name, group)
+    return dealt.drop(place, is_crowded), groups
+
+
 def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and its offset there."""
     if not all(length and 0 < length <= capacity for length in lengths):

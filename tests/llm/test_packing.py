@@ -113,6 +113,16 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
 
 
+def test_a_third_of_the_pieces_without_an_id_crowd_no_group(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_TASKS", 4)
+    ids = spark.range(0, 6000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id) doc_id")
+    pieces = ids.selectExpr("*", "0 piece", "nvl(doc_id % 60, 6) + 1 length", "'mine' place")
+    packed = packing.pack_pieces(pieces, 64, pieces_per_group=200).collect()
+    assert Counter(piece[:4] for piece in packed) == Counter(pieces.collect())
+    assert_gapless(packed, 64)
+    assert max(Counter(piece.sequence_id % 30 for piece in packed).values()) < 300
+
+
 def test_a_normalising_tokenizer_is_refused(definition):
     changed = json.loads(definition) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="byte-level"):
