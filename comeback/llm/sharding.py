@@ -68,8 +68,12 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order, to the new folder ``path``."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write each shard as a folder of Parquet files, in slot order, under the new folder ``path``.
+
+    A shard that is too large for one task is written by several. Each of its files is then a run of
+    the curve in its own right, and their names sort in slot order.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 
