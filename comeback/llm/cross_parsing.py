@@ -6,7 +6,7 @@ import numpy as np
 
 from comeback.llm.text import Ragged, bounds_of
 
-# Texts are parsed in windows of this many bytes, all in step. A phrase ends with its window.
+# Texts are parsed in windows of this many bytes, all in step. It has no effect on the result.
 WINDOW = 256
 
 # Fills a text's last window. This byte never occurs in UTF-8.
@@ -75,11 +75,52 @@ class CrossParser:
         self._table = table.ravel()
         self._root = root * width
 
-    def phrases(self, cells: np.ndarray) -> np.ndarray:
-        """The number of phrases in each window. A byte that the reference lacks is one phrase."""
-        states = np.full(cells.shape[1], self._root, np.int32)
+    def phrases(self, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The phrases in each text of ``windows``. A byte that the reference lacks is one phrase.
+
+        Every window is first parsed as if a text began with it, and then mended for the phrase that
+        runs into it. The count is that of one parse from the text's first byte to its last.
+        """
+        ends = np.full(cells.shape[1], self._root, np.int32)
         counts = np.zeros(cells.shape[1], np.int32)
         for row in cells:
-            states = self._table.take(states + self._symbols.take(row))
-            counts += states < self._root
-        return counts
+            ends = self._table.take(ends + self._symbols.take(row))
+            counts += ends < self._root
+        continues = np.ones(len(ends) + 1, bool)
+        continues[bounds] = False
+        starts = np.append(self._root, ends)
+        # In periodic text the two parses may never meet, so the windows after them started wrongly.
+        for window in self._mend(cells, np.flatnonzero(continues), counts, ends) + 1:
+            while continues[window] and starts[window] != ends[window - 1]:
+                starts[window] = ends[window - 1]
+                counts[window], ends[window] = self._walk(cells[:, window], int(starts[window]))
+                window += 1
+        return Ragged(counts, bounds).sums()
+
+    def _mend(
+        self, cells: np.ndarray, pending: np.ndarray, counts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Correct ``counts`` and ``ends`` by parsing ``pending`` windows on from the ones before.
+
+        That parse soon meets the first one, and is the same from there. Returns the windows in
+        which it does not.
+        """
+        first, second = np.full(len(pending), self._root, np.int32), ends[pending - 1]
+        for row in cells:
+            if not len(pending):
+                break
+            symbols = self._symbols.take(row.take(pending))
+            first, second = self._table.take(first + symbols), self._table.take(second + symbols)
+            counts[pending] += np.subtract(second < self._root, first < self._root, dtype=np.int32)
+            apart = first != second
+            pending, first, second = pending[apart], first[apart], second[apart]
+        ends[pending] = second
+        return pending
+
+    def _walk(self, window: np.ndarray, state: int) -> tuple[int, int]:
+        """The phrases that begin in one window, and the state at its end."""
+        table, count = memoryview(self._table), 0
+        for symbol in self._symbols.take(window).tolist():
+            state = table[state + symbol]
+            count += state < self._root
+        return count, state

@@ -51,7 +51,7 @@ class LanguageModel:
             return [[UNDETERMINED] * len(block), np.zeros(len(block))]
         texts = _letters(block)
         cells, bounds = windows(texts)
-        phrases = np.array([Ragged(each.phrases(cells), bounds).sums() for each in self._parsers])
+        phrases = np.array([parser.phrases(cells, bounds) for parser in self._parsers])
         # A phrase is a place in the reference or one of the 256 bytes.
         bits = phrases * np.log2([[len(text) + 256] for text in self.references.values()])
         rivals = np.vstack([bits, 8 * texts.sizes])
