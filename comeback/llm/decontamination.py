@@ -46,7 +46,9 @@ class LeakSettings:
         min_question_overlap: The share of the question's words that must overlap.
         min_answer_overlap: Likewise of the answer, if there is one. With 0 the question suffices.
         min_overlap_words: Fewer words of a longer question are chance, whatever their share.
-        min_question_words: Shorter questions occur in clean text, and are not searched for.
+        long_overlap_words: So many words of a question are no chance, however small their share.
+        min_question_words: Shorter questions occur in clean text, so their answer is taken as part
+            of them. An item that is shorter even then is not searched for.
     """
 
     stride: int = 64
@@ -56,12 +58,18 @@ class LeakSettings:
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
     min_overlap_words: int = 10
+    long_overlap_words: int = 50
     min_question_words: int = 5
 
     def __post_init__(self) -> None:
         if not 0 < self.term_words <= self.min_question_words or self.min_score <= ROUNDING:
             raise ValueError("a question must hold a term, and min_score must be positive")
 
+    def words_needed(self, question_words: int) -> float:
+        """How many words of a question of this length must overlap."""
+        by_share = min(self.min_question_overlap * question_words, self.long_overlap_words)
+        return max(by_share, min(question_words, self.min_overlap_words))
+
 
 DEFAULT_LEAK_SETTINGS = LeakSettings()
 
@@ -115,11 +123,12 @@ class _LeakFinder:
         self._settings = settings
         self._leaks_type = leaks_type
         texts = _word_arrays(items["question"]), _word_arrays(items["answer"])
-        self._items = [
-            (item_id, question, answer)
-            for item_id, question, answer in zip(items["item_id"].to_pylist(), *texts, strict=True)
-            if len(question) >= settings.min_question_words
-        ]
+        self._items = []
+        for item_id, question, answer in zip(items["item_id"].to_pylist(), *texts, strict=True):
+            if len(question) < settings.min_question_words:
+                question = np.concatenate([question, answer])
+            if len(question) >= settings.min_question_words:
+                self._items.append((item_id, question, answer))
         parts, self._item_of_part = [], []
         for number, (_, *fields) in enumerate(self._items):
             for terms in filter(len, (runs(field, settings.term_words) for field in fields)):
@@ -169,11 +178,9 @@ class _LeakFinder:
         near = near[(near >= 0) & (near < len(text))]
         in_question, in_text = _overlap(question, text[near], settings.run_words)
         in_answer = _overlap(answer, text[near], settings.run_words)[0] if len(answer) else None
-        if (
-            in_question.mean() < settings.min_question_overlap
-            or in_question.sum() < min(len(question), settings.min_overlap_words)
-            or (in_answer is not None and in_answer.mean() < settings.min_answer_overlap)
-        ):
+        if in_question.sum() < settings.words_needed(len(question)) - ROUNDING:
+            return []
+        if in_answer is not None and in_answer.mean() < settings.min_answer_overlap:
             return []
         overlaps = in_question.mean(), None if in_answer is None else in_answer.mean()
         span = near[in_text][0], near[in_text][-1] + 1

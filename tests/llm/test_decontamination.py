@@ -74,6 +74,20 @@ def test_the_answer_must_be_near_its_question(spark):
     assert set(leaked_ids(find_leaks(docs, items, LeakSettings(min_answer_overlap=0)))) == {0, 1, 2}
 
 
+def test_a_long_passage_of_a_longer_item_is_a_leak_wherever_it_is_cut(spark):
+    essay = prose(1, 600).split()
+    items = spark.createDataFrame([(1, " ".join(essay), None)], ITEMS)
+    quotes = [essay[start : start + 50] for start in range(0, 550, 7)] + [essay[100:130]]
+    texts = [f"{prose(n, n)} x {' '.join(quote)} x" for n, quote in enumerate(quotes, start=2)]
+    assert set(leaked_ids(find_leaks(documents(spark, texts), items))) == set(range(len(texts) - 1))
+
+
+def test_a_short_question_is_found_together_with_its_answer(spark):
+    items = spark.createDataFrame([(1, "Capital of Peru?", "It is Lima"), (2, "Why?", "No")], ITEMS)
+    texts = [f"{prose(1, 80)} capital of Peru: it is Lima.", "The capital of Peru is big", "Why no"]
+    assert leaked_ids(find_leaks(documents(spark, texts), items)) == {0: [1]}
+
+
 def test_no_items_and_no_documents(spark):
     items = spark.createDataFrame([(1, prose(1, 20), None)], ITEMS)
     assert leaked_ids(find_leaks(documents(spark, [prose(1, 20)]), items.limit(0))) == {}
