@@ -32,24 +32,40 @@ class Version(NamedTuple):
 
 
 class Versions:
-    """The committed versions of one output, oldest first, and the way to add one."""
+    """The committed versions of one output, and the way to add one.
+
+    A version's marker is looked for once, and only when it matters. So finding the latest version
+    takes one listing and as a rule one probe, however many there are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        started = sorted(
+        self._started = sorted(
             Version(int(match[1]), match[2], f"{folder}/{name}")
             for name in files.children(spark, folder)
             if (match := _VERSION_NAME.fullmatch(name))
         )
-        self._last_number = started[-1].number if started else 0
-        self.committed = [
-            version for version in started if files.exists(spark, f"{version.path}/{COMMIT_MARKER}")
-        ]
+        self._has_marker: dict[Version, bool] = {}
+
+    def _is_committed(self, version: Version) -> bool:
+        if version not in self._has_marker:
+            self._has_marker[version] = files.exists(self._spark, f"{version.path}/{COMMIT_MARKER}")
+        return self._has_marker[version]
+
+    @property
+    def committed(self) -> list[Version]:
+        """All committed versions, oldest first."""
+        return list(filter(self._is_committed, self._started))
+
+    @property
+    def current(self) -> Version | None:
+        """The latest committed version."""
+        return next(filter(self._is_committed, reversed(self._started)), None)
 
     def is_current(self, label: str) -> bool:
         """Whether the latest committed version has this label."""
-        return bool(self.committed) and self.committed[-1].label == label
+        return self.current is not None and self.current.label == label
 
     @property
     def pattern(self) -> str:
@@ -59,14 +75,15 @@ class Versions:
 
     def add(self, label: str, write: Callable[[str], object]) -> Version:
         """Let ``write`` fill a new folder, and commit that as the latest version."""
-        self._last_number += 1
-        name = f"{self._last_number:06d}-{label}"
+        number = self._started[-1].number + 1 if self._started else 1
+        name = f"{number:06d}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        version = Version(self._last_number, label, f"{self._folder}/{name}")
+        version = Version(number, label, f"{self._folder}/{name}")
+        self._started.append(version)
         write(version.path)
         files.write_text(self._spark, f"{version.path}/{COMMIT_MARKER}", "")
-        self.committed.append(version)
+        self._has_marker[version] = True
         logger.info("wrote %s", version.path)
         return version
 
@@ -94,8 +111,8 @@ def publish(spark: SparkSession, folder: str, label: str, write: Callable[[str],
     """
     versions = Versions(spark, folder)
     if versions.is_current(label):
-        logger.info("up to date: %s", versions.committed[-1].path)
-        return versions.committed[-1].path
+        logger.info("up to date: %s", versions.current.path)
+        return versions.current.path
     return versions.add(label, write).path
 
 
@@ -107,7 +124,7 @@ def publish_table(rows: DataFrame, folder: str, label: str) -> DataFrame:
 
 def latest(spark: SparkSession, folder: str) -> str:
     """Path of the latest committed version in ``folder``."""
-    committed = Versions(spark, folder).committed
-    if not committed:
+    current = Versions(spark, folder).current
+    if current is None:
         raise FileNotFoundError(f"no committed version in {folder}")
-    return committed[-1].path
+    return current.path

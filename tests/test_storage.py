@@ -66,6 +66,32 @@ def test_the_latest_row_of_each_key_wins(spark, tmp_path, max_changes):
     assert dict(reopened().read().collect()) == wanted
 
 
+def test_small_batches_leave_a_large_table_alone_until_they_reach_half_its_size(spark, tmp_path):
+    def rows(count, seed):
+        return spark.range(0, count, 1, 1).selectExpr("int(id) key", f"md5(id || '{seed}') value")
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, max_changes=3)
+    wanted = {}
+    for number, count in enumerate([5000, 9, 8, 7, 6, 5, 3000, 4]):
+        assert f"{tmp_path}/000001-batch-0" not in table.superseded
+        table.upsert(f"batch-{number}", rows(count, number))
+        wanted |= dict(rows(count, number).collect())
+        looked_up = table.with_stored(small_table(spark, [(6,), (-1,)], "key int"))
+        assert dict(looked_up.collect()) == {6: wanted[6], -1: None}
+    assert len(table.superseded) == len(committed(tmp_path)) - 1
+    reopened = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
+    assert reopened.batches == [f"batch-{number}" for number in range(8)]
+    assert sorted(map(tuple, reopened.read().collect())) == sorted(wanted.items())
+
+
+def test_the_latest_version_is_found_without_probing_the_older_ones(spark, tmp_path):
+    for label in "abcdef":
+        newest = publish(spark, str(tmp_path), label, note(spark, label))
+    with mock.patch.object(files, "exists", wraps=files.exists) as probe:
+        assert latest(spark, str(tmp_path)) == newest
+    assert probe.call_count == 1
+
+
 def session_like(master, folder):
     spark = mock.Mock()
     spark.conf.get.return_value = folder
