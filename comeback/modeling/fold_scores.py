@@ -15,7 +15,9 @@ IS_PROBABILITY = "probability BETWEEN 0 AND 1"
 def labelled_scores(scores: DataFrame, examples: DataFrame) -> DataFrame:
     """The distinct, valid predictions of labelled examples, with their ``label``."""
     labels = examples.where(IS_LABELLED).select(*IDENTITY)
-    return scores.where(IS_PROBABILITY).distinct().join(labels, list(SNAPSHOT_USER))
+    # One shuffle by example serves both the removal of copies and the join.
+    by_example = scores.where(IS_PROBABILITY).repartition(*SNAPSHOT_USER)
+    return by_example.distinct().join(labels, list(SNAPSHOT_USER))
 
 
 def average_folds(scores: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.modeling.fold_scores import labelled_scores
 from comeback.operators import skew
 from comeback.operators.matrix import extended_matrix, standard_matrix
 from comeback.operators.slicing import with_day_number
 from comeback.plans import activity, activity_sql, habits, ingestion, matrices_sql, snapshots
-from comeback.sources.tables import read_logs, small_table
+from comeback.sources.tables import read_examples, read_logs, small_table
 from tests.support import assert_matches_sql, assert_same_rows, settings
 
 
@@ -61,6 +62,13 @@ def test_scans_read_only_the_needed_columns_and_days(spark, tiny_dir, plan_of):
     assert schemas == ["struct<user_id:bigint>"] * 4
 
 
+def test_stored_scores_are_shuffled_once_to_meet_their_labels(spark, tiny_dir, plan_of):
+    scores = spark.read.parquet(f"{tiny_dir}/prior_scores.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(labelled_scores(scores, read_examples(spark, tiny_dir)))
+    assert (plan.count("Exchange"), plan.count("SortMergeJoin")) == (2, 1)
+
+
 def test_labels_take_one_shuffle_and_no_join(spark, tiny_dir, plan_of):
     plan = plan_of(snapshots.label_active(spark, tiny_dir))
     assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
