@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from comeback.llm.bm25 import ROUNDING, Bm25Index
-from comeback.llm.frames import stored
+from comeback.llm.frames import scratch, stored, with_filter_hit
 from comeback.llm.text import Ragged, blocks, ngrams, runs, words
 from comeback.llm.workers import spare_name, text_or_empty, with_text_columns
+from comeback.operators.skew import look_up
 
 # Items of about this many bytes make one index, which takes a worker some ten times as much.
 INDEX_BYTES = 8_000_000
@@ -89,7 +91,7 @@ def find_leaks(
     items count once; items that tie, or differ only in their id, are all reported.
 
     The items are measured first. If they exceed ``index_bytes``, a hash deals them into several
-    indexes of that size, and the documents pass one after the other.
+    indexes of that size. The texts are then read once per index, and only the hits are stored.
     """
     answer = text_or_empty("answer") if "answer" in items.columns else F.lit("")
     items = items.select(
@@ -98,16 +100,11 @@ def find_leaks(
         F.make_valid_utf8(answer).alias("answer"),
     ).distinct()
     size = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 16)").first()[0]
-    passes = max(1, -(-(size or 0) // index_bytes))
-    leaks_type = to_arrow_type(DataType.fromDDL(_LEAKS))
-    found = spare_name(docs, "found")
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number)
-        finder = _LeakFinder(share.toArrow(), settings, leaks_type)
-        docs = with_text_columns(stored(docs) if number else docs, finder, f"{found} {_LEAKS}")
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return docs
+    indexes = max(1, -(-(size or 0) // index_bytes))
+    if indexes == 1:
+        return _search(docs, items, settings)
+    index = F.pmod(F.xxhash64(*items.columns), F.lit(indexes))
+    return _search_in_turn(docs, [items.where(index == n) for n in range(indexes)], settings)
 
 
 def drop_contaminated(
@@ -118,6 +115,31 @@ def drop_contaminated(
     return rows.where(F.size("leaks") == 0).select("row.*")
 
 
+def _search(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Add the ``leaks`` of items that fit into one index."""
+    finder = _LeakFinder(items.toArrow(), settings, to_arrow_type(DataType.fromDDL(_LEAKS)))
+    found = with_text_columns(docs, finder, f"leaks {_LEAKS}")
+    return found.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
+
+
+def _search_in_turn(docs: DataFrame, shares: list[DataFrame], settings: LeakSettings) -> DataFrame:
+    """Add the ``leaks`` of all shares of the items. Clean rows are neither stored nor shuffled."""
+    key, is_suspect = spare_name(docs, "digest"), spare_name(docs, "is_suspect")
+    digest = F.unhex(F.sha2(text_or_empty(), 256))
+    with scratch(docs.sparkSession) as store:
+        searches = (_search(docs.select("text"), share, settings) for share in shares)
+        hits = [store(rows.select(digest.alias(key), F.explode("leaks"))) for rows in searches]
+        # Without its copies, a text has at most one row per item.
+        of_text = reduce(DataFrame.union, hits).toDF(key, "leak").distinct().groupBy(key)
+        leaks = stored(of_text.agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
+    rows = with_filter_hit(docs.drop("leaks"), is_suspect, digest, leaks.select(key))
+    suspects = stored(rows.where(F.col(is_suspect)).withColumn(key, digest))
+    # Lists of leaks have no fixed size, so a count of rows cannot justify broadcasting them all.
+    suspects = look_up(suspects, leaks, [key], max_broadcast_rows=0).drop(key)
+    rows = rows.where(~F.col(is_suspect)).unionByName(suspects, allowMissingColumns=True)
+    return rows.withColumn("leaks", F.coalesce("leaks", F.array().cast(_LEAKS))).drop(is_suspect)
+
+
 class _LeakFinder:
     def __init__(self, items: pa.Table, settings: LeakSettings, leaks_type: pa.DataType) -> None:
         self._settings = settings

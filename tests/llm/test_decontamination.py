@@ -8,7 +8,16 @@ import pytest
 from comeback.llm import bm25, queries
 from comeback.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from comeback.llm.text import scramble
-from tests.llm.support import ODD_TEXTS, by_id, documents, plain_words, plan_of, prose, with_changes
+from tests.llm.support import (
+    DOCS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    plain_words,
+    plan_of,
+    prose,
+    with_changes,
+)
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -65,6 +74,23 @@ def test_items_are_found_at_every_offset_and_in_disguise(spark):
     assert by_id(drop_contaminated(docs, items), "leaks") == clean
 
 
+def test_several_indexes_store_only_the_rows_that_leak(spark):
+    questions = [prose(seed, 30) for seed in range(12)]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, question string")
+    leaking = [(1, " ".join(questions)), *[(2, questions[3])] * 40, (None, questions[4])]
+    clean = [(3, None), (4, ""), *((seed, prose(seed, 50)) for seed in range(100, 180))]
+    docs = spark.createDataFrame(leaking + clean, DOCS).coalesce(3).selectExpr("*", "'x' digest")
+
+    found = find_leaks(docs, items, index_bytes=900)
+    rows = found.collect()
+    assert found.columns == [*docs.columns, "leaks"] and {row.digest for row in rows} == {"x"}
+    expected = {(1, *range(12)): 1, (2, 3): 40, (None, 4): 1} | {(row[0],): 1 for row in clean}
+    assert Counter((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in rows) == expected
+    written = [spark.read.parquet(path) for path in found.inputFiles()]
+    assert sum(table.count() for table in written if "text" in table.columns) == len(leaking)
+    assert find_leaks(docs.limit(0), items, index_bytes=1500).collect() == []
+
+
 def test_the_answer_must_be_near_its_question(spark):
     question = prose(1, 20)
     items = spark.createDataFrame([(None, question, "forty two")], ITEMS)
