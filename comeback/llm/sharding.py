@@ -39,8 +39,8 @@ def assign_shards(
     values. Rows are sorted by their cell's place on the curve, then by ``doc_id``, and cut into
     runs. The runs' row counts are at most one apart; or, if ``weight`` names a column of whole
     numbers (null: 0), their weights are equal to within the heaviest row's. A cut may fall inside a
-    cell, so a value that a third of the rows share unbalances neither shards nor tasks. Repeated
-    rows take neighbouring slots. With fewer rows than shards, some shards stay empty.
+    cell, so a value or an id that a third of the rows share unbalances neither shards nor tasks.
+    Repeated rows take neighbouring slots. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("sharding needs a shard, and from 1 to 63 bits over all dimensions")
@@ -57,8 +57,10 @@ def assign_shards(
         F.struct(*(docs[f"`{name}`"] for name in docs.drop(*_RESULTS).columns)).alias("row"),
         curve_index(*dimensions).alias("curve_index"),
         F.greatest(F.col(weight) if weight else F.lit(1), F.lit(0)).cast("long").alias("weight"),
+        F.spark_partition_id().alias("origin"),
     )
-    rows, total = _with_running_totals(rows, ["curve_index", "row.doc_id"], stored)
+    # Where a row came from breaks the last ties, so that ranges can cut through repeated ids.
+    rows, total = _with_running_totals(rows, ["curve_index", "row.doc_id", "origin"], stored)
     middle = "(2 * CAST(weight_before AS decimal(20)) + weight)"
     shard = F.expr(f"int(least({middle} * {shards} DIV {2 * max(total, 1)}, {shards - 1}))")
     rows = rows.withColumn("shard", shard)
