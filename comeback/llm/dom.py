@@ -7,7 +7,7 @@ nested the markup is.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html import unescape
 
@@ -20,6 +20,7 @@ _BLOCKS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup legend li main menu nav ol p pre search section"
     " summary table tbody td tfoot th thead tr ul".split()
 )
+_LAYOUT = frozenset("article div html main section".split())
 _LINE_BREAKS = frozenset({"br", "hr"})
 _WITHOUT_EFFECT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
@@ -47,7 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAMING = ("class", "id", "itemprop", "role")
+_NAMING = {"class": " ", "id": " id=", "itemprop": " ", "role": " role="}
 
 # Leading zeros aside, eight digits already exceed Unicode; Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -65,9 +66,13 @@ class Node:
     link_chars: int = 0
 
 
-def parse(html: str) -> list[Node]:
-    """The nodes in page order, so parents before their children. The first is the root."""
-    builder = _TreeBuilder()
+def parse(html: str, stands_apart: Callable[[str], bool] = lambda names: False) -> list[Node]:
+    """The nodes in page order, so parents before their children. The first is the root.
+
+    An inline or custom element between blocks is a node too if its names say that it
+    ``stands_apart``, as those of an advert do. A custom element's tag is one of its names.
+    """
+    builder = _TreeBuilder(stands_apart)
     position = 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -84,7 +89,8 @@ def parse(html: str) -> list[Node]:
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
+    def __init__(self, stands_apart: Callable[[str], bool]) -> None:
+        self._stands_apart = stands_apart
         self.nodes = [Node("html", 0, 0)]
         # Per open element: its tag, the node that takes its content, and whether that is unseen.
         self._open: list[tuple[str, int, bool]] = [("html", 0, False)]
@@ -93,7 +99,7 @@ class _TreeBuilder:
         self._link_chars = 0
 
     def add_text(self, raw: str) -> None:
-        if self._open[-1][2]:
+        if self._open[-1][2] or not (self._parts or raw.strip()):
             return
         text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
         self._parts.append(text)
@@ -115,18 +121,24 @@ class _TreeBuilder:
         elif tag not in _LINE_BREAKS and tag != "a" and attributes.endswith("/"):
             return
         names, is_hidden = _read_attributes(attributes) if attributes else ("", False)
+        if tag == "a" and not is_hidden and "href" not in attributes.lower():
+            return  # A mere target of links, and often never closed.
+        if "-" in tag:
+            names += " " + tag
         _, node, unseen = self._open[-1]
         unseen = unseen or is_hidden or tag in _NOT_PROSE
-        if not unseen and (tag in _BLOCKS or tag in _LINE_BREAKS):
+        is_node = tag in _BLOCKS or (names and self._between_blocks() and self._stands_apart(names))
+        if not unseen and (is_node or tag in _LINE_BREAKS):
             self.end_block()
-            node = self._add_node(tag, names) if tag in _BLOCKS else node
+            node = self._add_node(tag, names) if is_node else node
         if tag not in _LINE_BREAKS:
             self._levels.setdefault(tag, []).append(len(self._open))
             self._open.append((tag, node, unseen))
 
     def end(self, tag: str) -> None:
         level = self._innermost(HEADINGS if tag in HEADINGS else (tag,))
-        if level and tag not in _BLOCKS and self._open[level][1] != self._open[-1][1]:
+        node = self._open[level][1]
+        if level and self._open[level - 1][1] == node != self._open[-1][1]:
             # An inline element ends inside a block that it contains. The block stays open.
             self._levels[tag].pop()
             self._open[level] = ("", *self._open[level][1:])
@@ -135,6 +147,9 @@ class _TreeBuilder:
         elif tag in ("p", "br"):
             self.end_block()
 
+    def _between_blocks(self) -> bool:
+        return not self._parts and self.nodes[self._open[-1][1]].tag in _LAYOUT
+
     def _end_implied(self, tag: str) -> None:
         if level := self._innermost(("p",)):
             self._close(level)
@@ -169,7 +184,7 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING:
-            names += " " + value.strip("\"'")
+            names += _NAMING[name] + value.strip("\"'")
         elif name == "hidden" or (name == "style" and _HIDDEN_STYLE.search(value)):
             is_hidden = True
     return names, is_hidden

@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from comeback.llm.dom import HEADINGS, TEXT, parse
+from comeback.llm.dom import HEADINGS, TEXT, Node, parse
 from comeback.llm.text import bounds_of
 from comeback.llm.tree_crf import TreeCrf, Trees
 
@@ -57,6 +57,21 @@ _CONTENT_NAMES = frozenset("article articlebody body content entry main post sto
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Words that keep their meaning when a name runs them together with another, as "topnav" does.
+_FUSED_WORD = re.compile(
+    "^(?:cookie|footer|sidebar)|(?:comments?|content|footer|(?<!sub)header|menu|nav|sidebar)$"
+)
+
+# Headings that open a section of boilerplate, and lines that only label an advert.
+_BOILERPLATE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |recent |user )?(?:comments?|replies)|\d responses"
+    r"|(?:add|leave|post) a (?:comment|reply)|share this(?: \w+)?|you m(?:ay|ight) also like"
+    r"|(?:more|popular|recent|recommended|related) (?:articles|links|news|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+_ADVERT_LABELS = frozenset({"advertisement", "sponsored", "sponsored content"})
+_LABEL_CHARS = 60
+
 # Phrases of notices, which are short.
 _NOTICE = re.compile(
     "©|all rights reserved|advertisement|cookies|privacy policy|sign in|sponsored|subscribe"
@@ -91,7 +106,7 @@ class Pages:
     """The nodes of some pages in one row; page ``i`` owns ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, htmls: Iterable[str]) -> None:
-        parsed = [parse(html) for html in htmls]
+        parsed = [parse(html, _names_boilerplate) for html in htmls]
         nodes = [node for page in parsed for node in page]
         self.bounds = bounds_of([len(page) for page in parsed])
         self.page = np.repeat(np.arange(len(parsed)), np.diff(self.bounds))
@@ -99,10 +114,12 @@ class Pages:
         self.own_chars = np.array([len(text) for text in self.texts], float)
         self._link_chars = np.array([node.link_chars for node in nodes], float)
         self._is_title = np.array([node.tag == "h1" for node in nodes])
+        self._is_heading = np.array([node.tag in HEADINGS for node in nodes])
         kinds, self._marks = np.array([_classify(node.tag, node.names) for node in nodes]).T
         parents = np.array([node.parent for node in nodes]) + self.bounds[self.page]
         self._shape = Trees(parents, np.array([node.depth for node in nodes]), kinds, np.empty(0))
         self.chars = self.below(self.own_chars)
+        self._mark_by_wording(nodes)
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node the sum over its subtree."""
@@ -167,25 +184,59 @@ class Pages:
     def _on_page(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.page, values)[self.page]
 
+    def _mark_by_wording(self, nodes: list[Node]) -> None:
+        """Correct the marks by what advert labels say, and the headings that open an element."""
+        parents, chars_before = self._shape.parents, np.cumsum(self.own_chars) - self.own_chars
+        may_be_section = (self._shape.depths > 0) & (self.below(self._is_title) == 0)
+        for block in np.flatnonzero((self.own_chars > 0) & (self.own_chars <= _LABEL_CHARS)):
+            text, element = self.texts[block].lower(), parents[block]
+            if text in _ADVERT_LABELS:
+                self._marks[block] = Mark.BOILERPLATE
+            if not self._is_heading[element]:
+                continue
+            for opened in (element, parents[element]):
+                if chars_before[opened] < chars_before[block]:
+                    break
+                if may_be_section[opened] and _BOILERPLATE_HEADING.fullmatch(text):
+                    self._marks[opened] = Mark.BOILERPLATE
+                elif self._marks[opened] == Mark.BOILERPLATE:
+                    self._marks[opened] = _mark_without_slug(nodes[opened], text)
+
     def _regions(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each node lies in declared boilerplate, and in a declared article."""
-        holds_title = self.below(self._is_title) > 0
-        # A wrapper around the whole article is no boilerplate, whatever it is called.
-        is_wrapper = holds_title & (self.chars > self._on_page(self.own_chars) / 2)
-        is_wrapper &= marks != Mark.HEADER
-        is_wrapper |= self.below(marks == Mark.MAIN) > 0
-        is_own_header = holds_title & self.within(marks >= Mark.CONTENT)
-        is_boilerplate = (marks == Mark.BOILERPLATE) | ((marks == Mark.HEADER) & ~is_own_header)
-        in_boilerplate = self.within(is_boilerplate & ~is_wrapper)
+        """Whether each node lies in declared boilerplate, and in the page's declared article."""
+        parents, holds_title = self._shape.parents, self.below(self._is_title) > 0
+        in_boilerplate = self._in_boilerplate(marks, holds_title)
         usable = ~in_boilerplate & (self.chars > 0)
-        in_article = self.within(usable & (marks == Mark.ARTICLE))
+        is_article = usable & (marks == Mark.ARTICLE)
         in_main = self.within(usable & (marks == Mark.MAIN))
-        # Teasers are often articles too. They are not the page's, if they hold little of its prose.
         prose = (self.own_chars - self._link_chars) * ~in_boilerplate
-        has_article = self._on_page(prose * in_article) > self._on_page(prose) / 4
-        has_article |= self._on_page(self._is_title & in_article) > 0
+        # Beside the article with the title, others are teasers or comments; and so they are inside
+        # it, unless it has no prose but theirs.
+        in_titled = self.within(is_article & holds_title)
+        in_untitled = self.within(is_article & ~holds_title)
+        own_prose = prose * (in_titled & ~in_untitled & ~self._is_heading[parents])
+        in_boilerplate |= in_untitled & (self._on_page(own_prose) > _LABEL_CHARS)
+        in_article = self.within(is_article & ~in_boilerplate)
+        # Without a title, articles are not the page's if they hold little of its prose.
+        has_title = self._on_page(in_titled) > 0
+        has_article = has_title | (self._on_page(prose * in_article) > self._on_page(prose) / 4)
+        in_article |= self.within(self._is_title & usable & in_main & ~has_title)
         return in_boilerplate, np.where(has_article, in_article, in_main)
 
+    def _in_boilerplate(self, marks: np.ndarray, holds_title: np.ndarray) -> np.ndarray:
+        holds_heading = self.below(self._is_heading) > 0
+        is_own_header = holds_title & self.within(marks >= Mark.CONTENT)
+        is_own_header |= holds_heading & self.within(marks == Mark.ARTICLE)
+        is_boilerplate = (marks == Mark.BOILERPLATE) | ((marks == Mark.HEADER) & ~is_own_header)
+        # A wrapper around the whole article is no boilerplate, whatever it is called.
+        is_large = (self.chars > self._on_page(self.own_chars) / 2) & (marks != Mark.HEADER)
+        is_boilerplate &= ~(is_large & holds_title) & (self.below(marks == Mark.MAIN) == 0)
+        # Where nothing else would be left, content under a lesser heading gives a wrapper away too.
+        prose = (self.own_chars - self._link_chars) * ~self.within(is_boilerplate)
+        holds_content = self.below((marks >= Mark.CONTENT) & holds_heading) > 0
+        holds_both = holds_content & (self.below(is_boilerplate) > 1)
+        return self.within(is_boilerplate & ~(is_large & holds_both & (self._on_page(prose) == 0)))
+
     def _core(self, in_boilerplate: np.ndarray, in_article: np.ndarray) -> np.ndarray:
         """Flags each page's container with most prose close below it, few links and the title."""
         shape = self._shape
@@ -212,11 +263,26 @@ class Pages:
         return (scores == best) & (best > 0)
 
 
+def _names_boilerplate(names: str) -> bool:
+    return _classify("div", names)[1] in (Mark.BOILERPLATE, Mark.HEADER)
+
+
+def _mark_without_slug(element: Node, heading: str) -> int:
+    """An id like "legal-background" that repeats the element's heading is a topic, not a role."""
+    words = _NAME_WORD.findall(heading)
+    if element.tag not in HEADINGS | {"section"} or _BOILERPLATE_NAMES.issuperset(words):
+        return Mark.BOILERPLATE
+    slugs = [f"id={joint.join(words)}" for joint in "-_"]
+    names = [name for name in element.names.split() if name.lower() not in slugs]
+    return _classify(element.tag, " ".join(names))[1]
+
+
 @lru_cache(maxsize=4096)
 def _classify(tag: str, names: str) -> tuple[int, int]:
     kind = Kind.TEXT if tag == TEXT else Kind.PARAGRAPH if tag in _PARAGRAPHS else Kind.CONTAINER
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    mark = _TAG_MARKS.get(tag, Mark.NONE)
+    words |= {part for word in words for part in _FUSED_WORD.findall(word)}
+    mark = Mark.MAIN if "role=main" in names.split() else _TAG_MARKS.get(tag, Mark.NONE)
     if words & _BOILERPLATE_NAMES and mark != Mark.MAIN:
         mark = Mark.BOILERPLATE
     elif words & _HEADER_NAMES and not mark and kind == Kind.CONTAINER:
