@@ -24,9 +24,11 @@ from comeback.plans import (
     estimates,
     evaluation,
     experiments,
+    grid_search,
     habits,
     incremental,
     ingestion,
+    inspection,
     matrices,
     selection,
     serving,
@@ -55,6 +57,8 @@ JOB_MODULES = (
     training,
     serving,
     experiments,
+    grid_search,
+    inspection,
     evaluation,
     backfills,
 )
@@ -135,11 +139,18 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--settings-from", metavar="DIR", help="start from the winner of a stored search")
         add("--max-rounds", type=int, help="most trees per model")
         add("--max-bins", type=int, help="most ranges that a feature's values are cut into")
-        add("--gradient-step", type=float, help="learning rates that share a gradient; 0: one tree")
+        add("--learning-rate", type=float, help="share of its Newton step that a tree takes")
+        add("--row-fraction", type=float, help="chance that a bag holds a row")
+        add("--bagging-freq", type=int, help="rounds per bag of rows; 0: every tree sees all")
         add("--patience", type=int, help="stop after this many trees without a better AUC")
     if "stages" in parameters or "options" in parameters:
         example = json.dumps(DEFAULT_STAGES[1:3])
         add("--stages", type=json.loads, help=f"the search's candidates by stage, as in {example}")
+    if "grid" in parameters:
+        grid = parameters["grid"].default
+        add("--grid", type=json.loads, default=grid, help=f"default: {json.dumps(grid)}")
+    if "learning_rates" in parameters:
+        add("--learning-rates", type=float, nargs="+", default=parameters["learning_rates"].default)
     if "options" in parameters:
         modes = [mode.name.lower() for mode in SelectionMode]
         add("--selection", choices=modes, default="all", help="how to choose the features")
@@ -171,9 +182,11 @@ def _thresholds(arguments: argparse.Namespace) -> Thresholds:
 
 
 def _boosting(spark: SparkSession, arguments: argparse.Namespace) -> BoostingSettings:
-    stored = arguments.settings_from
-    base = load_settings(spark, stored) if stored else DEFAULT_BOOSTING
-    names = ("max_rounds", "max_bins", "patience", "gradient_step")
+    own = inspect.signature(arguments.job).parameters.get("settings")
+    base = own.default if own else DEFAULT_BOOSTING
+    if arguments.settings_from:
+        base = load_settings(spark, arguments.settings_from)
+    names = ("max_rounds", "max_bins", "patience", "learning_rate", "row_fraction", "bagging_freq")
     given = {name: getattr(arguments, name) for name in names}
     return replace(base, **{name: value for name, value in given.items() if value is not None})
 

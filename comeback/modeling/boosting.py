@@ -1,52 +1,55 @@
-"""Gradient-boosted trees on Spark ML, tied to the list of features they were fitted on.
+"""Boosting of the log loss, one Newton step per tree, with Spark ML growing each tree.
 
-Spark's ``GBTClassifier`` cannot go on with a fit, which stopping by patience needs, and makes five
-passes over the rows for every tree. So the trees come from Spark ML's forest learner, several to a
-gradient, and are put together as an ordinary ``GBTClassificationModel``.
+Spark's ``GBTClassifier`` can neither go on with a fit, which stopping by patience and successive
+halving need, nor hold a sample of rows for several rounds. So the loop around the trees is here.
+
+The wide feature vectors are staged once, for all folds and settings. All that a fit writes is a
+narrow table of margins, which lies in the same partitions and order and so joins them in place.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate
 
-from py4j.java_gateway import JavaObject
-from pyspark import SparkContext
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.modeling.examples import IDENTITY, feature_vector
+from comeback.modeling.booster import Booster
+from comeback.modeling.examples import feature_vector
 from comeback.modeling.splits import SEED
+from comeback.modeling.trees import Tree, TreeLearner, TreeSum, predict
 from comeback.sources import files
 from comeback.timeline import SNAPSHOT_USER
 
-# A fitted ``DecisionTreeRegressionModel``, left in the JVM.
-Tree = JavaObject
-
 # Feature values per training partition. Every tree level is one pass over all partitions, so tiny
 # ones would spend their time starting tasks.
 VALUES_PER_PARTITION = 8_000_000
 
+# Margins are stored after at most this many trees. The trees since are applied on every pass.
+TREES_PER_STRETCH = 25
+
+# A floor under a row's curvature, which bounds the step of a leaf whose rows are all nearly certain.
+MIN_CURVATURE = 0.01
+
+# A tree whose bag is empty sees all rows. That is not looked for if its chance is below this.
+_NEVER = 1e-15
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How the trees grow and when they stop.
 
-    Growth stops after ``patience`` trees without a higher validation AUC, or at ``max_rounds``, and
-    the model keeps the trees up to the best one. A feature is split at no more than ``max_bins``
-    of its quantiles.
+    Each tree corrects all earlier ones, and moves the model by ``learning_rate`` times its Newton
+    step. It sees a bag that holds each row with chance ``row_fraction``. A bag is kept for
+    ``bagging_freq`` rounds; with 0, every tree sees all rows. ``feature_fraction`` is drawn anew at
+    each node, and a feature is split at no more than ``max_bins`` of its quantiles.
 
-    Trees whose learning rates add up to ``gradient_step`` are grown in the same passes, each on its
-    own sample of the rows, before the gradient is renewed: ten by default. With 0 it is renewed
-    after every tree.
+    Growth stops after ``patience`` trees without a higher validation AUC, or at ``max_rounds``, and
+    the model keeps the trees up to the best one.
     """
 
     learning_rate: float = 0.02
@@ -54,170 +57,209 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     feature_fraction: float = 1.0
     row_fraction: float = 0.8
+    bagging_freq: int = 5
     min_split_gain: float = 0.0
     max_bins: int = 32
     max_rounds: int = 10_000
     patience: int = 20
-    gradient_step: float = 0.2
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience, self.learning_rate) <= 0:
             raise ValueError("max_rounds, patience and learning_rate must be positive")
+        if not (0 < self.row_fraction <= 1 and 0 < self.feature_fraction <= 1):
+            raise ValueError("row_fraction and feature_fraction must be above 0 and at most 1")
+        if self.bagging_freq < 0:
+            raise ValueError(f"bagging_freq must not be negative: {self.bagging_freq}")
 
-    @property
-    def trees_per_step(self) -> int:
-        return min(max(1, round(self.gradient_step / self.learning_rate)), self.max_rounds)
+    def bag_no(self, round_no: int | str) -> str:
+        """SQL for the bag of a round. Rounds count from 1 and bags from 0."""
+        return f"int(({round_no} - 1) DIV {self.bagging_freq})" if self.bagging_freq else "0"
+
+    def in_bag(self, round_no: int | str) -> str:
+        """SQL for whether a staged row is in the round's bag. Only seed, bag and key decide."""
+        # A number would become part of the generated code, which each bag would then compile anew.
+        draw = f"xxhash64({self.seed}, string({self.bag_no(round_no)}), _key)"
+        limit = round((self.row_fraction if self.bagging_freq else 1) * 2**53)
+        return f"shiftrightunsigned({draw}, 11) < {limit}"
 
 
 DEFAULT_BOOSTING = BoostingSettings()
 
 
 @dataclass(frozen=True)
-class Booster:
-    """A fitted model and the names of its features, in vector order.
+class StagedRows:
+    """Rows ready for any number of fits: ``_key``, ``_row``, ``label`` and ``features``.
 
-    ``model`` is a ``GBTClassificationModel`` in the JVM. Python's wrapper of one takes hundreds of
-    calls per tree to build.
+    ``_key`` is a hash of the example's ids, which places it and draws its bags. ``_row`` tells
+    apart examples that share it.
     """
 
-    model: JavaObject
+    vectors: DataFrame
     features: tuple[str, ...]
+    partitions: int
 
-    @property
-    def rounds(self) -> int:
-        return self.model.getNumTrees()
-
-    def score(self, examples: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability of label 1 to rows, or a stream of rows, that have the features."""
-        vectors = examples.withColumn("features", feature_vector(self.features))
-        return self.score_vectors(vectors, output).drop("features")
-
-    def score_vectors(self, vectors: DataFrame, output: str = "probability") -> DataFrame:
-        """``score`` for rows that already have the ``features`` vector."""
-        scored = self._apply(vectors, probabilityCol="_chances")
-        return scored.withColumn(output, vector_to_array("_chances")[1]).drop("_chances")
-
-    @classmethod
-    def of(cls, trees: Sequence[Tree], weight: float, features: Sequence[str]) -> Booster:
-        """The model whose margin, half the log odds, is ``weight`` times the sum of the trees."""
-        gateway = SparkContext.getOrCreate()._gateway
-        ml = gateway.jvm.org.apache.spark.ml
-        members = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
-        weights = gateway.new_array(gateway.jvm.double, len(trees))
-        for place, tree in enumerate(trees):
-            members[place], weights[place] = tree, float(weight)
-        model = ml.classification.GBTClassificationModel("booster", members, weights, len(features))
-        return cls(model, tuple(features))
-
-    def add_margin(self, vectors: DataFrame) -> DataFrame:
-        """Raise the rows' ``margin`` by this model's."""
-        rows = self._apply(vectors, rawPredictionCol="_raw")
-        return rows.withColumn("margin", F.col("margin") + vector_to_array("_raw")[1]).drop("_raw")
-
-    def margins_by_round(self, vectors: DataFrame) -> DataFrame:
-        """Per row and ``tree``, from 0, the row's ``margin`` once the trees up to it are added.
-
-        The running sums are taken inside the row, before it is repeated for the trees.
-        """
-        leaves = vector_to_array("leaves").cast("array<int>")
-        steps = F.zip_with(self._leaf_values(), leaves, lambda values, leaf: values[leaf])
-        sums = F.aggregate(
-            steps,
-            F.array("margin"),
-            lambda so_far, step: F.array_append(so_far, F.element_at(so_far, -1) + step),
-        )
-        per_tree = F.posexplode(F.slice(sums, 2, self.rounds)).alias("tree", "margin")
-        return self._apply(vectors, leafCol="leaves").select("label", per_tree)
-
-    def _leaf_values(self) -> Column:
-        """What each leaf adds to the margin, by tree and by Spark's number of the leaf."""
-        trees = re.split(r"^\s*Tree \d+ .*$", self.model.toDebugString(), flags=re.MULTILINE)[1:]
-        values = [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(trees, self.model.treeWeights(), strict=True)
-        ]
-        return F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
-
-    def _apply(self, vectors: DataFrame, **outputs: str) -> DataFrame:
-        """Add just these of the model's output columns."""
-        unwanted = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
-        model = self.model.copy(self.model.extractParamMap())
-        for name, value in (unwanted | outputs).items():
-            model.set(model.getParam(name), value)
-        return DataFrame(model.transform(vectors._jdf), vectors.sparkSession)
-
-    def split_counts(self) -> dict[str, int]:
-        """Per feature, the number of splits on it in all trees."""
-        splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.model.toDebugString())))
-        return {name: splits[index] for index, name in enumerate(self.features)}
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark._jsparkSession).save(f"{folder}/trees")
-        files.write_json(spark, f"{folder}/features.json", list(self.features))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Booster:
-        reader = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel.read()
-        model = reader.session(spark._jsparkSession).load(f"{folder}/trees")
-        return cls(model, tuple(files.read_json(spark, f"{folder}/features.json")))
-
-
-def as_vectors(examples: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Ids, label, ``keep`` and the ``features`` vector."""
+
+@contextmanager
+def staged(
+    labelled: DataFrame,
+    features: Sequence[str],
+    keep: Sequence[str | Column] = (),
+    keys: Sequence[str] = SNAPSHOT_USER,
+    label: str = "label",
+) -> Iterator[StagedRows]:
+    """Checkpoint the rows' vectors with the columns ``keep``, and cache them until the block ends.
+
+    Of more than 10,000 rows, Spark ML samples its candidate thresholds by position. Here positions
+    follow from the rows' keys and number alone, so the layout of the files cannot change a model.
+    """
     if not features:
         raise ValueError("no features to train on")
-    return examples.select(*IDENTITY, *keep, feature_vector(features).alias("features"))
+    stored = files.checkpointed(
+        labelled.select(
+            F.xxhash64(*keys).alias("_key"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col(label).alias("label"),
+            *keep,
+            feature_vector(features).alias("features"),
+        )
+    )
+    partitions = max(1, math.ceil(stored.count() * len(features) / VALUES_PER_PARTITION))
+    with _cached_by_key(stored, partitions) as vectors:
+        yield StagedRows(vectors, tuple(features), partitions)
+
 
+@contextmanager
+def _cached_by_key(stored: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """Stored rows, partitioned and sorted by ``_key``. A lost partition is rebuilt from storage."""
+    placed = stored.repartition(partitions, "_key").sortWithinPartitions("_key").cache()
+    try:
+        # Spark relies on the partitioning and order of a cache only once that is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
 
-def stage_vectors(vectors: DataFrame, values: int) -> DataFrame:
-    """Checkpoint training rows, with so many feature ``values`` in all, for the passes of a fit.
 
-    Row sampling goes by position. Here that follows from these rows' keys and number alone, so
-    neither the layout of the files nor any other row of the matrix can change the model.
+class Growth(AbstractContextManager):
+    """A model in the making, fitted on the staged rows where ``is_training`` holds.
+
+    A tree depends only on the trees before it and its round's bag. So a longer fit begins with the
+    trees of a shorter one, and a fit can go on from ``start``, a model of the same rows and settings.
     """
-    partitions = max(1, math.ceil(values / VALUES_PER_PARTITION))
-    placed = vectors.repartition(partitions, *SNAPSHOT_USER)
-    return files.checkpointed(placed.sortWithinPartitions(*SNAPSHOT_USER))
 
+    def __init__(
+        self,
+        data: StagedRows,
+        is_training: Column,
+        settings: BoostingSettings,
+        start: Booster | None = None,
+    ) -> None:
+        self._data, self._settings = data, settings
+        self._vectors = data.vectors.withColumn("is_training", is_training)
+        sizes = self._vectors.where("is_training").selectExpr("count(*)", "count_if(label = 1)")
+        self._train_rows, positives = sizes.first()
+        if not self._train_rows:
+            raise ValueError("no labelled rows to train on")
+        self._intercept = math.log((positives + 0.5) / (self._train_rows - positives + 0.5))
+        self._stored_trees: list[Tree] = []
+        self._new_trees: list[Tree] = []
+        self._learner = TreeLearner(
+            labelCol="target",
+            weightCol="curvature",
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(float(settings.feature_fraction)),
+            minInfoGain=float(settings.min_split_gain),
+            maxBins=settings.max_bins,
+        )
+        self._storage = ExitStack()
+        self.rows = self._vectors.withColumn("margin", F.lit(self._intercept))
+        if start is not None:
+            self._stored_trees = start.ensemble.trees()
+            self.rows = start.with_margin(self._vectors)
+            self.store_margins()
 
-def grow(
-    vectors: DataFrame, is_training: Column, features: Sequence[str], settings: BoostingSettings
-) -> Iterator[tuple[DataFrame, list[Tree]]]:
-    """Step after step: all rows with their ``margin`` so far, and the next trees.
+    def __exit__(self, *error: object) -> None:
+        self._storage.close()
 
-    The rows of a step can be read until two more steps are asked for, or the iterator is closed.
-    """
-    learner = RandomForestRegressor(
-        labelCol="gradient",
-        numTrees=settings.trees_per_step,
-        bootstrap=False,
-        subsamplingRate=settings.row_fraction,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        minInfoGain=settings.min_split_gain,
-        maxBins=settings.max_bins,
-    )
-    # The descent direction of the log loss, on the scale that Spark's own boosting uses.
-    gradient = "4 * (label - 1 / (1 + exp(-2 * margin))) AS gradient"
-    rows = vectors.withColumn("margin", F.lit(0.0))
-    with files.rolling_checkpoints(keep=2) as checkpoint:
-        for step in count():
-            # Spark adds the partition's number to a seed, so those of the steps lie far apart.
-            learner.setSeed(settings.seed + (step << 32))
-            forest = learner._fit_java(rows.where(is_training).selectExpr("features", gradient))
-            trees = list(forest.trees())
-            yield rows, trees
-            rows = checkpoint(Booster.of(trees, settings.learning_rate, features).add_margin(rows))
+    @property
+    def rounds(self) -> int:
+        return len(self._stored_trees) + len(self._new_trees)
+
+    def booster(self, rounds: int) -> Booster:
+        """The model of the first so many trees."""
+        rate, trees = self._settings.learning_rate, self._stored_trees + self._new_trees
+        return Booster(TreeSum.of(trees[:rounds], rate), rate, self._intercept, self._data.features)
+
+    def grow_to(self, rounds: int) -> None:
+        while self.rounds < rounds:
+            if len(self._new_trees) == TREES_PER_STRETCH:
+                self.store_margins()
+            self._new_trees.append(self._fit_tree())
+
+    def store_margins(self) -> DataFrame:
+        """Apply the trees grown since the last call to all rows, and store the margins.
+
+        Returns, per row and ``round_no`` of those trees: ``_key``, ``label``, ``is_training``, the
+        tree's ``step`` and the ``margin`` after it. That can be read until the next call.
+        """
+        spark, rows, steps = self.rows.sparkSession, self.rows, []
+        for place, tree in enumerate(self._new_trees):
+            rows = predict(tree, rows, f"_tree_{place}")
+            steps.append(f" + {self._settings.learning_rate}D * _tree_{place}")
+        margins = f"array({', '.join(accumulate(steps, initial='margin'))}) AS margins"
+        narrow = rows.selectExpr("_key", "_row", "label", "is_training", margins)
+
+        with self._storage.pop_all():
+            path = self._storage.enter_context(files.scratch_folder(spark))
+            narrow.write.parquet(path)
+            stored = spark.read.schema(narrow.schema).parquet(path)
+            latest = stored.selectExpr("_key", "_row", "element_at(margins, -1) AS margin")
+            latest = self._storage.enter_context(_cached_by_key(latest, self._data.partitions))
+        # Spark would make a second key of "_row = _of_row", and shuffle both sides by it.
+        same_row = F.expr("_key = _of_key AND _row BETWEEN _of_row AND _of_row")
+        latest = latest.toDF("_of_key", "_of_row", "margin").hint("merge")
+        self.rows = self._vectors.join(latest, same_row).drop("_of_key", "_of_row")
+
+        before = len(self._stored_trees)
+        self._stored_trees, self._new_trees = self._stored_trees + self._new_trees, []
+        return (
+            stored.selectExpr("*", "posexplode(margins) AS (place, margin)")
+            .where("place > 0")
+            .selectExpr(
+                *("_key", "label", "is_training", "margin"),
+                f"{before} + place AS round_no",
+                "margin - get(margins, place - 1) AS step",
+            )
+        )
+
+    def _fit_tree(self) -> Tree:
+        """Least squares on gradient over curvature, weighted by curvature, is a Newton step."""
+        settings, round_no, margin = self._settings, self.rounds + 1, "margin"
+        bag = self.rows.where(f"is_training AND {settings.in_bag(round_no)}")
+        if (1 - settings.row_fraction) ** self._train_rows > _NEVER and bag.isEmpty():
+            bag = self.rows.where("is_training")
+        if self._new_trees:
+            unstored = TreeSum.of(self._new_trees, settings.learning_rate)
+            bag, margin = predict(unstored.model, bag, "_unstored"), "margin + _unstored"
+        curvature = f"greatest(chance * (1 - chance), {MIN_CURVATURE}D)"
+        bag = bag.selectExpr("features", "label", f"1 / (1 + exp(-({margin}))) AS chance")
+        targets = bag.selectExpr(
+            "features", f"{curvature} AS curvature", f"(label - chance) / {curvature} AS target"
+        )
+        # Spark adds the partition's number to a seed, so those of the rounds lie far apart.
+        return self._learner.fit(targets, settings.seed + (round_no << 32))
 
 
 def fit_rounds(
-    vectors: DataFrame, features: Sequence[str], settings: BoostingSettings, rounds: int
+    data: StagedRows,
+    is_training: Column,
+    settings: BoostingSettings,
+    rounds: int,
+    start: Booster | None = None,
 ) -> Booster:
-    """Grow so many trees. By the seed, a longer fit begins with the trees of a shorter one."""
-    trees: list[Tree] = []
-    with closing(grow(vectors, F.lit(True), features, settings)) as steps:
-        while len(trees) < rounds:
-            trees += next(steps)[1]
-    return Booster.of(trees[:rounds], settings.learning_rate, features)
+    """The model of exactly so many trees. Those that ``start`` has are not grown again."""
+    with Growth(data, is_training, settings, start) as growth:
+        growth.grow_to(rounds)
+        return growth.booster(rounds)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
-from itertools import islice
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from comeback.modeling.booster import Booster
 from comeback.modeling.boosting import (
-    Booster,
+    TREES_PER_STRETCH,
     BoostingSettings,
-    Tree,
-    as_vectors,
+    Growth,
+    StagedRows,
     fit_rounds,
-    grow,
-    stage_vectors,
+    staged,
 )
 from comeback.modeling.metrics import exact_auc
 from comeback.modeling.splits import uniform_draw
@@ -24,6 +23,9 @@ from comeback.timeline import SNAPSHOT_USER
 
 VALIDATION_SHARE = 0.2
 
+# Is shown what each stretch of trees did to each row, as ``Growth.store_margins`` returns it.
+Watcher = Callable[[DataFrame], object]
+
 
 class CurvePoint(NamedTuple):
     round_no: int
@@ -45,29 +47,31 @@ def follow_curve(aucs: Iterable[float | None], patience: int) -> list[CurvePoint
 
 
 def fit_until_auc_stalls(
-    vectors: DataFrame, is_validation: Column, features: Sequence[str], settings: BoostingSettings
+    data: StagedRows,
+    is_validation: Column,
+    settings: BoostingSettings,
+    watch: Watcher | None = None,
 ) -> tuple[Booster, list[CurvePoint]]:
     """The model up to its best round, and the validation AUC after each tree that was needed.
 
-    No tree is grown or scored twice. Where the validation rows lack a class, no tree improves on
-    the first.
+    Patience cannot run out before the best round so far lies that far back. So the trees up to
+    there are grown first and then scored together, and none is grown in vain or scored twice. Where
+    the validation rows lack a class, no tree improves on the first.
     """
-    trees: list[Tree] = []
-
-    def aucs(steps: Iterator[tuple[DataFrame, list[Tree]]]) -> Iterator[float | None]:
-        for rows, added in steps:
-            # Scoring costs about as much as a step, so two steps are scored together.
-            if len(trees) + len(added) < settings.max_rounds:
-                added = added + next(steps)[1]
-            trees.extend(added)
-            booster = Booster.of(added, settings.learning_rate, features)
-            margins = booster.margins_by_round(rows.where(is_validation))
-            found = dict(exact_auc(margins, ["tree"], "margin").select("tree", "auc").collect())
-            yield from map(found.get, range(len(added)))
-
-    with closing(grow(vectors, ~is_validation, features, settings)) as steps:
-        curve = follow_curve(islice(aucs(steps), settings.max_rounds), settings.patience)
-    return Booster.of(trees[: curve[-1].best_round], settings.learning_rate, features), curve
+    aucs: list[float | None] = []
+    best_round = 1
+    with Growth(data, ~is_validation, settings) as growth:
+        while growth.rounds < (needed := min(best_round + settings.patience, settings.max_rounds)):
+            growth.grow_to(min(needed, growth.rounds + TREES_PER_STRETCH))
+            steps = growth.store_margins()
+            if watch is not None:
+                watch(steps)
+            scored = exact_auc(steps.where("NOT is_training"), ["round_no"], "margin")
+            found = dict(scored.select("round_no", "auc").collect())
+            aucs += map(found.get, range(len(aucs) + 1, growth.rounds + 1))
+            curve = follow_curve(aucs, settings.patience)
+            best_round = curve[-1].best_round
+        return growth.booster(best_round), curve
 
 
 def fit_without_folds(
@@ -75,12 +79,9 @@ def fit_without_folds(
 ) -> Booster:
     """One model on all these rows, with as many trees as did best on a fifth that a hash picks."""
     # Another seed than the hold-out's, whose draw these rows may already have passed.
-    is_validation = uniform_draw(settings.seed + 1, *SNAPSHOT_USER) < VALIDATION_SHARE
-    sizes = dict(labelled.groupBy(is_validation).count().collect())
-    if not sizes:
-        raise ValueError("no labelled rows to train on")
-    vectors = stage_vectors(as_vectors(labelled, features), sum(sizes.values()) * len(features))
-    rounds = 1
-    if len(sizes) == 2:
-        rounds = fit_until_auc_stalls(vectors, is_validation, features, settings)[0].rounds
-    return fit_rounds(vectors, features, settings, rounds)
+    drawn = uniform_draw(settings.seed + 1, *SNAPSHOT_USER) < VALIDATION_SHARE
+    with staged(labelled, features, [drawn.alias("is_validation")]) as data:
+        rounds = 1
+        if data.vectors.select("is_validation").distinct().count() == 2:
+            rounds = fit_until_auc_stalls(data, F.col("is_validation"), settings)[0].rounds
+        return fit_rounds(data, F.lit(True), settings, rounds)

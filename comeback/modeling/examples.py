@@ -22,8 +22,13 @@ def feature_names(examples: DataFrame) -> list[str]:
     return [column for column in examples.columns if column not in IDENTITY]
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features as one vector, in which null, NaN and infinite values are 0."""
+def feature_values(features: Sequence[str]) -> Column:
+    """The features as an array of doubles, in which null, NaN and infinite values are 0."""
     values = (f"double({quoted(name)})" for name in features)
     finite = (f"if(abs({value}) < double('inf'), {value}, 0D)" for value in values)
-    return array_to_vector(F.expr(f"array({', '.join(finite)})"))
+    return F.expr(f"cast(array({', '.join(finite)}) AS array<double>)")
+
+
+def feature_vector(features: Sequence[str]) -> Column:
+    """``feature_values`` as a Spark ML vector."""
+    return array_to_vector(feature_values(features))

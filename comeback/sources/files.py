@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -112,29 +112,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def rolling_checkpoints(keep: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """``checkpointed`` for a loop: of those it makes, only the last ``keep`` stay until the end."""
-    made: list[DataFrame] = []
-
-    def remove_all_but(count: int) -> None:
-        while len(made) > count:
-            rows = made.pop(0)
-            path = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-            system, location = locate(rows.sparkSession, path)
-            system.delete(location, True)
-
-    def checkpoint(rows: DataFrame) -> DataFrame:
-        made.append(checkpointed(rows))
-        remove_all_but(keep)
-        return made[-1]
-
-    try:
-        yield checkpoint
-    finally:
-        remove_all_but(0)
-
-
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder the caller chose for a job, or else a new one inside the shared folder."""
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder inside the shared one, which is removed when the block ends."""
+    folder = output_folder(spark, None, "scratch")
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)

@@ -22,7 +22,7 @@ FEATURES = [f"f{number:02d}" for number in range(1, 41)]
 FEW_TREES = BoostingSettings(max_depth=2, min_leaf_rows=2, max_rounds=3)
 
 # Stops by patience as the default does, but gets there in fewer steps of smaller trees.
-LONG_STEPS = BoostingSettings(learning_rate=0.04, gradient_step=0.4, max_depth=3)
+LONG_STEPS = BoostingSettings(learning_rate=0.3, max_depth=3, patience=3)
 
 _INT, _LONG, _DOUBLE, _TEXT = pa.int32(), pa.int64(), pa.float64(), pa.string()
 SCHEMAS = {

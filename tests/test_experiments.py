@@ -8,11 +8,10 @@ import pandas as pd
 import pytest
 
 from comeback.modeling import splits, tuning
-from comeback.modeling.boosting import DEFAULT_BOOSTING, fit_rounds
+from comeback.modeling.boosting import DEFAULT_BOOSTING
 from comeback.modeling.cross_validation import FoldedExamples
 from comeback.modeling.early_stopping import follow_curve
 from comeback.plans import experiments, selection
-from comeback.sources import files
 from comeback.sources.tables import read_examples
 from comeback.sources.versions import latest
 from tests.support import (
@@ -96,28 +95,18 @@ def test_the_curve_ends_when_patience_runs_out():
 
 def test_each_point_of_the_curve_is_the_auc_of_a_model_with_that_many_trees(spark, tiny_dir):
     split = splits.split_without_holdout(read_examples(spark, tiny_dir).where("label IN (0, 1)"), 2)
-    data = FoldedExamples(split, FEATURES, folds=2)
-    settings = replace(FEW_TREES, learning_rate=0.3, max_rounds=5, patience=4, gradient_step=0.6)
-    best, curve = data.fit_with_curve(1, settings)
+    settings = replace(FEW_TREES, learning_rate=0.3, max_rounds=5, patience=4, bagging_freq=2)
 
     def auc(booster):
         scored = booster.score_vectors(data.vectors.where("fold = 1")).drop("features").toPandas()
         return pytest.approx(pairwise_auc(scored.label, scored.probability))
 
-    assert len(curve) == 5 and best.rounds == curve[-1].best_round
-    assert curve[best.rounds - 1].valid_auc == auc(best)
-    training = data._cv_vectors.where("fold != 1")
-    for point in curve[::2]:
-        assert point.valid_auc == auc(fit_rounds(training, FEATURES, settings, point.round_no))
-
-
-def test_growth_tree_by_tree_leaves_no_checkpoints(spark, tiny_dir):
-    split = splits.split_without_holdout(read_examples(spark, tiny_dir).where("label IN (0, 1)"), 2)
-    data = FoldedExamples(split, FEATURES, folds=2)
-    before = files.children(spark, spark.sparkContext.getCheckpointDir())
-    _, curve = data.fit_with_curve(0, replace(FEW_TREES, max_rounds=5, gradient_step=0))
-    assert len(curve) == 5
-    assert files.children(spark, spark.sparkContext.getCheckpointDir()) == before
+    with FoldedExamples(split, FEATURES, folds=2) as data:
+        best, curve = data.fit_with_curve(1, settings)
+        assert len(curve) == 5 and best.rounds == curve[-1].best_round
+        assert curve[best.rounds - 1].valid_auc == auc(best)
+        for point in curve[::2]:
+            assert point.valid_auc == auc(data.fit_rounds(1, settings, point.round_no))
 
 
 def test_the_default_curve_is_ended_by_patience(spark, sample_dir):
