@@ -34,6 +34,7 @@ from comeback.plans import (
     serving,
     signups,
     snapshots,
+    stored_families,
     training,
 )
 from comeback.sources.tables import FILE_FORMATS, file_writer
@@ -51,6 +52,7 @@ JOB_MODULES = (
     activity,
     cross_log,
     matrices,
+    stored_families,
     estimates,
     incremental,
     selection,
@@ -164,6 +166,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--days", type=int, nargs="+", default=parameters["days"].default, help="days to score")
     if "state_partitions" in parameters:
         add("--state-partitions", type=int, help="partitions of the state, fixed at the first run")
+    if "buckets" in parameters:
+        add("--buckets", type=int, help="files per stored family; another number rebuilds them all")
     if "file_format" in parameters:
         add("--file-format", choices=FILE_FORMATS, default="parquet")
     if "catalog_dir" in parameters:

@@ -14,6 +14,9 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from comeback.sources.schemas import REGISTER
 from comeback.timeline import FIRST_DAY, Slice, Timeline
 
+# The number of rows by the name of a log and a day.
+DayCounts = Mapping[tuple[str, int], int]
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -84,17 +87,19 @@ def rows_by_day(logs: Mapping[str, DataFrame], timeline: Timeline) -> dict[tuple
 
 
 def observe_slices(
-    logs: Mapping[str, DataFrame], timeline: Timeline
+    logs: Mapping[str, DataFrame], timeline: Timeline, day_counts: DayCounts | None = None
 ) -> dict[str, list[ObservedSlice]]:
     """Per log, each snapshot narrowed to the days present in it. An empty one keeps its days.
 
     Ages and look-back windows count from the last day that a log has, not from the snapshot's end,
-    so a log whose latest day has not arrived yet does not make everyone look idle.
+    so a log whose latest day has not arrived yet does not make everyone look idle. The logs are
+    scanned only if their ``day_counts`` are not known.
     """
-    totals = rows_by_day(logs, timeline).items()
+    totals = (rows_by_day(logs, timeline) if day_counts is None else day_counts).items()
 
     def narrow(name: str, snapshot: Slice) -> ObservedSlice:
-        rows = {day: n for (log, day), n in totals if log == name and day <= snapshot.last_day}
+        days = range(snapshot.first_day, snapshot.last_day + 1)
+        rows = {day: n for (log, day), n in totals if log == name and day in days}
         first, last = min(rows, default=snapshot.first_day), max(rows, default=snapshot.last_day)
         return ObservedSlice(snapshot.snapshot_id, snapshot.role, first, last, sum(rows.values()))
 

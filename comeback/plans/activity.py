@@ -30,20 +30,14 @@ from comeback.operators.daily import (
 )
 from comeback.operators.entities import count_distinct, repeat_stats, summarize_repeats_by_window
 from comeback.operators.joining import attach
-from comeback.operators.slicing import ObservedSlice, observe_log, spread, union_all, within
-from comeback.sources.tables import read_log
+from comeback.operators.slicing import observe_slices, spread, union_all, within
+from comeback.plans.inputs import observed_log
+from comeback.sources.tables import read_log, stored_day_counts
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
 
 ENTITIES = ("video", "author")
 
 
-def _read_activity(
-    spark: SparkSession, data_dir: str, timeline: Timeline
-) -> tuple[DataFrame, list[ObservedSlice]]:
-    activity = read_log(spark, data_dir, "activity")
-    return activity, observe_log(activity, timeline)
-
-
 def _summarize(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +45,7 @@ def _summarize(
     features: Expressions,
     codes: Mapping[str, str],
 ) -> DataFrame:
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     return summarize_log(activity, slices, features, codes)
 
 
@@ -101,7 +95,7 @@ def repeat_video_stats(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Statistics of a user's actions per video, per window; ``last`` is of the greatest id."""
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     return families.repeat_family(activity, "video", slices)
 
 
@@ -109,7 +103,7 @@ def repeat_author_stats(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Statistics of a user's actions per author, per window; ``last`` is of the greatest id."""
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     return families.repeat_family(activity, "author", slices)
 
 
@@ -117,7 +111,7 @@ def repeat_shape_stats(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """The full shape of a user's repeat counts, one row per entity kind and non-empty window."""
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     stats = repeat_stats()
     features = {"entity_count": stats["count"]} | named("repeat_{}", stats, RANGE_AND_SHAPE_STATS)
 
@@ -133,7 +127,7 @@ def distinct_watch_counts(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Breadth of viewing: exactly how many videos and authors a user touched, per window."""
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     videos, authors = (
         count_distinct(activity, f"{entity}_id", slices, SEVEN_WINDOWS, f"watch_{entity}_count")
         for entity in ENTITIES
@@ -145,7 +139,7 @@ def author_video_count(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """One row per snapshot and author, acting or not: their videos that drew any action."""
-    return families.watched_videos(*_read_activity(spark, data_dir, timeline))
+    return families.watched_videos(*observed_log(spark, data_dir, timeline, "activity"))
 
 
 def author_received_mix(
@@ -155,7 +149,7 @@ def author_received_mix(
 
     Counts are 0 and shares null for a window in which the user received nothing.
     """
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     received = families.received_family(activity, slices)
     counts = [column for column in received.columns if "_count_" in column]
     return attach(acting_users(activity, slices), received).fillna(0, counts)
@@ -165,7 +159,7 @@ def category_mix_extended(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Page and action mix of what acting users do (``own``) and receive, a row per used window."""
-    activity, slices = _read_activity(spark, data_dir, timeline)
+    activity, slices = observed_log(spark, data_dir, timeline, "activity")
     sides = {"own": activity, "received": as_received(activity)}
     user_days = union_all(
         count_by_day(within(rows, slices), ALL_CODES).withColumn("side", F.lit(side))
@@ -190,4 +184,5 @@ def activity_features(
     """The whole activity family, with nulls where the matrix has zeros for lack of rows."""
     activity = read_log(spark, data_dir, "activity")
     user_days = stored_user_days(activity, timeline, COMMON_CODES)
-    return families.activity_family(activity, user_days, observe_log(user_days, timeline)).unpack()
+    slices = observe_slices({"activity": user_days}, timeline, stored_day_counts(spark, data_dir))
+    return families.activity_family(activity, user_days, slices["activity"]).unpack()

@@ -6,7 +6,7 @@ they act themselves.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +18,9 @@ from comeback.operators.daily import ALL_CODES, as_received, summarize_log
 from comeback.operators.families import volume_features, watched_videos
 from comeback.operators.joining import PackedFeatures, join_families, join_received, zero_filled
 from comeback.operators.signups import account_profile
-from comeback.operators.slicing import observe_log, observe_slices
+from comeback.plans.inputs import observed_log, observed_logs
 from comeback.sources.schemas import EVENT_LOGS
-from comeback.sources.tables import read_log, read_logs
+from comeback.sources.tables import read_log
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
 
 
@@ -32,12 +32,13 @@ def _per_account(
 
 
 def _relate_logs(
-    logs: Mapping[str, DataFrame],
+    spark: SparkSession,
+    data_dir: str,
     timeline: Timeline,
     watched_windows: Sequence[Lookback],
     features: Expressions,
 ) -> DataFrame:
-    slices = observe_slices(logs, timeline)
+    logs, slices = observed_logs(spark, data_dir, timeline)
     launch, video, activity = (
         summarize_log(
             logs[name],
@@ -52,15 +53,14 @@ def _relate_logs(
 
 
 def _accounts(spark: SparkSession, data_dir: str, timeline: Timeline) -> DataFrame:
-    register = read_log(spark, data_dir, "register")
-    return account_profile(register, observe_log(register, timeline))
+    return account_profile(*observed_log(spark, data_dir, timeline, "register"))
 
 
 def cross_table_features(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Creation per launch, time since sign-up, watched per created videos, and daily rates."""
-    return _relate_logs(read_logs(spark, data_dir), timeline, FOUR_WINDOWS, cross.cross_features())
+    return _relate_logs(spark, data_dir, timeline, FOUR_WINDOWS, cross.cross_features())
 
 
 def cross_ratios_extended(
@@ -69,7 +69,7 @@ def cross_ratios_extended(
     """Activity per launch, recent and older launch shares, and more watched-per-created windows."""
     windows = [window for window in SEVEN_WINDOWS if window not in FOUR_WINDOWS]
     features = cross.launch_ratios() | cross.watched_per_created(windows)
-    return _relate_logs(read_logs(spark, data_dir), timeline, windows, features)
+    return _relate_logs(spark, data_dir, timeline, windows, features)
 
 
 def launch_once_rule(

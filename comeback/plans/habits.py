@@ -16,17 +16,16 @@ from comeback.functions.lookback import SEVEN_WINDOWS, Lookback
 from comeback.functions.statistics import RANGE_AND_SHAPE_STATS, SHAPE_STATS
 from comeback.operators.daily import ALL_CODES, count_logs_by_day, summarize_logs
 from comeback.operators.families import launch_family, video_family
-from comeback.operators.slicing import observe_log, observe_slices
+from comeback.plans.inputs import observed_log, observed_logs
 from comeback.sources.schemas import EVENT_LOGS
-from comeback.sources.tables import read_log, read_logs
+from comeback.sources.tables import read_logs
 from comeback.timeline import DEFAULT_TIMELINE, Timeline
 
 
 def _per_log(
     spark: SparkSession, data_dir: str, timeline: Timeline, features: Expressions
 ) -> DataFrame:
-    logs = read_logs(spark, data_dir, EVENT_LOGS)
-    return summarize_logs(logs, observe_slices(logs, timeline), features)
+    return summarize_logs(*observed_logs(spark, data_dir, timeline, EVENT_LOGS), features)
 
 
 def _per_log_ageless(
@@ -137,13 +136,11 @@ def launch_features(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """The whole launch family, one row per snapshot and launching user."""
-    launch = read_log(spark, data_dir, "launch")
-    return launch_family(launch, observe_log(launch, timeline))
+    return launch_family(*observed_log(spark, data_dir, timeline, "launch"))
 
 
 def video_features(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """The whole video-creation family, one row per snapshot and creating user."""
-    video = read_log(spark, data_dir, "video")
-    return video_family(video, observe_log(video, timeline))
+    return video_family(*observed_log(spark, data_dir, timeline, "video"))

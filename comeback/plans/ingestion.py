@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comeback.concurrency import map_concurrently
 from comeback.operators.quality import presence, profile_columns, quality_report
 from comeback.operators.slicing import union_all, union_logs
 from comeback.sources import tables
-from comeback.sources.files import output_folder
+from comeback.sources.files import exists, output_folder
 from comeback.sources.inbox import delivery_path, read_delivery
 from comeback.sources.lines import LINE_KEY, LineStore
+from comeback.sources.log_store import LogStore
 from comeback.sources.schemas import COMMON_COLUMNS, EVENT_LOGS, LOGS, LogLayout
 from comeback.sources.versions import fingerprint, publish
-from comeback.timeline import DEFAULT_TIMELINE, Timeline
+from comeback.timeline import DEFAULT_TIMELINE, FIRST_DAY, Timeline
 
 
 def take_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> LineStore:
-    """Ingest the folder's raw lines into the line store of ``output_dir``."""
+    """Ingest the folder's raw lines into ``output_dir``, and into its store by day if it has one."""
     store = LineStore(spark, f"{output_dir}/{tables.INGESTED_LINES}")
     delivery = fingerprint(spark, [delivery_path(spark, data_dir)])
     if not store.has(delivery):
         store.ingest(delivery, read_delivery(spark, data_dir))
+    if (by_day := LogStore(spark, output_dir)).loads:
+        for version in store.deliveries:
+            if (label := f"lines-{version.label}") not in by_day.loads:
+                by_day.load(label, {name: store.log(name, [version]) for name in LOGS}, late=True)
     return store
 
 
@@ -42,6 +47,40 @@ def ingest_raw_logs(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored_lines(take_delivery(spark, data_dir, output_folder(spark, output_dir, "ingest")))
 
 
+def store_logs_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the logs and their late deliveries in one store divided by day, and list its manifest.
+
+    The first run into ``output_dir`` loads every row of the folder's typed logs, if it has any. That
+    run and each later one add the good lines of the folder's delivery, once per file and line
+    number; bad ones go to the quarantine. The batch jobs take ``output_dir`` as their input. They
+    then read only the days they need, and find each log's bounds in the manifest.
+
+    Returns a row per log and day, the day being ``none`` for rows without one. ``late_rows`` came
+    from deliveries, and ``rows_to_day`` counts the log's rows from day 1 to this one.
+    """
+    output_dir = output_folder(spark, output_dir, "store")
+    if not (store := LogStore(spark, output_dir)).loads:
+        has_logs = tables.has_typed_logs(spark, data_dir)
+        if not has_logs and not exists(spark, delivery_path(spark, data_dir)):
+            raise FileNotFoundError(f"{data_dir} has neither logs nor a delivery")
+        store.load("typed-logs", tables.read_logs(spark, data_dir) if has_logs else {})
+    if exists(spark, delivery_path(spark, data_dir)):
+        take_delivery(spark, data_dir, output_dir)
+
+    schema = "log_name string, day int, row_count bigint, late_rows bigint"
+    is_counted = F.col("day") >= FIRST_DAY
+    so_far = F.sum(F.when(is_counted, F.col("row_count")))
+    return tables.small_table(spark, LogStore(spark, output_dir).entries, schema).select(
+        "log_name",
+        F.coalesce(F.col("day").cast("string"), F.lit("none")).alias("day_name"),
+        "row_count",
+        "late_rows",
+        so_far.over(Window.partitionBy("log_name").orderBy("day")).alias("rows_to_day"),
+    )
+
+
 def scan_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the logs as tab-separated files, read them back strictly and profile every column.
 

@@ -4,6 +4,14 @@ from comeback.plans.common_sql import statement
 
 PARSED_LINES_SQL = statement("SELECT * FROM parsed_lines")
 
+DAY_MANIFEST_SQL = statement("""
+    SELECT log_name, coalesce(day::VARCHAR, 'none') AS day_name, count(*) AS row_count,
+        count(*) FILTER (late) AS late_rows,
+        CASE WHEN day >= 1 THEN (SELECT count(*) FROM delivered_rows earlier
+            WHERE earlier.log_name = own.log_name AND earlier.day BETWEEN 1 AND own.day)
+        END AS rows_to_day
+    FROM delivered_rows own GROUP BY log_name, day""")
+
 _LOG_COLUMNS = {
     "register": ("user_id", "register_day", "register_type", "device_type"),
     "launch": ("user_id", "launch_day"),

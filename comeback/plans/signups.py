@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.signups import one_hot_signups, signup_profile, with_device_popularity
-from comeback.operators.slicing import observe_log, spread
+from comeback.operators.slicing import spread
+from comeback.plans.inputs import observed_log
 from comeback.sources.tables import read_log
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
 
@@ -14,8 +15,7 @@ def register_profile(
     spark: SparkSession, data_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Per snapshot and user: account age, channel indicators and how common the device is."""
-    register = read_log(spark, data_dir, "register")
-    return signup_profile(register, observe_log(register, timeline))
+    return signup_profile(*observed_log(spark, data_dir, timeline, "register"))
 
 
 def device_popularity(
@@ -25,8 +25,7 @@ def device_popularity(
 
     The frequency is a usable number, where the device code itself is one of thousands of names.
     """
-    register = read_log(spark, data_dir, "register")
-    slices = observe_log(register, timeline)
+    register, slices = observed_log(spark, data_dir, timeline, "register")
     return with_device_popularity(spread(register, slices), register, slices).selectExpr(
         *SNAPSHOT_USER,
         "day AS register_day",

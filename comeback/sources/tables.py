@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from comeback.concurrency import map_concurrently
 from comeback.sources import files
+from comeback.sources.log_store import LogStore
 from comeback.sources.schemas import FOLD_SCORES_SCHEMA, LOGS, LogLayout
 from comeback.sources.versions import Versions
 
@@ -65,6 +66,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 def locate_log(spark: SparkSession, data_dir: str, log: LogLayout) -> tuple[str, str]:
     """Path and format of a log: the folder's table, or else all that was ingested there."""
+    if LogStore(spark, data_dir).loads:
+        raise ValueError(f"the files of {data_dir} are divided by day, and only read as a store")
     for file_format in FILE_FORMATS:
         if files.exists(spark, path := table_path(data_dir, log.table, file_format)):
             return path, file_format
@@ -76,13 +79,17 @@ def locate_log(spark: SparkSession, data_dir: str, log: LogLayout) -> tuple[str,
 
 def log_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -> list[str]:
     """The files and folders that change when one of these logs does."""
+    if (store := LogStore(spark, data_dir)).loads:
+        return [path for name in names for path in store.paths(LOGS[name])]
     paths = (locate_log(spark, data_dir, LOGS[name])[0] for name in names)
     ingested = f"{data_dir}/{INGESTED_LINES}"
     return [ingested if path.startswith(ingested) else path for path in paths]
 
 
 def read_stored_log(spark: SparkSession, data_dir: str, log: LogLayout) -> DataFrame:
-    """A log with the column names it is stored under, after ``check_log_schema``."""
+    """A log under its stored column names: from the folder's store, or else its checked files."""
+    if (store := LogStore(spark, data_dir)).loads:
+        return store.read(log)
     check_log_schema(spark, data_dir, log)
     path, file_format = locate_log(spark, data_dir, log)
     return read_files(spark, path, log.schema, file_format)
@@ -101,6 +108,19 @@ def read_logs(
     return dict(zip(names, map_concurrently(spark, partial(read_log, spark, data_dir), names)))
 
 
+def has_typed_logs(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder has any of the four logs as a table of its own."""
+    names = {f"{log.table}.{file_format}" for log in LOGS.values() for file_format in FILE_FORMATS}
+    return not names.isdisjoint(files.children(spark, data_dir))
+
+
+def stored_day_counts(spark: SparkSession, data_dir: str) -> dict[tuple[str, int], int] | None:
+    """The rows of each log and day by the manifest of the folder's store; None without a store."""
+    store = LogStore(spark, data_dir)
+    counts = {entry[:2]: entry.row_count for entry in store.entries if entry.day is not None}
+    return counts if store.loads else None
+
+
 def check_log_schema(spark: SparkSession, data_dir: str, log: LogLayout) -> None:
     """Raise if a Parquet log lacks a declared column or stores it under another type.
 

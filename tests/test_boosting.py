@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -116,7 +117,7 @@ def test_a_fit_writes_only_margins_and_joins_them_in_place(labelled, tmp_path, m
             size = sum(path.stat().st_size for path in margins.iterdir())
             growth.rows.explain()
         assert not any(tmp_path.iterdir())
-        steps = [line.strip(" :+-").partition(" ")[0] for line in capsys.readouterr().out.split("\n")]
+        steps = re.findall(r"[:+]- (?:\*\(\d+\) )?(?!Filter)(\w+)", capsys.readouterr().out)
         left, right = (at for at, step in enumerate(steps) if step == "InMemoryTableScan")
         assert (steps[left - 1], steps[right - 1]) == ("SortMergeJoin", "Scan")
         return size
