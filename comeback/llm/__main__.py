@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,9 @@ QUERIES = (
     queries.token_counts,
     queries.packed_pieces,
     queries.document_shards,
+    queries.document_runs,
+    queries.stored_token_ids,
+    queries.document_proofs,
 )
 
 
@@ -31,10 +35,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(query.__name__, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="new folder for the Parquet result")
+        if "folder" in inspect.signature(query).parameters:
+            command.add_argument("--folder", required=True, help="new folder for what it writes")
         command.set_defaults(query=query)
     arguments = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
-    arguments.query(spark, arguments.input).write.parquet(arguments.output)
+    folders = [arguments.folder] if "folder" in arguments else []
+    arguments.query(spark, arguments.input, *folders).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

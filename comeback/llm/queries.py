@@ -11,13 +11,18 @@ from comeback.llm.exact_dedup import find_exact_copies, text_digest
 from comeback.llm.frames import stored
 from comeback.llm.jaccard_join import find_near_copies
 from comeback.llm.language_id import identify_languages, learn_languages
+from comeback.llm.merkle_forest import hash_of
+from comeback.llm.merkle_manifest import verify, write_manifest
 from comeback.llm.packing import cut_into_pieces, pack_pieces
+from comeback.llm.periodic_runs import find_runs
 from comeback.llm.quality import classify_texts, measure_texts, train_classifier, weigh_by_site
 from comeback.llm.sharding import assign_shards
 from comeback.llm.token_counts import count_tokens
+from comeback.llm.token_output import read_token_files, write_token_files
 from comeback.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from comeback.llm.workers import text_or_empty
 from comeback.operators.skew import look_up
+from comeback.sources.files import output_folder
 from comeback.sources.tables import table_path
 
 URL_RULES = (
@@ -161,6 +166,50 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of periodic runs and its longest, with digests of the results."""
+    return run_summary(find_runs(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def run_summary(found: DataFrame) -> DataFrame:
+    """A narrow row for each of ``find_runs``, with digests by which two results can be compared.
+
+    Of equally long runs, the first by start and period is the longest; without runs, it is null.
+    """
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return found.withColumn("longest", F.expr(longest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("\n", lines, F.lit("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids, and describe each one as it is read back."""
+    folder = output_folder(spark, folder, "corpus")
+    write_token_files(read_table(spark, data_dir, "documents"), folder)
+    docs = read_token_files(spark, folder)
+    return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of all documents, and check each one's proof against the root."""
+    docs = read_table(spark, data_dir, "documents")
+    manifest = write_manifest(docs, output_folder(spark, folder, "corpus"))
+    return proof_summary(verify(manifest.proofs()))
+
+
+def proof_summary(checked: DataFrame) -> DataFrame:
+    """A narrow row for each of ``verify``: the hash of its siblings stands for the proof."""
+    siblings = F.flatten(F.transform("proof", lambda step: F.concat(step.before, step.after)))
+    proof = hash_of(siblings).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def _with_published_document(pages: DataFrame) -> DataFrame:
     """The pages whose path ends in a number, as ``/en/17.html`` does, with it as ``doc_id``."""
     number = F.regexp_extract(urls.path_of(pages.url), r"/([0-9]+)(?:\.html?|/)?$", 1)
