@@ -8,9 +8,11 @@ needs the fewest bits wins, so a short reference is at no disadvantage.
 from __future__ import annotations
 
 import string
+import zlib
+from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby, zip_longest
+from functools import cached_property, partial
+from itertools import accumulate, chain, pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.cross_parsing import WINDOW, CrossParser, windows
+from comeback.llm.cross_parsing import CrossParser, windows
 from comeback.llm.frames import bounded_sample
-from comeback.llm.text import Ragged, as_block, bounds_of, byte_set, folded
+from comeback.llm.text import Ragged, bounds_of, byte_set, folded, runs
 from comeback.llm.workers import with_text_columns
 
 UNDETERMINED = "und"
 REFERENCE_BYTES = 32_768
 TEXTS_PER_LANGUAGE = 128
-MAX_LANGUAGES = 64
+MODEL_BYTES = 1 << 20
 MIN_SCORE = 0.5
 
+# A passage ends where the last few bytes hash to 0, so a repeated one is cut alike wherever it lies.
+_MEAN_PASSAGE_BYTES, _MAX_PASSAGE_BYTES, _HASHED_BYTES = 256, 1024, 8
+
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _LETTERS_ONLY = np.where(
@@ -65,27 +70,26 @@ def learn_languages(
     labelled: DataFrame,
     reference_bytes: int = REFERENCE_BYTES,
     texts_per_language: int = TEXTS_PER_LANGUAGE,
-    max_languages: int = MAX_LANGUAGES,
+    model_bytes: int = MODEL_BYTES,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are passed over.
 
-    The training sample is bounded: a language's reference is at most ``reference_bytes``, taken
-    evenly from at most ``texts_per_language`` texts that their hash picks. Its automaton takes a
-    worker about 250 times that. More than ``max_languages`` languages are an error.
+    The training sample is bounded. A language's reference is at most ``reference_bytes`` of passages,
+    drawn by their hash from the whole of at most ``texts_per_language`` texts, which their hash picks.
+    There may be any number of languages: where their references would together exceed
+    ``model_bytes``, each gets an equal share of that. The automata take a worker about 250 times as
+    much.
     """
+    languages = labelled.agg(F.count_distinct("lang")).first()[0]
+    size = max(1, min(reference_bytes, model_bytes // max(languages, 1)))
     text = F.make_valid_utf8("text")
-    usable = labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
-        F.col("lang").cast("string"), F.substring(text, 1, reference_bytes).alias("text")
-    )
+    usable = labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER))
+    usable = usable.select(F.col("lang").cast("string"), text.alias("text"))
     sample = bounded_sample(usable, F.xxhash64("text"), texts_per_language, per=["lang"])
-    rows = sorted(sample.limit(max_languages * texts_per_language + 1).collect())
-    references = {
-        lang: _reference([row.text for row in of_lang], reference_bytes)
-        for lang, of_lang in groupby(rows, lambda row: row.lang)
-    }
-    if len(references) > max_languages:
-        raise ValueError(f"the labels name more than max_languages={max_languages} languages")
-    return LanguageModel(references)
+    drawn = with_text_columns(sample, partial(_draw_passages, size), "passages array<binary>")
+    by_language = drawn.groupBy("lang").agg(F.collect_list("passages")).toLocalIterator()
+    references = {lang: _reference(texts, size) for lang, texts in by_language}
+    return LanguageModel(dict(sorted(references.items())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -124,12 +128,31 @@ def _letters(block: pa.Array) -> Ragged:
     return Ragged(data[kept], bounds_of(Ragged(kept, bounds).sums()))
 
 
-def _reference(texts: list[str], size: int) -> bytes:
-    """Passages of the texts, taken in turn so that a long text cannot crowd out the others."""
-    letters = _letters(as_block(texts))
-    passages = [
-        [text[start : start + WINDOW].tobytes() for start in range(0, len(text), WINDOW)]
-        for text in map(letters.row, range(len(texts)))
-    ]
-    in_turn = (passage for turn in zip_longest(*passages) for passage in turn if passage)
-    return b" ".join([*in_turn, b" "])[:size]
+def _draw_passages(size: int, block: pa.Array) -> list[pa.Array]:
+    """Of each text, the distinct passages of least hash that make up ``size`` bytes."""
+    letters, drawn = _letters(block), []
+    for text in map(letters.row, range(len(block))):
+        is_end = runs(text.astype(np.uint64), _HASHED_BYTES) % _MEAN_PASSAGE_BYTES == 0
+        passages = {
+            text[start : min(start + _MAX_PASSAGE_BYTES, end)].tobytes()
+            for first, end in pairwise([0, *(np.flatnonzero(is_end) + _HASHED_BYTES), len(text)])
+            for start in range(first, end, _MAX_PASSAGE_BYTES)
+        }
+        in_order = sorted(passages, key=lambda passage: (zlib.crc32(passage), passage))
+        before = accumulate(map(len, in_order), initial=0)
+        drawn.append([passage for passage, taken in zip(in_order, before) if taken < size])
+    return [pa.array(drawn, pa.list_(pa.binary()))]
+
+
+def _reference(texts: list[list[bytes]], size: int) -> bytes:
+    """The passages that texts share, once each, and then their own ones in turn.
+
+    A header that texts of all languages carry so enters every reference and favours none. Shared
+    passages leave half the room to others, and a long text cannot crowd out the others.
+    """
+    texts = sorted(list(map(bytes, passages)) for passages in texts)
+    holders = Counter(chain.from_iterable(texts))
+    shared = b" ".join(passage for passage, count in holders.most_common() if count > 1)
+    own = ([passage for passage in passages if holders[passage] == 1] for passages in texts)
+    in_turn = filter(None, chain.from_iterable(zip_longest(*own)))
+    return b" ".join([shared[: size // 2], *in_turn, shared[size // 2 :]])[:size]
