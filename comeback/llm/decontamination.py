@@ -8,6 +8,7 @@ documents, so the corpus is not shuffled, and a passage that many documents shar
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from comeback.llm.text import Ragged, blocks, ngrams, runs, words
 from comeback.llm.workers import spare_name, text_or_empty, with_text_columns
 from comeback.operators.skew import look_up
 
+logger = logging.getLogger(__name__)
+
 # Items of about this many bytes make one index, which takes a worker some ten times as much.
 INDEX_BYTES = 8_000_000
 
@@ -50,7 +53,7 @@ class LeakSettings:
         min_overlap_words: Fewer words of a longer question are chance, whatever their share.
         long_overlap_words: So many words of a question are no chance, however small their share.
         min_question_words: Shorter questions occur in clean text, so their answer is taken as part
-            of them. An item that is shorter even then is not searched for.
+            of them. Like any question of up to ``min_overlap_words``, they must be found whole.
     """
 
     stride: int = 64
@@ -107,6 +110,19 @@ def find_leaks(
     return _search_in_turn(docs, [items.where(index == n) for n in range(indexes)], settings)
 
 
+def unsearchable_items(
+    items: DataFrame, settings: LeakSettings = DEFAULT_LEAK_SETTINGS
+) -> DataFrame:
+    """The items that ``find_leaks`` leaves out, and warns of: those too short to hold one term.
+
+    By default that is one or two words, answer included, which would be found in clean text.
+    """
+    fields = [text_or_empty(name) for name in ("question", "answer") if name in items.columns]
+    rows = items.select(F.struct("*").alias("item"), F.concat_ws(" ", *fields).alias("text"))
+    rows = with_text_columns(rows, _word_counts, "n_words long")
+    return rows.where(F.col("n_words") < settings.term_words).select("item.*")
+
+
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, settings: LeakSettings = DEFAULT_LEAK_SETTINGS
 ) -> DataFrame:
@@ -149,8 +165,10 @@ class _LeakFinder:
         for item_id, question, answer in zip(items["item_id"].to_pylist(), *texts, strict=True):
             if len(question) < settings.min_question_words:
                 question = np.concatenate([question, answer])
-            if len(question) >= settings.min_question_words:
+            if len(question) >= settings.term_words:
                 self._items.append((item_id, question, answer))
+        if left_out := len(items) - len(self._items):
+            logger.warning("%d items are too short to search for; see unsearchable_items", left_out)
         parts, self._item_of_part = [], []
         for number, (_, *fields) in enumerate(self._items):
             for terms in filter(len, (runs(field, settings.term_words) for field in fields)):
@@ -209,6 +227,10 @@ class _LeakFinder:
         return [(item_id, min(max(scores), 1.0), *overlaps, *span)]
 
 
+def _word_counts(block: pa.Array) -> list[np.ndarray]:
+    return [words(block).sizes]
+
+
 def _word_arrays(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     for block in blocks(texts.combine_chunks()):
         yield from map(words(block).row, range(len(block)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.llm import html_extraction, urls
-from comeback.llm.decontamination import find_leaks
+from comeback.llm.decontamination import find_leaks, unsearchable_items
 from comeback.llm.exact_dedup import find_exact_copies, text_digest
 from comeback.llm.frames import stored
 from comeback.llm.jaccard_join import find_near_copies
@@ -71,15 +71,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds test items, how many, and the one it holds most of."""
+    """For every document, whether it holds test items, how many, and the one it holds most of.
+
+    ``items_left_out`` counts the benchmark's items that are too short to be searched for.
+    """
+    items = read_benchmark(spark, data_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     overlap = F.array_max("leaks.question_overlap")
     fullest = F.get("leaks", F.array_position("leaks.question_overlap", overlap).cast("int") - 1)
-    return find_leaks(docs, read_benchmark(spark, data_dir)).select(
+    return find_leaks(docs, items).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
         *(fullest[name].alias(name) for name in ("item_id", "score", "question_overlap")),
+        F.lit(unsearchable_items(items).count()).alias("items_left_out"),
     )
 
 

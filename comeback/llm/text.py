@@ -20,6 +20,10 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WIDE_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
+# Scripts that put no spaces between words. In UTF-8 each of their characters takes 3 or 4 bytes.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_FIRST_OF_THREE_BYTES = 0xE0
+
 
 class Ragged(NamedTuple):
     values: np.ndarray
@@ -107,7 +111,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def words(block: pa.Array) -> Ragged:
-    """A 64-bit hash of each word: a run of letters, marks and digits, whatever its case."""
+    """A 64-bit hash of each word: a run of letters, marks and digits, whatever its case.
+
+    In scripts that are written without spaces, each character is a word.
+    """
+    if utf8(block).values.max(initial=0) >= _FIRST_OF_THREE_BYTES:
+        block = pc.replace_substring_regex(block, _UNSPACED, r" \0 ")
     data, bounds = folded(block)
     in_word = _WORD_BYTES.take(data)
     after_word = np.concatenate([[False], in_word])

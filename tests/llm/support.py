@@ -30,6 +30,11 @@ def prose(seed, n_words, syllables=_SYLLABLES):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n_words))
 
 
+def unspaced(seed, length, first="一", kinds=500):
+    rng = random.Random(seed)
+    return "".join(chr(ord(first) + rng.randrange(kinds)) for _ in range(length))
+
+
 def with_changes(text, seed, count):
     rng, words = random.Random(seed), text.split()
     for place in rng.sample(range(len(words)), count):
@@ -38,7 +43,8 @@ def with_changes(text, seed, count):
 
 
 def plain_words(text):
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    spaced = re.sub("[ぁ-ゖァ-ヺ一-鿿]", r" \g<0> ", text or "")
+    return re.findall(r"[^\W_]+", spaced.lower())
 
 
 def documents(spark, texts):

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from comeback.llm import bm25, queries
-from comeback.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
+from comeback.llm.decontamination import (
+    LeakSettings,
+    drop_contaminated,
+    find_leaks,
+    unsearchable_items,
+)
 from comeback.llm.text import scramble
 from tests.llm.support import (
     DOCS,
@@ -16,6 +21,7 @@ from tests.llm.support import (
     plain_words,
     plan_of,
     prose,
+    unspaced,
     with_changes,
 )
 
@@ -114,6 +120,22 @@ def test_a_short_question_is_found_together_with_its_answer(spark):
     assert leaked_ids(find_leaks(documents(spark, texts), items)) == {0: [1]}
 
 
+def test_short_and_unspaced_items_are_found_and_the_rest_is_reported(spark, caplog):
+    questions = [
+        "小明有三个苹果，吃了一个，还剩几个？",
+        "日本で一番高い山は何ですか",
+        "เมืองหลวงของประเทศไทยคืออะไร",
+        "Define mitochondrial oxidative phosphorylation",
+    ]
+    around = [unspaced(1, 300), unspaced(2, 300, "ぁ", 80), unspaced(3, 300, "ก", 45), " and "]
+    rows = [(n, question, None) for n, question in enumerate([*questions, "Why not?", None])]
+    items = spark.createDataFrame(rows, ITEMS)
+    texts = [filler + question + filler for question, filler in zip(questions, around)]
+    texts += [*around, "小明有三本书", "日本で一番", "oxidative phosphorylation: define it. Why not?"]
+    assert leaked_ids(find_leaks(documents(spark, texts), items)) == {n: [n] for n in range(4)}
+    assert unsearchable_items(items).collect() == rows[4:] and "2 items" in caplog.text
+
+
 def test_no_items_and_no_documents(spark):
     items = spark.createDataFrame([(1, prose(1, 20), None)], ITEMS)
     assert leaked_ids(find_leaks(documents(spark, [prose(1, 20)]), items.limit(0))) == {}
