@@ -6,13 +6,15 @@
    text's shingles travel a few times, not once per tree or per partner.
 3. In a large unit, the texts within half the allowed distance of the anchor are a *clique*. Jaccard
    distance is a metric, so they are all linked to each other, and are counted without a comparison.
-4. A unit is dealt into blocks, and a task gets *tiles* of at most two blocks. Any other candidate
+4. A unit that is still crowded, as by the pages of one template, is split into *parts* by an exact
+   filter on the texts' rarest shingles. A text that is alone in its part leaves the unit.
+5. A part is dealt into blocks, and a task gets *tiles* of at most two blocks. Any other candidate
    pair belongs to the unit of the first tree in which it meets, so it is verified exactly once.
-5. Tiles return a count of links and one spanning edge per text, never the pairs. The connected
+6. Tiles return a count of links and one spanning edge per text, never the pairs. The connected
    components of those edges are the classes.
 
-So a huge group of copies, or of close near copies, takes linear work. Exact link counts among
-texts that are only just alike take quadratic work; it is spread evenly, a tile at a time.
+So copies, close near copies and texts that merely share boilerplate take linear work. Exact link
+counts among texts that are only just alike take quadratic work; it is spread evenly, a tile at a time.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from comeback.llm.components import connected_components
 from comeback.llm.frames import Store, scratch, stored, with_filter_hit
 from comeback.llm.lsh_forest import Forest
+from comeback.llm.prefix_filter import split_by_prefixes
 from comeback.llm.shingles import intersections, shingle_sets
 from comeback.llm.text import Ragged, scramble
 from comeback.llm.workers import spare_name, text_or_empty, with_text_columns
@@ -38,12 +41,17 @@ _SKETCH = "n_shingles long, sum1 long, sum2 long, signature array<struct<head: l
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """The forest, which holds the threshold; the shingles' length; and what one block may hold."""
+    """The forest, which holds the threshold; the shingles' length; and what one block may hold.
+
+    A unit is crowded if it has more than ``crowded_blocks`` outside its largest clique. The sizes
+    change the work and never the result.
+    """
 
     forest: Forest = field(default_factory=Forest)
     shingle_words: int = 5
     block_texts: int = 768
     block_shingles: int = 500_000
+    crowded_blocks: int = 2
 
 
 DEFAULT_JOIN = JoinSettings()
@@ -56,8 +64,9 @@ def find_near_copies(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) ->
     with it counts. ``n_links`` is the number of other rows that a row is linked to, copies and
     repeats of itself included. A class is a connected component, and its id its least ``doc_id``.
 
-    Words are runs of letters and digits, whatever their case. A text with fewer words than a
-    shingle is one shingle. One with none is linked only to identical texts, and null is identical
+    Words are runs of letters and digits, whatever their case, or single characters of scripts
+    without spaces. A text with fewer words than a shingle is one shingle.
+    One with none is linked only to identical texts, and null is identical
     to empty. A row whose id is null or repeated takes part like any other; a null names a class
     only if all its ids are null.
     """
@@ -139,13 +148,13 @@ def _verify(members: DataFrame, settings: JoinSettings, store: Store) -> DataFra
     sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
     sized = look_up(cliques, sizes, ["clique"])
     in_cliques = sized.selectExpr("text_id", "size - copies AS links", "clique AS joined_to")
-    members = members.join(cliques.drop("copies"), "text_id", "left")
+    members = _with_parts(members.join(cliques.drop("copies"), "text_id", "left"), settings, store)
     threshold = settings.forest.threshold
 
     def verify(rows: pa.Table) -> pa.Table:
         return _verify_tile(rows, threshold)
 
-    tiles = _tiles(members, settings).groupBy("unit", "low", "high")
+    tiles = _tiles(members, settings).groupBy("unit", "part", "low", "high")
     return tiles.applyInArrow(verify, "text_id long, links long, joined_to long").union(in_cliques)
 
 
@@ -185,22 +194,48 @@ def _cliques(members: DataFrame, settings: JoinSettings, store: Store) -> DataFr
     return store(close.selectExpr("text_id", "copies", "unit AS clique"))
 
 
-def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each text with its shingles, once for every tile (``unit``, ``low``, ``high``) it is in.
+def _with_parts(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Add each text's ``crowded`` units, and its ``part`` of them: null if it has no link there."""
+    in_units = members.select("text_id", _each_unit(), "clique", "n_shingles")
+    sizes = _block_counts(in_units, ["unit"], settings)
+    crowded = store(sizes.where(F.col("outer_blocks") > settings.crowded_blocks))
+    if crowded.isEmpty():
+        return members.selectExpr("*", "cast(NULL AS array<long>) crowded", "bigint(NULL) part")
+    inside = look_up(in_units, crowded, ["unit"]).where("outer_blocks IS NOT NULL")
+    inside = store(inside.groupBy("text_id").agg(F.collect_list("unit").alias("crowded")))
+    texts = _with_shingles(members.select("text_id", "text").join(inside, "text_id"), settings)
+    parts = split_by_prefixes(texts, settings.forest.threshold, store)
+    return members.join(store(inside.join(parts, "text_id", "left")), "text_id", "left")
 
-    A unit's largest clique is its ``core``. It has the last blocks, which never meet each other.
-    """
-    loads = members.select(_each_unit(), "clique", "n_shingles").groupBy("unit", "clique")
-    loads = loads.agg(F.sum(_load(settings)).alias("load"))
+
+def _in_each_part(members: DataFrame) -> DataFrame:
+    """A row per text and ``unit`` in which it may have a link. An uncrowded unit is one ``part``."""
+    part = F.expr("if(array_contains(crowded, unit), part, -1)")
+    rows = members.select("*", _each_unit()).withColumn("part", part)
+    return rows.where("part IS NOT NULL").drop("crowded")
+
+
+def _block_counts(rows: DataFrame, keys: list[str], settings: JoinSettings) -> DataFrame:
+    """For groups of more than a block: their largest clique, its blocks and those of the rest."""
+    loads = rows.groupBy(*keys, "clique").agg(F.sum(_load(settings)).alias("load"))
     core = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("core")
-    units = loads.groupBy("unit").agg(F.sum("load").alias("load"), core).where("load > 1")
-    units = units.selectExpr(
-        "unit",
+    groups = loads.groupBy(*keys).agg(F.sum("load").alias("load"), core).where("load > 1")
+    return groups.selectExpr(
+        *keys,
         "core.clique AS core",
         "ceil(core.load) AS core_blocks",
         "ceil(load - nvl(core.load, 0)) AS outer_blocks",
     )
-    rows = look_up(_with_shingles(members, settings).select("*", _each_unit()), units, ["unit"])
+
+
+def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each text with its shingles, once for every tile (``unit``, ``part``, ``low``, ``high``).
+
+    A part's largest clique is its ``core``. It has the last blocks, which never meet each other.
+    """
+    keys = ["unit", "part"]
+    parts = _block_counts(_in_each_part(members), keys, settings)
+    rows = look_up(_in_each_part(_with_shingles(members, settings)), parts, keys)
     rows = rows.fillna({"core_blocks": 0, "outer_blocks": 1})
     in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("text_id")
     block = F.when(in_core, rows.outer_blocks + F.pmod(draw, "core_blocks"))

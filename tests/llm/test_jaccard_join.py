@@ -9,7 +9,7 @@ from comeback.llm import jaccard_join, queries
 from comeback.llm.jaccard_join import JoinSettings, drop_near_copies, find_near_copies
 from comeback.llm.lsh_forest import Forest
 from comeback.llm.text import Ragged, bounds_of
-from tests.llm.support import DOCS, by_id, documents, plain_words, prose, with_changes
+from tests.llm.support import DOCS, by_id, documents, plain_words, prose, unspaced, with_changes
 
 
 def compare_all_pairs(texts):
@@ -37,14 +37,28 @@ def test_tiles_lose_and_double_no_link(spark):
     assert sorted(found.collect()) == compare_all_pairs(dict(enumerate(texts)))
 
 
-def test_a_large_group_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
-    make_tiles, tile_rows = jaccard_join._tiles, []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    make_tiles, counts = jaccard_join._tiles, []
 
     def counting(members, settings):
-        tile_rows.append(make_tiles(members, settings).count())
+        counts.append(make_tiles(members, settings).count())
         return make_tiles(members, settings)
 
     monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    return counts
+
+
+def test_pages_that_share_only_a_template_enter_no_tile(spark, tile_rows):
+    pages = [f"{prose(1, 140)} {prose(seed, 45)}" for seed in range(2, 402)]
+    texts = pages + [f"{page} updated today" for page in pages[::20]]
+    found = find_near_copies(documents(spark, texts), JoinSettings(block_texts=8, crowded_blocks=1))
+    assert sorted(found.collect()) == compare_all_pairs(dict(enumerate(texts)))
+    # Unsplit, each of 32 trees would bring a node of some 80 pages, each page in 10 tiles of it.
+    assert tile_rows[0] < 3 * len(texts)
+
+
+def test_a_large_group_of_close_copies_is_counted_without_tiles(spark, tile_rows):
     docs = documents(spark, [f"{prose(1, 200)} visitor {n % 300}" for n in range(900)])
     found = find_near_copies(docs, JoinSettings(block_texts=16))
     assert sorted(found.collect()) == [(n, 0, 899) for n in range(900)]
@@ -64,6 +78,8 @@ def test_odd_rows(spark):
         ((None, "Two words."), (6, 2)),
         ((6, "same id but other words"), (6, 0)),
         ((None, "nameless"), (None, 0)),
+        ((10, unspaced(1, 419)), (10, 1)),
+        ((11, unspaced(1, 200) + "龙" + unspaced(1, 419)[201:]), (10, 1)),
         ((7, long), (7, 1)),
         ((8, "new start " + long), (7, 1)),
         ((9, long[:600_000] + prose(2, 100_000)), (9, 0)),
