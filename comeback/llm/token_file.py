@@ -31,20 +31,22 @@ BLOCK_IDS = 1024
 # Documents are decoded this many ids at a time, or one at a time if they are longer.
 BATCH_IDS = 1 << 19
 
-# What ``encode_documents`` gives for each document, and ``TokenFileWriter`` takes with a ``doc_id``.
-ENCODED_SCHEMA = "n_tokens long, words binary, block_words array<int>"
-
 _FOOTER = struct.Struct("<qqqI4s")
 _BLOCK = np.dtype([("end", "<i8"), ("crc", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 
 
-def encode_documents(ids: Ragged) -> list:
-    """The columns of ``ENCODED_SCHEMA`` for documents with these ids."""
+def encode_documents(doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
+    """A row per document, as ``TokenFileWriter`` takes them."""
     sizes, own_blocks = _block_sizes(ids.sizes)
     words = simple8b.encode(Ragged(ids.values, bounds_of(sizes)))
-    block_words = pa.ListArray.from_arrays(own_blocks, words.sizes)
-    return [ids.sizes, as_binaries(words.values, words.bounds[own_blocks]), block_words]
+    columns = {
+        "doc_id": doc_ids,
+        "n_tokens": ids.sizes,
+        "words": as_binaries(words.values, words.bounds[own_blocks]),
+        "block_words": pa.ListArray.from_arrays(own_blocks, words.sizes),
+    }
+    return pa.record_batch(columns)
 
 
 class TokenFileWriter:
@@ -56,7 +58,7 @@ class TokenFileWriter:
         self._words = 0
 
     def append(self, encoded: pa.RecordBatch) -> None:
-        data = utf8(encoded["words"].cast(pa.large_binary())).values
+        data = utf8(encoded["words"]).values
         words = Ragged(data.view("<u8"), bounds_of(encoded["block_words"].flatten().to_numpy()))
         blocks = (self._words + words.bounds[1:], _checksums(words))
         ids = encoded["doc_id"]

@@ -19,15 +19,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.taskcontext import TaskContext
 
 from comeback.llm.byte_level import ByteLevelEncoder
 from comeback.llm.frames import scratch
-from comeback.llm.text import Ragged, bounds_of
-from comeback.llm.token_file import ENCODED_SCHEMA, TokenFile, TokenFileWriter, encode_documents
-from comeback.llm.workers import read_tokenizer, ship_package, with_text_columns
+from comeback.llm.text import Ragged, blocks, bounds_of
+from comeback.llm.token_file import TokenFile, TokenFileWriter, encode_documents
+from comeback.llm.workers import prepare_for_texts, read_tokenizer, ship_package, text_or_empty
 from comeback.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -49,28 +49,29 @@ def write_token_files(
 ) -> None:
     """Store the ids of each whole ``text``, followed by ``end_id``, by ascending ``doc_id``.
 
-    Texts are tokenised and packed where they lie, so only packed words are sorted. A file ends with
-    the document that takes it past ``tokens_per_file``; no document is split, however long it is.
+    Texts are sorted by ranges, and each task tokenises its range straight into its files. A file has
+    about ``tokens_per_file`` ids at most, but no document is split, however long it is.
 
     A null or empty text is just ``end_id``. Rows with a null ``doc_id`` come first. Rows that share
-    an id are all written, ordered by a hash of their ids, and may be spread over many files. Other
+    an id are all written, ordered by a hash of their text, and may be spread over many files. Other
     columns are ignored. An empty table gives a corpus of no files. ``folder`` must not exist yet.
     """
     spark = docs.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    encode = partial(_encode, ByteLevelEncoder(read_tokenizer(tokenizer_path).decode()), end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    prepare_for_texts(spark)
+    encoder = ByteLevelEncoder(read_tokenizer(tokenizer_path).decode())
+    encode = partial(_encode, spark.sparkContext.broadcast(encoder), end_id)
+    write = partial(_write_files, _files_uri(spark, folder), tokens_per_file)
+
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
+    ties = {"content": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
+    tasks = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    ranges = texts.withColumns(ties).repartitionByRange(tasks, "doc_id", *ties)
+    in_order = ranges.sortWithinPartitions("doc_id", *ties).drop(*ties)
     with scratch(spark) as store:
-        encoded = with_text_columns(texts, encode, ENCODED_SCHEMA).drop("text")
-        ties = {"content": F.xxhash64("words"), "row": F.monotonically_increasing_id()}
-        encoded = store(encoded.withColumns(ties))
-        tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
-        tasks = max(spark.sparkContext.defaultParallelism, -(-tokens // TOKENS_PER_FILE))
-        ranges = encoded.repartitionByRange(tasks, "doc_id", *ties)
-        in_order = ranges.sortWithinPartitions("doc_id", *ties).drop(*ties)
-        write = partial(_write_files, _files_uri(spark, folder), tokens_per_file)
-        written = store(in_order.mapInArrow(write, _WRITTEN_SCHEMA))
+        written = store(in_order.mapInArrow(lambda rows: write(encode(rows)), _WRITTEN_SCHEMA))
         # There is one row per file, and the names sort as the contents do.
         ends = F.sum("n_tokens").over(Window.orderBy("file"))
         written.withColumn("start", ends - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
@@ -99,10 +100,16 @@ def _files_uri(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
-def _encode(encoder: ByteLevelEncoder, end_id: int, block: pa.Array) -> list:
-    ids, bounds = encoder.encode(block)
-    ended = Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
-    return encode_documents(ended)
+def _encode(
+    encoder: Broadcast[ByteLevelEncoder], end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids = batch["doc_id"]
+        for block in blocks(batch["text"]):
+            ids, bounds = encoder.value.encode(block)
+            ended = Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            yield encode_documents(doc_ids[: len(block)], ended)
+            doc_ids = doc_ids[len(block) :]
 
 
 def _write_files(

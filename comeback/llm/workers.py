@@ -41,6 +41,13 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.footprint(spark, path).path)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """``ship_package``, and small Arrow batches unless the session has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def read_tokenizer(path: str) -> bytes:
     """A tokenizer's file. A relative path starts from ``TOKENIZER_DIR`` if that is set."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
@@ -69,12 +76,9 @@ def with_text_columns(
 
     Only the text travels to Python, with null as empty and broken UTF-8 repaired. ``measure`` is
     broadcast, so the caller bounds its size; what it caches lasts from task to task of a worker.
-    A session that has not chosen the size of Arrow batches is given a small one.
     """
     spark = rows.sparkSession
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(measure)
     struct = StructType.fromDDL(schema)
     result_type = pa.struct(to_arrow_schema(struct))
