@@ -26,6 +26,8 @@ _WITHOUT_EFFECT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 _NOT_PROSE = frozenset("audio button canvas datalist object select svg template video".split())
+_CONTROLS = ("button", "datalist", "select")
+_SECTIONING = frozenset("article aside footer header main nav section".split())
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 
 # A start tag ends these open elements, unless one of the second kind was opened after them.
@@ -151,6 +153,8 @@ class _TreeBuilder:
         return not self._parts and self.nodes[self._open[-1][1]].tag in _LAYOUT
 
     def _end_implied(self, tag: str) -> None:
+        while tag in _SECTIONING and (level := self._innermost(_CONTROLS)):
+            self._close(level)
         if level := self._innermost(("p",)):
             self._close(level)
         if tag in _IMPLIED_ENDS:

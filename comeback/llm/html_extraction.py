@@ -7,23 +7,25 @@ the text. So a short line stays with the article around it, and a long one goes
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.frames import bounded_sample
 from comeback.llm.page_features import PRIOR, Pages
+from comeback.llm.page_layouts import lay_out
 from comeback.llm.tree_crf import TreeCrf
 from comeback.llm.workers import with_text_columns
 
 MAX_TRAINING_PAGES = 256
 MAX_TRAINING_PAGE_BYTES = 500_000
 MIN_PROBABILITY = 0.5
-
-# Pages of a site repeat its template, so a sample counts for at most so many independent pages.
-_INDEPENDENT_PAGES = 4
+LAYOUTS_PER_PAGE = 3
 
 _PAGES_AT_ONCE = 256
 
@@ -42,33 +44,53 @@ def extract_main_text(
     return with_text_columns(pages, extract, "text string", "html")
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> TreeCrf:
+def train_extractor(
+    labelled: DataFrame,
+    max_pages: int = MAX_TRAINING_PAGES,
+    max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
+) -> TreeCrf:
     """Fit to ``html`` and its ``main_text``, on a ``training_sample`` of at most ``max_pages``.
 
     A block is content if it is a line of ``main_text`` or, from five words on, part of one; an
-    element is if most of its text is. Each page is learned twice, once without what its tags and
-    class names declare, so that the model also serves pages that declare nothing. Rows with a null
-    are passed over. Without any page, the prior is the model.
+    element is if most of its text is. Pages of one template tell much the same, so n of them weigh
+    as the root of n different ones; ``with_other_layouts`` makes up for a lack of templates. Rows
+    with a null are passed over. Without any page, the prior is the model.
     """
     usable = labelled.select(*(F.make_valid_utf8(c).alias(c) for c in ("html", "main_text")))
-    rows = sorted(training_sample(usable.dropna(), max_pages).collect())
-    if not rows:
-        return PRIOR
-    pages = Pages(row.html for row in rows * 2)
-    lines = [{" ".join(line.split()) for line in row.main_text.split("\n")} for row in rows] * 2
-    wholes = [" ".join(row.main_text.split()) for row in rows] * 2
+    rows = sorted(training_sample(usable.dropna(), max_pages, max_page_bytes).collect())
+    return _fit(*zip(*rows)) if rows else PRIOR
+
+
+def _fit(htmls: Sequence[str], main_texts: Sequence[str]) -> TreeCrf:
+    pages = Pages(htmls)
+    lines = [{" ".join(line.split()) for line in text.split("\n")} for text in main_texts]
+    wholes = [" ".join(text.split()) for text in main_texts]
     is_content = [
         text in lines[page] or (text.count(" ") >= 4 and text in wholes[page])
         for text, page in zip(pages.texts, pages.page, strict=True)
     ]
     labels = pages.below(pages.own_chars * is_content) > pages.chars / 2
-    trees = pages.trees(sees_marks=pages.page < len(rows))
-    return PRIOR.fit(trees, labels.astype(float), min(1.0, _INDEPENDENT_PAGES / len(rows)))
+    templates = pages.templates()
+    sizes = Counter(templates)
+    shares = np.array([sizes[template] ** -0.5 for template in templates])[pages.page]
+    return PRIOR.fit(pages.trees(), labels.astype(float), shares)
+
 
+def with_other_layouts(labelled: DataFrame, layouts: int = LAYOUTS_PER_PAGE) -> DataFrame:
+    """``html`` and ``main_text`` of each labelled page, and of its article in other layouts."""
+    rows = labelled.select("html", "main_text")
+    others = "array<struct<html string, main_text string>>"
+    rows = with_text_columns(rows, partial(_layouts, layouts), f"others {others}", "main_text")
+    return rows.selectExpr("inline(array_append(others, struct(html, main_text)))")
 
-def training_sample(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """At most ``max_pages`` of those up to ``MAX_TRAINING_PAGE_BYTES``, picked by their hash."""
-    small = pages.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+
+def training_sample(
+    pages: DataFrame,
+    max_pages: int = MAX_TRAINING_PAGES,
+    max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
+) -> DataFrame:
+    """At most ``max_pages`` of those up to ``max_page_bytes``, picked by their hash."""
+    small = pages.where(F.octet_length("html") <= max_page_bytes)
     return bounded_sample(small, F.xxhash64("html"), max_pages)
 
 
@@ -88,6 +110,11 @@ def _extract(model: TreeCrf, min_probability: float, block: pa.Array) -> list[li
     return [texts]
 
 
+def _layouts(count: int, block: pa.Array) -> list[pa.Array]:
+    pages = [[lay_out(text, seed) for seed in range(count)] for text in block.to_pylist()]
+    return [pa.array(pages, pa.list_(pa.struct({"html": pa.string(), "main_text": pa.string()})))]
+
+
 def _declared(block: pa.Array) -> list[list[str]]:
     pages = Pages(block.to_pylist())
     return [pages.join_blocks(pages.declared_content())]

@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from comeback.llm.dom import HEADINGS, TEXT, Node, parse
+from comeback.llm.dom import HEADINGS, TEXT, parse
 from comeback.llm.text import bounds_of
 from comeback.llm.tree_crf import TreeCrf, Trees
 
@@ -21,7 +21,7 @@ class Kind(IntEnum):
 
 
 class Mark(IntEnum):
-    """What an element's tag and names declare it to be."""
+    """What an element declares itself to be. Names of boilerplate are a separate ``Naming``."""
 
     NONE = 0
     BOILERPLATE = 1
@@ -31,30 +31,42 @@ class Mark(IntEnum):
     ARTICLE = 5
 
 
+class Naming(IntEnum):
+    """How clearly an element's class, id or role calls it boilerplate."""
+
+    NONE = 0
+    HINTED = 1
+    NAMED = 2
+
+
 _PARAGRAPHS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary th ul".split()
 )
 _TAG_MARKS = {
-    **dict.fromkeys("aside dialog footer form menu nav search".split(), Mark.BOILERPLATE),
+    **dict.fromkeys("aside dialog footer menu nav search".split(), Mark.BOILERPLATE),
     "article": Mark.ARTICLE,
     "header": Mark.HEADER,
     "main": Mark.MAIN,
 }
 
-# Words that sites commonly use in class names, ids and roles.
+# Words that sites commonly use in class names, ids and roles. Those of the second kind are topics
+# as well, so next to an unknown word, as in "side-effects", they are only a hint.
 _BOILERPLATE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
-    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
-    " copyright dialog disclaimer discussion disqus foot footer gdpr legal login menu menubar modal"
-    " nav navbar navigation newsletter notice overlay pager pagination paywall popup promo"
-    " recommended related replies reply respond share sharing side sidebar signup social sponsor"
-    " sponsored subscribe tags toolbar topbar trending widget widgets".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts anuncio anuncios anzeige"
+    " aside banner breadcrumb breadcrumbs comentario comentarios comment commentaire"
+    " commentaires commenti commentlist comments complementary consent contentinfo cookie"
+    " cookies dialog disqus footer gdpr kommentar kommentare login menu menubar modal nav"
+    " navbar navigation newsletter overlay pager pagination paywall popup promo pubblicita"
+    " publicidad publicite replies sidebar signup sponsor sponsored subscribe toolbar topbar"
+    " werbung widget widgets".split()
+)
+_EVERYDAY_NAMES = frozenset(
+    "alert copyright disclaimer discussion foot legal notice recommended related reply"
+    " respond share sharing side social tags trending".split()
 )
 _HEADER_NAMES = frozenset({"head", "header", "masthead"})
 _CONTENT_NAMES = frozenset("article articlebody body content entry main post story text".split())
 
-# A class such as "has-sidebar" or "category-social" describes the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Words that keep their meaning when a name runs them together with another, as "topnav" does.
@@ -81,17 +93,28 @@ _NOTICE_CHARS = 200
 # Log odds of content before any training. Training moves those that its pages have evidence on.
 PRIOR_WEIGHTS = {
     "constant": -1.5,
-    "in_boilerplate": -10.0,
+    "in_boilerplate_tag": -10.0,
+    "named": -10.0,
+    "in_named": -3.0,
+    "hinted_paragraphs": 0.0,
+    "in_hinted_insert": 0.0,
+    "hinted_beside_core": 0.0,
+    "named_wrapper": 0.0,
     "in_article": 3.5,
+    "in_main_article": 3.5,
     "beside_article": -4.0,
+    "beside_main_article": -4.0,
     "in_content": 1.0,
     "in_core": 3.0,
+    "in_titled_core": 0.0,
     "beside_core": -1.5,
     "link_share": -2.0,
     "link_list": -5.0,
     "length": 0.5,
+    "share_of_page": 0.0,
     "in_paragraph": 0.5,
     "in_title": 2.0,
+    "in_headline": 0.0,
     "notice": -2.0,
 }
 
@@ -115,11 +138,12 @@ class Pages:
         self._link_chars = np.array([node.link_chars for node in nodes], float)
         self._is_title = np.array([node.tag == "h1" for node in nodes])
         self._is_heading = np.array([node.tag in HEADINGS for node in nodes])
-        kinds, self._marks = np.array([_classify(node.tag, node.names) for node in nodes]).T
+        self._elements = [(node.tag, node.names) for node in nodes]
+        kinds, self._marks, self._naming = np.array([_classify(*e) for e in self._elements]).T
         parents = np.array([node.parent for node in nodes]) + self.bounds[self.page]
         self._shape = Trees(parents, np.array([node.depth for node in nodes]), kinds, np.empty(0))
         self.chars = self.below(self.own_chars)
-        self._mark_by_wording(nodes)
+        self._mark_by_wording()
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node the sum over its subtree."""
@@ -142,16 +166,29 @@ class Pages:
             lines[self.page[node]].append(self.texts[node])
         return ["\n".join(of_page) for of_page in lines]
 
+    def templates(self) -> list[frozenset]:
+        """Per page, the depth, tag and names of its containers, which a template's pages share."""
+        found: list[set] = [set() for _ in self.bounds[1:]]
+        for node in np.flatnonzero(self._shape.kinds == Kind.CONTAINER).tolist():
+            tag, names = self._elements[node]
+            found[self.page[node]].add((self._shape.depths[node], tag, *_NAME_WORD.findall(names)))
+        return list(map(frozenset, found))
+
     def declared_content(self) -> np.ndarray:
         """The nodes that markup alone puts in the article, on pages that declare exactly one."""
-        in_boilerplate, in_article = self._regions(self._marks)
+        is_named = self._own_naming(self._marks, self._naming) == Naming.NAMED
+        in_boilerplate, in_article = self._regions(self._marks, self.within(is_named))
         tops = in_article & ~in_article[self._shape.parents]
         return in_article & ~in_boilerplate & (self._on_page(tops) == 1)
 
-    def trees(self, sees_marks: np.ndarray | bool = True) -> Trees:
-        """The pages as input of the model. Nodes without ``sees_marks`` pass for plain ``div``s."""
-        shape, marks = self._shape, self._marks * sees_marks
-        in_boilerplate, in_article = self._regions(marks)
+    def trees(self) -> Trees:
+        """The pages as input of the model."""
+        shape, marks = self._shape, self._marks
+        naming = self._own_naming(marks, self._naming)
+        in_named, is_hinted = self.within(naming == Naming.NAMED), naming == Naming.HINTED
+        has_paragraph = self.below(np.array([tag == "p" for tag, _ in self._elements])) > 0
+        is_insert = is_hinted & ~has_paragraph
+        in_boilerplate, in_article = self._regions(marks, in_named)
         holds_article = self.below(in_article) > 0
         link_share = self.below(self._link_chars) / np.maximum(self.chars, 1)
         is_link_list = (link_share > 0.7) & (self.below(self._link_chars > 0) > 1)
@@ -161,22 +198,39 @@ class Pages:
         in_content = self.within(marks >= Mark.CONTENT) & ~in_boilerplate
         in_core = self.within(self._core(in_boilerplate, in_article)) & ~in_boilerplate
         in_title = self.within(self._is_title)
+        is_article = (marks == Mark.ARTICLE) & ~in_boilerplate
+        has_heading = self.below(self._is_heading) > 0
+        is_main = is_article & (has_heading | (self._on_page(is_article) == 1))
+        in_marked = self.within(marks == Mark.BOILERPLATE)
+        in_headline = self.within(self._headline(in_boilerplate, in_core))
+        in_story = self.within(is_main) | in_headline | in_title
         # Where menus go unnamed, so do sidebars and comments, and only their place gives them away.
         has_unnamed_menu = self._on_page(is_link_list & ~in_boilerplate) > 0
         features = {
             "constant": np.ones(len(marks)),
-            "in_boilerplate": in_boilerplate,
+            "in_boilerplate_tag": in_marked | (in_boilerplate & ~in_named),
+            "named": naming == Naming.NAMED,
+            "in_named": in_named,
+            "hinted_paragraphs": is_hinted & has_paragraph,
+            "in_hinted_insert": self.within(is_insert),
+            "hinted_beside_core": is_hinted & ~in_core & ~in_article,
+            "named_wrapper": naming < self._naming,
             "in_article": in_article & ~in_boilerplate,
+            "in_main_article": self.within(is_main) & ~self.within(in_boilerplate | is_insert),
             "beside_article": (self._on_page(in_article) > 0) & ~holds_article,
+            "beside_main_article": (self._on_page(is_main) > 0) & (self.below(in_story) == 0),
             "in_content": in_content,
             "in_core": in_core,
+            "in_titled_core": in_core & (self._on_page(in_headline) > 0),
             "beside_core": has_unnamed_menu & (self.below(in_core | in_content | in_title) == 0),
-            "link_share": link_share,
+            "link_share": link_share * ~in_article,
             "link_list": self.within(is_link_list),
             "length": np.clip(np.log((self.chars + 1) / 60), -2, 2),
+            "share_of_page": self.own_chars / np.maximum(self._on_page(self.own_chars), 1),
             "in_paragraph": self.within(shape.kinds == Kind.PARAGRAPH),
             "in_title": in_title,
-            "notice": np.array(is_notice, bool),
+            "in_headline": in_headline,
+            "notice": np.array(is_notice, bool) & ~in_article,
         }
         matrix = np.column_stack([features[name] for name in PRIOR_WEIGHTS])
         return Trees(shape.parents, shape.depths, shape.kinds, matrix * (self.chars > 0)[:, None])
@@ -184,8 +238,8 @@ class Pages:
     def _on_page(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.page, values)[self.page]
 
-    def _mark_by_wording(self, nodes: list[Node]) -> None:
-        """Correct the marks by what advert labels say, and the headings that open an element."""
+    def _mark_by_wording(self) -> None:
+        """Mark the labels of adverts, and the elements that a heading of boilerplate opens."""
         parents, chars_before = self._shape.parents, np.cumsum(self.own_chars) - self.own_chars
         may_be_section = (self._shape.depths > 0) & (self.below(self._is_title) == 0)
         for block in np.flatnonzero((self.own_chars > 0) & (self.own_chars <= _LABEL_CHARS)):
@@ -199,13 +253,41 @@ class Pages:
                     break
                 if may_be_section[opened] and _BOILERPLATE_HEADING.fullmatch(text):
                     self._marks[opened] = Mark.BOILERPLATE
-                elif self._marks[opened] == Mark.BOILERPLATE:
-                    self._marks[opened] = _mark_without_slug(nodes[opened], text)
 
-    def _regions(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _own_naming(self, marks: np.ndarray, naming: np.ndarray) -> np.ndarray:
+        """``naming``, but for the lead story and what surrounds it, whose names describe the page.
+
+        On a page with a heading or a declared article, the lead is the best container. Prose counts
+        by its root, and little where an innermost name has no headed content to speak for it. So
+        long comments cannot outweigh a short story.
+        """
+        is_named, is_content = naming == Naming.NAMED, marks >= Mark.CONTENT
+        has_heading, has_title = self.below(self._is_heading) > 0, self.below(self._is_title) > 0
+        is_headed = has_title | (is_content & has_heading)
+        is_doubted = is_named & (self.below(is_named) == 1) & ~is_headed
+        counts = ~self.within(marks == Mark.BOILERPLATE)
+        weights = np.where(self.within(is_doubted), 0.01, 1) * ~self.within(self._is_heading)
+        scores = np.sqrt(self._prose_scores(counts, weights))
+        scores *= 1 + np.count_nonzero([self.within(is_content), has_heading, has_title], axis=0)
+        scores *= np.where(self.within(is_named & ~has_title & (marks < Mark.MAIN)), 0.5, 1)
+        prose = (self.own_chars - self._link_chars) * counts * weights
+        lead = self._best(scores) | is_doubted & (self.below(prose) > self._on_page(prose) / 2)
+        lead &= self._on_page((marks >= Mark.MAIN) | self._is_heading) > 0
+        return naming * (self.below(lead | (marks == Mark.MAIN)) == 0)
+
+    def _headline(self, in_boilerplate: np.ndarray, in_core: np.ndarray) -> np.ndarray:
+        """Flags the headings that the core's prose follows, with no other prose between."""
+        is_prose = self.own_chars > self._link_chars
+        is_prose &= ~self.within(self._is_heading | in_boilerplate)
+        so_far = np.cumsum(is_prose) - is_prose
+        of_core = np.where(is_prose & in_core, so_far, len(so_far))
+        at_core = np.minimum.reduceat(of_core, self.bounds[:-1])
+        return self._is_heading & ~in_boilerplate & (so_far == at_core[self.page])
+
+    def _regions(self, marks: np.ndarray, in_named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each node lies in declared boilerplate, and in the page's declared article."""
         parents, holds_title = self._shape.parents, self.below(self._is_title) > 0
-        in_boilerplate = self._in_boilerplate(marks, holds_title)
+        in_boilerplate = self._in_boilerplate(marks, holds_title) | in_named
         usable = ~in_boilerplate & (self.chars > 0)
         is_article = usable & (marks == Mark.ARTICLE)
         in_main = self.within(usable & (marks == Mark.MAIN))
@@ -228,17 +310,22 @@ class Pages:
         is_own_header = holds_title & self.within(marks >= Mark.CONTENT)
         is_own_header |= holds_heading & self.within(marks == Mark.ARTICLE)
         is_boilerplate = (marks == Mark.BOILERPLATE) | ((marks == Mark.HEADER) & ~is_own_header)
-        # A wrapper around the whole article is no boilerplate, whatever it is called.
+        # An element that was never closed may hold the whole article.
         is_large = (self.chars > self._on_page(self.own_chars) / 2) & (marks != Mark.HEADER)
         is_boilerplate &= ~(is_large & holds_title) & (self.below(marks == Mark.MAIN) == 0)
-        # Where nothing else would be left, content under a lesser heading gives a wrapper away too.
-        prose = (self.own_chars - self._link_chars) * ~self.within(is_boilerplate)
-        holds_content = self.below((marks >= Mark.CONTENT) & holds_heading) > 0
-        holds_both = holds_content & (self.below(is_boilerplate) > 1)
-        return self.within(is_boilerplate & ~(is_large & holds_both & (self._on_page(prose) == 0)))
+        return self.within(is_boilerplate)
 
     def _core(self, in_boilerplate: np.ndarray, in_article: np.ndarray) -> np.ndarray:
         """Flags each page's container with most prose close below it, few links and the title."""
+        counts = ~in_boilerplate & (in_article | (self._on_page(in_article) == 0))
+        return self._best(self._prose_scores(counts))
+
+    def _best(self, scores: np.ndarray) -> np.ndarray:
+        best = np.maximum.reduceat(scores, self.bounds[:-1])[self.page]
+        return (scores == best) & (best > 0)
+
+    def _prose_scores(self, counts: np.ndarray, weights: np.ndarray | float = 1) -> np.ndarray:
+        """How much each container looks like the story, going by the nodes that count."""
         shape = self._shape
         container = shape.parents.copy()
         for nodes in shape.levels:
@@ -249,8 +336,7 @@ class Pages:
         def lifted(values: np.ndarray) -> np.ndarray:
             return np.bincount(container, values * (shape.depths > 0), len(container))
 
-        counts = ~in_boilerplate & (in_article | (self._on_page(in_article) == 0))
-        near = lifted((self.own_chars - self._link_chars) * counts)
+        near = lifted((self.own_chars - self._link_chars) * counts * weights)
         # A container of a single block is a paragraph in all but name.
         is_single = (self.below(self.own_chars > 0) == 1) & (shape.depths > 0)
         titles = lifted(self._is_title & counts)
@@ -258,35 +344,36 @@ class Pages:
         scores = near * (1 - 0.5 * is_single) + 0.6 * lifted(near)
         scores *= np.where(titles > 0, 4, 1) * np.where(shape.depths > 0, 1, 0.5)
         linking = self.below((self._link_chars > self.own_chars / 4) & counts)
-        scores *= (1 - linking / np.maximum(self.below((self.own_chars > 0) & counts), 1)) ** 1.5
-        best = np.maximum.reduceat(scores, self.bounds[:-1])[self.page]
-        return (scores == best) & (best > 0)
+        blocks = self.below((self.own_chars > 0) & counts)
+        return scores * (1 - linking / np.maximum(blocks, 1)) ** 1.5
 
 
 def _names_boilerplate(names: str) -> bool:
-    return _classify("div", names)[1] in (Mark.BOILERPLATE, Mark.HEADER)
-
-
-def _mark_without_slug(element: Node, heading: str) -> int:
-    """An id like "legal-background" that repeats the element's heading is a topic, not a role."""
-    words = _NAME_WORD.findall(heading)
-    if element.tag not in HEADINGS | {"section"} or _BOILERPLATE_NAMES.issuperset(words):
-        return Mark.BOILERPLATE
-    slugs = [f"id={joint.join(words)}" for joint in "-_"]
-    names = [name for name in element.names.split() if name.lower() not in slugs]
-    return _classify(element.tag, " ".join(names))[1]
+    _, mark, naming = _classify("div", names)
+    return mark == Mark.HEADER or naming != Naming.NONE
 
 
 @lru_cache(maxsize=4096)
-def _classify(tag: str, names: str) -> tuple[int, int]:
+def _classify(tag: str, names: str) -> tuple[int, int, int]:
     kind = Kind.TEXT if tag == TEXT else Kind.PARAGRAPH if tag in _PARAGRAPHS else Kind.CONTAINER
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    words |= {part for word in words for part in _FUSED_WORD.findall(word)}
+    per_name = [_name_words(name.rpartition("=")[2]) for name in names.split()]
+    words = set().union(*per_name)
     mark = Mark.MAIN if "role=main" in names.split() else _TAG_MARKS.get(tag, Mark.NONE)
-    if words & _BOILERPLATE_NAMES and mark != Mark.MAIN:
-        mark = Mark.BOILERPLATE
-    elif words & _HEADER_NAMES and not mark and kind == Kind.CONTAINER:
+    if words & _HEADER_NAMES and not mark and kind == Kind.CONTAINER:
         mark = Mark.CONTENT if words & (_CONTENT_NAMES - {"main"}) else Mark.HEADER
     elif words & _CONTENT_NAMES and not mark:
         mark = Mark.CONTENT
-    return int(kind), int(mark)
+    # Some sites put a form around the whole page, so that tag says no more than a name does.
+    naming = Naming.NAMED if tag == "form" else max(map(_naming, per_name), default=Naming.NONE)
+    return int(kind), int(mark), int(naming)
+
+
+def _name_words(name: str) -> set[str]:
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    return words | {part for word in words for part in _FUSED_WORD.findall(word)}
+
+
+def _naming(words: set[str]) -> Naming:
+    if words & _BOILERPLATE_NAMES or (words and words <= _EVERYDAY_NAMES):
+        return Naming.NAMED
+    return Naming.HINTED if words & _EVERYDAY_NAMES else Naming.NONE

@@ -1,14 +1,16 @@
 """Document quality from a classifier, corrected by what is known of the document's site.
 
-A logistic regression on statistics of the whole text gives each document's evidence. Summed over
-all documents, that evidence gives each host and each path within it a posterior share of good
-documents, shrunk towards the level above. This share then takes the place of the overall one as the
-document's prior: it tips doubtful texts, and hardly moves clear ones.
+A logistic regression gives each document's evidence, from statistics of the whole text and from how
+typical its words and word pairs are of good texts. Summed over all documents, that evidence gives
+each host and each path within it a posterior share of good documents, shrunk towards the level
+above. This share then takes the place of the overall one as the document's prior: it tips doubtful
+texts, and hardly moves clear ones.
 """
 
 from __future__ import annotations
 
 import string
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +20,17 @@ from pyspark.sql import functions as F
 
 from comeback.llm.frames import bounded_sample, stored
 from comeback.llm.shrinkage import fit_hierarchy
-from comeback.llm.text import Ragged, byte_set, utf8, words
+from comeback.llm.text import Ragged, byte_set, ngrams, utf8, words
 from comeback.llm.workers import text_or_empty, with_text_columns
 from comeback.operators.skew import look_up
 
 MAX_EXAMPLES = 50_000
+MAX_NGRAM_EXAMPLES = 10_000
 MIN_SCORE = 0.5
 
+# Words and word pairs are hashed into one table of weights, of 4 MB.
+_BUCKET_BITS = 20
+
 _SENTENCE_MARKS = ".,;:?'\"()-"
 
 # Upper case, digits, white space, line ends, the marks of prose, and other symbols.
@@ -45,12 +51,35 @@ class QualityClassifier(NamedTuple):
     intercept: float = 0.0
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
+def learn_ngrams(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_NGRAM_EXAMPLES
+) -> np.ndarray:
+    """Per hashed word and word pair, the log of how much more often good texts use it than others.
+
+    It is learned from the whole ``text`` of at most ``max_examples`` of the ``labels`` (``doc_id``
+    and ``good``), which their hash picks; those with a null are passed over. Train the classifier
+    on other labels, or it will trust these weights too much. An n-gram that was not seen weighs 0.
+    """
+    labels = labels.select("doc_id", F.col("good").cast("int")).dropna()
+    chosen = F.broadcast(bounded_sample(labels, F.xxhash64("doc_id"), max_examples))
+    examples = docs.select("doc_id", "text").join(chosen, "doc_id")
+    uses = with_text_columns(examples, _bucket_lists, "words array<int>, pairs array<int>")
+    uses = uses.select("good", F.explode(F.concat("words", "pairs")).alias("bucket"))
+    counts = uses.groupBy("bucket").agg(F.sum("good"), F.count("*")).toArrow()
+    buckets, good, total = (column.to_numpy() for column in counts.columns)
+    overall = (good.sum() + 1) / (total.sum() + 2)
+    weights = np.zeros(1 << _BUCKET_BITS, np.float32)
+    weights[buckets] = np.log1p(good / overall) - np.log1p((total - good) / (1 - overall))
+    return weights
+
+
+def measure_texts(docs: DataFrame, ngram_weights: np.ndarray | None = None) -> DataFrame:
     """Add ``statistics`` of the whole ``text``; null if it has no words, as a null or empty one.
 
-    The later steps need only these few numbers, so the texts are read once and never shuffled.
+    With the result of ``learn_ngrams``, they include the mean weights of its words and word pairs.
+    The later steps need only these few numbers, so the texts are never shuffled.
     """
-    return with_text_columns(docs, _statistics, "statistics array<float>")
+    return with_text_columns(docs, partial(_statistics, ngram_weights), "statistics array<float>")
 
 
 def train_classifier(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityClassifier:
@@ -108,7 +137,16 @@ def weigh_by_site(scored: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return rows.select("row.*", "site_score", "score", (rows.score >= min_score).alias("keep"))
 
 
-def _statistics(block: pa.Array) -> list[pa.Array]:
+def _buckets(text_words: Ragged) -> list[Ragged]:
+    kinds = text_words, ngrams(text_words, 2)
+    return [Ragged((kind.values >> (64 - _BUCKET_BITS)).astype(int), kind.bounds) for kind in kinds]
+
+
+def _bucket_lists(block: pa.Array) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(bounds, values) for values, bounds in _buckets(words(block))]
+
+
+def _statistics(ngram_weights: np.ndarray | None, block: pa.Array) -> list[pa.Array]:
     """Per text: its length, the variety and repetition of its words, and its mix of characters."""
     data, bounds = utf8(block)
     text_words = words(block)
@@ -123,7 +161,11 @@ def _statistics(block: pa.Array) -> list[pa.Array]:
     counts = [Ragged(members.take(data), bounds).sums(np.int32) for members in _BYTE_CLASSES]
     shares = [repeats(tagged), repeats(np.sort(tagged)), *(counts / np.maximum(n_bytes, 1))]
     lengths = [np.log1p(n_words), np.log1p(n_bytes / (n_words + 1)), (n_words + 1) ** -0.5]
-    table = np.column_stack([*lengths, *shares, *np.sqrt(shares)]).astype(np.float32)
+    means = [
+        Ragged(ngram_weights[kind.values], kind.bounds).sums(float) / np.maximum(kind.sizes, 1)
+        for kind in (() if ngram_weights is None else _buckets(text_words))
+    ]
+    table = np.column_stack([*lengths, *shares, *np.sqrt(shares), *means]).astype(np.float32)
     starts = np.arange(len(table) + 1) * table.shape[1]
     return [pa.ListArray.from_arrays(starts, table.ravel(), mask=pa.array(n_words == 0))]
 

@@ -15,7 +15,13 @@ from comeback.llm.merkle_forest import hash_of
 from comeback.llm.merkle_manifest import verify, write_manifest
 from comeback.llm.packing import cut_into_pieces, pack_pieces
 from comeback.llm.periodic_runs import find_runs
-from comeback.llm.quality import classify_texts, measure_texts, train_classifier, weigh_by_site
+from comeback.llm.quality import (
+    classify_texts,
+    learn_ngrams,
+    measure_texts,
+    train_classifier,
+    weigh_by_site,
+)
 from comeback.llm.sharding import assign_shards
 from comeback.llm.token_counts import count_tokens
 from comeback.llm.token_output import read_token_files, write_token_files
@@ -50,6 +56,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``, and else by the reputation of its host.
 
     A page's outcome is bad if the document that it publishes is labelled low in quality or toxic.
+    Of repeated labels the worst counts, and those with a null id belong to no page.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
@@ -127,17 +134,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by its text, by its site and by both, and whether to keep it.
 
     A document's site is the host and first folder of the least URL that publishes it. One that no
-    page publishes has its source for a host.
+    page publishes has its source for a host. Half of the labels teach the n-grams, and the other
+    half the classifier. Rows that share an id share its site and its worst label; a null id has
+    none.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    docs = stored(measure_texts(docs).drop("text"))
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
-    labels = labels.agg(F.min("quality").alias("good"))
-    classifier = train_classifier(docs.join(labels, "doc_id"))
+    labels = stored(labels.agg(F.min("quality").alias("good")))
+    teaches_ngrams = F.hash("doc_id") % 2 == 0
+    ngram_weights = learn_ngrams(docs, labels.where(teaches_ngrams))
+    docs = stored(measure_texts(docs, ngram_weights).drop("text"))
+    classifier = train_classifier(look_up(docs, labels.where(~teaches_ngrams), ["doc_id"]))
 
     pages = _with_published_document(read_table(spark, data_dir, "pages").select("url"))
-    docs = classify_texts(docs, classifier)
-    docs = docs.join(pages.groupBy("doc_id").agg(F.min("url").alias("url")), "doc_id", "left")
+    sites = stored(pages.groupBy("doc_id").agg(F.min("url").alias("url")))
+    # A URL has no fixed size, so a count of rows cannot justify broadcasting them all.
+    docs = look_up(classify_texts(docs, classifier), sites, ["doc_id"], max_broadcast_rows=0)
     host = F.when(docs.url.isNull(), docs.source).otherwise(urls.host_name(urls.host_of(docs.url)))
     folder = F.regexp_extract(urls.path_of(docs.url), "^/[^/]*/", 0)
     scored = weigh_by_site(docs.withColumns({"host": host, "path": folder}).drop("source", "url"))
@@ -145,10 +157,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a model trained on pages whose markup labels them."""
+    """The main text of every page, by a model trained on pages whose markup labels them.
+
+    Their articles are also set into other layouts, which the crawl's own sample may lack.
+    """
     pages = read_table(spark, data_dir, "pages")
     sample = html_extraction.training_sample(pages.select("html"))
-    model = html_extraction.train_extractor(html_extraction.label_by_markup(sample))
+    labelled = html_extraction.with_other_layouts(stored(html_extraction.label_by_markup(sample)))
+    model = html_extraction.train_extractor(labelled)
     return html_extraction.extract_main_text(pages, model).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )

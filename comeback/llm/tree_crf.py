@@ -14,6 +14,10 @@ import numpy as np
 
 TRAINING_STEPS = 120
 
+# Prior variances. Free edges would tie whole subtrees together and leave each node's own evidence
+# near 0, so that the slightest bias, summed over a long article, could turn all of it off.
+WEIGHT_VARIANCE, EDGE_VARIANCE = 1.0, 0.003
+
 
 class Trees:
     """Any number of trees as arrays by node. A root has depth 0, and its parent is not used."""
@@ -56,27 +60,30 @@ class TreeCrf(NamedTuple):
             marginals[nodes] = (1 - above) * given_parent[nodes, 0] + above * given_parent[nodes, 1]
         return marginals, given_parent
 
-    def gradient(self, trees: Trees, labels: np.ndarray) -> TreeCrf:
-        """Of the labels' log likelihood: observed less expected counts."""
+    def gradient(self, trees: Trees, labels: np.ndarray, shares: np.ndarray | float = 1) -> TreeCrf:
+        """Of the labels' log likelihood: observed less expected counts, each node by its share."""
         marginals, given_parent = self._pass_messages(trees)
         children = np.flatnonzero(trees.depths)
         parents = trees.parents[children]
         expected = _off_and_on(marginals[parents])[:, :, None] * _off_and_on(given_parent[children])
         observed = _off_and_on(labels[parents])[:, :, None] * _off_and_on(labels[children])[:, None]
-        of_kind = np.equal.outer(np.arange(len(self.edges)), trees.kinds[children])
-        edges = np.tensordot(of_kind, observed - expected, 1)
-        return TreeCrf((labels - marginals) @ trees.features, edges)
+        of_kind = np.equal.outer(np.arange(len(self.edges)), trees.kinds) * shares
+        edges = np.tensordot(of_kind[:, children], observed - expected, 1)
+        return TreeCrf(shares * (labels - marginals) @ trees.features, edges)
 
-    def fit(self, trees: Trees, labels: np.ndarray, prior_variance: float) -> TreeCrf:
+    def fit(self, trees: Trees, labels: np.ndarray, shares: np.ndarray) -> TreeCrf:
         """The most probable model under a Gaussian prior around this one, by resilient steps."""
 
         def flat(model: TreeCrf) -> np.ndarray:
             return np.concatenate([model.weights, model.edges.ravel()])
 
         model, values = self, flat(self)
+        sizes = len(self.weights), self.edges.size
+        variances = np.repeat([WEIGHT_VARIANCE, EDGE_VARIANCE], sizes)
         steps, last_signs = np.full(len(values), 0.1), np.zeros(len(values))
         for _ in range(TRAINING_STEPS):
-            slope = flat(model.gradient(trees, labels)) - (values - flat(self)) / prior_variance
+            pull = (values - flat(self)) / variances
+            slope = flat(model.gradient(trees, labels, shares)) - pull
             turns = np.sign(slope) * last_signs
             steps = np.minimum(steps * np.select([turns > 0, turns < 0], [1.2, 0.5], 1.0), 1.0)
             last_signs = np.where(turns < 0, 0, np.sign(slope))

@@ -1,7 +1,15 @@
+import random
+
 import pytest
 
 from comeback.llm import queries
-from comeback.llm.quality import classify_texts, measure_texts, train_classifier, weigh_by_site
+from comeback.llm.quality import (
+    classify_texts,
+    learn_ngrams,
+    measure_texts,
+    train_classifier,
+    weigh_by_site,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 SCORED = "doc_id string, host string, path string, text_score double"
@@ -48,8 +56,31 @@ def test_odd_texts_one_class_and_no_examples(spark):
     assert scores[len(texts) - 1] == scores[len(texts) - 2]
 
 
-def test_the_query_scores_every_document(spark, tiny_dir):
-    keeps = by_id(queries.quality_scores(spark, tiny_dir), "keep")
-    labels = by_id(queries.read_table(spark, tiny_dir, "labels"), "quality")
-    assert len(keeps) == queries.read_table(spark, tiny_dir, "documents").count()
-    assert sum(keeps[doc_id] == good for doc_id, good in labels.items()) > 0.97 * len(labels)
+def test_held_out_texts_score_above_their_shuffled_words(spark):
+    rng, slots = random.Random(1), [prose(seed, 12).split() for seed in range(5)]
+    texts = []
+    for _ in range(150):
+        in_order = [rng.choice(slot) for slot in slots * 12]
+        texts += [" ".join(rng.sample(in_order, len(in_order))), " ".join(in_order)]
+    docs = documents(spark, texts).selectExpr("*", "doc_id % 2 AS good")
+    measured = measure_texts(docs, learn_ngrams(docs, docs.where("doc_id < 100")))
+    classifier = train_classifier(measured.where("doc_id BETWEEN 100 AND 199"))
+    scores = by_id(classify_texts(measured, classifier), "text_score")
+    assert all(scores[n] < 0.5 < scores[n + 1] for n in range(200, 300, 2))
+    assert not learn_ngrams(docs, docs.limit(0)).any()
+
+
+def test_the_query_scores_every_row_and_gets_held_out_labels_right(spark, sample_dir, tmp_path):
+    docs, labels, pages = (
+        queries.read_table(spark, sample_dir, name) for name in ("documents", "labels", "pages")
+    )
+    nameless = docs.where("doc_id % 2 = 0").selectExpr("bigint(NULL) doc_id", "* EXCEPT (doc_id)")
+    docs.union(nameless).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 3 != 0").write.parquet(f"{tmp_path}/labels.parquet")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    rows = queries.quality_scores(spark, str(tmp_path)).collect()
+
+    assert len(rows) == docs.count() + nameless.count()
+    keeps = {row.doc_id: row.keep for row in rows}
+    held_out = by_id(labels.where("doc_id % 3 = 0"), "quality")
+    assert sum(keeps[doc_id] == good for doc_id, good in held_out.items()) > 0.97 * len(held_out)
