@@ -11,12 +11,21 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 Bin = tuple[int, ...]
 
 
+class Packing(NamedTuple):
+    """The ``bins``, a lower ``bound`` on their number, and whether they are proved the fewest."""
+
+    bins: list[Bin]
+    bound: int
+    is_optimal: bool
+
+
 def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
     """Put each item, longest first, into the fullest bin that has room for it."""
     bins: list[list[int]] = []
@@ -42,15 +51,15 @@ def fewest_bins(lengths: Sequence[int], capacity: int) -> int:
     return -(-(sum(lengths) + int(unfilled.max())) // capacity)
 
 
-def complete_bins(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
-    """The best packing found in ``max_steps``: optimal if the search ends before that."""
-    return _Search(lengths, capacity, max_steps).run() if lengths else []
+def complete_bins(lengths: Sequence[int], capacity: int, max_steps: float) -> Packing:
+    """The best packing found in ``max_steps``, which may be infinite."""
+    return _Search(lengths, capacity, max_steps).run() if lengths else Packing([], 0, True)
 
 
 class _Search:
     """Depth-first search over bins. A filling is out of stock for as long as it is yielded."""
 
-    def __init__(self, lengths: Sequence[int], capacity: int, max_steps: int) -> None:
+    def __init__(self, lengths: Sequence[int], capacity: int, max_steps: float) -> None:
         self._lengths = lengths
         self._capacity = capacity
         self._steps_left = max_steps
@@ -59,7 +68,7 @@ class _Search:
         self._total = sum(lengths)
         self._incumbent = best_fit(lengths, capacity)
 
-    def run(self) -> list[Bin]:
+    def run(self) -> Packing:
         floor = fewest_bins(self._lengths, self._capacity)
         bins: list[Bin] = []
         deepest: list[Bin] = []
@@ -79,9 +88,10 @@ class _Search:
             else:
                 self._incumbent = bins.copy()
         if self._steps_left > 0:
-            return self._incumbent
+            return Packing(self._incumbent, floor, True)
         rest = Counter(self._lengths) - Counter(length for items in deepest for length in items)
-        return min(self._incumbent, deepest + best_fit(rest.elements(), self._capacity), key=len)
+        best = min(self._incumbent, deepest + best_fit(rest.elements(), self._capacity), key=len)
+        return Packing(best, floor, len(best) == floor)
 
     def _can_improve(self, wasted: int) -> bool:
         allowed = (len(self._incumbent) - 1) * self._capacity - self._total

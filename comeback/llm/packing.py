@@ -6,6 +6,7 @@ makes the rows that a trainer reads. Ids are binaries of little-endian unsigned
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comeback.llm.bin_completion import complete_bins
+from comeback.llm.bin_completion import Bin, complete_bins
 from comeback.llm.byte_level import ByteLevelEncoder
 from comeback.llm.frames import stored, with_filter_hit
 from comeback.llm.text import as_binaries, bounds_of, places
@@ -31,6 +32,7 @@ STEPS_PER_PIECE = 40
 # With more groups than this, a task packs several, one after the other.
 MAX_TASKS = 32_768
 
+_PLACE = "sequence_id long, offset long, group_id long, group_bound long, group_optimal boolean"
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -56,7 +58,7 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     pieces_per_group: int = PIECES_PER_GROUP,
-    steps_per_piece: int = STEPS_PER_PIECE,
+    steps_per_piece: int | None = STEPS_PER_PIECE,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
@@ -65,26 +67,41 @@ def pack_pieces(
     bounds the search, never the pieces: all are placed, and at least as well as by best fit. Pieces
     of equal length take their places in order of ``doc_id`` and ``piece``. Where null or repeated
     ids crowd a group to twice its size, its pieces are dealt again by their place in the table.
+
+    Each row also tells how its search went: ``group_id``, ``group_bound``, below which that group's
+    number of sequences cannot fall, and ``group_optimal``, which is false if the steps ran out
+    before the packing was proved the best. With ``steps_per_piece=None`` every search runs to its
+    end, which can take exponential time.
     """
     ship_package(pieces.sparkSession)
-    pieces, group = pieces.drop("sequence_id", "offset"), spare_name(pieces)
+    added = StructType.fromDDL(_PLACE)
+    pieces, group = pieces.drop(*added.names), spare_name(pieces)
     dealt, groups = _deal(pieces, group, pieces_per_group)
+    steps = math.inf if steps_per_piece is None else steps_per_piece
 
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = _place(rows["length"].to_pylist(), capacity, steps_per_piece * len(rows))
-        sequences = bins * groups + rows[group][0].as_py()
-        rows = rows.drop_columns(group).append_column("sequence_id", pa.array(sequences))
-        return rows.append_column("offset", pa.array(offsets))
-
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+        lengths, group_id = rows["length"].to_pylist(), rows[group][0].as_py()
+        if not all(length and 0 < length <= capacity for length in lengths):
+            raise ValueError(f"every piece must have a length from 1 to {capacity}")
+        fillings, *outcome = complete_bins(lengths, capacity, steps * len(rows))
+        bins, offsets = _place(lengths, fillings)
+        rows = rows.drop_columns(group)
+        report = (np.full(len(rows), value) for value in (group_id, *outcome))
+        columns = [*rows.columns, bins * groups + group_id, offsets, *report]
+        return pa.table(columns, [*rows.column_names, *added.names])
+
+    schema = StructType([*pieces.schema, *added])
     # The rows may be tiny but the search is not, so Spark must not merge these partitions.
     spread = dealt.repartitionById(min(groups, MAX_TASKS), F.col(group))
     return spread.groupBy(group).applyInArrow(pack_group, schema)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it."""
+    """Per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it.
+
+    Pieces follow their offsets, which never tie. A null ``doc_id`` is listed like any other.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     no_ids = F.lit(b"")
     return (
@@ -112,15 +129,13 @@ def _deal(pieces: DataFrame, name: str, pieces_per_group: int) -> tuple[DataFram
     return dealt.drop(place, is_crowded), groups
 
 
-def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+def _place(lengths: list[int], fillings: list[Bin]) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and its offset there."""
-    if not all(length and 0 < length <= capacity for length in lengths):
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
     waiting = defaultdict(list)
     for item in reversed(range(len(lengths))):
         waiting[lengths[item]].append(item)
     bins, offsets = np.zeros((2, len(lengths)), np.int64)
-    for number, filling in enumerate(complete_bins(lengths, capacity, max_steps)):
+    for number, filling in enumerate(fillings):
         offset = 0
         for length in filling:
             item = waiting[length].pop()

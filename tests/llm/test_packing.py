@@ -1,4 +1,5 @@
 import json
+import math
 import random
 import zlib
 from array import array
@@ -58,7 +59,8 @@ def test_the_search_is_optimal_also_where_best_fit_is_not():
     rng, improved = random.Random(1), 0
     for _ in range(300):
         lengths = [rng.randint(*rng.choice([(5, 14), (6, 12), (1, 30)])) for _ in range(10)]
-        bins = complete_bins(lengths, 30, 10**6)
+        bins, bound, is_optimal = complete_bins(lengths, 30, math.inf)
+        assert is_optimal and bound <= len(bins)
         assert Counter(length for items in bins for length in items) == Counter(lengths)
         assert max(map(sum, bins)) <= 30
         assert fewest_bins(lengths, 30) <= len(bins) == fewest_by_trying_all(lengths, 30)
@@ -70,7 +72,7 @@ def test_the_search_is_optimal_also_where_best_fit_is_not():
 def test_a_search_that_is_cut_short_places_everything(steps):
     rng = random.Random(2)
     lengths = [rng.randint(400, 900) for _ in range(1000)]
-    bins = complete_bins(lengths, 2048, steps)
+    bins = complete_bins(lengths, 2048, steps).bins
     assert Counter(length for items in bins for length in items) == Counter(lengths)
     assert max(map(sum, bins)) <= 2048
     assert len(bins) <= len(best_fit(lengths, 2048)) - 10 * (steps > 500)
@@ -123,6 +125,22 @@ def test_a_third_of_the_pieces_without_an_id_crowd_no_group(spark, monkeypatch):
     assert max(Counter(piece.sequence_id % 30 for piece in packed).values()) < 300
 
 
+def test_the_plan_beats_best_fit_and_says_when_its_search_was_cut_short(spark):
+    lengths = [1020] * 2 + [816] * 2 + [612] * 4
+    plan = queries.packing_plan(documents(spark, [" a" * (length - 1) for length in lengths]))
+
+    def outcome(packed):
+        rows = packed.orderBy("doc_id").collect()
+        places = [(row.sequence_id, row.offset) for row in rows]
+        assert [row.length for row in rows] == lengths and places[4:] == sorted(places[4:])
+        return len(dict(places)), *{(row.group_bound, row.group_optimal) for row in rows}
+
+    assert len(best_fit(lengths, 2048)) == 4
+    assert outcome(plan) == (3, (3, True))
+    assert outcome(packing.pack_pieces(plan, steps_per_piece=None)) == (3, (3, True))
+    assert outcome(packing.pack_pieces(plan, steps_per_piece=0)) == (4, (3, False))
+
+
 def test_a_normalising_tokenizer_is_refused(definition):
     changed = json.loads(definition) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="byte-level"):
