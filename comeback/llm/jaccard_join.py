@@ -14,7 +14,8 @@
    components of those edges are the classes.
 
 So copies, close near copies and texts that merely share boilerplate take linear work. Exact link
-counts among texts that are only just alike take quadratic work; it is spread evenly, a tile at a time.
+counts among texts that are only just alike take quadratic work; it is spread evenly, a tile at a
+time.
 """
 
 from __future__ import annotations
@@ -209,7 +210,7 @@ def _with_parts(members: DataFrame, settings: JoinSettings, store: Store) -> Dat
 
 
 def _in_each_part(members: DataFrame) -> DataFrame:
-    """A row per text and ``unit`` in which it may have a link. An uncrowded unit is one ``part``."""
+    """A row per text and ``unit`` in which it may have a link. An uncrowded unit is one part."""
     part = F.expr("if(array_contains(crowded, unit), part, -1)")
     rows = members.select("*", _each_unit()).withColumn("part", part)
     return rows.where("part IS NOT NULL").drop("crowded")

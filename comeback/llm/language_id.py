@@ -31,7 +31,8 @@ TEXTS_PER_LANGUAGE = 128
 MODEL_BYTES = 1 << 20
 MIN_SCORE = 0.5
 
-# A passage ends where the last few bytes hash to 0, so a repeated one is cut alike wherever it lies.
+# A passage ends where the last few bytes hash to 0, so a repeated one is cut alike wherever it
+# lies.
 _MEAN_PASSAGE_BYTES, _MAX_PASSAGE_BYTES, _HASHED_BYTES = 256, 1024, 8
 
 _LETTER = r"\p{L}"
@@ -74,11 +75,11 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are passed over.
 
-    The training sample is bounded. A language's reference is at most ``reference_bytes`` of passages,
-    drawn by their hash from the whole of at most ``texts_per_language`` texts, which their hash picks.
-    There may be any number of languages: where their references would together exceed
-    ``model_bytes``, each gets an equal share of that. The automata take a worker about 250 times as
-    much.
+    The training sample is bounded. A language's reference is at most ``reference_bytes`` of
+    passages, drawn by their hash from the whole of at most ``texts_per_language`` texts, which
+    their hash picks. There may be any number of languages: where their references would together
+    exceed ``model_bytes``, each gets an equal share of that. The automata take a worker about 250
+    times as much.
     """
     languages = labelled.agg(F.count_distinct("lang")).first()[0]
     size = max(1, min(reference_bytes, model_bytes // max(languages, 1)))

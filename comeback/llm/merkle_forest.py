@@ -1,9 +1,9 @@
 """Any number of Merkle trees of any size, of which only every few levels are stored.
 
-A level is a table of nodes: ``tree``, ``position`` from 0, ``width`` (the nodes of that tree on that
-level) and ``digest``. Between two stored levels lie aligned subtrees of a few hundred nodes. Such a
-subtree is one row, in which its inner levels are computed when they are needed and then dropped. No
-step gathers more than a subtree, so one tree may hold most of the leaves.
+A level is a table of nodes: ``tree``, ``position`` from 0, ``width`` (the nodes of that tree on
+that level) and ``digest``. Between two stored levels lie aligned subtrees of a few hundred nodes.
+Such a subtree is one row, in which its inner levels are computed when they are needed and then
+dropped. No step gathers more than a subtree, so one tree may hold most of the leaves.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ class Forest:
 
 
 def _subtrees(level: DataFrame, shape: Shape) -> DataFrame:
-    """A row per aligned subtree: its stored nodes as ``nodes_0``, their parents as ``nodes_1``, ..."""
+    """A row per aligned subtree: its stored nodes are ``nodes_0``, their parents ``nodes_1``."""
     subtree = F.expr(f"position DIV {shape.span}").alias("subtree")
     in_order = F.sort_array(F.collect_list(F.struct("position", "digest")))
     rows = level.groupBy("tree", subtree).agg(

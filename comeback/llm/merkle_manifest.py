@@ -24,6 +24,8 @@ from comeback.sources import files
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 DEFAULT_SHAPE = Shape()
 
+_FORESTS = ("groups", "top")
+
 # It is written last, so a manifest without it was never finished.
 _RECORD = "manifest.json"
 
@@ -34,7 +36,7 @@ _MAX_BROADCAST_LEAVES = 50_000
 def leaf_digest(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
     """The hash of the fields in turn: ``-`` if null, else the UTF-8 byte count, ``:`` and value."""
     values = (F.col(name).cast("string") for name in fields)
-    counted = (F.concat(F.octet_length(value).cast("string"), F.lit(":"), value) for value in values)
+    counted = (F.concat(F.octet_length(each).cast("string"), F.lit(":"), each) for each in values)
     return hash_of(*(F.coalesce(value, F.lit("-")) for value in counted))
 
 
@@ -52,11 +54,11 @@ class Manifest:
     def read(cls, spark: SparkSession, folder: str) -> Manifest:
         record = files.read_json(spark, f"{folder}/{_RECORD}")
         shape = Shape(**record.pop("shape"))
-        forests = {name: Forest.read(spark, f"{folder}/{name}", shape) for name in ("groups", "top")}
+        forests = {name: Forest.read(spark, f"{folder}/{name}", shape) for name in _FORESTS}
         return cls(**record, **forests)
 
     def proofs(self) -> DataFrame:
-        """Every row's key and kept columns, with its ``leaf``, ``subroot``, ``root`` and ``proof``."""
+        """Every row's key and kept columns, with ``leaf``, ``subroot``, ``root`` and ``proof``."""
         return self._prove(self.groups.leaves)
 
     def audit(self, rows: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ class Manifest:
 
     def _prove(self, leaves: DataFrame) -> DataFrame:
         root = self.top.roots.withColumn("proof", F.array().cast(PROOF_TYPE))
-        subroots = self.top.prove(self.top.leaves, root).selectExpr("key AS tree", "digest", "proof")
+        subroots = self.top.prove(self.top.leaves, root)
+        subroots = subroots.selectExpr("key AS tree", "digest", "proof")
         proved = self.groups.prove(leaves, subroots)
         results = {
             "leaf": proved.digest,
@@ -101,14 +104,14 @@ def write_manifest(
 ) -> Manifest:
     """Store in the new ``folder`` the manifest of the rows' ``fields``, with a tree per ``group``.
 
-    A group's leaves ascend by ``key``, and the subroots by the UTF-8 bytes of the group's name. Null
-    comes first in both. Rows that tie in their key ascend by leaf, and a repeated row is a leaf each
-    time, so the root depends on the rows alone and not on their order or files. A lone leaf is its
-    own subroot, and a lone subroot the root; an empty table has no root and no proofs.
+    A group's leaves ascend by ``key``, and the subroots by the UTF-8 bytes of the group's name.
+    Null comes first in both. Rows that tie in their key ascend by leaf, and a repeated row is a
+    leaf each time, so the root depends on the rows alone and not on their order or files. A lone
+    leaf is its own subroot, and a lone subroot the root; an empty table has no root and no proofs.
 
     A null field hashes unlike an empty one, and a text is hashed whole, however long. Other columns
-    have no part in any digest. Those in ``keep`` are stored with the leaves and come back with their
-    proofs, unless they are named like a result.
+    have no part in any digest. Those in ``keep`` are stored with the leaves and come back with
+    their proofs, unless they are named like a result.
     """
     spark = rows.sparkSession
     leaves = rows.select(

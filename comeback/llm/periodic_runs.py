@@ -9,8 +9,8 @@ which neither neighbouring word extends. Runs of every period are found by inter
 2. Occurrences that close form an arithmetic progression, whose difference is a candidate period.
 3. Neighbouring candidates of one period are chained, and the chain's ends extended word by word.
 
-None is missed: if ``b/2 < period <= b``, four periods hold a dyadic block of ``b`` words with a whole
-period to spare on one side.
+None is missed: if ``b/2 < period <= b``, four periods hold a dyadic block of ``b`` words with a
+whole period to spare on one side.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _candidates(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _extend(symbols: np.ndarray, matches: np.ndarray, periods: np.ndarray, size: int) -> np.ndarray:
-    """The runs around matches of one size. Those of a run touch, and end less than a block short."""
+    """The runs around matches of one size. A run's matches touch, and miss less than a block."""
     order = np.lexsort([matches, periods])
     matches, periods = matches[order], periods[order]
     apart = (np.diff(periods) > 0) | (np.diff(matches) > size)
@@ -126,4 +126,5 @@ def _split(block: pa.Array) -> tuple[pa.Array, np.ndarray]:
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[bounds] = False
     starts, lasts = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:])
-    return as_binaries(data[in_word], bounds_of(lasts + 1 - starts)), np.searchsorted(starts, bounds)
+    words = as_binaries(data[in_word], bounds_of(lasts + 1 - starts))
+    return words, np.searchsorted(starts, bounds)

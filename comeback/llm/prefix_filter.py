@@ -1,9 +1,9 @@
 """Split texts into parts between which no pair can reach a Jaccard threshold.
 
 Put all shingles in one order, the rarest first. Two sets with a similarity of ``t`` share at least
-``t`` of either one, so their first common shingle lies within the first ``1 - t`` of each, its *prefix*
-(Bayardo, Ma and Srikant, 2007). Boilerplate is frequent and comes last. Texts that share nothing else
-therefore share no prefix shingle, and no link is lost by never comparing them.
+``t`` of either one, so their first common shingle lies within the first ``1 - t`` of each, its
+*prefix* (Bayardo, Ma and Srikant, 2007). Boilerplate is frequent and comes last. Texts that share
+nothing else therefore share no prefix shingle, and no link is lost by never comparing them.
 """
 
 from __future__ import annotations

@@ -3,9 +3,9 @@
 The top four bits of a 64-bit word select how many values of what width share the other sixty, the
 first in the lowest bits. Every block begins with a new word, so it can be decoded on its own.
 
-A rare, large id would widen the slots of all its neighbours. So an id's slot holds ``id + 1`` if the
-id is below ``ESCAPE_FROM``, and else 0, an escape. After its slots, a block has one more value for
-each of its escapes: that id less ``ESCAPE_FROM``.
+A rare, large id would widen the slots of all its neighbours. So an id's slot holds ``id + 1`` if
+the id is below ``ESCAPE_FROM``, and else 0, an escape. After its slots, a block has one more value
+for each of its escapes: that id less ``ESCAPE_FROM``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import numpy as np
 
 from comeback.llm.text import Ragged, bounds_of, places
 
-# Per selector, the number of values in a word. Each takes 60 // count bits, so 240 or 120 are zeros.
+# Per selector, the number of values in a word. Each takes 60 // count bits, so 240 or 120 are
+# zeros.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = (60 // COUNTS).astype(np.uint8)
 
@@ -48,7 +49,7 @@ def decode(words: Ragged, sizes: np.ndarray) -> np.ndarray:
 
 
 def pack(blocks: Ragged) -> Ragged:
-    """Greedy Simple-8b of 32-bit values: each word takes as many of its block's next ones as fit."""
+    """Greedy Simple-8b of 32-bit values: a word takes as many of its block's next ones as fit."""
     values, bounds = blocks
     selectors = _best_selectors(blocks)
     begins_word = np.zeros(len(values), bool)

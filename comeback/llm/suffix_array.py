@@ -40,7 +40,8 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, Blocks]:
         tied, starts, lows, sizes = tied[still], starts[still], lows[still], sizes[still]
         if length > 1:
             at = np.flatnonzero(starts & (length - 1) == 0)
-            found.append(np.array([starts[at], np.full(len(at), length), lows[at], (lows + sizes)[at]]))
+            lengths = np.full(len(at), length)
+            found.append(np.array([starts[at], lengths, lows[at], lows[at] + sizes[at]]))
         keys = lows * (count + 1) + ranks[starts + length]
         length *= 2
     return suffixes, Blocks(*np.hstack(found))

@@ -1,8 +1,8 @@
 """Write a corpus as binary files of token ids in order of ``doc_id``, and read them back.
 
 A corpus is a folder of ``files``, in the format of ``token_file``, and a Parquet ``manifest`` that
-lists them in order. Every attempt of a task names its files anew, and Spark commits the manifest rows
-of one attempt only. So what a lost executor leaves behind is never read.
+lists them in order. Every attempt of a task names its files anew, and Spark commits the manifest
+rows of one attempt only. So what a lost executor leaves behind is never read.
 
 The folder must be on a file system that all executors share and that Arrow can open: a mount, HDFS,
 S3 or Google Cloud Storage.
@@ -49,8 +49,8 @@ def write_token_files(
 ) -> None:
     """Store the ids of each whole ``text``, followed by ``end_id``, by ascending ``doc_id``.
 
-    Texts are sorted by ranges, and each task tokenises its range straight into its files. A file has
-    about ``tokens_per_file`` ids at most, but no document is split, however long it is.
+    Texts are sorted by ranges, and each task tokenises its range straight into its files. A file
+    has about ``tokens_per_file`` ids at most, but no document is split, however long it is.
 
     A null or empty text is just ``end_id``. Rows with a null ``doc_id`` come first. Rows that share
     an id are all written, ordered by a hash of their text, and may be spread over many files. Other
@@ -78,7 +78,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``file`` of a corpus: ``n_docs``, ``n_tokens``, and ``start``, the ids of earlier files."""
+    """Per ``file``: ``n_docs``, ``n_tokens``, and ``start``, the ids of all earlier files."""
     return spark.read.parquet(f"{folder}/manifest")
 
 

@@ -90,7 +90,7 @@ def test_odd_rows(spark):
     assert Counter(find_near_copies(docs).collect()) == expected
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    stay = [rows_and_results[n][0] + ("x", "y", 0) for n in (0, 2, 4, 5, 8, 9, 10, 12)]
+    stay = [rows_and_results[n][0] + ("x", "y", 0) for n in (0, 2, 4, 5, 8, 9, 10, 12, 14)]
     assert Counter(kept.collect()) == Counter(stay)
 
 

@@ -1,4 +1,4 @@
-"""The manifest and its proofs against trees built level by level in Python. All rows are made up."""
+"""The manifest and its proofs against whole trees built in Python. All rows are made up."""
 
 import hashlib
 from collections import Counter
@@ -85,9 +85,10 @@ def test_proofs_equal_those_of_whole_trees(spark, tmp_path, shape, sizes, levels
         write_manifest(docs, str(tmp_path), keep=["position", "leaf"], shape=shape)
     proofs = verify(Manifest.read(spark, str(tmp_path)).proofs())
 
-    found = [(*row[:5], repr(list(map(tuple, row.proof))), row.verified) for row in proofs.collect()]
+    found = [(*r[:5], repr(list(map(tuple, r.proof))), r.verified) for r in proofs.collect()]
     wanted = plain_manifest(rows, shape.fan_out)
-    assert Counter(found) == Counter((r[0], r[3], *ds, repr(proof), True) for r, *ds, proof in wanted)
+    wanted = [(row[0], row[3], *digests, repr(proof), True) for row, *digests, proof in wanted]
+    assert Counter(found) == Counter(wanted)
     assert sorted(int(path.name[-2:]) for path in (tmp_path / "groups").iterdir()) == levels
     assert not any(step in plan_of(proofs) for step in ("Python", "Arrow", "NestedLoop", "Window"))
 
@@ -103,7 +104,11 @@ def test_a_lone_row_is_the_root_and_an_empty_table_has_none(spark, tmp_path):
 def test_an_audit_finds_the_rows_that_changed(spark, tmp_path):
     rows = [(n, "web", "en" if n % 2 else None, n, f"text {n}") for n in [*range(20), 19]]
     manifest = write_manifest(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
-    changed = [(0, "web", None, 0, "Text 0"), (1, "web", "de", 1, "text 1"), (2, "web", "", 2, "text 2")]
+    changed = [
+        (0, "web", None, 0, "Text 0"),
+        (1, "web", "de", 1, "text 1"),
+        (2, "web", "", 2, "text 2"),
+    ]
     copy = spark.createDataFrame([*changed, *rows[3:20], (99, *rows[3][1:]), (None,) * 5], SCHEMA)
     audit = {row.doc_id: row for row in manifest.audit(copy).collect()}
     assert {key for key, row in audit.items() if row.verified} == set(range(3, 19))
@@ -112,4 +117,5 @@ def test_an_audit_finds_the_rows_that_changed(spark, tmp_path):
 
 def test_the_query_equals_a_plain_manifest(spark, tiny_dir):
     rows = queries.read_table(spark, tiny_dir, "documents").select(*DOCUMENT_FIELDS).collect()
-    assert sorted(queries.document_proofs(spark, tiny_dir).collect()) == sorted(plain_summaries(rows))
+    found = queries.document_proofs(spark, tiny_dir).collect()
+    assert sorted(found) == sorted(plain_summaries(rows))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -19,7 +21,9 @@ def write_folder(folder, rows):
 
 def test_each_stage_drops_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
     clean = [(n, prose(n, 200), "xx") for n in range(10)] + [(10, prose(10, 100_000), None)]
+    clean += [(None, prose(11, 200), "xx")]
     planted = [
+        (None, prose(4, 200), "xx"),
         (20, None, "xx"),
         (21, "123 !!", None),
         (22, "Совсем другой язык", None),
@@ -30,12 +34,12 @@ def test_each_stage_drops_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
     ]
     folder, out = write_folder(tmp_path, clean + planted), tmp_path / "out"
     pieces = corpus_pipeline.run(spark, folder, str(out)).collect()
-    assert {piece.doc_id for piece in pieces} == set(range(11))
+    assert {piece.doc_id for piece in pieces} == {*range(11), None}
     remaining = [[-1, 2, 30, 40], [30, 40], [40], []]
     for (name, _), others in zip(corpus_pipeline.STAGES, remaining):
         kept = spark.read.parquet(latest(spark, str(out / name)))
         assert kept.columns == list(COLUMNS)
-        assert sorted(row.doc_id for row in kept.collect()) == sorted([*range(11), *others])
+        assert Counter(row[0] for row in kept.collect()) == Counter([*range(11), None, *others])
 
     written = sorted(out.rglob("*"))
     assert sorted(corpus_pipeline.run(spark, folder, str(out)).collect()) == sorted(pieces)
