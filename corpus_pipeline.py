@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept. All but the last return those rows
 unchanged, whatever further columns they have. Null and empty texts go in the first stage, repeated
-rows in the second, and an empty table stays empty throughout.
+rows in the second, and an empty table stays empty throughout. A row with a null id is judged like
+any other, but loses to a copy that has one. Very long texts are read whole, and cut only for
+packing.
 """
 
 from __future__ import annotations
