@@ -32,7 +32,8 @@ VALUES_PER_PARTITION = 8_000_000
 # Margins are stored after at most this many trees. The trees since are applied on every pass.
 TREES_PER_STRETCH = 25
 
-# A floor under a row's curvature, which bounds the step of a leaf whose rows are all nearly certain.
+# A floor under a row's curvature, which bounds the step of a leaf whose rows are all nearly
+# certain.
 MIN_CURVATURE = 0.01
 
 # A tree whose bag is empty sees all rows. That is not looked for if its chance is below this.
@@ -145,7 +146,8 @@ class Growth(AbstractContextManager):
     """A model in the making, fitted on the staged rows where ``is_training`` holds.
 
     A tree depends only on the trees before it and its round's bag. So a longer fit begins with the
-    trees of a shorter one, and a fit can go on from ``start``, a model of the same rows and settings.
+    trees of a shorter one, and a fit can go on from ``start``, a model of the same rows and
+    settings.
     """
 
     def __init__(

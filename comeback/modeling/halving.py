@@ -20,7 +20,7 @@ from comeback.sources.versions import Versions, fingerprint, publish
 Grid = Mapping[str, Sequence[float]]
 
 DEFAULT_GRID: Grid = {
-    "max_depth": (3, 5),
+    "max_depth": (3, 4),
     "feature_fraction": (0.7, 1.0),
     "row_fraction": (0.7, 0.9),
     "bagging_freq": (5, 10),
@@ -83,7 +83,8 @@ class ResumableFits:
     def mean_aucs(self, candidates: Sequence[BoostingSettings], rounds: int) -> list[float]:
         distinct = list(dict.fromkeys(candidates))
         score = partial(self._mean_auc, rounds=rounds)
-        aucs = dict(zip(distinct, map_concurrently(self._spark, score, distinct, CONCURRENT_TRIALS)))
+        scores = map_concurrently(self._spark, score, distinct, CONCURRENT_TRIALS)
+        aucs = dict(zip(distinct, scores))
         return [aucs[settings] for settings in candidates]
 
     def _mean_auc(self, settings: BoostingSettings, rounds: int) -> float:
@@ -102,4 +103,5 @@ class ResumableFits:
             auc = data.quality(map_concurrently(spark, grow, range(data.folds))).valid_auc
             files.write_json(spark, f"{path}/auc.json", CHANCE_AUC if auc is None else auc)
 
-        return files.read_json(spark, publish(spark, f"{folder}/{rounds}", "auc", run) + "/auc.json")
+        stored = publish(spark, f"{folder}/{rounds}", "auc", run)
+        return files.read_json(spark, f"{stored}/auc.json")

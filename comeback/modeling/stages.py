@@ -1,4 +1,4 @@
-"""The boosted trees and the exact AUC as Spark ML stages, for ``Pipeline`` and ``CrossValidator``."""
+"""Boosted trees and the exact AUC as Spark ML stages, for ``Pipeline`` and ``CrossValidator``."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ _FLOAT, _INT, _NAMES = TypeConverters.toFloat, TypeConverters.toInt, TypeConvert
 class _BoostingParams(
     HasInputCols, HasLabelCol, HasProbabilityCol, HasValidationIndicatorCol, HasSeed
 ):
-    """Spark ML's usual column params, and every field of ``BoostingSettings`` under its own name."""
+    """Spark ML's usual column params, and each field of ``BoostingSettings`` by its own name."""
 
     keyCols = Param(Params._dummy(), "keyCols", "columns whose hash draws a row's bags", _NAMES)
     learning_rate = Param(Params._dummy(), "learning_rate", "share of a Newton step", _FLOAT)

@@ -19,7 +19,7 @@ from comeback.timeline import DEFAULT_TIMELINE, FIRST_DAY, Timeline
 
 
 def take_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> LineStore:
-    """Ingest the folder's raw lines into ``output_dir``, and into its store by day if it has one."""
+    """Ingest the folder's raw lines into ``output_dir``, and into its store by day if any."""
     store = LineStore(spark, f"{output_dir}/{tables.INGESTED_LINES}")
     delivery = fingerprint(spark, [delivery_path(spark, data_dir)])
     if not store.has(delivery):
@@ -52,8 +52,8 @@ def store_logs_by_day(
 ) -> DataFrame:
     """Keep the logs and their late deliveries in one store divided by day, and list its manifest.
 
-    The first run into ``output_dir`` loads every row of the folder's typed logs, if it has any. That
-    run and each later one add the good lines of the folder's delivery, once per file and line
+    The first run into ``output_dir`` loads every row of the folder's typed logs, if it has any.
+    That run and each later one add the good lines of the folder's delivery, once per file and line
     number; bad ones go to the quarantine. The batch jobs take ``output_dir`` as their input. They
     then read only the days they need, and find each log's bounds in the manifest.
 

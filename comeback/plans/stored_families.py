@@ -1,4 +1,4 @@
-"""Keep each feature family as a table of its own, so that a change in one log rebuilds only that."""
+"""Keep each feature family as a table of its own, so that a changed log rebuilds only its own."""
 
 from __future__ import annotations
 
@@ -67,11 +67,13 @@ def matrix_from_families(
 
     The result equals that of ``feature_matrix``, but a late file of launches does not cost another
     pass for the 289 activity features. All families have the same ``buckets`` of users. Unless that
-    is given, it is what the folder used last, and at first the session's number of shuffle partitions.
+    is given, it is what the folder used last, and at first the session's number of shuffle
+    partitions.
     """
     output_dir = files.output_folder(spark, output_dir, "families")
     chosen = Versions(spark, f"{output_dir}/buckets").current
-    buckets = buckets or int(chosen.label if chosen else spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        buckets = int(chosen.label if chosen else spark.conf.get("spark.sql.shuffle.partitions"))
     publish(spark, f"{output_dir}/buckets", str(buckets), lambda folder: None)
     folders = store_families(spark, data_dir, output_dir, timeline, buckets)
 

@@ -5,8 +5,8 @@
     <log>_log/load=<version>/<log>_day=<day>/    the rows of one load and day
     manifests/<version>/manifest.json            the rows per log and day, up to and with that load
 
-Committing a manifest is what makes its load count. Readers name the folders of committed loads only,
-so an interrupted load is never seen, and is done again under a new version.
+Committing a manifest is what makes its load count. Readers name the folders of committed loads
+only, so an interrupted load is never seen, and is done again under a new version.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ class LogStore:
 
     def paths(self, log: LogLayout) -> list[str]:
         """The folders of the loads that brought the log any rows."""
-        return [f"{self._folder}/{log.table}/{name}" for name in self._manifest["folders"][log.name]]
+        names = self._manifest["folders"][log.name]
+        return [f"{self._folder}/{log.table}/{name}" for name in names]
 
     def read(self, log: LogLayout) -> DataFrame:
         """A log under its stored column names. A filter on the day reads only those days' files."""

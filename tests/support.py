@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from comeback.modeling.boosting import BoostingSettings
+from comeback.modeling.trees import TreeLearner
 from comeback.sources import files
 from comeback.sources.versions import COMMIT_MARKER
 
@@ -162,6 +163,11 @@ def stopped_before_commit(pattern):
             yield
 
 
+def counted_tree_fits():
+    """A block in which every tree that is grown raises the mock's ``call_count``."""
+    return mock.patch.object(TreeLearner, "fit", autospec=True, side_effect=TreeLearner.fit)
+
+
 def committed(folder):
     """Every committed version below a folder, as paths relative to it."""
     return sorted(str(p.parent.relative_to(folder)) for p in Path(folder).rglob(COMMIT_MARKER))

@@ -6,7 +6,6 @@ import re
 import uuid
 from dataclasses import replace
 from pathlib import Path
-from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -14,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.modeling import boosting, nodes
+from comeback.modeling.booster import Booster
 from comeback.modeling.boosting import BoostingSettings, Growth, fit_rounds, staged
 from comeback.modeling.examples import IS_LABELLED
-from comeback.modeling.trees import TreeLearner
 from comeback.plans import evaluation, inspection
 from comeback.sources import files
 from comeback.sources.tables import read_examples
 from comeback.sources.versions import latest
-from tests.support import FEATURES, FEW_TREES, labelled_examples, pairwise_auc
+from tests.support import FEATURES, FEW_TREES, counted_tree_fits, labelled_examples, pairwise_auc
 
 KEYS = ["snapshot_id", "user_id"]
 
@@ -125,13 +124,13 @@ def test_a_fit_writes_only_margins_and_joins_them_in_place(labelled, tmp_path, m
     assert written_bytes(FEATURES * 5) < 1.05 * written_bytes(FEATURES[:4])
 
 
-def test_a_fit_goes_on_from_a_saved_model_without_growing_its_trees_again(spark, labelled, tmp_path):
+def test_a_fit_goes_on_from_a_saved_model_and_grows_no_tree_again(spark, labelled, tmp_path):
     settings = replace(FEW_TREES, learning_rate=0.3, bagging_freq=1, feature_fraction=0.5)
     with staged(labelled, FEATURES) as data:
         whole = fit_rounds(data, F.lit(True), settings, 3)
         fit_rounds(data, F.lit(True), settings, 2).save(spark, str(tmp_path))
-        start = type(whole).load(spark, str(tmp_path))
-        with mock.patch.object(TreeLearner, "fit", autospec=True, side_effect=TreeLearner.fit) as fit:
+        start = Booster.load(spark, str(tmp_path))
+        with counted_tree_fits() as fit:
             resumed = fit_rounds(data, F.lit(True), settings, 3, start)
     scored = resumed.score(whole.score(labelled, "whole"), "resumed").toPandas()
     assert fit.call_count == 1 and list(scored.resumed) == pytest.approx(list(scored.whole))
@@ -184,10 +183,11 @@ def test_the_table_of_nodes_is_the_model(spark, sample_dir, tmp_path):
     assert list(splits.feature_gain) == pytest.approx(list(by_feature.transform("sum")))
     ranking = pd.read_parquet(f"{folder}/feature_gains").sort_values("gain_rank")
     assert sorted(ranking.feature_name) == FEATURES and ranking.gain.is_monotonic_decreasing
-    assert (ranking.splits.sum(), ranking.gain.sum()) == pytest.approx((len(splits), splits.gain.sum()))
+    assert ranking.splits.sum() == len(splits)
+    assert ranking.gain.sum() == pytest.approx(splits.gain.sum())
 
     examples = read_examples(spark, sample_dir)
     assert json.loads(Path(folder, "check.json").read_text())["rows_compared"] == examples.count()
-    model = inspection.Booster.load(spark, f"{folder}/model")
+    model = Booster.load(spark, f"{folder}/model")
     with pytest.raises(ValueError, match="differ from the model's"):
         inspection.compare_scores(examples, model, result.withColumn("threshold", result.gain))

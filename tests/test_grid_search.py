@@ -3,7 +3,6 @@
 import json
 from dataclasses import asdict, replace
 from pathlib import Path
-from unittest import mock
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,11 +12,16 @@ from comeback.modeling import halving, splits, tuning
 from comeback.modeling.cross_validation import FoldedExamples
 from comeback.modeling.examples import IS_LABELLED
 from comeback.modeling.stages import BoostedTreesClassifier, ExactAucEvaluator
-from comeback.modeling.trees import TreeLearner
 from comeback.plans import grid_search
 from comeback.sources.tables import read_examples
 from comeback.sources.versions import latest
-from tests.support import FEATURES, FEW_TREES, pairwise_auc, stopped_before_commit
+from tests.support import (
+    FEATURES,
+    FEW_TREES,
+    counted_tree_fits,
+    pairwise_auc,
+    stopped_before_commit,
+)
 
 SETTINGS = replace(FEW_TREES, learning_rate=0.3, max_rounds=2)
 
@@ -56,7 +60,7 @@ def test_a_halving_search_grows_no_tree_twice_and_is_compared_with_the_exhaustiv
         arguments = (spark, tiny_dir, str(tmp_path), SETTINGS, 2, grid, 1)
         return grid_search.halving_grid_search(*arguments, **choices).collect()
 
-    with mock.patch.object(TreeLearner, "fit", autospec=True, side_effect=TreeLearner.fit) as fit:
+    with counted_tree_fits() as fit:
         with stopped_before_commit("/2/.*-auc"):
             search()
         assert fit.call_count == 2 * (3 + 2)
@@ -98,7 +102,7 @@ def test_a_pipeline_with_the_classifier_survives_saving(spark, tiny_dir, tmp_pat
         validationIndicatorCol="is_late",
         **asdict(SETTINGS),
     )
-    flag = SQLTransformer(statement="SELECT *, snapshot_id = 3 AS is_late, 1 AS features FROM __THIS__")
+    flag = SQLTransformer(statement="SELECT *, snapshot_id = 3 is_late, 1 features FROM __THIS__")
     Pipeline(stages=[flag, trees]).save(f"{tmp_path}/pipeline")
     pipeline = Pipeline.load(f"{tmp_path}/pipeline")
     assert pipeline.getStages()[1].boosting_settings() == SETTINGS

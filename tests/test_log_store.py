@@ -85,14 +85,15 @@ def test_a_week_is_cut_from_its_own_files(spark, store_dir, tmp_path, capsys):
     week = snapshots.cut_on_time(spark, store_dir)
     week.explain()
     assert len(re.findall(r"PartitionFilters: \[\w+\(\w+_day", capsys.readouterr().out)) == 4
-    assert_matches_sql(week, snapshots_sql.DAY_RANGE_SQL, write_tables(tmp_path / "all", **ALL_ROWS))
+    whole = write_tables(tmp_path / "all", **ALL_ROWS)
+    assert_matches_sql(week, snapshots_sql.DAY_RANGE_SQL, whole)
     bounds = snapshots.snapshot_bounds(spark, store_dir)
-    assert_matches_sql(bounds, snapshots_sql.SNAPSHOT_BOUNDS_SQL, tmp_path / "all")
+    assert_matches_sql(bounds, snapshots_sql.SNAPSHOT_BOUNDS_SQL, whole)
 
 
 def test_jobs_take_their_bounds_from_the_manifest_with_equal_results(spark, store_dir, tmp_path):
     whole = write_tables(tmp_path / "all", **ALL_ROWS)
-    with mock.patch.object(slicing, "rows_by_day", side_effect=AssertionError("scanned for bounds")):
+    with mock.patch.object(slicing, "rows_by_day", side_effect=AssertionError("a scan")):
         for job, sql in [
             (snapshots.cut_snapshots, snapshots_sql.SLICE_SIZES_SQL),
             (habits.launch_features, habits_sql.LAUNCH_FEATURES_SQL),
@@ -123,7 +124,8 @@ def test_families_join_without_an_exchange_and_only_changed_ones_are_rebuilt(
     matrix = stored_families.matrix_from_families(spark, store_dir, out)
 
     rows = ALL_ROWS | {"launch_log": [*ALL_ROWS["launch_log"], (2, 12)]}
-    assert_matches_sql(matrix, matrices_sql.STANDARD_MATRIX_SQL, write_tables(tmp_path / "all", **rows))
+    whole = write_tables(tmp_path / "all", **rows)
+    assert_matches_sql(matrix, matrices_sql.STANDARD_MATRIX_SQL, whole)
     built = Counter(version.split("/")[0] for version in committed(f"{out}/families"))
     assert built == {"labels": 2, "launch": 2, "register": 1, "video": 1, "activity": 1}
     folders = {name: latest(spark, f"{out}/families/{name}") for name in built}
