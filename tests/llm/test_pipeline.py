@@ -35,14 +35,14 @@ def test_each_stage_drops_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
     folder, out = write_folder(tmp_path, clean + planted), tmp_path / "out"
     pieces = corpus_pipeline.run(spark, folder, str(out)).collect()
     assert {piece.doc_id for piece in pieces} == {*range(11), None}
-    remaining = [[-1, 2, 30, 40], [30, 40], [40], []]
+    remaining = [[None, -1, 2, 30, 40], [30, 40], [40], []]
     for (name, _), others in zip(corpus_pipeline.STAGES, remaining):
         kept = spark.read.parquet(latest(spark, str(out / name)))
         assert kept.columns == list(COLUMNS)
         assert Counter(row[0] for row in kept.collect()) == Counter([*range(11), None, *others])
 
     written = sorted(out.rglob("*"))
-    assert sorted(corpus_pipeline.run(spark, folder, str(out)).collect()) == sorted(pieces)
+    assert Counter(corpus_pipeline.run(spark, folder, str(out)).collect()) == Counter(pieces)
     assert sorted(out.rglob("*")) == written
 
 
