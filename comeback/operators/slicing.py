@@ -86,6 +86,16 @@ def rows_by_day(logs: Mapping[str, DataFrame], timeline: Timeline) -> dict[tuple
     return {(names[log], day): n for log, day, n in days.groupBy("log", "day").count().collect()}
 
 
+def count_days(
+    logs: Mapping[str, DataFrame], timeline: Timeline, known: DayCounts | None = None
+) -> DayCounts:
+    """``rows_by_day``, without a scan where the counts are ``known``."""
+    if known is None:
+        return rows_by_day(logs, timeline)
+    days = range(FIRST_DAY, timeline.last_day + 1)
+    return {(name, day): n for (name, day), n in known.items() if name in logs and day in days}
+
+
 def observe_slices(
     logs: Mapping[str, DataFrame], timeline: Timeline, day_counts: DayCounts | None = None
 ) -> dict[str, list[ObservedSlice]]:
@@ -95,7 +105,7 @@ def observe_slices(
     so a log whose latest day has not arrived yet does not make everyone look idle. The logs are
     scanned only if their ``day_counts`` are not known.
     """
-    totals = (rows_by_day(logs, timeline) if day_counts is None else day_counts).items()
+    totals = count_days(logs, timeline, day_counts).items()
 
     def narrow(name: str, snapshot: Slice) -> ObservedSlice:
         days = range(snapshot.first_day, snapshot.last_day + 1)

@@ -26,12 +26,12 @@ from comeback.operators.daily import (
 )
 from comeback.operators.labels import label_evidence, label_of
 from comeback.operators.signups import SIGNUP_ORDER, first_signups
-from comeback.operators.slicing import rows_by_day, union_logs
+from comeback.operators.slicing import DayCounts, count_days, union_logs
 from comeback.plans.ingestion import take_delivery
 from comeback.sources.files import output_folder, read_json, write_json
 from comeback.sources.keyed_table import KeyedTable
 from comeback.sources.schemas import EVENT_LOGS, LOGS
-from comeback.sources.tables import read_logs, read_parquet
+from comeback.sources.tables import read_counted_logs, read_logs, read_parquet
 from comeback.sources.versions import Versions, pin_settings
 from comeback.timeline import DEFAULT_TIMELINE, FIRST_DAY, SNAPSHOT_USER, Slice, Timeline
 
@@ -172,13 +172,14 @@ def add_load(
     return state.join(new, LOG_USER, "full").selectExpr(*LOG_USER, f"{merged} AS events_by_day")
 
 
-def _advance_state(spark: SparkSession, folder: str, logs: Logs, timeline: Timeline) -> DataFrame:
+def _advance_state(
+    spark: SparkSession, folder: str, logs: Logs, present: DayCounts, timeline: Timeline
+) -> DataFrame:
     """Store one state for each snapshot that has days to load, and return the last."""
     states = Versions(spark, folder)
     paths = [version.path for version in states.committed[-1:]]
     records = (read_json(spark, f"{path}/{_LOADED_ROWS}") for path in paths)
     loaded = {(name, day): rows for record in records for name, day, rows in record}
-    present = rows_by_day(logs, timeline)
     if partial := sorted(key for key, rows in present.items() if rows < loaded.get(key, 0)):
         raise ValueError(f"the logs hold only a part of days that were loaded before: {partial}")
     for snapshot in timeline.feature_slices:
@@ -215,7 +216,8 @@ def roll_features_forward(
     since, and reloads one that has grown. The logs may lack a loaded day, but not a part of it.
     """
     folder = f"{output_folder(spark, output_dir, 'rolling')}/user_state"
-    state = _advance_state(spark, folder, read_logs(spark, data_dir, EVENT_LOGS), timeline)
+    logs, known = read_counted_logs(spark, data_dir, EVENT_LOGS)
+    state = _advance_state(spark, folder, logs, count_days(logs, timeline, known), timeline)
     user_days = histogram_days(state, LOG_USER)
     one_row_per_log = user_days.groupBy("log_name").agg(F.max("day").alias("end_day"))
     features = (

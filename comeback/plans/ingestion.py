@@ -19,15 +19,11 @@ from comeback.timeline import DEFAULT_TIMELINE, FIRST_DAY, Timeline
 
 
 def take_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> LineStore:
-    """Ingest the folder's raw lines into ``output_dir``, and into its store by day if any."""
-    store = LineStore(spark, f"{output_dir}/{tables.INGESTED_LINES}")
-    delivery = fingerprint(spark, [delivery_path(spark, data_dir)])
+    """Ingest the folder's raw lines into the store by day of ``output_dir``."""
+    store = LineStore(spark, output_dir)
+    delivery = f"lines-{fingerprint(spark, [delivery_path(spark, data_dir)])}"
     if not store.has(delivery):
         store.ingest(delivery, read_delivery(spark, data_dir))
-    if (by_day := LogStore(spark, output_dir)).loads:
-        for version in store.deliveries:
-            if (label := f"lines-{version.label}") not in by_day.loads:
-                by_day.load(label, {name: store.log(name, [version]) for name in LOGS}, late=True)
     return store
 
 
@@ -41,8 +37,9 @@ def stored_lines(store: LineStore) -> DataFrame:
 def ingest_raw_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered lines into four typed tables and a quarantine, and list what was stored.
 
-    A line that is delivered again, in this run or a later one, is stored once. Every job that reads
-    the logs takes ``output_dir`` as its input.
+    A line that is delivered again, in this run or a later one, is stored once. The tables are
+    divided by day and counted as they are written. Every job that reads the logs takes
+    ``output_dir`` as its input.
     """
     return stored_lines(take_delivery(spark, data_dir, output_folder(spark, output_dir, "ingest")))
 
@@ -54,14 +51,14 @@ def store_logs_by_day(
 
     The first run into ``output_dir`` loads every row of the folder's typed logs, if it has any.
     That run and each later one add the good lines of the folder's delivery, once per file and line
-    number; bad ones go to the quarantine. The batch jobs take ``output_dir`` as their input. They
+    number; bad ones go to the quarantine. The other jobs take ``output_dir`` as their input. They
     then read only the days they need, and find each log's bounds in the manifest.
 
     Returns a row per log and day, the day being ``none`` for rows without one. ``late_rows`` came
     from deliveries, and ``rows_to_day`` counts the log's rows from day 1 to this one.
     """
     output_dir = output_folder(spark, output_dir, "store")
-    if not (store := LogStore(spark, output_dir)).loads:
+    if (store := LogStore(spark, output_dir)).has_only_deliveries:
         has_logs = tables.has_typed_logs(spark, data_dir)
         if not has_logs and not exists(spark, delivery_path(spark, data_dir)):
             raise FileNotFoundError(f"{data_dir} has neither logs nor a delivery")

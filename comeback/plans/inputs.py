@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.slicing import ObservedSlice, observe_slices
 from comeback.sources.schemas import LOGS
-from comeback.sources.tables import read_logs, stored_day_counts
+from comeback.sources.tables import read_counted_logs
 from comeback.timeline import Timeline
 
 
@@ -16,8 +16,8 @@ def observed_logs(
     spark: SparkSession, data_dir: str, timeline: Timeline, names: Iterable[str] = LOGS
 ) -> tuple[dict[str, DataFrame], dict[str, list[ObservedSlice]]]:
     """The logs and their observed snapshots. A store's manifest spares the scan for those."""
-    logs = read_logs(spark, data_dir, names)
-    return logs, observe_slices(logs, timeline, stored_day_counts(spark, data_dir))
+    logs, day_counts = read_counted_logs(spark, data_dir, names)
+    return logs, observe_slices(logs, timeline, day_counts)
 
 
 def observed_log(

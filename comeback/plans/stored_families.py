@@ -13,7 +13,7 @@ from comeback.plans import activity, habits, signups, snapshots
 from comeback.sources import files
 from comeback.sources.bucketed import read_bucketed, write_bucketed
 from comeback.sources.schemas import LOGS
-from comeback.sources.tables import log_paths, read_examples, write_examples
+from comeback.sources.tables import logs_label, read_examples, write_examples
 from comeback.sources.versions import Versions, fingerprint, publish
 from comeback.timeline import DEFAULT_TIMELINE, Timeline
 
@@ -44,7 +44,8 @@ def store_families(
         def write(folder: str) -> None:
             write_bucketed(family.build(spark, data_dir, timeline), folder, buckets)
 
-        label = fingerprint(spark, log_paths(spark, data_dir, family.logs), timeline, buckets)
+        source = logs_label(spark, data_dir, timeline.last_day, family.logs)
+        label = fingerprint(spark, [], source, timeline, buckets)
         return publish(spark, f"{output_dir}/families/{name}", label, write)
 
     return dict(zip(FAMILIES, map_concurrently(spark, store, FAMILIES)))

@@ -48,6 +48,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
 def footprint(spark: SparkSession, path: str) -> Footprint:
     system, location = locate(spark, path)
     summary = system.getContentSummary(location)
@@ -60,9 +65,9 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     )
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+def data_files(spark: SparkSession, path: str, **options: str) -> dict[str, list[int]]:
     """Size and time of every non-empty file that a reader of ``path`` would read."""
-    found = spark.read.format("binaryFile").load(path)
+    found = spark.read.format("binaryFile").load(path, **options)
     facts = found.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
     return {name: [size, modified] for name, size, modified in facts}
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comeback.concurrency import map_concurrently
 from comeback.functions.expressions import select_list
+from comeback.sources.log_store import LogStore
 from comeback.sources.schemas import COMMON_COLUMNS, LOGS, RAW_LINES_SCHEMA, LogLayout
 from comeback.sources.tables import read_parquet
-from comeback.sources.versions import Version, Versions
+from comeback.sources.versions import Version
 
 LINE_KEY = ("file_name", "line_no")
 QUARANTINE = "quarantine"
@@ -82,51 +82,55 @@ class LineStore:
     """Four typed log tables and a quarantine that together hold every delivered line once.
 
     A line is identified by its file name and line number, which stay with its row. Each delivery
-    adds one version that holds the lines not seen before, for all five tables at once.
+    is one load of the folder's ``LogStore``: the good lines not seen before are written once,
+    divided by day, and are committed together with the bad ones and the index.
 
     What has been seen is looked up in an index, never in the tables. Delivery n writes the index of
     the last k deliveries, k being the greatest power of two that divides n. So the whole index is
     at most log2(n) + 1 folders, and an entry is rewritten no more often than that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
-        self._versions = Versions(spark, folder)
+        self._logs = LogStore(spark, data_dir)
 
     @property
     def deliveries(self) -> list[Version]:
-        return list(self._versions.committed)
+        return self._logs.deliveries
 
     def has(self, delivery: str) -> bool:
-        return any(version.label == delivery for version in self.deliveries)
+        return delivery in self._logs.loads
 
     def ingest(self, delivery: str, lines: DataFrame) -> None:
         """Store the new ones among ``lines``, unless a delivery of this name has been stored."""
         if not self.has(delivery):
-            parsed = parse_lines(self._unseen(lines))
-            self._versions.add(delivery, lambda folder: self._route(parsed, folder))
+            parsed = parse_lines(self._unseen(lines)).persist()
+            try:
+                self._route(delivery, parsed)
+            finally:
+                parsed.unpersist()
 
     def log(self, name: str, deliveries: Sequence[Version] | None = None) -> DataFrame:
         """The good lines of one log, from all or the given deliveries, with the day as ``day``."""
         log = LOGS[name]
-        schema = StructType([*StructType.fromDDL(_LINE_KEY_SCHEMA), *log.schema])
-        return self._read(log.table, schema, deliveries).withColumnRenamed(log.day_column, "day")
+        rows = self._logs.read(
+            log,
+            self.deliveries if deliveries is None else deliveries,
+            extra=StructType.fromDDL(_LINE_KEY_SCHEMA),
+        )
+        return rows.withColumnRenamed(log.day_column, "day")
 
     def quarantine(self) -> DataFrame:
         """The bad lines as delivered, with their ``status``."""
-        return self._read(QUARANTINE, f"{RAW_LINES_SCHEMA}, status string")
-
-    def _read(
-        self, table: str, schema: StructType | str, deliveries: Sequence[Version] | None = None
-    ) -> DataFrame:
-        chosen = self.deliveries if deliveries is None else deliveries
-        return read_parquet(self._spark, [f"{version.path}/{table}" for version in chosen], schema)
+        paths = [f"{version.path}/{QUARANTINE}" for version in self.deliveries]
+        return read_parquet(self._spark, paths, f"{RAW_LINES_SCHEMA}, status string")
 
     def _index(self, after: int = 0) -> DataFrame:
         """The entries of all deliveries but the first ``after``. A key may have several rows."""
-        paths, count = [], len(self.deliveries)
+        deliveries = self.deliveries
+        paths, count = [], len(deliveries)
         while count > after:
-            paths.append(f"{self.deliveries[count - 1].path}/{_INDEX}")
+            paths.append(f"{deliveries[count - 1].path}/{_INDEX}")
             count &= count - 1
         return read_parquet(self._spark, paths, _INDEX_SCHEMA)
 
@@ -143,27 +147,17 @@ class LineStore:
             .select(once.columns)
         )
 
-    def _route(self, parsed: DataFrame, folder: str) -> None:
-        tables = {
-            log.table: parsed.where(f"status = 'ok' AND log_name = '{log.name}'").selectExpr(
-                *LINE_KEY, *select_list({c: log.common_name(c) for c in log.columns})
-            )
-            for log in LOGS.values()
-        }
-        bad_lines = parsed.where("status != 'ok'")
-        tables[QUARANTINE] = bad_lines.select(*LINE_KEY, "log_name", "line_text", "status")
-        tables = {name: rows.hint("rebalance") for name, rows in tables.items()}
+    def _route(self, delivery: str, parsed: DataFrame) -> None:
+        logs = {name: parsed.where(f"status = 'ok' AND log_name = '{name}'") for name in LOGS}
+        bad = parsed.where("status != 'ok'").select(*LINE_KEY, "log_name", "line_text", "status")
         count = len(self.deliveries)
         entries = parsed.selectExpr(*select_list(_INDEX_KEY | {"bits": _LINE_BIT}))
         entries = _merged(entries.unionByName(self._index(after=count & (count + 1))))
-        tables[_INDEX] = entries.sortWithinPartitions(*_INDEX_KEY)
-        parsed.persist()
-        try:
-            map_concurrently(
-                self._spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables
-            )
-        finally:
-            parsed.unpersist()
+        beside = {
+            QUARANTINE: bad.hint("rebalance"),
+            _INDEX: entries.sortWithinPartitions(*_INDEX_KEY),
+        }
+        self._logs.load(delivery, logs, late=True, extra=LINE_KEY, beside=beside)
 
 
 def _merged(entries: DataFrame) -> DataFrame:

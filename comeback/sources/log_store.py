@@ -4,6 +4,7 @@
 
     <log>_log/load=<version>/<log>_day=<day>/    the rows of one load and day
     manifests/<version>/manifest.json            the rows per log and day, up to and with that load
+    manifests/<version>/<table>/                 what is committed with the load, such as bad lines
 
 Committing a manifest is what makes its load count. Readers name the folders of committed loads
 only, so an interrupted load is never seen, and is done again under a new version.
@@ -12,16 +13,18 @@ only, so an interrupted load is never seen, and is done again under a new versio
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from comeback.concurrency import map_concurrently
 from comeback.sources import files
 from comeback.sources.schemas import LOGS, LogLayout
-from comeback.sources.versions import Versions
+from comeback.sources.versions import Version, Versions, fingerprint
 
 # The folder of a data folder in which its store lies.
 LOGS_BY_DAY = "logs_by_day"
@@ -48,7 +51,8 @@ class LogStore:
         self._spark = spark
         self._folder = f"{data_dir}/{LOGS_BY_DAY}"
         self._versions = Versions(spark, f"{self._folder}/manifests")
-        self._manifest = {"loads": [], "folders": {name: [] for name in LOGS}, "days": []}
+        no_folders = {name: [] for name in LOGS}
+        self._manifest = {"loads": [], "late_loads": [], "folders": no_folders, "days": []}
         if current := self._versions.current:
             self._manifest = files.read_json(spark, f"{current.path}/{_MANIFEST}")
 
@@ -57,38 +61,99 @@ class LogStore:
         """The labels of the finished loads, oldest first. Without any, there is no store."""
         return self._manifest["loads"]
 
+    @property
+    def has_only_deliveries(self) -> bool:
+        return self._manifest["late_loads"] == self.loads
+
+    @property
+    def deliveries(self) -> list[Version]:
+        """The finished loads of late rows, oldest first."""
+        labels = set(self._manifest["late_loads"])
+        return [version for version in self._versions.committed if version.label in labels]
+
     @property
     def entries(self) -> list[DayEntry]:
         return [DayEntry(**entry) for entry in self._manifest["days"]]
 
-    def paths(self, log: LogLayout) -> list[str]:
-        """The folders of the loads that brought the log any rows."""
-        names = self._manifest["folders"][log.name]
-        return [f"{self._folder}/{log.table}/{name}" for name in names]
+    @property
+    def day_counts(self) -> dict[tuple[str, int], int]:
+        return {entry[:2]: entry.row_count for entry in self.entries if entry.day is not None}
+
+    def label_through(self, last_day: int, names: Iterable[str] = LOGS) -> str:
+        """A label for what these logs hold up to a day. Rows of later days leave it as it is.
 
-    def read(self, log: LogLayout) -> DataFrame:
-        """A log under its stored column names. A filter on the day reads only those days' files."""
-        reader = self._spark.read.schema(log.schema)
-        if paths := self.paths(log):
-            reader = reader.option("basePath", f"{self._folder}/{log.table}")
-        return reader.parquet(*paths).select(log.columns)
+        Loads only add rows, so within one store equal counts mean equal rows.
+        """
+        wanted = set(names)
+        counted = [e for e in self.entries if e.log_name in wanted and (e.day or 0) <= last_day]
+        first_manifest = f"{self._folder}/manifests/{self._manifest['first_version']}/{_MANIFEST}"
+        return fingerprint(self._spark, [first_manifest], counted)
 
-    def load(self, label: str, logs: Mapping[str, DataFrame], late: bool = False) -> None:
-        """Add all rows of these logs, whose day is ``day``, unless ``label`` has been loaded."""
+    def table_folder(self, log: LogLayout) -> str:
+        """The parent of all of a log's loads, finished or not."""
+        return f"{self._folder}/{log.table}"
+
+    def paths(self, log: LogLayout, loads: Sequence[Version] | None = None) -> list[str]:
+        """The folders of all, or the given, finished loads that brought the log any rows."""
+        names = self._manifest["folders"][log.name]
+        if loads is not None:
+            names = sorted(set(names) & {_load_folder(version.path) for version in loads})
+        return [f"{self.table_folder(log)}/{name}" for name in names]
+
+    def pattern(self, log: LogLayout) -> str | None:
+        """``paths`` as one pattern for Spark's readers; None while the log has no rows."""
+        names = ",".join(self._manifest["folders"][log.name])
+        return f"{self.table_folder(log)}/{{{names}}}" if names else None
+
+    def read(
+        self,
+        log: LogLayout,
+        loads: Sequence[Version] | None = None,
+        extra: Iterable[StructField] = (),
+    ) -> DataFrame:
+        """A log under its stored column names. A filter on the day reads only those days' files.
+
+        The columns ``extra`` come first, and are null in the rows of a load that had none.
+        """
+        schema = StructType([*extra, *log.schema])
+        reader = self._spark.read.schema(schema)
+        if paths := self.paths(log, loads):
+            reader = reader.option("basePath", self.table_folder(log))
+        return reader.parquet(*paths).select(schema.names)
+
+    def load(
+        self,
+        label: str,
+        logs: Mapping[str, DataFrame],
+        late: bool = False,
+        extra: Sequence[str] = (),
+        beside: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Add all rows of these logs, whose day is ``day``, unless ``label`` has been loaded.
+
+        The rows keep their columns ``extra``. The tables ``beside`` go into the manifest's folder,
+        so they count from the same moment as the rows.
+        """
         if label in self.loads:
             return
 
         def write(version_path: str) -> None:
-            folder = f"load={version_path.rpartition('/')[2]}"
-
-            def write_log(name: str) -> Counter[int | None]:
-                log = LOGS[name]
-                rows = logs[name].withColumnRenamed("day", log.day_column).select(log.columns)
-                return _write_by_day(rows, log.day_column, f"{self._folder}/{log.table}/{folder}")
-
-            added = dict(zip(logs, map_concurrently(self._spark, write_log, logs)))
+            folder, added = _load_folder(version_path), dict.fromkeys(logs)
+
+            def write_log(log: LogLayout) -> None:
+                rows = logs[log.name].withColumnRenamed("day", log.day_column)
+                rows, path = rows.select(*extra, *log.columns), f"{self.table_folder(log)}/{folder}"
+                added[log.name] = _write_by_day(rows, log.day_column, path)
+
+            writes = [partial(write_log, LOGS[name]) for name in logs]
+            for name, rows in (beside or {}).items():
+                writes.append(partial(rows.write.parquet, f"{version_path}/{name}"))
+            map_concurrently(self._spark, lambda start: start(), writes)
+            first_version = self._manifest.get("first_version", version_path.rpartition("/")[2])
             manifest = {
+                "first_version": first_version,
                 "loads": [*self.loads, label],
+                "late_loads": self._manifest["late_loads"] + ([label] if late else []),
                 "folders": {
                     name: [*earlier, folder] if added.get(name) else earlier
                     for name, earlier in self._manifest["folders"].items()
@@ -101,6 +166,10 @@ class LogStore:
         self._manifest = files.read_json(self._spark, f"{version.path}/{_MANIFEST}")
 
 
+def _load_folder(version_path: str) -> str:
+    return f"load={version_path.rpartition('/')[2]}"
+
+
 def _raised(
     entries: list[DayEntry], added: Mapping[str, Counter[int | None]], late: bool
 ) -> list[DayEntry]:

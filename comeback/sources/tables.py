@@ -14,15 +14,12 @@ from comeback.concurrency import map_concurrently
 from comeback.sources import files
 from comeback.sources.log_store import LogStore
 from comeback.sources.schemas import FOLD_SCORES_SCHEMA, LOGS, LogLayout
-from comeback.sources.versions import Versions
+from comeback.sources.versions import fingerprint
 
 RAW_LINES = "raw_lines"
 EXAMPLES = "model_examples"
 FOLD_SCORES = "prior_scores"
 
-# The folder in which the ingestion jobs keep the lines they have parsed.
-INGESTED_LINES = "lines"
-
 # A reduced matrix has the subfolders example_set=train and example_set=score.
 EXAMPLE_SET = "example_set"
 
@@ -64,31 +61,48 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def log_store(spark: SparkSession, data_dir: str) -> LogStore | None:
+    """The store that holds the folder's logs, if one does.
+
+    Lines that were ingested beside the folder's own tables do not hide those.
+    """
+    store = LogStore(spark, data_dir)
+    if not store.loads or (store.has_only_deliveries and has_typed_logs(spark, data_dir)):
+        return None
+    return store
+
+
 def locate_log(spark: SparkSession, data_dir: str, log: LogLayout) -> tuple[str, str]:
-    """Path and format of a log: the folder's table, or else all that was ingested there."""
-    if LogStore(spark, data_dir).loads:
-        raise ValueError(f"the files of {data_dir} are divided by day, and only read as a store")
+    """Path and format of a log that is a table of the folder."""
     for file_format in FILE_FORMATS:
         if files.exists(spark, path := table_path(data_dir, log.table, file_format)):
             return path, file_format
-    deliveries = Versions(spark, f"{data_dir}/{INGESTED_LINES}")
-    if deliveries.committed:
-        return f"{deliveries.pattern}/{log.table}", "parquet"
     raise FileNotFoundError(f"{data_dir} has no {log.table}.{{{','.join(FILE_FORMATS)}}}")
 
 
 def log_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -> list[str]:
     """The files and folders that change when one of these logs does."""
-    if (store := LogStore(spark, data_dir)).loads:
+    if store := log_store(spark, data_dir):
         return [path for name in names for path in store.paths(LOGS[name])]
-    paths = (locate_log(spark, data_dir, LOGS[name])[0] for name in names)
-    ingested = f"{data_dir}/{INGESTED_LINES}"
-    return [ingested if path.startswith(ingested) else path for path in paths]
+    return [locate_log(spark, data_dir, LOGS[name])[0] for name in names]
+
+
+def logs_label(
+    spark: SparkSession, data_dir: str, last_day: int, names: Iterable[str] = LOGS
+) -> str:
+    """A label that changes whenever these logs may have changed up to ``last_day``.
+
+    Of plain tables that is any change of a file. A store knows which days a load brought, so
+    tomorrow's rows do not make today's outputs stale.
+    """
+    if store := log_store(spark, data_dir):
+        return store.label_through(last_day, names)
+    return fingerprint(spark, log_paths(spark, data_dir, names))
 
 
 def read_stored_log(spark: SparkSession, data_dir: str, log: LogLayout) -> DataFrame:
     """A log under its stored column names: from the folder's store, or else its checked files."""
-    if (store := LogStore(spark, data_dir)).loads:
+    if store := log_store(spark, data_dir):
         return store.read(log)
     check_log_schema(spark, data_dir, log)
     path, file_format = locate_log(spark, data_dir, log)
@@ -104,8 +118,19 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_logs(
     spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS
 ) -> dict[str, DataFrame]:
+    return read_counted_logs(spark, data_dir, names)[0]
+
+
+def read_counted_logs(
+    spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS
+) -> tuple[dict[str, DataFrame], dict[tuple[str, int], int] | None]:
+    """The logs and ``stored_day_counts``, all of the same loads even while a store is growing."""
     names = list(names)
-    return dict(zip(names, map_concurrently(spark, partial(read_log, spark, data_dir), names)))
+    if store := log_store(spark, data_dir):
+        logs = (store.read(LOGS[n]).withColumnRenamed(LOGS[n].day_column, "day") for n in names)
+        return dict(zip(names, logs)), store.day_counts
+    logs = map_concurrently(spark, partial(read_log, spark, data_dir), names)
+    return dict(zip(names, logs)), None
 
 
 def has_typed_logs(spark: SparkSession, data_dir: str) -> bool:
@@ -116,9 +141,7 @@ def has_typed_logs(spark: SparkSession, data_dir: str) -> bool:
 
 def stored_day_counts(spark: SparkSession, data_dir: str) -> dict[tuple[str, int], int] | None:
     """The rows of each log and day by the manifest of the folder's store; None without a store."""
-    store = LogStore(spark, data_dir)
-    counts = {entry[:2]: entry.row_count for entry in store.entries if entry.day is not None}
-    return counts if store.loads else None
+    return store.day_counts if (store := log_store(spark, data_dir)) else None
 
 
 def check_log_schema(spark: SparkSession, data_dir: str, log: LogLayout) -> None:

@@ -10,22 +10,35 @@ from comeback.operators import slicing
 from comeback.plans import (
     cross_log,
     cross_log_sql,
+    end_to_end,
     habits,
     habits_sql,
+    incremental,
+    incremental_sql,
     ingestion,
     ingestion_sql,
     matrices,
     matrices_sql,
+    serving,
     snapshots,
     snapshots_sql,
     stored_families,
 )
+from comeback.plans.training import TrainingOptions
 from comeback.sources import log_store, tables
 from comeback.sources.log_store import LogStore
 from comeback.sources.schemas import LAUNCH, LOGS
 from comeback.sources.versions import latest
+from comeback.streaming import backfills, backfills_sql
 from tests.small_tables import SMALL_LOGS
-from tests.support import assert_matches_sql, committed, stopped_before_commit, write_tables
+from tests.support import (
+    FEW_TREES,
+    assert_matches_sql,
+    committed,
+    rows_by,
+    stopped_before_commit,
+    write_tables,
+)
 
 LATE_LINES = [
     ("a", 1, "launch", "1\t30"),
@@ -40,6 +53,20 @@ TYPED = SMALL_LOGS | {"launch_log": [*SMALL_LOGS["launch_log"], *ODD_DAYS]}
 ALL_ROWS = {name: [*rows, *LATE_ROWS.get(name, [])] for name, rows in TYPED.items()}
 
 
+def days_never_counted():
+    return mock.patch.object(slicing, "rows_by_day", side_effect=AssertionError("a scan"))
+
+
+def deliver(spark, folder, store_dir, **logs):
+    """Ingest the rows of each table as the lines of one new file."""
+    lines = [
+        (f"{folder.name}/{table}", number, table.removesuffix("_log"), "\t".join(map(str, row)))
+        for table, rows in logs.items()
+        for number, row in enumerate(rows, start=1)
+    ]
+    return ingestion.ingest_raw_logs(spark, write_tables(folder, raw_lines=lines), store_dir)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     return write_tables(tmp_path / "in", **TYPED | {"raw_lines": LATE_LINES})
@@ -93,12 +120,13 @@ def test_a_week_is_cut_from_its_own_files(spark, store_dir, tmp_path, capsys):
 
 def test_jobs_take_their_bounds_from_the_manifest_with_equal_results(spark, store_dir, tmp_path):
     whole = write_tables(tmp_path / "all", **ALL_ROWS)
-    with mock.patch.object(slicing, "rows_by_day", side_effect=AssertionError("a scan")):
+    with days_never_counted():
         for job, sql in [
             (snapshots.cut_snapshots, snapshots_sql.SLICE_SIZES_SQL),
             (habits.launch_features, habits_sql.LAUNCH_FEATURES_SQL),
             (cross_log.cross_table_features, cross_log_sql.CROSS_LOG_FEATURES_SQL),
             (matrices.feature_matrix, matrices_sql.STANDARD_MATRIX_SQL),
+            (incremental.roll_features_forward, incremental_sql.LATEST_FEATURES_SQL),
         ]:
             assert_matches_sql(job(spark, store_dir), sql, whole)
 
@@ -133,3 +161,82 @@ def test_families_join_without_an_exchange_and_only_changed_ones_are_rebuilt(
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("Bucketed: true") == 5
     assert not any(table.name.startswith("comeback") for table in spark.catalog.listTables())
+
+
+def test_ingested_lines_are_written_once_by_day_and_counted(spark, tmp_path, capsys):
+    logs = {name: [row for row in rows if None not in row] for name, rows in SMALL_LOGS.items()}
+    out, whole = f"{tmp_path}/out", write_tables(tmp_path / "all", **logs)
+    deliver(spark, tmp_path / "first", out, **logs)
+    launches = [path.parent.name for path in (tmp_path / "out").rglob("launch_log/**/*.parquet")]
+    assert sorted(launches) == [f"launch_day={day}" for day in (12, 2, 7, 9)]
+
+    week = snapshots.cut_on_time(spark, out)
+    week.explain()
+    assert len(re.findall(r"PartitionFilters: \[\w+\(\w+_day", capsys.readouterr().out)) == 4
+    assert_matches_sql(week, snapshots_sql.DAY_RANGE_SQL, whole)
+    with days_never_counted():
+        features = habits.launch_features(spark, out)
+    assert_matches_sql(features, habits_sql.LAUNCH_FEATURES_SQL, whole)
+
+
+def test_rows_quarantine_and_index_of_a_stopped_delivery_do_not_count(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    with stopped_before_commit("manifests/.*lines"):
+        ingestion.ingest_raw_logs(spark, write_tables(tmp_path / "a", raw_lines=LATE_LINES), out)
+    overlapping = write_tables(tmp_path / "b", raw_lines=LATE_LINES[2:])
+    stored = ingestion.ingest_raw_logs(spark, overlapping, out)
+    assert_matches_sql(stored, ingestion_sql.PARSED_LINES_SQL, overlapping)
+    assert LogStore(spark, out).day_counts == {("launch", 30): 1, ("video", 16): 1}
+
+
+def test_lines_beside_typed_logs_hide_them_only_once_those_are_stored(spark, data_dir):
+    ingestion.ingest_raw_logs(spark, data_dir, data_dir)
+    assert tables.read_log(spark, data_dir, "launch").count() == len(TYPED["launch_log"])
+    manifest = ingestion.store_logs_by_day(spark, data_dir, data_dir)
+    assert_matches_sql(manifest, ingestion_sql.DAY_MANIFEST_SQL, data_dir)
+    assert tables.read_log(spark, data_dir, "launch").count() == len(ALL_ROWS["launch_log"])
+
+
+@pytest.mark.parametrize("first_days", [[], [4], [2, 4, 5, 9, 11]], ids=["none", "few", "many"])
+def test_a_stream_takes_in_each_finished_load_once(spark, tmp_path, first_days):
+    store, out = f"{tmp_path}/store", f"{tmp_path}/out"
+    first, later = [(1, day) for day in first_days], [(1, 3), (1, 20), (2, 20)]
+    deliver(spark, tmp_path / "first", store, launch_log=first, video_log=[(1, 4)])
+    assert backfills.stream_user_recency(spark, store, out, 2).count() == bool(first)
+    with stopped_before_commit("manifests/.*lines"):
+        deliver(spark, tmp_path / "stopped", store, launch_log=[(3, 7)])
+    deliver(spark, tmp_path / "later", store, launch_log=later)
+
+    recency = backfills.stream_user_recency(spark, store, out, 2)
+    whole = write_tables(tmp_path / "all", **SMALL_LOGS | {"launch_log": first + later})
+    assert_matches_sql(recency, backfills_sql.LAUNCH_RECENCY_SQL, whole)
+
+
+def test_slices_outlast_later_days_but_not_late_rows_or_another_store(spark, store_dir, tmp_path):
+    out = f"{tmp_path}/out"
+    first = snapshots.write_slices(spark, store_dir, out)
+    deliver(spark, tmp_path / "next-day", store_dir, launch_log=[(1, 31)])
+    assert snapshots.write_slices(spark, store_dir, out) == first
+    deliver(spark, tmp_path / "late", store_dir, launch_log=[(1, 30)])
+    assert snapshots.write_slices(spark, store_dir, out) != first
+
+    for user in (1, 2):
+        deliver(spark, tmp_path / f"of-{user}", f"{tmp_path}/{user}", launch_log=[(user, 5)])
+    assert len({tables.logs_label(spark, f"{tmp_path}/{user}", 30) for user in (1, 2)}) == 2
+
+
+def test_a_late_row_rescores_only_its_day_and_later_ones(spark, store_dir, tmp_path):
+    out, days = f"{tmp_path}/out", [26, 27, 28]
+    options = TrainingOptions(boosting=FEW_TREES, folds=2, save_models=True)
+    with days_never_counted():
+        end_to_end.logs_to_scores(spark, store_dir, out, options=options)
+        serving.score_days(spark, store_dir, out, out, days)
+        deliver(spark, tmp_path / "late", store_dir, launch_log=[(1, 27)])
+        history = serving.score_days(spark, store_dir, out, out, days)
+    scored = Counter(version.split("/")[0] for version in committed(f"{out}/history"))
+    assert scored == {"26": 1, "27": 2, "28": 2}
+
+    rows = ALL_ROWS | {"launch_log": [*ALL_ROWS["launch_log"], (1, 27)]}
+    whole = write_tables(tmp_path / "all", **rows)
+    afresh = serving.score_days(spark, whole, f"{tmp_path}/afresh", out, days)
+    assert rows_by(history, "as_of_day", "user_id") == rows_by(afresh, "as_of_day", "user_id")
