@@ -26,10 +26,11 @@ from comeback.llm.sharding import assign_shards
 from comeback.llm.token_counts import count_tokens
 from comeback.llm.token_output import read_token_files, write_token_files
 from comeback.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from comeback.llm.url_lists import RULES_SCHEMA
 from comeback.llm.workers import text_or_empty
 from comeback.operators.skew import look_up
-from comeback.sources.files import output_folder
-from comeback.sources.tables import table_path
+from comeback.sources.files import exists, output_folder
+from comeback.sources.tables import small_table, table_path
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -47,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _table_if_any(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    is_there = exists(spark, table_path(data_dir, table))
+    return read_table(spark, data_dir, table) if is_there else None
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items. The table has one text per item, which is taken as its question."""
     return read_table(spark, data_dir, "benchmark").select("item_id", F.expr("text AS question"))
@@ -57,12 +63,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page's outcome is bad if the document that it publishes is labelled low in quality or toxic.
     Of repeated labels the worst counts, and those with a null id belong to no page.
+
+    The folder may hold a table ``url_rules`` of further rules, and one of ``public_suffixes``.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
-    outcomes = look_up(_with_published_document(pages), labels, ["doc_id"])
-    return judge_urls(pages, outcomes, URL_RULES).select(
+    outcomes = look_up(_with_published_document(pages), stored(labels), ["doc_id"])
+    rules, suffixes = URL_RULES, _table_if_any(spark, data_dir, "public_suffixes")
+    if (listed := _table_if_any(spark, data_dir, "url_rules")) is not None:
+        own = small_table(spark, URL_RULES, RULES_SCHEMA)
+        rules = own.unionByName(listed, allowMissingColumns=True)
+    return judge_urls(pages, outcomes, rules, suffixes=suffixes).select(
         "page_id", "host", "path", "rule", "verdict", "labelled_pages", "bad_rate", "bad_rate_bound"
     )
 

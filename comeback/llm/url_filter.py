@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from comeback.llm import urls
 from comeback.llm.frames import stored
 from comeback.llm.shrinkage import beta_quantile, fit_hierarchy
+from comeback.llm.url_lists import ALLOW, BLOCK, listed_suffix_labels, with_longest_rule
 from comeback.llm.workers import ship_package, spare_name
 from comeback.operators.skew import look_up
 
-ALLOW, BLOCK = "allow", "block"
 MAX_BAD_RATE = 0.5
 CONFIDENCE = 0.95
 
@@ -31,9 +31,10 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     max_bad_rate: float = MAX_BAD_RATE,
     confidence: float = CONFIDENCE,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and a reputation to rows with a ``url``.
 
@@ -46,20 +47,26 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the blocking one. Without a rule, a
     URL is blocked if the bound is over ``max_bad_rate``; without any outcomes none is. URLs that
     are null or have no ``://`` have an empty host and path, and share the reputation of that host.
+
+    A few ``rules`` in a sequence are tried where the rows lie. A real block list is given as a
+    table, and is joined. With a table of public ``suffixes``, each tenant of a hosting service is a
+    registered domain of its own. ``url_lists`` describes both tables.
     """
     site = spare_name(pages)
-    reputation = _reputation(pages, outcomes, confidence).withColumnRenamed("site", site)
+    reputation = _reputation(pages, outcomes, confidence, suffixes).withColumnRenamed("site", site)
     url = F.col("url")
     rows = pages.withColumns({"host": urls.host_of(url), "path": urls.path_of(url)})
     rows = rows.drop(*reputation.columns)
     rows = look_up(rows.withColumn(site, F.xxhash64(urls.host_name(rows.host))), reputation, [site])
 
-    rule = F.lit(None).cast("string")
-    verdict = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
-    if rules:
-        winner = _longest_fit(rules)
-        rule, verdict = winner["rule"], F.coalesce(winner["verdict"], verdict)
-    return rows.withColumns({"rule": rule, "verdict": verdict}).drop(site)
+    winner = spare_name(rows, "winner")
+    if isinstance(rules, DataFrame):
+        rows = with_longest_rule(rows, rules, winner)
+    else:
+        rows = rows.withColumn(winner, _longest_fit(rules))
+    by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce(F.col(winner)["verdict"], by_reputation)
+    return rows.withColumns({"rule": F.col(winner)["rule"], "verdict": verdict}).drop(site, winner)
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
@@ -74,10 +81,12 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
         )
         for verdict, host, path in reversed(ordered)
     ]
-    return F.coalesce(*fits)
+    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _reputation(pages: DataFrame, outcomes: DataFrame, confidence: float) -> DataFrame:
+def _reputation(
+    pages: DataFrame, outcomes: DataFrame, confidence: float, suffixes: DataFrame | None
+) -> DataFrame:
     """One narrow row for every host of either table, keyed by the hash of its name."""
     ship_package(pages.sparkSession)
 
@@ -88,9 +97,14 @@ def _reputation(pages: DataFrame, outcomes: DataFrame, confidence: float) -> Dat
     seen = outcomes.select("url", F.col("bad").cast("double").alias("hit"))
     rows = seen.unionByName(pages.select("url"), allowMissingColumns=True)
     rows = rows.select("hit", urls.host_name(urls.host_of(rows.url)).alias("name"))
+    labels = None
+    if suffixes is not None:
+        listed = listed_suffix_labels(rows, suffixes)
+        rows = look_up(rows.withColumn("site", F.xxhash64("name")), listed, ["site"])
+        labels = F.col("suffix_labels")
     levels = {
-        "suffix": F.xxhash64(urls.suffix_of(rows["name"])),
-        "domain": F.xxhash64(urls.registered_domain(rows["name"])),
+        "suffix": F.xxhash64(urls.suffix_of(rows["name"], labels)),
+        "domain": F.xxhash64(urls.registered_domain(rows["name"], labels)),
         "site": F.xxhash64("name"),
     }
     hierarchy = fit_hierarchy(rows.withColumns(levels), list(levels))

@@ -29,17 +29,29 @@ def host_name(host: Column) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?$", "")
 
 
-def suffix_of(name: Column) -> Column:
-    """The ending under which a host name is registered. Numeric addresses share an empty one."""
-    ending = F.call_function("substring_index", name, F.lit("."), -_suffix_labels(name))
+def label_count(name: Column) -> Column:
+    return F.length(name) - F.length(F.replace(name, F.lit("."))) + 1
+
+
+def last_labels(name: Column, labels: Column) -> Column:
+    return F.call_function("substring_index", name, F.lit("."), -labels)
+
+
+def suffix_of(name: Column, listed_labels: Column | None = None) -> Column:
+    """The ending under which a host name is registered. Numeric addresses share an empty one.
+
+    It has ``listed_labels`` labels. Where that is unknown it has one, or two by ``SECOND_LEVELS``.
+    """
+    ending = last_labels(name, _suffix_labels(name, listed_labels))
     return F.when(name.rlike(_ADDRESS), "").otherwise(ending)
 
 
-def registered_domain(name: Column) -> Column:
+def registered_domain(name: Column, listed_labels: Column | None = None) -> Column:
     """The suffix and one label more. A numeric address is a domain of its own."""
-    ending = F.call_function("substring_index", name, F.lit("."), -_suffix_labels(name) - 1)
+    ending = last_labels(name, _suffix_labels(name, listed_labels) + 1)
     return F.when(name.rlike(_ADDRESS), name).otherwise(ending)
 
 
-def _suffix_labels(name: Column) -> Column:
-    return 1 + name.rlike(rf"\.({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$").cast("int")
+def _suffix_labels(name: Column, listed: Column | None) -> Column:
+    usual = 1 + name.rlike(rf"\.({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$").cast("int")
+    return usual if listed is None else F.coalesce(listed, usual)
