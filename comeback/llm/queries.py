@@ -27,7 +27,7 @@ from comeback.llm.token_counts import count_tokens
 from comeback.llm.token_output import read_token_files, write_token_files
 from comeback.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from comeback.llm.url_lists import RULES_SCHEMA
-from comeback.llm.workers import text_or_empty
+from comeback.llm.workers import text_or_empty, use_small_batches
 from comeback.operators.skew import look_up
 from comeback.sources.files import exists, output_folder
 from comeback.sources.tables import small_table, table_path
@@ -48,6 +48,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_for_workers(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A table whose texts will go to Python workers. Sets the session to send small batches."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, table)
+
+
 def _table_if_any(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
     is_there = exists(spark, table_path(data_dir, table))
     return read_table(spark, data_dir, table) if is_there else None
@@ -81,7 +87,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds ``CONTEXT_TOKENS``."""
-    return count_tokens(read_table(spark, data_dir, "documents")).select(
+    return count_tokens(read_for_workers(spark, data_dir)).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -95,7 +101,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     ``items_left_out`` counts the benchmark's items that are too short to be searched for.
     """
     items = read_benchmark(spark, data_dir)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_for_workers(spark, data_dir).select("doc_id", "text")
     overlap = F.array_max("leaks.question_overlap")
     fullest = F.get("leaks", F.array_position("leaks.question_overlap", overlap).cast("int") - 1)
     return find_leaks(docs, items).select(
@@ -110,14 +116,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the third that is held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_for_workers(spark, data_dir).withColumn("held_out", held_out)
     model = learn_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 of five-word shingles."""
-    return find_near_copies(read_table(spark, data_dir, "documents"))
+    return find_near_copies(read_for_workers(spark, data_dir))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +156,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     half the classifier. Rows that share an id share its site and its worst label; a null id has
     none.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    docs = read_for_workers(spark, data_dir).select("doc_id", "source", "text")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     labels = stored(labels.agg(F.min("quality").alias("good")))
     teaches_ngrams = F.hash("doc_id") % 2 == 0
@@ -173,7 +179,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Their articles are also set into other layouts, which the crawl's own sample may lack.
     """
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_for_workers(spark, data_dir, "pages")
     sample = html_extraction.training_sample(pages.select("html"))
     labelled = html_extraction.with_other_layouts(stored(html_extraction.label_by_markup(sample)))
     model = html_extraction.train_extractor(labelled)
@@ -191,7 +197,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its ids."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing_plan(read_for_workers(spark, data_dir))
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of periodic runs and its longest, with digests of the results."""
-    return run_summary(find_runs(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return run_summary(find_runs(read_for_workers(spark, data_dir).select("doc_id", "text")))
 
 
 def run_summary(found: DataFrame) -> DataFrame:
@@ -224,7 +230,7 @@ def run_summary(found: DataFrame) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents as files of token ids, and describe each one as it is read back."""
     folder = output_folder(spark, folder, "corpus")
-    write_token_files(read_table(spark, data_dir, "documents"), folder)
+    write_token_files(read_for_workers(spark, data_dir), folder)
     docs = read_token_files(spark, folder)
     return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

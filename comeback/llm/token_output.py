@@ -27,7 +27,7 @@ from comeback.llm.byte_level import ByteLevelEncoder
 from comeback.llm.frames import scratch
 from comeback.llm.text import Ragged, blocks, bounds_of
 from comeback.llm.token_file import TokenFile, TokenFileWriter, encode_documents
-from comeback.llm.workers import prepare_for_texts, read_tokenizer, ship_package, text_or_empty
+from comeback.llm.workers import read_tokenizer, ship_package, text_or_empty
 from comeback.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -59,7 +59,7 @@ def write_token_files(
     spark = docs.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    prepare_for_texts(spark)
+    ship_package(spark)
     encoder = ByteLevelEncoder(read_tokenizer(tokenizer_path).decode())
     encode = partial(_encode, spark.sparkContext.broadcast(encoder), end_id)
     write = partial(_write_files, _files_uri(spark, folder), tokens_per_file)

@@ -41,9 +41,12 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.footprint(spark, path).path)
 
 
-def prepare_for_texts(spark: SparkSession) -> None:
-    """``ship_package``, and small Arrow batches unless the session has chosen their size."""
-    ship_package(spark)
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of 8 MB, unless the session has chosen their size.
+
+    Spark reads the setting only when a result is computed, so it has to stay in the session. That
+    is why entry points call this, and operators, which work in any session, do not.
+    """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
@@ -78,7 +81,7 @@ def with_text_columns(
     broadcast, so the caller bounds its size; what it caches lasts from task to task of a worker.
     """
     spark = rows.sparkSession
-    prepare_for_texts(spark)
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(measure)
     struct = StructType.fromDDL(schema)
     result_type = pa.struct(to_arrow_schema(struct))

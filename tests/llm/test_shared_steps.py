@@ -2,8 +2,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from comeback.llm import frames, text
+from comeback.llm import frames, queries, text
 from comeback.llm.components import connected_components
+from comeback.llm.periodic_runs import find_runs
 from comeback.sources import files
 from tests.llm.support import plain_words
 
@@ -51,3 +52,16 @@ def test_components_of_a_long_chain_and_a_hub_leave_no_files(spark):
         assert len(files.children(spark, folder)) > 2
     assert roots == dict.fromkeys(range(1, 101), 0) | dict.fromkeys([*range(201, 260), 999], 200)
     assert not files.exists(spark, folder)
+
+
+def test_only_entry_points_size_the_batches_and_only_if_the_session_has_not(spark, tiny_dir):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = session.conf.getAll
+    assert find_runs(session.sql("SELECT 'a a a a a a' AS text")).first().collapsed == "a"
+    assert session.conf.getAll == before
+
+    queries.document_runs(session, tiny_dir)
+    assert session.conf.get(setting) == str(8 << 20)
+    session.conf.set(setting, 1000)
+    queries.document_runs(session, tiny_dir)
+    assert session.conf.get(setting) == "1000"
