@@ -16,12 +16,14 @@ from comeback.llm.exact_dedup import drop_exact_copies
 from comeback.llm.jaccard_join import drop_near_copies
 from comeback.llm.language_id import drop_unidentified, learn_languages
 from comeback.llm.queries import packing_plan, read_benchmark, read_table
+from comeback.llm.workers import use_small_batches
 from comeback.sources import files, versions
 from comeback.sources.tables import table_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those in none of the languages that ``lang`` teaches."""
+    use_small_batches(spark)
     return drop_unidentified(docs, learn_languages(docs))
 
 
@@ -32,16 +34,19 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of texts linked by a similarity of 0.8, keep the row with the least id."""
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the folder's ``benchmark`` table."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every document, with its training sequence and its offset there."""
+    use_small_batches(spark)
     return packing_plan(docs)
 
 
