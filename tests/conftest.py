@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from comeback.operators import skew
 from tests.awkward_tables import awkward_tables
 from tests.small_tables import SMALL_LOGS
 from tests.support import SCHEMAS, write_tables
@@ -67,3 +68,20 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture
+def crowded_dir(tmp_path, monkeypatch):
+    """Logs whose activity needs seven tasks, half of it by user 99, with nulls and repeats."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    activity = [
+        (99 if n % 2 else n % 23, n % 31 or None, n % 6, n % 17 or None, n % 5 or None, n % 7)
+        for n in range(1, 621)
+    ]
+    return write_tables(
+        tmp_path / "crowded",
+        register_log=[(user, user % 9 or None, user % 13, user % 4) for user in (*range(20), 99)],
+        launch_log=[(n % 19, n % 8 * 4 or None) for n in range(200)],
+        video_log=[(n % 5, n % 32) for n in range(40)],
+        activity_log=activity + activity[1:40:2],
+    )
