@@ -6,7 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from comeback.concurrency import map_concurrently
 from comeback.functions.expressions import Expressions, columns, select_list, stack
+from comeback.operators.skew import partitions_for, placed
 from comeback.operators.slicing import union_all, union_logs
 from comeback.sources.schemas import ACTIONS, PAGES, REGISTER, REGISTER_TYPES
 from comeback.timeline import Timeline
@@ -64,7 +66,10 @@ def quality_report(logs: Mapping[str, DataFrame], timeline: Timeline) -> DataFra
 
     Rows are reduced to user days before they meet the sign-ups, so the join is small and balanced.
     """
-    signups = logs[REGISTER.name].groupBy("user_id")
+    spark = logs[REGISTER.name].sparkSession
+    sizes = map_concurrently(spark, lambda log: partitions_for(spark, log.count()), logs.values())
+    partitions = dict(zip(logs, sizes))
+    signups = placed(logs[REGISTER.name], ["user_id"], max(sizes)).groupBy("user_id")
     signups = signups.agg(*columns({"signed_up": "min(day)", "signups": "count(*)"}))
     defects = {
         "row_count": "row_count",
@@ -72,35 +77,45 @@ def quality_report(logs: Mapping[str, DataFrame], timeline: Timeline) -> DataFra
         "outside_day_rows": f"if(NOT {timeline.holds()}, row_count, 0)",
         "incomplete_rows": "incomplete_rows",
         "unknown_code_rows": "unknown_code_rows",
-        "repeated_rows": "repeated_rows",
+        "repeated_rows": "0L",  # They are counted apart.
         "unregistered_rows": "if(signups IS NULL, row_count, 0)",
         "early_rows": "if(day < signed_up, row_count, 0)",
     }
+    user_days = union_logs({name: _row_defects(logs[name], n) for name, n in partitions.items()})
+    repeats = union_logs({name: _repeated_rows(logs[name], n) for name, n in partitions.items()})
     per_user = (
-        union_logs({name: _row_defects(log) for name, log in logs.items()})
-        .join(signups, "user_id", "left")
+        placed(user_days, ["user_id"], max(sizes))
+        .join(signups.hint("merge"), "user_id", "left")
         .groupBy("log_name", "user_id")
         .agg(*columns({name: f"sum({rows})" for name, rows in defects.items()}))
     )
     totals = {name: f"coalesce(sum({name}), 0)" for name in defects}
     return report_on(
-        per_user,
+        union_all([per_user, repeats]),
         [{"log_name": f"'{name}'"} for name in logs],
         {"row_count": totals["row_count"], "user_count": "count(user_id)"} | totals,
     )
 
 
-def _row_defects(log: DataFrame) -> DataFrame:
+def _repeated_rows(log: DataFrame, partitions: int) -> DataFrame:
+    """One row with the log's rows less its distinct rows. Even one user's are spread evenly."""
+    copies = placed(log, log.columns, partitions).groupBy(*log.columns).count()
+    return copies.selectExpr("sum(count - 1) AS repeated_rows")
+
+
+def _row_defects(log: DataFrame, partitions: int) -> DataFrame:
     """Per user and day, the counts that need whole rows."""
     unknown = [f"{c} NOT IN {codes}" for c, codes in KNOWN_CODES.items() if c in log.columns]
     incomplete = [f"{column} IS NULL" for column in log.columns]
     counts = {
-        "row_count": "sum(count)",
-        "incomplete_rows": f"sum(if({' OR '.join(incomplete)}, count, 0))",
-        "unknown_code_rows": f"sum(if({' OR '.join(unknown) or 'false'}, count, 0))",
-        "repeated_rows": "sum(count - 1)",
+        "row_count": "count(*)",
+        "incomplete_rows": "count_if(incomplete)",
+        "unknown_code_rows": "count_if(unknown_code)",
     }
-    return log.groupBy(*log.columns).count().groupBy("user_id", "day").agg(*columns(counts))
+    flags = {"incomplete": " OR ".join(incomplete), "unknown_code": " OR ".join(unknown) or "false"}
+    user_day = ["user_id", "day"]
+    flagged = placed(log.selectExpr(*user_day, *select_list(flags)), user_day, partitions)
+    return flagged.groupBy(*user_day).agg(*columns(counts))
 
 
 def presence(logs: Mapping[str, DataFrame]) -> DataFrame:
