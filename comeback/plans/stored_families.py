@@ -8,12 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import map_concurrently
+from comeback.operators.joining import joining_partitions
 from comeback.operators.matrix import join_standard_families
+from comeback.operators.skew import partitions_for
+from comeback.operators.slicing import observe_slices
 from comeback.plans import activity, habits, signups, snapshots
 from comeback.sources import files
 from comeback.sources.bucketed import read_bucketed, write_bucketed
 from comeback.sources.schemas import LOGS
-from comeback.sources.tables import logs_label, read_examples, write_examples
+from comeback.sources.tables import logs_label, read_counted_logs, read_examples, write_examples
 from comeback.sources.versions import Versions, fingerprint, publish
 from comeback.timeline import DEFAULT_TIMELINE, Timeline
 
@@ -57,6 +60,14 @@ def join_stored_families(spark: SparkSession, folders: Mapping[str, str]) -> Dat
     return join_standard_families(labels, families)
 
 
+def _first_buckets(spark: SparkSession, data_dir: str, timeline: Timeline) -> int:
+    """One task sorts a bucket of the widest family, so their number has to follow the logs."""
+    logs, day_counts = read_counted_logs(spark, data_dir)
+    rows = max(own[-1].row_count for own in observe_slices(logs, timeline, day_counts).values())
+    needed = joining_partitions(partitions_for(spark, rows))
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def matrix_from_families(
     spark: SparkSession,
     data_dir: str,
@@ -69,12 +80,12 @@ def matrix_from_families(
     The result equals that of ``feature_matrix``, but a late file of launches does not cost another
     pass for the 289 activity features. All families have the same ``buckets`` of users. Unless that
     is given, it is what the folder used last, and at first the session's number of shuffle
-    partitions.
+    partitions, or more if the largest log needs more.
     """
     output_dir = files.output_folder(spark, output_dir, "families")
     chosen = Versions(spark, f"{output_dir}/buckets").current
     if buckets is None:
-        buckets = int(chosen.label if chosen else spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = int(chosen.label) if chosen else _first_buckets(spark, data_dir, timeline)
     publish(spark, f"{output_dir}/buckets", str(buckets), lambda folder: None)
     folders = store_families(spark, data_dir, output_dir, timeline, buckets)
 
