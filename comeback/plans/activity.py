@@ -30,7 +30,8 @@ from comeback.operators.daily import (
 )
 from comeback.operators.entities import count_distinct, repeat_stats, summarize_repeats_by_window
 from comeback.operators.joining import attach
-from comeback.operators.slicing import observe_slices, spread, union_all, within
+from comeback.operators.skew import placed
+from comeback.operators.slicing import observe_slices, partitions_within, spread, union_all, within
 from comeback.plans.inputs import observed_log
 from comeback.sources.tables import read_log, stored_day_counts
 from comeback.timeline import DEFAULT_TIMELINE, SNAPSHOT_USER, Timeline
@@ -164,7 +165,10 @@ def category_mix_extended(
     user_days = union_all(
         count_by_day(within(rows, slices), ALL_CODES).withColumn("side", F.lit(side))
         for side, rows in sides.items()
-    ).selectExpr("*", "min(if(side = 'own', day, NULL)) OVER (PARTITION BY user_id) AS acts_since")
+    )
+    user_days = placed(user_days, ["user_id"], partitions_within(activity, slices)).selectExpr(
+        "*", "min(if(side = 'own', day, NULL)) OVER (PARTITION BY user_id) AS acts_since"
+    )
     lengths = {w: timeline.last_day if w == WHOLE else w for w in SEVEN_WINDOWS}
     windows = ", ".join(f"('{w}' AS window_name, {n} AS length)" for w, n in lengths.items())
     mix = days.mix(PAGE_CODES, WHOLE) | days.mix(ACTION_CODES, WHOLE)
