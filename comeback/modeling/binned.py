@@ -131,7 +131,7 @@ def _cached(blocks: RDD[Block]) -> Iterator[RDD[Block]]:
 class MovingMargins(AbstractContextManager):
     """One fit's own ``blocks``, whose margins include its first ``rounds`` trees.
 
-    The blocks that it starts from stay as they are. A lost block is rebuilt from the last saved one.
+    The blocks that it starts from stay as they are. A lost one is rebuilt from the last save.
     """
 
     def __init__(self, spark: SparkSession, blocks: RDD[Block]) -> None:

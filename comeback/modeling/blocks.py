@@ -90,7 +90,7 @@ def with_trees(block: Block, routes: Iterable[Route]) -> Block:
 
 
 def in_bag(keys: np.ndarray, bag: Bag) -> np.ndarray:
-    """Whether the bag holds each key. The hash is XXH64, so SQL's ``xxhash64`` can tell that too."""
+    """Whether the bag holds each key. The hash is XXH64, the same as SQL's ``xxhash64``."""
     (seed, limit), (p1, p2, p3, p4, p5) = bag, map(np.uint64, _XXH64_PRIMES)
     mixed = keys.view(np.uint64) * p2
     mixed = (mixed << 31 | mixed >> 33) * p1 ^ np.uint64((seed + int(p5) + 8) % 2**64)
@@ -138,7 +138,8 @@ def scores_by_round(
     """After each of the last so many trees, numbered from 0: the margins of label 0 and label 1."""
     bins, labels, start, _ = block
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for number, margins in enumerate(running_margins(start, routes, bins), rounds - len(routes) - 1):
+    running = running_margins(start, routes, bins)
+    for number, margins in enumerate(running, start=rounds - len(routes) - 1):
         if number >= 0:
             yield number, [np.unique(margins.take(rows), return_counts=True) for rows in classes]
 

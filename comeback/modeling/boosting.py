@@ -223,7 +223,7 @@ class Growth(AbstractContextManager):
             self._routes.append(self._learner.route_by_bins(tree, self._settings.learning_rate))
 
     def validation_aucs(self, after: int) -> list[float | None]:
-        """The exact AUC of the rows not trained on, for each round grown here ``after`` that one."""
+        """The exact AUC of the other rows, for each round grown here ``after`` that one."""
         rounds = self.rounds - after
         blocks, routes = self._blocks(is_training=False, leave_out=rounds)
         tallies = blocks.flatMap(partial(scores_by_round, routes=routes, rounds=rounds))
@@ -288,7 +288,7 @@ class Growth(AbstractContextManager):
         return self._cache.enter_context(own)
 
     def _bag(self, round_no: int) -> Bag:
-        """The rows of ``in_bag``, whose hash of the key is seeded by that of its other arguments."""
+        """``in_bag`` for tasks. The hash of its other arguments seeds that of the key."""
         settings = self._settings
         number = (round_no - 1) // settings.bagging_freq if settings.bagging_freq else 0
         if number not in self._bag_seeds:

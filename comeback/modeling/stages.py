@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import asdict, fields
 from typing import Any
 
@@ -26,8 +28,15 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.concurrency import map_concurrently
 from comeback.modeling.booster import Booster
-from comeback.modeling.boosting import DEFAULT_BOOSTING, BoostingSettings, fit_rounds, staged
+from comeback.modeling.boosting import (
+    DEFAULT_BOOSTING,
+    BoostingSettings,
+    StagedRows,
+    fit_rounds,
+    staged,
+)
 from comeback.modeling.early_stopping import fit_until_auc_stalls
 from comeback.modeling.metrics import exact_auc
 from comeback.modeling.tuning import CHANCE_AUC
@@ -76,18 +85,44 @@ class BoostedTreesClassifier(
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
+        with self._staged(dataset) as data:
+            return self._fit_staged(data)
+
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict[Param, Any]]
+    ) -> Iterator[tuple[int, BoostedTreesModel]]:
+        """Fit all candidates, several at a time. Those with the same columns share staged rows."""
+        candidates = [self.copy(params) for params in paramMaps]
+        with ExitStack() as cache:
+            readers = {each._columns(): each for each in candidates}
+            data = {key: cache.enter_context(one._staged(dataset)) for key, one in readers.items()}
+
+            def fit(candidate: BoostedTreesClassifier) -> BoostedTreesModel:
+                return candidate._fit_staged(data[candidate._columns()])
+
+            return enumerate(map_concurrently(dataset.sparkSession, fit, candidates))
+
+    def _columns(self) -> tuple[tuple[str, ...], tuple[str, ...], str, str | None]:
+        """The columns of features, keys, label and validation flag: all that staging depends on."""
         stops_early = self.isSet(self.validationIndicatorCol)
         if not stops_early and not self.isSet(self.max_rounds):
             raise ValueError("set validationIndicatorCol to stop early, or else max_rounds")
-        flag = F.col(self.getValidationIndicatorCol()) if stops_early else F.lit(False)
-        keep = [flag.eqNullSafe(True).alias("is_validation")]
-        label, settings = self.getLabelCol(), self.boosting_settings()
-        labelled, keys = dataset.where(F.col(label).isin(0, 1)), self.getOrDefault(self.keyCols)
-        with staged(labelled, self.getInputCols(), keep, keys, label) as data:
-            if stops_early:
-                booster, _ = fit_until_auc_stalls(data, F.col("is_validation"), settings)
-            else:
-                booster = fit_rounds(data, F.lit(True), settings, settings.max_rounds)
+        flag = self.getValidationIndicatorCol() if stops_early else None
+        keys = self.getOrDefault(self.keyCols)
+        return tuple(self.getInputCols()), tuple(keys), self.getLabelCol(), flag
+
+    def _staged(self, dataset: DataFrame) -> AbstractContextManager[StagedRows]:
+        features, keys, label, flag = self._columns()
+        flagged = F.lit(False) if flag is None else F.col(flag)
+        keep = [flagged.eqNullSafe(True).alias("is_validation")]
+        return staged(dataset.where(F.col(label).isin(0, 1)), features, keep, keys, label)
+
+    def _fit_staged(self, data: StagedRows) -> BoostedTreesModel:
+        settings = self.boosting_settings()
+        if self.isSet(self.validationIndicatorCol):
+            booster, _ = fit_until_auc_stalls(data, F.col("is_validation"), settings)
+        else:
+            booster = fit_rounds(data, F.lit(True), settings, settings.max_rounds)
         return self._copyValues(BoostedTreesModel(booster))
 
 

@@ -1,4 +1,4 @@
-"""Fits share their binned rows, and grow and validate on them what the feature vectors would give."""
+"""Fits share their binned rows, and get from them what the feature vectors would give."""
 
 from dataclasses import replace
 from unittest import mock
@@ -30,8 +30,8 @@ def data(spark):
 def test_a_fold_is_binned_once_for_all_its_trees_and_settings(data, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_STRETCH", 2)
     monkeypatch.setattr(Growth, "store_margins", mock.Mock(side_effect=AssertionError("a write")))
-    frame = type(data.vectors)
-    with mock.patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as bins:
+    kind = type(data.vectors)
+    with mock.patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as bins:
         fit_until_auc_stalls(data, F.col("fold") == 0, SETTINGS)
         fit_until_auc_stalls(data, F.col("fold") == 0, replace(SETTINGS, row_fraction=0.5))
     assert bins.call_count == 2, "once the training rows, and once the validation rows"
