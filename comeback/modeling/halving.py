@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import product
+from itertools import batched, product
 from typing import NamedTuple
 
-from comeback.concurrency import map_concurrently
+from comeback.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
 from comeback.modeling.booster import Booster
 from comeback.modeling.boosting import BoostingSettings
 from comeback.modeling.cross_validation import FoldedExamples
 from comeback.modeling.tuning import CHANCE_AUC, CONCURRENT_TRIALS
 from comeback.sources import files
-from comeback.sources.versions import Versions, fingerprint, publish
+from comeback.sources.versions import Versions, fingerprint
 
 # The values to try, by the name of the setting.
 Grid = Mapping[str, Sequence[float]]
@@ -79,29 +79,34 @@ class ResumableFits:
     def __init__(self, data: FoldedExamples, folder: str, data_label: str) -> None:
         self._data, self._folder, self._data_label = data, folder, data_label
         self._spark = data.vectors.sparkSession
+        self._saved_here: dict[str, Booster] = {}
 
     def mean_aucs(self, candidates: Sequence[BoostingSettings], rounds: int) -> list[float]:
-        distinct = list(dict.fromkeys(candidates))
-        score = partial(self._mean_auc, rounds=rounds)
-        scores = map_concurrently(self._spark, score, distinct, CONCURRENT_TRIALS)
-        aucs = dict(zip(distinct, scores))
-        return [aucs[settings] for settings in candidates]
-
-    def _mean_auc(self, settings: BoostingSettings, rounds: int) -> float:
-        spark, data = self._spark, self._data
-        folder = f"{self._folder}/{fingerprint(spark, [], self._data_label, settings)}"
-
-        def grow(fold: int) -> Booster:
-            models = Versions(spark, f"{folder}/fold_{fold}")
-            start = models.current and Booster.load(spark, models.current.path)
-            booster = data.fit_rounds(fold, settings, rounds, start)
-            if start is None or start.rounds < rounds:
-                models.add(f"rounds-{rounds}", partial(booster.save, spark))
-            return booster
-
-        def run(path: str) -> None:
-            auc = data.quality(map_concurrently(spark, grow, range(data.folds))).valid_auc
-            files.write_json(spark, f"{path}/auc.json", CHANCE_AUC if auc is None else auc)
-
-        stored = publish(spark, f"{folder}/{rounds}", "auc", run)
-        return files.read_json(spark, f"{stored}/auc.json")
+        """Grow the candidates that have no AUC for so many rounds, and measure them in one pass."""
+        spark, folds = self._spark, self._data.folds
+        aucs = {each: Versions(spark, f"{self._folder_of(each)}/{rounds}") for each in candidates}
+        if due := [settings for settings, stored in aucs.items() if not stored.is_current("auc")]:
+            fits = product(due, range(folds))
+            limit = CONCURRENT_TRIALS * min(folds, MAX_CONCURRENT_ACTIONS)
+            boosters = map_concurrently(spark, lambda fit: self._grow(*fit, rounds), fits, limit)
+            for settings, quality in zip(due, self._data.qualities(list(batched(boosters, folds)))):
+                aucs[settings].add("auc", partial(self._write_auc, quality.valid_auc))
+        paths = (aucs[settings].current.path for settings in candidates)
+        return [files.read_json(spark, f"{path}/auc.json") for path in paths]
+
+    def _folder_of(self, settings: BoostingSettings) -> str:
+        return f"{self._folder}/{fingerprint(self._spark, [], self._data_label, settings)}"
+
+    def _grow(self, settings: BoostingSettings, fold: int, rounds: int) -> Booster:
+        spark, start = self._spark, None
+        models = Versions(spark, f"{self._folder_of(settings)}/fold_{fold}")
+        if latest := models.current:
+            start = self._saved_here.pop(latest.path, None) or Booster.load(spark, latest.path)
+        booster = self._data.fit_rounds(fold, settings, rounds, start)
+        if start is None or start.rounds < rounds:
+            saved = models.add(f"rounds-{rounds}", partial(booster.save, spark))
+            self._saved_here[saved.path] = booster
+        return booster
+
+    def _write_auc(self, auc: float | None, path: str) -> None:
+        files.write_json(self._spark, f"{path}/auc.json", CHANCE_AUC if auc is None else auc)

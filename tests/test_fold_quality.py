@@ -1,12 +1,14 @@
 """Fold models are measured in few passes, and only on the rows that they have not seen."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from comeback.modeling import blocks, cross_validation, splits
+from comeback.modeling import blocks, cross_validation, halving, splits
+from comeback.modeling.booster import Booster
 from comeback.modeling.boosting import BoostingSettings
 
 SETTINGS = BoostingSettings(0.3, max_depth=1, min_leaf_rows=5)
@@ -35,3 +37,15 @@ def test_a_model_scores_its_own_fold_and_the_holdout_only():
     stump = [(0, 0, 1.5, 1, 2)], np.array([0.0, -1.0, 1.0])
     found = blocks.unseen_margins([batch[:0], batch], [(0, 10.0, [stump]), (1, 20.0, [stump])])
     assert [own["margin"].to_pylist() for own in found] == [[9, 11], [19, 21]]
+
+
+def test_a_rung_is_measured_in_one_pass_and_loads_no_model_that_it_saved_itself(data, tmp_path):
+    fits = halving.ResumableFits(data, str(tmp_path), "rows")
+    candidates = [SETTINGS, replace(SETTINGS, max_depth=2), SETTINGS]
+    with (
+        mock.patch.object(cross_validation, "exact_auc", wraps=cross_validation.exact_auc) as auc,
+        mock.patch.object(Booster, "load", wraps=Booster.load) as load,
+    ):
+        first, second, again = (fits.mean_aucs(candidates, rounds) for rounds in (1, 2, 2))
+    assert (auc.call_count, load.call_count) == (2, 0)
+    assert first != second == again and second[0] == second[2] != second[1]
